@@ -1,0 +1,15 @@
+"""Preparing rows for MLlib's iterative estimators."""
+
+from pyspark.sql import DataFrame
+
+from tapeline.session import materialize
+
+_PARTITIONS = 8
+
+
+def in_fixed_layout(summaries: DataFrame, *key: str) -> DataFrame:
+    """Materialize per-symbol summaries in a layout that depends only on their unique ``key``.
+
+    MLlib draws its random starts per partition, so a seed alone does not make a fit repeatable.
+    """
+    return materialize(summaries.repartition(_PARTITIONS, *key).sortWithinPartitions(*key))

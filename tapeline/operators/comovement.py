@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import epoch_micros
 from tapeline.functions.values import hash_bucket
 from tapeline.operators.bars import listed_only, log_returns
 from tapeline.operators.components import connected_components
@@ -63,7 +64,8 @@ def return_correlations(
         return _correlate_tile(tile, rows, min_periods)
 
     return (
-        returns.withColumn("block", hash_bucket(blocks, "ticker"))
+        returns.select("ticker", epoch_micros("bar_start").alias("period"), "log_return")
+        .withColumn("block", hash_bucket(blocks, "ticker"))
         .withColumn("partner", F.expr(f"explode(sequence(0, {blocks - 1}))"))
         .groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
         .applyInPandas(correlate, _CORRELATIONS)
@@ -78,7 +80,7 @@ def return_correlations(
 
 def _correlate_tile(tile: tuple[int, int], rows: pd.DataFrame, min_periods: int) -> pd.DataFrame:
     left, right = (
-        rows[rows.block == block].pivot(index="bar_start", columns="ticker", values="log_return")
+        rows[rows.block == block].pivot(index="period", columns="ticker", values="log_return")
         for block in tile
     )
     left, right = left.align(right, join="inner", axis="index")

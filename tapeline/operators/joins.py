@@ -9,8 +9,6 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from tapeline.functions.values import hash_bucket
 from tapeline.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 
-# Spark estimates sizes from compressed files; rows take several times that in memory.
-_EXPANSION = 8
 _BYTES_PER_FIELD = 16
 # So many of the busiest keys are salted. Any other key holds under 1/8192 of the rows.
 _SALTED_KEYS = 8_192
@@ -21,15 +19,16 @@ def join_lookup(
 ) -> DataFrame:
     """Join a table that is usually small, such as one with a row per ticker.
 
-    It is broadcast only if its size is within ``spark.tapeline.broadcastBytes``. Where Spark's
-    statistics do not show that, it is computed once and measured. A larger one is joined with
-    salt. ``how`` is inner, left, left_semi or left_anti.
+    If it is within Spark's own broadcast threshold, the join is left to Spark. Otherwise it is
+    computed once and measured, and broadcast only within ``spark.tapeline.broadcastBytes``. A
+    larger one is joined with salt. ``how`` is inner, left, left_semi or left_anti.
     """
-    if not _known_to_be_small(lookup):
-        lookup = materialize(lookup)
-        if _measured_bytes(lookup) > BROADCAST_BYTES.get(lookup.sparkSession):
-            return join_salted(facts, lookup, keys, how)
-    return facts.join(F.broadcast(lookup), list(keys), how)
+    if _within_automatic_threshold(lookup):
+        return facts.join(lookup, list(keys), how)
+    lookup = materialize(lookup)
+    if _measured_bytes(lookup) <= BROADCAST_BYTES.get(lookup.sparkSession):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(facts, lookup, keys, how)
 
 
 def join_salted(
@@ -41,8 +40,8 @@ def join_salted(
     rows of ``other`` with such a key are repeated. The salt is a hash of the fact row, so a task
     that runs again deals the same way.
     """
-    if _known_to_be_small(other):
-        return facts.join(F.broadcast(other), list(keys), how)
+    if _within_automatic_threshold(other):
+        return facts.join(other, list(keys), how)
 
     rows_per_salt = HOT_KEY_ROWS.get(facts.sparkSession)
     busy_keys = F.broadcast(
@@ -65,9 +64,9 @@ def join_salted(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _known_to_be_small(rows: DataFrame) -> bool:
+def _within_automatic_threshold(rows: DataFrame) -> bool:
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate * _EXPANSION <= BROADCAST_BYTES.get(rows.sparkSession)
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -76,5 +75,5 @@ def _measured_bytes(rows: DataFrame) -> int:
         if isinstance(field.dataType, StringType | BinaryType):
             widths.append(f"nvl(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
-            widths.append(f"nvl(octet_length(to_json(`{field.name}`)), 0) * {_EXPANSION}")
+            widths.append(f"nvl(octet_length(to_json(`{field.name}`)), 0) * {_BYTES_PER_FIELD}")
     return rows.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").first()[0]

@@ -119,7 +119,8 @@ def fan_out_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site.scratch(spark, "fan-out")
     with Replay(read(spark, data_dir, "topic_records"), "msg_offset", slices=2) as topic:
         topic.release_next()
-        with FanOut(topic, site).start({"hot": drills.crashing(site.job("hot"), 0)}) as both:
+        doomed = drills.crashing(site.job("hot"), after_batch=0)
+        with FanOut(topic, site).start(jobs={"hot": doomed}) as both:
             with drills.planned_crash():
                 both.queries["hot"].processAllAvailable()
             play(both.queries["archive"], topic)

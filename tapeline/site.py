@@ -1,6 +1,6 @@
 """One installation of the feed: its tables under a common folder, and the jobs between them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Self
 
@@ -16,7 +16,7 @@ from tapeline.sources.folders import scratch_folder
 from tapeline.sources.hot_store import HotStore
 from tapeline.sources.tables import Layout, Source, Table
 from tapeline.sources.topic import FolderTopic
-from tapeline.streaming.consumers import start_archive_consumer, start_hot_consumer
+from tapeline.streaming.consumers import Forward, start_archive_consumer, start_hot_consumer
 from tapeline.streaming.job import StreamJob, drain
 from tapeline.streaming.metrics import IngestMetrics
 from tapeline.streaming.producers import publish_ticks
@@ -72,16 +72,22 @@ class Site:
 
 
 class FanOut:
-    """Both consumers of one topic. Each has its own query, progress and quarantine."""
+    """The consumers of one topic. Each has its own query, progress and quarantine.
 
-    def __init__(self, topic: Source, site: Site):
+    ``forward`` names, per consumer, where its rows go besides the site's own store.
+    """
+
+    def __init__(self, topic: Source, site: Site, forward: Mapping[str, Forward] | None = None):
         self.topic = topic
         self.site = site
+        self.forward = forward or {}
         self.queries: dict[str, StreamingQuery] = {}
 
-    def start(self, jobs: Mapping[str, StreamJob] | None = None) -> Self:
-        """Start both consumers. ``jobs`` replaces the site's settings for the named ones."""
-        for name in CONSUMERS:
+    def start(
+        self, names: Sequence[str] = CONSUMERS, jobs: Mapping[str, StreamJob] | None = None
+    ) -> Self:
+        """Start the consumers. ``jobs`` replaces the site's settings for the ones it names."""
+        for name in names:
             self._start(name, (jobs or {}).get(name))
         return self
 
@@ -124,12 +130,17 @@ class FanOut:
         )
 
     def _start(self, name: str, job: StreamJob | None = None) -> None:
-        start, store = {
-            "archive": (start_archive_consumer, self.site.archive),
-            "hot": (start_hot_consumer, self.site.hot_store),
-        }[name]
-        quarantine = self.site.quarantine(name)
-        self.queries[name] = start(self.topic, store, quarantine, job or self.site.job(name))
+        site = self.site
+        common = {
+            "quarantine": site.quarantine(name),
+            "job": job or site.job(name),
+            "forward": self.forward.get(name),
+        }
+        if name == "archive":
+            query = start_archive_consumer(self.topic, site.archive, **common)
+        else:
+            query = start_hot_consumer(self.topic, site.hot_store, metrics=site.metrics, **common)
+        self.queries[name] = query
 
 
 def run_feed(ticks: DataFrame, routes: DataFrame, site: Site) -> DataFrame:

@@ -52,6 +52,11 @@ class Archive(Table):
         rows = self.read().where("msg_offset IS NOT NULL")
         return rows.select(*schemas.RECORD_POSITION, "id", *schemas.TICK_FIELDS)
 
+    def since_last_insert(self) -> DataFrame:
+        """The rows of the latest ``insert``, and any loaded since."""
+        version = self.version()
+        return self.read(version).where(f"id > {version.notes.get('id_before_insert', 0)}")
+
     def upgrade(self, to: int = LATEST_REVISION) -> None:
         """Create the table or raise its revision. A revision already reached changes nothing."""
         if to not in UNIQUE_KEYS:
@@ -97,6 +102,7 @@ class Archive(Table):
             # Generated ids are unique by construction.
             keys = [key for key in UNIQUE_KEYS[part.notes["revision"]] if key != "id"]
             self._require_unique_with(part, keys)
+            part.notes["id_before_insert"] = part.notes["last_id"]
             part.notes["last_id"] += ticks.count()
             if positions is not None:
                 part.write_bookmarks(positions)

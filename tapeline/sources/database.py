@@ -56,12 +56,10 @@ class DatabaseArchive:
         """
         price = F.when(is_finite("price"), F.col("price")).alias("price")
         rows = rows.select("id", "ticker", price, "volume", "created_at")
-        lowest, highest = rows.selectExpr("min(id)", "max(id)").first()
+        lowest, highest = rows.selectExpr("nvl(min(id), 0)", "nvl(max(id), 0)").first()
 
         def insert_missing() -> None:
             self.create_if_absent()
-            if lowest is None:
-                return
             stored = self._read_ids(f'"id" BETWEEN {lowest} AND {highest}').select("id")
             # Ranges of ids keep concurrent transactions on different pages of the key's index.
             missing = rows.join(stored, "id", "left_anti").repartitionByRange("id")
@@ -76,12 +74,7 @@ class DatabaseArchive:
 
     def _read_ids(self, condition: str) -> DataFrame:
         """The rows that meet a condition on the id, read in parallel ranges."""
-        with self._statement() as statement:
-            bounds = statement.executeQuery(
-                f'SELECT MIN("id"), MAX("id") FROM {self.table} WHERE {condition}'
-            )
-            bounds.next()
-            lowest, highest = bounds.getObject(1), bounds.getObject(2)
+        lowest, highest = (self._id_bound(end, condition) for end in ("MIN", "MAX"))
         reader = self.spark.read.format("jdbc").options(**self._options(), fetchsize=10_000)
         if lowest is None:
             return reader.load().limit(0)
@@ -93,6 +86,14 @@ class DatabaseArchive:
         )
         return ranges.load().where(F.col("id").between(lowest, highest))
 
+    def _id_bound(self, end: str, condition: str) -> int | None:
+        with self._statement() as statement:
+            result = statement.executeQuery(
+                f'SELECT {end}("id") FROM {self.table} WHERE {condition}'
+            )
+            result.next()
+            return result.getObject(1)
+
     def _options(self) -> dict[str, str]:
         options = {"url": self.url, "dbtable": self.table, "preferTimestampNTZ": "true"}
         return options | dict(self.properties)

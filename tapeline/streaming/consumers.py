@@ -26,6 +26,8 @@ from tapeline.streaming.metrics import IngestMetrics
 
 # Takes a batch's rows, its number and an existing, empty folder to write Parquet into.
 FolderWriter = Callable[[DataFrame, int, str], None]
+# Passes stored rows on to another system. After a retry or restart it may get them again.
+Forward = Callable[[DataFrame], None]
 
 
 def start_archive_consumer(
@@ -34,12 +36,14 @@ def start_archive_consumer(
     quarantine: Table,
     job: StreamJob,
     start_at: DataFrame | None = None,
+    forward: Forward | None = None,
 ) -> StreamingQuery:
     """Append the topic's ticks to the archive under generated ids, creating it if need be.
 
     ``start_at`` gives the ``next_offset`` per partition at which to take over from a consumer
     that has stopped. New positions are then saved with every batch, and from there on take the
     place of ``start_at``, so that not even a run with a new progress folder repeats a record.
+    ``forward`` gets each batch's rows with their ids, for example to load them into a database.
     """
     if archive.revision() == 0:
         archive.upgrade()
@@ -53,6 +57,8 @@ def start_archive_consumer(
         with cached(keep_rejected_bytes(decode_ticks(records))) as decoded:
             quarantine.append(decoded.where(f"NOT ({ARCHIVE_ACCEPTS})"), batch)
             archive.insert(to_archive_rows(decoded), batch, reached)
+        if forward is not None:
+            forward(archive.since_last_insert())
 
     return job.start(topic.stream(), write)
 
@@ -63,7 +69,7 @@ def start_hot_consumer(
     quarantine: Table,
     job: StreamJob,
     metrics: IngestMetrics | None = None,
-    forward: Callable[[DataFrame], None] | None = None,
+    forward: Forward | None = None,
 ) -> StreamingQuery:
     """Format the topic's ticks and append them to their series in the hot store.
 

@@ -1,6 +1,8 @@
 """How a stream is run: where it saves progress, how often it fires and how writes are retried."""
 
 import json
+import signal
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
@@ -76,3 +78,27 @@ def drain(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def run_until_signalled(*queries: StreamingQuery) -> None:
+    """Wait for the queries to end, or stop them on SIGINT or SIGTERM. Call from the main thread.
+
+    One query's failure does not stop the others; it is raised once all have ended. A batch that
+    is cut short leaves no rows and is read again at the next start.
+    """
+    stopping = threading.Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: stopping.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while any(query.isActive for query in queries) and not stopping.wait(0.2):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    if not stopping.is_set():
+        for query in queries:
+            query.awaitTermination()

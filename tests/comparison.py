@@ -1,14 +1,23 @@
-"""Comparing a plan's result with what DuckDB computes from the same folder."""
+"""Looking at a DataFrame's plan, and comparing its result with what DuckDB computes."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tapeline.sources.dataset import TABLES
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def open_dataset(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with the folder's tables. They are copied, since Parquet statistics hide NaN."""
     connection = duckdb.connect()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tapeline.functions.values import hash_bucket
-from tapeline.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
+from tapeline.session import BROADCAST_BYTES, HOT_KEY_ROWS, estimated_bytes, materialize
 
 _BYTES_PER_FIELD = 16
 # So many of the busiest keys are salted. Any other key holds under 1/8192 of the rows.
@@ -65,8 +65,7 @@ def join_salted(
 
 
 def _within_automatic_threshold(rows: DataFrame) -> bool:
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _measured_bytes(rows: DataFrame) -> int:

@@ -77,6 +77,10 @@ class Series:
         """The same series from last row to first."""
         return replace(self, descending=not self.descending)
 
+    def distinct(self) -> Self:
+        """Drop repeated rows. Copies share a span, so this takes no shuffle beyond the window's."""
+        return replace(self, rows=self.rows.repartition(*self.span_keys).distinct())
+
     @property
     def span_keys(self) -> list[str]:
         return [*self.keys, SPAN]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import END_OF_TIME, from_epoch, is_event_time
 from tapeline.functions.values import is_finite, json_string, utf8_text
 from tapeline.schemas import TICK_FIELDS
+from tapeline.session import spread_small_input
 
 # Which decoded records each store takes. The archive also keeps ticks with explicit nulls.
 HOT_ACCEPTS = "reject_reason IS NULL"
@@ -24,7 +25,7 @@ _FIELD_TYPES = {
 
 # The layout that producers write: the four keys in order, a ticker without escapes, and numbers
 # too short to overflow. It is strict JSON by construction and can be cut apart at its quotes,
-# which is nearly three times as fast as parsing. All other values go through the JSON parser.
+# which is about twice as fast as parsing. All other values go through the JSON parser.
 _PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?(?:E-?\d{1,2})?"
 PLAIN_LAYOUT = (
     r'^\{"ticker": ?"[^"\\\x00-\x1f]*+"'
@@ -74,7 +75,8 @@ def decode_ticks(records: DataFrame) -> DataFrame:
     ``null_field``     ticker, price or volume is null
     """
     parsed = (
-        records.withColumn("_text", utf8_text("msg_value"))
+        spread_small_input(records)
+        .withColumn("_text", utf8_text("msg_value"))
         .withColumn("_pieces", F.when(F.col("_text").rlike(PLAIN_LAYOUT), F.split("_text", '"')))
         .withColumn("_payload", F.expr("IF(_pieces IS NULL, try_parse_json(_text), NULL)"))
         .selectExpr("*", *(f"variant_get(_payload, '$.{name}') AS _{name}" for name in TICK_FIELDS))

@@ -26,6 +26,9 @@ BROADCAST_BYTES = Setting("spark.tapeline.broadcastBytes", 64 * 1024 * 1024)
 # How many rows of one key a task takes in a salted join or an ordered send.
 HOT_KEY_ROWS = Setting("spark.tapeline.hotKeyRows", 100_000)
 
+_LEAST_TASK_BYTES = 256 * 1024
+_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -68,6 +71,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes. For a scan, that of the compressed files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_small_input(rows: DataFrame) -> DataFrame:
+    """Share out a few megabytes among idle cores ahead of costly work on every row.
+
+    Spark gives a task at least 4 MB of a file, which can be a hundred thousand payloads to parse.
+    Larger inputs have tasks enough and are left alone.
+    """
+    if rows.isStreaming:
+        return rows
+    size = estimated_bytes(rows)
+    tasks = min(size // _LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_INPUT_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block that reads them several times."""

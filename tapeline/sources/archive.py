@@ -24,7 +24,7 @@ _LAYOUT = Layout(
     f"{schemas.ARCHIVE_ROW}, partition_id BIGINT, msg_offset BIGINT, copy_count BIGINT,"
     " tick_date DATE",
     partition_by="tick_date",
-    sort_by=("ticker", "created_at"),
+    sort_by=("ticker", "created_at", "id"),
     derived={"tick_date": "date(created_at)"},
     bookmark_schema=schemas.PARTITION_POSITION,
 )
@@ -84,12 +84,7 @@ class Archive(Table):
         """
         with self._guarded_part() as part:
             part.write(rows)
-            ids = part.read().selectExpr("count_if(id IS NULL)", "nvl(max(id), 0)")
-            null_ids, last_id = ids.first()
-            if null_ids:
-                raise ConstraintError("An id is null", null_ids)
-            self._require_unique_with(part, UNIQUE_KEYS[part.notes["revision"]])
-            part.notes["last_id"] = max(part.notes["last_id"], last_id)
+            self._admit(part, UNIQUE_KEYS[part.notes["revision"]])
 
     def insert(
         self, ticks: DataFrame, batch: Batch | None = None, positions: DataFrame | None = None
@@ -98,12 +93,10 @@ class Archive(Table):
         if self.has(batch):
             return
         with self._guarded_part(batch) as part:
+            part.notes["id_before_insert"] = part.notes["last_id"]
             part.write(archiving.assign_ids(ticks, after=part.notes["last_id"]))
             # Generated ids are unique by construction.
-            keys = [key for key in UNIQUE_KEYS[part.notes["revision"]] if key != "id"]
-            self._require_unique_with(part, keys)
-            part.notes["id_before_insert"] = part.notes["last_id"]
-            part.notes["last_id"] += ticks.count()
+            self._admit(part, [key for key in UNIQUE_KEYS[part.notes["revision"]] if key != "id"])
             if positions is not None:
                 part.write_bookmarks(positions)
 
@@ -126,9 +119,15 @@ class Archive(Table):
                 raise FileNotFoundError(f"There is no archive at {self.folder.path}; upgrade first")
             yield part
 
-    def _require_unique_with(self, part: Part, keys: Sequence[str]) -> None:
-        if keys:
-            _require_unique(part.read().unionByName(self.read(part.base)), keys)
+    def _admit(self, part: Part, unique_keys: Sequence[str]) -> None:
+        """Check the staged rows against the stored ones, and note the greatest id."""
+        staged = part.read()
+        null_ids, last_id = staged.selectExpr("count_if(id IS NULL)", "nvl(max(id), 0)").first()
+        if null_ids:
+            raise ConstraintError("An id is null", null_ids)
+        if unique_keys:
+            _require_unique(staged.unionByName(self.read(part.base)), unique_keys)
+        part.notes["last_id"] = max(part.notes["last_id"], last_id)
 
 
 def _require_unique(rows: DataFrame, keys: Sequence[str]) -> None:

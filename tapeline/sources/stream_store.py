@@ -4,9 +4,9 @@ import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
-from itertools import groupby
-from operator import itemgetter
-from typing import Any, Protocol, TypedDict
+from itertools import count, groupby, islice
+from operator import attrgetter
+from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
 import pyarrow.fs
@@ -20,14 +20,25 @@ from tapeline.defaults import MAX_BATCH_RECORDS, SERIES_TTL
 from tapeline.functions.times import epoch_millis, iso_text
 from tapeline.functions.values import series_key
 from tapeline.operators.series import SPAN, Series
+from tapeline.operators.serving import ENTRY_VALUES
 from tapeline.retry import RetryPolicy
 from tapeline.sources.waves import ordered_waves
 
 
-class Append(TypedDict):
+class Append(NamedTuple):
+    """One entry as it is sent, with its store time both as ISO text and in milliseconds."""
+
+    series_key: str
     seq: int
     stored_millis: int
-    fields: dict[str, Any]
+    price: float
+    volume: int
+    created_at: str
+    processed_at: str
+
+    def fields(self) -> dict[str, Any]:
+        """What subscribers get to see."""
+        return {name: getattr(self, name) for name in ENTRY_VALUES}
 
 
 class StreamClient(Protocol):
@@ -51,22 +62,20 @@ def push_entries(
     retry: RetryPolicy = RetryPolicy(),
 ) -> None:
     """Send every series in seq order, in groups, from the executors. ``connect`` runs there."""
-    stored_text = iso_text("processed_at").alias("processed_at")
-    appends = entries.select(
-        series_key().alias("series_key"),
-        "seq",
-        epoch_millis("processed_at").alias("stored_millis"),
-        F.struct("price", "volume", "created_at", stored_text).alias("fields"),
-    )
+    appends = entries.withColumns(
+        {
+            "series_key": series_key(),
+            "stored_millis": epoch_millis("processed_at"),
+            "processed_at": iso_text("processed_at"),
+        }
+    ).select(*Append._fields)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = _Sender(connect, int(ttl.total_seconds()), retry)
         try:
-            for batch in batches:
-                for start in range(0, len(batch), group_size):
-                    rows = batch.slice(start, group_size).to_pylist()
-                    for key, group in groupby(rows, itemgetter("series_key")):
-                        sender.send(key, list(group))
+            for key, series in groupby(_appends_in(batches), attrgetter("series_key")):
+                while group := list(islice(series, group_size)):
+                    sender.send(key, group)
         finally:
             sender.disconnect()
         yield from ()
@@ -75,6 +84,12 @@ def push_entries(
         wave.mapInArrow(send, "nothing INT").write.format("noop").save(mode="append")
 
 
+def _appends_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Append]:
+    for batch in batches:
+        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        yield from map(Append, *columns)
+
+
 class _Sender:
     """Connects when first needed, and anew after a connection error."""
 
@@ -122,10 +137,10 @@ class RedisClient:
             millis, reached = map(int, newest[0][0].split("-")) if newest else (1, -1)
             transaction = self._connection.pipeline(transaction=True)
             for entry in entries:
-                if entry["seq"] > reached:
+                if entry.seq > reached:
                     # Ids have to rise even where the consumer's clock was set back.
-                    millis = max(millis, entry["stored_millis"])
-                    transaction.xadd(series_key, entry["fields"], id=f"{millis}-{entry['seq']}")
+                    millis = max(millis, entry.stored_millis)
+                    transaction.xadd(series_key, entry.fields(), id=f"{millis}-{entry.seq}")
             transaction.expire(series_key, ttl_seconds)
             transaction.execute()
         except self._outages as error:
@@ -135,52 +150,48 @@ class RedisClient:
         self._connection.close()
 
 
-_FIELDS = pa.struct(
+_RECEIPT = pa.schema(
     {
+        "series_key": pa.string(),
+        "seq": pa.int64(),
+        "stored_millis": pa.int64(),
         "price": pa.float64(),
         "volume": pa.int32(),
         "created_at": pa.string(),
         "processed_at": pa.string(),
-    }
-)
-_RECEIPT = pa.schema(
-    {
-        "series_key": pa.string(),
-        "seq": pa.int64(),
-        "fields": _FIELDS,
         "ttl_seconds": pa.int32(),
-        "connection": pa.struct({"stage": pa.int64(), "opened_ns": pa.int64()}),
+        "stage": pa.int64(),
+        "opened_ns": pa.int64(),
         "receipt_no": pa.int64(),
     }
 )
+_RECEIPTS_PER_FILE = 100_000
 
 
 class JournalClient:
-    """A stand-in for dry runs: it writes what it receives to a shared folder."""
+    """A stand-in for dry runs: it writes what it receives, in order, to a shared folder."""
 
     def __init__(self, folder: str):
         self._folder = folder
-        self._connection = {"stage": TaskContext.get().stageId(), "opened_ns": time.time_ns()}
-        self._receipts: list[pa.RecordBatch] = []
-        self._received = 0
+        self._connection = (TaskContext.get().stageId(), time.time_ns())
+        self._receipt_numbers = count()
+        self._receipts: list[tuple] = []
 
     def append(self, series_key: str, entries: Sequence[Append], ttl_seconds: int) -> None:
-        shared = dict(series_key=series_key, ttl_seconds=ttl_seconds, connection=self._connection)
-        numbered = enumerate(entries, start=self._received)
-        rows = [{**entry, **shared, "receipt_no": number} for number, entry in numbered]
-        self._receipts.append(pa.RecordBatch.from_pylist(rows, _RECEIPT))
-        self._received += len(entries)
-        if len(self._receipts) >= 1_000:
+        for entry, number in zip(entries, self._receipt_numbers):
+            self._receipts.append((*entry, ttl_seconds, *self._connection, number))
+        if len(self._receipts) >= _RECEIPTS_PER_FILE:
             self._flush()
 
     def close(self) -> None:
-        self._flush()
+        if self._receipts:
+            self._flush()
 
     def _flush(self) -> None:
         # Under its hidden name, the half-written file of a lost executor is never read.
         file_system, folder = pyarrow.fs.FileSystem.from_uri(self._folder)
         name = f"{uuid.uuid4().hex}.parquet"
-        receipts = pa.Table.from_batches(self._receipts, _RECEIPT)
+        receipts = pa.table(list(zip(*self._receipts)), schema=_RECEIPT)
         pq.write_table(receipts, f"{folder}/_{name}", filesystem=file_system)
         file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
         self._receipts = []
@@ -191,10 +202,10 @@ class JournalClient:
         first_receipts = (
             spark.read.schema(from_arrow_schema(_RECEIPT))
             .parquet(folder)
-            .groupBy("series_key", "seq")
-            .agg(F.expr("min(struct(connection, receipt_no, fields, ttl_seconds)) AS first"))
-            .select("series_key", "first.*")
-            .withColumnRenamed("connection", SPAN)
+            .withColumn(SPAN, F.struct("stage", "opened_ns"))
+            .groupBy("series_key", "seq", *ENTRY_VALUES, "ttl_seconds")
+            .agg(F.min(F.struct(SPAN, "receipt_no")).alias("first"))
+            .select("*", "first.*")
         )
         numbered = Series(first_receipts, ("series_key",), ("receipt_no",)).numbered("pos")
-        return numbered.select("series_key", "pos", "fields.*", "ttl_seconds")
+        return numbered.select("series_key", "pos", *ENTRY_VALUES, "ttl_seconds")

@@ -52,7 +52,10 @@ class Batch:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns and their arrangement. ``derived`` columns are computed when writing."""
+    """A table's columns and their arrangement. ``derived`` columns are computed when writing.
+
+    In a partitioned table, ``sort_by`` should tell all rows apart, so that none form a hot group.
+    """
 
     schema: str
     partition_by: str | None = None
@@ -254,8 +257,8 @@ class Part:
         rows = rows.selectExpr(*_typed(self.table.schema, values))
         partitioning = [layout.partition_by] if layout.partition_by else []
         if partitioning:
-            # Unlike a repartition, rebalancing splits a busy partition over many tasks.
-            rows = rows.hint("rebalance", *partitioning)
+            # Ranges split a busy partition over many tasks and keep each file's keys narrow.
+            rows = rows.repartitionByRange(*partitioning, *layout.sort_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *layout.sort_by)
         rows.write.parquet(self.folder.path, mode="append", partitionBy=partitioning)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline.functions.times import as_instant, from_epoch
 from tapeline.functions.values import is_usable_price
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.series import Series
 from tapeline.operators.wire import sound_ticks
 from tapeline.schemas import RECORD_POSITION, TICK_FIELDS
 from tapeline.session import cached
@@ -20,7 +19,7 @@ from tapeline.streaming.subscriptions import beyond_cursors
 DISTINCT_TICKS = Layout(
     "ticker STRING, created_at TIMESTAMP_NTZ, price DOUBLE, volume INT, tick_date DATE",
     partition_by="tick_date",
-    sort_by=("ticker", "created_at"),
+    sort_by=("ticker", "created_at", "price", "volume"),
     derived={"tick_date": "date(created_at)"},
 )
 PRICE_ALERTS = Layout(
@@ -63,23 +62,22 @@ def start_price_alerts(
             return
         with alerts.new_part(batch) as part:
             last_prices = alerts.bookmarks(part.base)
-            with cached(beyond_cursors(entries, last_prices, "left")) as fresh:
-                part.write(
-                    Series.by_offset(fresh, ["ticker"], "seq")
-                    .previous(earlier_in_batch="price")
-                    .withColumn("previous_price", F.coalesce("earlier_in_batch", "last_price"))
-                    .withColumn("price_ratio", F.expr("price / previous_price"))
-                    .where(~F.col("price_ratio").between(lower, upper))
-                )
-                part.write_bookmarks(
-                    fresh.selectExpr("ticker", "seq AS last_seq", "price AS last_price")
-                    .unionByName(last_prices)
-                    .groupBy("ticker")
-                    .agg(
-                        F.expr("max(last_seq) AS last_seq"),
-                        F.expr("max_by(last_price, last_seq) AS last_price"),
-                    )
+            part.write(
+                beyond_cursors(entries, last_prices, "left")
+                .previous(earlier_in_batch="price")
+                .withColumn("previous_price", F.coalesce("earlier_in_batch", "last_price"))
+                .withColumn("price_ratio", F.expr("price / previous_price"))
+                .where(~F.col("price_ratio").between(lower, upper))
+            )
+            part.write_bookmarks(
+                entries.selectExpr("ticker", "seq AS last_seq", "price AS last_price")
+                .unionByName(last_prices)
+                .groupBy("ticker")
+                .agg(
+                    F.expr("max(last_seq) AS last_seq"),
+                    F.expr("max_by(last_price, last_seq) AS last_price"),
                 )
+            )
 
     prices = store.stream().where(is_usable_price()).select("ticker", "seq", "price")
     return job.start(prices, write)

@@ -8,7 +8,7 @@ from tapeline.functions.times import epoch_seconds
 from tapeline.operators.routing import in_publishing_order, route_partitions, to_cents
 from tapeline.operators.series import Series
 from tapeline.schemas import TICK_FIELDS
-from tapeline.session import cached, materialize
+from tapeline.session import materialize
 from tapeline.sources.tables import Batch, Source, Table
 from tapeline.sources.topic import Topic
 from tapeline.streaming.job import StreamJob
@@ -43,11 +43,10 @@ def start_republisher(
 
     def write(rows: DataFrame, batch: Batch) -> None:
         reason = F.expr("nvl(reject_reason, IF(created_at IS NULL, 'bad_time', NULL))")
-        with cached(route_partitions(rows, routes).withColumn("reject_reason", reason)) as routed:
-            quarantine.append(routed.where("reject_reason IS NOT NULL"), batch)
-            ticks = routed.where("reject_reason IS NULL").withColumn(
-                "created_at", epoch_seconds("created_at")
-            )
-            topic.publish(Series.by_offset(ticks, ["partition_id"], "id"), batch)
+        routed = route_partitions(rows, routes).withColumn("reject_reason", reason)
+        quarantine.append(routed.where("reject_reason IS NOT NULL"), batch)
+        accepted = routed.where("reject_reason IS NULL")
+        ticks = accepted.withColumn("created_at", epoch_seconds("created_at"))
+        topic.publish(Series.by_offset(ticks, ["partition_id"], "id"), batch)
 
     return job.start(archive.stream().select("id", *TICK_FIELDS), write)

@@ -14,7 +14,6 @@ from tapeline.functions.times import moment
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.series import Series
 from tapeline.operators.serving import for_symbols
-from tapeline.session import cached
 from tapeline.sources.tables import Batch, Layout, Source, Table
 from tapeline.streaming.job import StreamJob
 
@@ -62,26 +61,16 @@ class Outbox(Table):
             return
         with self.new_part(batch) as part:
             cursors = self.bookmarks(part.base)
-            with cached(beyond_cursors(entries, cursors)) as fresh:
-                numbered = Series.by_offset(fresh, ["ticker"], "seq").numbered("nth")
-                part.write(
-                    numbered.selectExpr(
-                        "*",
-                        "'live' AS phase",
-                        "last_pos + nth AS pos",
-                        "last_message_no + nth AS message_no",
-                    )
-                )
+            fresh = beyond_cursors(entries, cursors).numbered("nth")
+            counters = ("last_pos + nth AS pos", "last_message_no + nth AS message_no")
+            part.write(fresh.selectExpr("*", "'live' AS phase", *counters))
             part.write_bookmarks(_advance(cursors, part.read()))
 
 
-def beyond_cursors(entries: DataFrame, cursors: DataFrame, how: str = "inner") -> DataFrame:
+def beyond_cursors(entries: DataFrame, cursors: DataFrame, how: str = "inner") -> Series:
     """Once each, the entries after their ticker's ``last_seq``, with the cursor's columns."""
-    return (
-        join_lookup(entries, cursors, ["ticker"], how)
-        .where("last_seq IS NULL OR seq > last_seq")
-        .distinct()
-    )
+    fresh = join_lookup(entries, cursors, ["ticker"], how).where("nvl(seq > last_seq, true)")
+    return Series.by_offset(fresh, ["ticker"], "seq").distinct()
 
 
 def _cursors(symbols: DataFrame, last_seq: str, last_message_no: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tapeline.retry import RetryPolicy
-from tapeline.sources.stream_store import JournalClient, RedisClient, push_entries
+from tapeline.sources.stream_store import Append, JournalClient, RedisClient, push_entries
 from tests.rows import NOON, entries, values
 
 
@@ -67,7 +67,7 @@ class FakeRedis:
 def test_redis_ids_rise_and_known_entries_are_skipped():
     redis = FakeRedis()
     for group in ([(0, 500), (3, 400)], [(3, 400), (4, 600)]):
-        appends = [{"seq": seq, "stored_millis": millis, "fields": {}} for seq, millis in group]
+        appends = [Append("stock:A", seq, millis, 1.5, 3, "", "") for seq, millis in group]
         RedisClient(redis).append("stock:A", appends, 86_400)
     assert [entry_id for entry_id, _ in redis.stream] == ["500-0", "500-3", "600-4"]
     assert redis.expiries == [("stock:A", 86_400)] * 2

@@ -14,6 +14,7 @@ from tapeline.operators.routing import routes_for
 from tapeline.plans.catalog import all_plans
 from tapeline.session import build_session
 from tapeline.site import CONSUMERS, FanOut, Site
+from tapeline.sources import compaction
 from tapeline.sources.database import URL_SETTING, configured_database
 from tapeline.sources.stream_store import RedisClient, push_entries
 from tapeline.sources.tables import ParquetSource, Table
@@ -80,9 +81,10 @@ def sweep(site: Site, args: Arguments) -> DataFrame:
 
 
 def compact(site: Site, args: Arguments) -> None:
-    """Merge the hot store's small files."""
-    site.hot_store.compact()
-    _print_superseded(site.hot_store)
+    """Merge the small files that appends have left in a table."""
+    table = {"hot": site.hot_store, "archive": site.archive, "metrics": site.metrics}[args.table]
+    compaction.compact(table)
+    _print_superseded(table)
 
 
 def rebuild(site: Site, args: Arguments) -> None:
@@ -159,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     on_site(quotes, _time_option, _output_options)
     on_site(feed, _time_option, _output_options).add_argument("symbol")
     on_site(metrics, _output_options)
-    on_site(compact)
+    on_site(compact).add_argument("table", choices=("hot", "archive", "metrics"))
     on_site(rebuild, _time_option)
     on_site(migrate).add_argument("direction", choices=("upgrade", "downgrade"))
     on_site(backfill, _topic_options)

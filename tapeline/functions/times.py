@@ -103,14 +103,17 @@ def period_start(time: str, length: timedelta, every: timedelta | None = None) -
 
 def second_text(time: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS``, with the fraction cut off."""
-    time = F.expr(time) if isinstance(time, str) else time
-    return F.substring_index(time.cast("string"), ".", 1)
+    return F.substring_index(_text(time), ".", 1)
 
 
-def iso_text(time: str) -> Column:
+def iso_text(time: Column | str) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffff``, always with six fraction digits."""
-    text = f"replace(CAST({time} AS STRING), ' ', 'T')"
-    return F.expr(f"rpad(rpad({text}, greatest(length({text}), 20), '.'), 26, '0')")
+    padded = F.rpad(_text(time), 26, "0")
+    return F.overlay(F.overlay(padded, F.lit("T"), 11), F.lit("."), 20)
+
+
+def _text(time: Column | str) -> Column:
+    return (F.expr(time) if isinstance(time, str) else time).cast("string")
 
 
 def parse_second_text(text: str) -> Column:

@@ -1,11 +1,8 @@
-"""Checks and spellings of single values: numbers, JSON and the keys of the hot store."""
+"""Checks and spellings of single values: numbers, bytes and JSON."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapeline.defaults import SERIES_PREFIX
-from tapeline.functions.times import epoch_millis, iso_text
-
 
 def is_finite(number: str) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities; null for null."""
@@ -37,30 +34,6 @@ def json_type(variant: str) -> Column:
     )
 
 
-def series_key(ticker: str = "ticker") -> Column:
-    return F.expr(f"concat('{SERIES_PREFIX}', {ticker})")
-
-
-def entry_id(stored_at: str = "processed_at", seq: str = "seq") -> Column:
-    """``<epoch milliseconds>-<seq>``. For display only: it does not sort as text."""
-    return F.concat_ws("-", epoch_millis(stored_at), F.col(seq))
-
-
-def entry_fields() -> Column:
-    """A hot entry as subscribers receive it: a struct of four strings."""
-    return F.struct(
-        F.expr("CAST(price AS STRING) AS price"),
-        F.expr("CAST(volume AS STRING) AS volume"),
-        "created_at",
-        iso_text("processed_at").alias("processed_at"),
-    )
-
-
-def feed_line() -> Column:
-    """A hot entry as one line of display text."""
-    return F.expr("concat('Price: $', price, ' | Volume: ', volume, ' | Time: ', created_at)")
-
-
 def hash_bucket(buckets: int | Column, *columns: Column | str) -> Column:
     """A repeatable number from 0 to ``buckets - 1``."""
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")

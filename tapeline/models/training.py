@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tapeline.session import materialize
 
-_PARTITIONS = 8
+_ROWS_PER_PARTITION = 20_000
+_MAX_PARTITIONS = 10_000
 
 
 def in_fixed_layout(summaries: DataFrame, *key: str) -> DataFrame:
@@ -12,4 +13,6 @@ def in_fixed_layout(summaries: DataFrame, *key: str) -> DataFrame:
 
     MLlib draws its random starts per partition, so a seed alone does not make a fit repeatable.
     """
-    return materialize(summaries.repartition(_PARTITIONS, *key).sortWithinPartitions(*key))
+    summaries = materialize(summaries)
+    partitions = min(summaries.count() // _ROWS_PER_PARTITION + 1, _MAX_PARTITIONS)
+    return materialize(summaries.repartition(partitions, *key).sortWithinPartitions(*key))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.defaults import MAX_ENTRY_AGE, MAX_SERIES_LENGTH
+from tapeline.functions.messages import entry_id, series_key
 from tapeline.functions.times import in_zone, moment, second_text, whole_second
-from tapeline.functions.values import entry_id, series_key
 from tapeline.operators.retention import trim_length
 from tapeline.operators.series import Series
 from tapeline.schemas import TICK_FIELDS

@@ -9,6 +9,7 @@ from tapeline.defaults import MAX_ENTRY_AGE, MAX_SERIES_LENGTH, SERIES_TTL
 from tapeline.functions.times import moment
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.series import Series
+from tapeline.session import materialize
 
 
 def trim_length(
@@ -22,7 +23,7 @@ def trim_length(
     if max_length < 0:
         raise ValueError("The maximum length cannot be negative")
     newest_first = Series.by_offset(entries.select("ticker", order), ["ticker"], order).reversed()
-    cuts = newest_first.nth(max_length + 1).withColumnRenamed(order, "_cut")
+    cuts = materialize(newest_first.nth(max_length + 1).withColumnRenamed(order, "_cut"))
     return (
         join_lookup(entries, cuts, ["ticker"], "left")
         .where(f"_cut IS NULL OR {order} > _cut")

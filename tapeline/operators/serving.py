@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.defaults import CHUNK_SIZE, MAX_ENTRY_AGE, MAX_SERIES_LENGTH, PAGE_SIZE, SERIES_TTL
-from tapeline.functions.times import iso_text, moment
-from tapeline.functions.values import entry_fields, feed_line, series_key
+from tapeline.functions.messages import (
+    entry_fields,
+    feed_line,
+    historical_message,
+    live_message,
+    series_key,
+)
+from tapeline.functions.times import moment
 from tapeline.operators.joins import join_lookup, join_salted
 from tapeline.operators.retention import mark_expired, trim_age, trim_length
 from tapeline.operators.series import Series, count_below
@@ -94,14 +100,7 @@ def page_after(
 
 def live_messages(entries: DataFrame, sent_at: Column) -> DataFrame:
     """Each entry as the JSON message ``{id, data, timestamp}``. Also for streams."""
-    message = F.struct(
-        F.col("entry_id").alias("id"),
-        entry_fields().alias("data"),
-        iso_text("sent_at").alias("timestamp"),
-    )
-    return entries.withColumn("sent_at", sent_at).select(
-        "ticker", "seq", F.to_json(message).alias("message")
-    )
+    return entries.select("ticker", "seq", live_message(sent_at).alias("message"))
 
 
 def history_snapshot(
@@ -124,11 +123,13 @@ def history_snapshot(
     histories = pieces.groupBy("ticker").agg(
         F.expr("sum(entry_count) AS entry_count"), _items_in_order()
     )
+    # Spark's size estimates take every string for short, and might broadcast the messages.
     return (
         symbols.select("ticker")
         .distinct()
         .join(histories.hint("merge"), "ticker", "left")
-        .select("ticker", F.expr("nvl(entry_count, 0) AS entry_count"), _historical_message())
+        .withColumn("message", historical_message("items"))
+        .selectExpr("ticker", "nvl(entry_count, 0) AS entry_count", "message")
     )
 
 
@@ -147,7 +148,8 @@ def history_chunks(entries: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFram
             F.expr("max(seq) AS last_seq"),
             _items_in_order(),
         )
-        .select(F.expr("* EXCEPT (items)"), _historical_message())
+        .withColumn("message", historical_message("items"))
+        .drop("items")
     )
 
 
@@ -155,10 +157,6 @@ def _items_in_order() -> Column:
     return F.expr("array_join(sort_array(collect_list(struct(seq, items))).items, ',') AS items")
 
 
-def _historical_message() -> Column:
-    return F.expr("""concat('{"type":"historical","data":[', nvl(items, ''), ']}') AS message""")
-
-
 def status_board(
     entries: DataFrame, symbols: DataFrame, now: datetime, ttl: timedelta = SERIES_TTL
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tapeline.defaults import MAX_ENTRY_AGE, MAX_SERIES_LENGTH, SERIES_TTL
 from tapeline.operators import retention, serving
 from tapeline.plans import RECORDING_END
 from tapeline.site import Site
+from tapeline.sources.compaction import compact
 from tapeline.sources.dataset import read
 from tapeline.sources.hot_store import HotStore
 from tapeline.streaming import drills
@@ -117,7 +118,7 @@ def compact_hot_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = HotStore(spark, Site.scratch(spark, "compact").path("hot"), buckets=1)
     drills.append_in_hourly_files(store, read(spark, data_dir, "hot_entries"))
-    store.compact()
+    compact(store)
     return (
         store.read()
         .groupBy("ticker", F.expr("date(processed_at) AS store_date"))

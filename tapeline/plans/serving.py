@@ -194,6 +194,12 @@ def history_then_live(
     replay: bool = False,
 ) -> DataFrame:
     """Serve one subscriber per series: a snapshot, then the rest live. Gives the outbox."""
+    return _serve_all(spark, data_dir, connected_at, replay).read()
+
+
+def _serve_all(
+    spark: SparkSession, data_dir: str, connected_at: datetime, replay: bool
+) -> subscriptions.Outbox:
     site = Site.scratch(spark, "serve")
     store = source(spark, data_dir, "hot_entries")
     symbols = serving.list_series(store.read())
@@ -201,7 +207,7 @@ def history_then_live(
         store, symbols, connected_at, site.outbox, site.job("serve"), replay
     )
     drain(query)
-    return site.outbox.read()
+    return site.outbox
 
 
 HISTORY_THEN_LIVE_SQL = f"""
@@ -217,6 +223,29 @@ FROM phased WINDOW so_far AS (PARTITION BY ticker ORDER BY seq)
 """
 
 
+def subscriber_messages(
+    spark: SparkSession,
+    data_dir: str,
+    connected_at: datetime = CONNECTION_TIME,
+    sent_at: datetime = RECORDING_END,
+) -> DataFrame:
+    """All JSON messages that each series' subscriber is sent, in order: history, then live."""
+    return _serve_all(spark, data_dir, connected_at, replay=False).messages(moment(sent_at))
+
+
+SUBSCRIBER_MESSAGES_SQL = f"""
+WITH delivered AS ({HISTORY_THEN_LIVE_SQL})
+SELECT ticker, CAST(1 AS BIGINT) AS message_no, coalesce((pos - 1) // {CHUNK_SIZE}, 0) + 1
+    AS chunk_no, {_HISTORICAL_MESSAGE} AS message
+FROM (SELECT DISTINCT ticker FROM delivered)
+LEFT JOIN (FROM delivered WHERE phase = 'history') USING (ticker)
+GROUP BY ticker, chunk_no
+UNION ALL
+SELECT ticker, message_no, 1, message
+FROM delivered JOIN ({LIVE_MESSAGES_SQL}) USING (ticker, seq) WHERE phase = 'live'
+"""
+
+
 def hot_to_stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of pushing every series to an external store. Gives what its client received."""
     journal = scratch_folder(spark, "journal").uri()

@@ -18,6 +18,8 @@ from tapeline.sources.tables import Batch, Layout, Part, Table
 UNIQUE_KEYS = {1: ("id", "ticker"), 2: ("id",)}
 LATEST_REVISION = max(UNIQUE_KEYS)
 
+_LAST_INSERT = "last insert"
+
 # Beside its own columns, a row remembers its topic record, if it came from one, and after
 # deduplication how many copies it stands for.
 _LAYOUT = Layout(
@@ -52,10 +54,10 @@ class Archive(Table):
         rows = self.read().where("msg_offset IS NOT NULL")
         return rows.select(*schemas.RECORD_POSITION, "id", *schemas.TICK_FIELDS)
 
-    def since_last_insert(self) -> DataFrame:
-        """The rows of the latest ``insert``, and any loaded since."""
-        version = self.version()
-        return self.read(version).where(f"id > {version.notes.get('id_before_insert', 0)}")
+    def last_inserted(self) -> DataFrame:
+        """The rows of the latest ``insert``."""
+        home = self.version().homes.get(_LAST_INSERT)
+        return self.read_parts([] if home is None else [home])
 
     def upgrade(self, to: int = LATEST_REVISION) -> None:
         """Create the table or raise its revision. A revision already reached changes nothing."""
@@ -93,7 +95,7 @@ class Archive(Table):
         if self.has(batch):
             return
         with self._guarded_part(batch) as part:
-            part.notes["id_before_insert"] = part.notes["last_id"]
+            part.becomes_home_of.add(_LAST_INSERT)
             part.write(archiving.assign_ids(ticks, after=part.notes["last_id"]))
             # Generated ids are unique by construction.
             self._admit(part, [key for key in UNIQUE_KEYS[part.notes["revision"]] if key != "id"])

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import schemas
@@ -55,6 +55,7 @@ class HotStore(Table):
 
         With a ``ttl``, idle series are expired first.
         """
+        self.require_existing()
         with self.new_part(rewrite=True) as part:
             entries = self.read(part.base)
             before = materialize(entries.groupBy("ticker").agg(F.expr("count(*) AS size_before")))
@@ -65,15 +66,6 @@ class HotStore(Table):
             "ticker", "size_before", "nvl(entry_count, 0) AS size_after", "first_seq", "last_seq"
         )
 
-    def compact(self) -> None:
-        """Rewrite the store into few sorted files, which replace the old ones only if complete."""
-        with self.new_part(rewrite=True) as part:
-            entries = self.read(part.base)
-            part.write(entries)
-            if _fingerprint(part.read()) != _fingerprint(entries):
-                raise RuntimeError(f"Compacting {self.folder.path} would change its entries")
-        self.discard_own_superseded()
-
     def rebuild(
         self,
         archive: DataFrame,
@@ -84,8 +76,3 @@ class HotStore(Table):
         """Replace the store's content with the archive's recent ticks."""
         self.replace(entries_from_archive(archive, now, max_age, max_length))
         self.discard_own_superseded()
-
-
-def _fingerprint(entries: DataFrame) -> Row:
-    """The row count and a checksum of all values, whatever the order of the rows."""
-    return entries.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(20, 0)))").first()

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapeline.defaults import MAX_BATCH_RECORDS, SERIES_TTL
+from tapeline.functions.messages import series_key
 from tapeline.functions.times import epoch_millis, iso_text
-from tapeline.functions.values import series_key
 from tapeline.operators.series import SPAN, Series
 from tapeline.operators.serving import ENTRY_VALUES
 from tapeline.retry import RetryPolicy

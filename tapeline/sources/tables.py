@@ -21,7 +21,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tapeline.sources.folders import Folder, OwnFolder
 
@@ -68,16 +68,23 @@ class Layout:
 class Version:
     """The state of a table after one of its parts.
 
-    Parts before ``first_live`` have been rewritten. ``homes`` tells which part holds the current
-    copy of a subfolder, for the subfolders that are replaced instead of appended to.
+    Parts before ``first_live`` have been rewritten, except the ``settled`` ones, which are the
+    outcome of a rewrite. ``homes`` tells which part holds the current copy of something that is
+    replaced instead of appended to, such as the bookmarks.
     """
 
     last_part: int = -1
     first_live: int = 0
+    settled: list[int] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
     homes: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def appended(self) -> list[int]:
+        """The parts that no rewrite has covered yet."""
+        return sorted(set(range(self.first_live, self.last_part + 1)) - set(self.settled))
+
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.query_id, -1) >= batch.number
 
@@ -122,13 +129,19 @@ class Table:
             return Version()
         return Version(**json.loads(self._part_folder(parts[-1]).read_text(_VERSION_FILE)))
 
+    def require_existing(self) -> None:
+        if not self._part_numbers():
+            raise FileNotFoundError(f"There is no table at {self.folder.path}")
+
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.version().has(batch)
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
-        live = range(version.first_live, version.last_part + 1)
-        return self._read_folders([self._part_folder(number) for number in live])
+        return self.read_parts(version.settled + version.appended)
+
+    def read_parts(self, numbers: Sequence[int]) -> DataFrame:
+        return self._read_folders([self._part_folder(number) for number in numbers])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those partitions that ``rows`` would be written to."""
@@ -137,14 +150,16 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The current rows, then every new part. The rows of a later rewrite arrive again."""
-        fields = [(f.name, f.dataType.simpleString()) for f in self.schema]
-        fields.append((_PART, "bigint"))
-        fields.sort(key=lambda item: item[0] == self.layout.partition_by)
+        version = self.version()
+        is_live = (F.col(_PART) >= version.first_live) | F.col(_PART).isin(version.settled)
+        # The file source expects the columns that folders stand for last, outermost first.
+        fields = [*self.schema, StructField(_PART, LongType())]
+        fields.sort(key=lambda column: column.name == self.layout.partition_by)
         return (
-            self.spark.readStream.schema(", ".join(map(" ".join, fields)))
+            self.spark.readStream.schema(StructType(fields))
             .options(**_batch_cap(self.max_files_per_batch))
             .parquet(self.folder.create().path)
-            .where(f"{_PART} >= {self.version().first_live}")
+            .where(is_live)
             .select(*self.schema.names)
         )
 
@@ -202,7 +217,7 @@ class Table:
 
     def _superseded(self, version: Version, numbers: Sequence[int]) -> list[tuple[int, str]]:
         """``(part, subfolder)`` pairs; an empty subfolder stands for the whole part."""
-        in_use = set(version.homes.values())
+        in_use = {*version.settled, *version.homes.values()}
         return [(n, "") for n in numbers if n < version.first_live and n not in in_use]
 
     def _publish(self, part: "Part") -> None:
@@ -247,6 +262,8 @@ class Part:
         self.rewrite = rewrite
         self.base = table.version()
         self.folder = OwnFolder(table.folder / "_staging", _PART)
+        # The settled parts that a rewrite leaves in place.
+        self.spares: list[int] = []
         self.notes: dict[str, int] = {}
         self.becomes_home_of: set[str] = set()
 
@@ -278,7 +295,7 @@ class Part:
         base = self.base
         if (
             current.has(self.batch)
-            or (self.rewrite and current.first_live != base.first_live)
+            or (self.rewrite and current.settled != base.settled)
             or any(current.notes.get(name) != base.notes.get(name) for name in self.notes)
             or any(current.homes.get(name) != base.homes.get(name) for name in self.becomes_home_of)
         ):
@@ -288,6 +305,7 @@ class Part:
         return Version(
             last_part=number,
             first_live=base.last_part + 1 if self.rewrite else current.first_live,
+            settled=[*self.spares, number] if self.rewrite else current.settled,
             batches=current.batches | written,
             notes=current.notes | self.notes,
             homes=current.homes | dict.fromkeys(self.becomes_home_of, number),

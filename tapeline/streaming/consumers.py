@@ -58,7 +58,7 @@ def start_archive_consumer(
             quarantine.append(decoded.where(f"NOT ({ARCHIVE_ACCEPTS})"), batch)
             archive.insert(to_archive_rows(decoded), batch, reached)
         if forward is not None:
-            forward(archive.since_last_insert())
+            forward(archive.last_inserted())
 
     return job.start(topic.stream(), write)
 

@@ -39,14 +39,27 @@ def start_publisher(
 def start_republisher(
     archive: Source, routes: DataFrame, topic: Topic, quarantine: Table, job: StreamJob
 ) -> StreamingQuery:
-    """Publish archive rows again in id order, for consumers that need older history."""
+    """Publish archive rows again, for consumers that need older history.
+
+    The rows have to arrive in id order. The last id handled is noted in the quarantine table once
+    a batch is out, so rows that come again after a rewrite of the archive are left alone.
+    """
 
     def write(rows: DataFrame, batch: Batch) -> None:
+        handled = quarantine.version().notes.get("last_id")
+        if handled is not None:
+            rows = rows.where(F.col("id") > handled)
+        last_id = rows.agg(F.max("id")).first()[0]
+        if last_id is None:
+            return
+
         reason = F.expr("nvl(reject_reason, IF(created_at IS NULL, 'bad_time', NULL))")
         routed = route_partitions(rows, routes).withColumn("reject_reason", reason)
-        quarantine.append(routed.where("reject_reason IS NOT NULL"), batch)
         accepted = routed.where("reject_reason IS NULL")
         ticks = accepted.withColumn("created_at", epoch_seconds("created_at"))
         topic.publish(Series.by_offset(ticks, ["partition_id"], "id"), batch)
+        with quarantine.new_part(batch) as part:
+            part.write(routed.where("reject_reason IS NOT NULL"))
+            part.notes["last_id"] = last_id
 
     return job.start(archive.stream().select("id", *TICK_FIELDS), write)

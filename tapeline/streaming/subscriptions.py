@@ -6,14 +6,15 @@ hand over each ticker's entries in seq order, as a ``HotStore`` does.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapeline.functions.messages import historical_message, live_message
 from tapeline.functions.times import moment
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.series import Series
-from tapeline.operators.serving import for_symbols
+from tapeline.operators.serving import for_symbols, history_chunks
 from tapeline.sources.tables import Batch, Layout, Source, Table
 from tapeline.streaming.job import StreamJob
 
@@ -66,6 +67,23 @@ class Outbox(Table):
             part.write(fresh.selectExpr("*", "'live' AS phase", *counters))
             part.write_bookmarks(_advance(cursors, part.read()))
 
+    def messages(self, sent_at: Column) -> DataFrame:
+        """The JSON that goes over the wire, per ticker in order of ``message_no``, ``chunk_no``.
+
+        A long history is sent in chunks, and an empty one as one message without entries.
+        """
+        version = self.version()
+        delivered = self.read(version)
+        chunks = history_chunks(delivered.where("phase = 'history'"))
+        live = delivered.where("phase = 'live'")
+        # Only subscribers that were due a snapshot have more messages than live entries.
+        without_history = self.bookmarks(version).where("last_message_no > last_pos")
+        return (
+            chunks.selectExpr("ticker", "1L AS message_no", "chunk_no", "message")
+            .union(without_history.select("ticker", F.lit(1), F.lit(1), historical_message("NULL")))
+            .union(live.select("ticker", "message_no", F.lit(1), live_message(sent_at)))
+        )
+
 
 def beyond_cursors(entries: DataFrame, cursors: DataFrame, how: str = "inner") -> Series:
     """Once each, the entries after their ticker's ``last_seq``, with the cursor's columns."""

@@ -136,7 +136,7 @@ class AwkwardFeed(random.Random):
             "symbol_routes": list(_PARTITIONS.items()),
             "producer_ticks": self.raw_ticks(ticks[::5]),
             "topic_records": records,
-            "stocks": [(n, *tick) for n, tick in zip(self.sample(range(-9, 3000), len(ticks)), ticks)],
+            "stocks": [(n, *tick) for n, tick in zip(self.ids(len(ticks)), ticks)],
             "hot_entries": entries,
             "subscriptions": [self.subscription(number, entries) for number in range(90)],
             "archive_lookups": [self.lookup(number, ticks) for number in range(120)],
@@ -150,6 +150,9 @@ class AwkwardFeed(random.Random):
     def mostly(self, usual, *odd, chance=0.1):
         return self.choice(odd) if self.random() < chance else usual
 
+    def ids(self, count: int) -> list[int]:
+        return self.sample(range(-9, 3000), count)
+
     def ticker(self) -> str:
         return self.mostly(self.mostly(self.choice(LISTED[:-1]), *UNLISTED), "HOT", chance=1 / 3)
 

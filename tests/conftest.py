@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tapeline.session import BROADCAST_BYTES, HOT_KEY_ROWS, SPAN_ROWS, build_session
+from tapeline.session import build_session
 from tapeline.site import Site
 from tests.awkward_feed import AwkwardFeed, write_feed
+from tests.rows import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Many small queries run sooner with the JVM's quick compiler alone.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
@@ -40,12 +44,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Makes a few rows take the ways meant for very many: spans, salt, waves, no broadcast."""
-    configure(SPAN_ROWS.key, 5)
-    configure(HOT_KEY_ROWS.key, 40)
-    configure(BROADCAST_BYTES.key, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    for key, value in AS_IF_HUGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -9,10 +9,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapeline import schemas
+from tapeline.session import BROADCAST_BYTES, HOT_KEY_ROWS, SPAN_ROWS
 from tests.awkward_feed import payload
 
 NOON = datetime(2024, 1, 2, 12)
 
+# Settings that make a few rows take the ways meant for very many: spans, salt and waves.
+AS_IF_HUGE = {
+    SPAN_ROWS.key: 5,
+    HOT_KEY_ROWS.key: 40,
+    BROADCAST_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     struct = StructType.fromDDL(schema)

@@ -63,7 +63,8 @@ def test_distinct_ticks(spark, data_dir):
         GROUP BY ALL ORDER BY ALL"""
     )
     assert values(estimates.approx_distinct_ticks(spark, data_dir)) == [
-        (*period, pytest.approx(distinct, rel=0.03, abs=2)) for *period, distinct in exact.fetchall()
+        (*period, pytest.approx(distinct, rel=0.03, abs=2))
+        for *period, distinct in exact.fetchall()
     ]
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tapeline import schemas
 from tapeline.operators import retention, serving
+from tapeline.sources.compaction import compact
 from tapeline.sources.hot_store import HotStore
 from tapeline.sources.tables import Part
 from tests.comparison import physical_plan
@@ -101,7 +102,7 @@ def test_sweep_can_expire_idle_series_and_empty_the_store(store):
 
 def test_compaction_keeps_every_entry_in_fewer_files(store):
     before, files_before = values(store.read()), len(data_files(store))
-    store.compact()
+    compact(store)
     assert values(store.read()) == before
     assert len(data_files(store)) < files_before
 
@@ -110,8 +111,8 @@ def test_compaction_that_loses_an_entry_is_not_published(store, monkeypatch):
     write = Part.write
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="would change"):
         patch.setattr(Part, "write", lambda part, rows: write(part, rows.where("seq != 9")))
-        store.compact()
-    store.compact()
+        compact(store)
+    compact(store)
     assert letters(store.read()) == "abcdefghij"
 
 

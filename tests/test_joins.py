@@ -20,7 +20,8 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(facts, lookup, as_if_huge, how):
-    assert values(join_lookup(facts, lookup, ["key"], how)) == values(facts.join(lookup, "key", how))
+    expected = values(facts.join(lookup, "key", how))
+    assert values(join_lookup(facts, lookup, ["key"], how)) == expected
 
 
 def test_salt_spreads_the_busy_key_over_tasks(facts, lookup, as_if_huge, configure):

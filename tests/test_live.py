@@ -7,6 +7,7 @@ import pytest
 
 from tapeline import schemas
 from tapeline.operators.routing import routes_for
+from tapeline.sources.compaction import compact
 from tapeline.sources.tables import Batch
 from tapeline.streaming import drills, monitors, subscriptions, summaries
 from tapeline.streaming.job import drain
@@ -20,8 +21,8 @@ LATER = NOON + timedelta(hours=1)
 def test_replay_delivers_all_rows_in_several_ordered_batches(spark, site):
     site.interval, batches = "0 seconds", []
     with Replay(spark.range(90).repartition(4), "id") as replay:
-        query = site.job("copy").start(replay.stream(), lambda rows, _: batches.append(values(rows)))
-        play(query, replay)
+        job = site.job("copy")
+        play(job.start(replay.stream(), lambda rows, _: batches.append(values(rows))), replay)
     assert len(batches) == 3
     assert sum(batches, []) == list(range(90))
 
@@ -33,7 +34,7 @@ def test_tail_delivers_nothing_twice_after_a_crash_and_a_compaction(spark, site)
     drain(subscriptions.start_tail(store, cursors, site.outbox, job))
 
     store.append(entries(spark, [("A", 5), ("B", 0)]))
-    store.compact()
+    compact(store)
     with drills.planned_crash():
         drain(subscriptions.start_tail(store, cursors, site.outbox, drills.crashing(job, 1)))
     store.append(entries(spark, [("A", 6)]))

@@ -1,12 +1,14 @@
 """Every plan that has a DuckDB query beside it must give that query's result."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tapeline.plans.catalog import all_plans
 from tests.awkward_feed import write_feed
 from tests.comparison import assert_same_rows, open_dataset
+from tests.rows import AS_IF_HUGE
 
 PLANS = all_plans()
 QUERIES = {
@@ -26,28 +28,47 @@ GENERATED = {
 }
 
 
-def check(spark, name, data_dir):
-    result = PLANS[name](spark, str(data_dir)).drop(*GENERATED.get(name, []))
-    assert_same_rows(result.toArrow(), open_dataset(data_dir).sql(QUERIES[name]).to_arrow_table())
-    assert not spark.streams.active
+def run_plan(spark, name, data_dir, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = PLANS[name](session, data_dir).drop(*GENERATED.get(name, [])).toArrow()
+    assert not session.streams.active
+    return result
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_plan_on_awkward_rows_split_as_if_huge(spark, name, awkward_dir, as_if_huge):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def feeds(awkward_dir, data_root, tmp_path_factory):
+    """Each data folder with the settings under which it is read."""
+    return {
+        "awkward": (awkward_dir, AS_IF_HUGE),
+        "recorded": (str(data_root / "sf0.01"), {}),
+        "empty": (write_feed(tmp_path_factory.mktemp("empty"), {}), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, feeds):
+    """The selected cases' results. They run side by side, since each leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["feed"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(name, feed): pool.submit(run_plan, spark, name, *feeds[feed]) for name, feed in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def exhaustive(feed):
+    return pytest.param(feed, marks=pytest.mark.exhaustive)
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
-def test_plan_on_recorded_feed(spark, name, data_root):
-    check(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_on_empty_tables(spark, name, tmp_path):
-    empty = write_feed(tmp_path, {})
-    if name in QUERIES:
-        check(spark, name, empty)
-    else:
-        assert PLANS[name](spark, empty).isEmpty()
+@pytest.mark.parametrize("feed", ["awkward", exhaustive("recorded"), exhaustive("empty")])
+def test_plan_equals_its_query(results, feeds, name, feed):
+    expected = open_dataset(feeds[feed][0]).sql(QUERIES[name]).to_arrow_table()
+    assert_same_rows(results[name, feed].result(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - QUERIES.keys()))
+@pytest.mark.parametrize("feed", [exhaustive("empty")])
+def test_other_plans_give_nothing_for_empty_tables(results, name, feed):
+    assert results[name, feed].result().num_rows == 0

@@ -49,9 +49,8 @@ def test_nth_row_skips_shorter_series(series, rows):
 
 
 def test_running_sum_and_maximum_skip_nulls(series, rows):
-    expected = rows.withColumns(
-        {"total": F.nvl(F.sum("amount").over(whole()), F.lit(0)), "top": F.max("amount").over(whole())}
-    )
+    total, top = F.sum("amount").over(whole()), F.max("amount").over(whole())
+    expected = rows.withColumns({"total": F.nvl(total, F.lit(0)), "top": top})
     assert values(series.running({"total": "amount"}, {"top": "amount"})) == values(expected)
 
 
@@ -85,5 +84,7 @@ def test_count_below(spark, rows, as_if_huge, inclusive):
     asked = [("busy", at) for at in range(-50, 410, 7)] + [("absent", 3)]
     probes = frame(spark, "key STRING, at BIGINT", [*asked, *asked, ("busy", None)])
     stored = values(rows, "key", "at")
-    expected = [(k, at, sum(key == k and n < at + inclusive for key, n in stored)) for k, at in asked]
+    expected = [
+        (key, at, sum(k == key and n < at + inclusive for k, n in stored)) for key, at in asked
+    ]
     assert values(count_below(rows, probes, "key", "at", "n", inclusive)) == sorted(expected)

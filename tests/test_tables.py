@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from tapeline.sources.compaction import compact
 from tapeline.sources.tables import Batch, ConcurrentWriteError, Layout
-from tests.rows import values
+from tapeline.streaming.job import drain
+from tests.rows import NOON, values
 
 NUMBERS = Layout("id BIGINT", bookmark_schema="id BIGINT")
 
@@ -75,6 +77,27 @@ def test_only_own_superseded_parts_are_removed(spark, table, other_job):
     assert values(table.read()) == [7]
 
 
+def test_compaction_rewrites_only_what_was_appended_since_the_last(spark, table, site):
+    for first in (0, 10):
+        table.append(spark.range(first, first + 2))
+        table.append(spark.range(first + 2, first + 3))
+        compact(table)
+    compact(table)
+    files = Path(table.folder.path).rglob("*.parquet")
+    assert sorted(file.parent.name for file in files) == ["part=2", "part=5"]
+
+    streamed = []
+    drain(site.job("copy").start(table.stream(), lambda rows, _: streamed.extend(values(rows))))
+    assert streamed == values(table.read()) == [0, 1, 2, 10, 11, 12]
+
+
+def test_upkeep_of_a_missing_table_fails(table, site):
+    with pytest.raises(FileNotFoundError):
+        compact(table)
+    with pytest.raises(FileNotFoundError):
+        site.hot_store.sweep(NOON)
+
+
 def test_bookmarks_outlive_a_rewrite(spark, table):
     with table.new_part() as part:
         part.write_bookmarks(spark.range(3, 4))

@@ -11,6 +11,7 @@ from tapeline.operators.offsets import rate_limited_batches
 from tapeline.operators.routing import routes_for
 from tapeline.plans.wire import assign_ids
 from tapeline.sources import dataset
+from tapeline.sources.compaction import compact
 from tapeline.sources.tables import Layout
 from tapeline.sources.topic import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tapeline.streaming import drills, producers
@@ -63,6 +64,7 @@ def test_republisher_resumes_without_publishing_twice(spark, site, routes):
         site.archive.load(frame(spark, schemas.ARCHIVE_ROW, [(n, "B", 1.0, n, NOON) for n in ids]))
         with drills.planned_crash():
             drain(producers.start_republisher(site.archive, routes, site.topic, quarantine, run))
+        compact(site.archive)
     published = site.topic.read().selectExpr(
         "msg_offset", "int(get_json_object(string(msg_value), '$.volume')) AS volume"
     )
@@ -103,7 +105,7 @@ def test_kafka_columns_map_to_records_and_back(spark):
     sent = to_kafka(ticks(spark, [1]).selectExpr("*", "3L AS partition_id"))
     assert sent.dtypes == [("key", "binary"), ("value", "binary"), ("partition", "int")]
 
-    columns = "key BINARY, value BINARY, partition INT, topic STRING, offset LONG, timestamp TIMESTAMP"
+    columns = f"{sent.schema.toDDL()}, topic STRING, offset BIGINT, timestamp TIMESTAMP"
     logged_at = datetime(2025, 3, 9, 2, 30)
     row = (*sent.first(), "stock_data", 8, logged_at.replace(tzinfo=UTC))
     received = from_kafka(frame(spark, columns, [row]))

@@ -61,8 +61,8 @@ def test_plain_layout_and_parser_agree(spark):
         for volume in ("0", "-999999999")
     ]
     columns = ("msg_offset", *schemas.TICK_FIELDS, "reject_reason")
-    with_leading_space = [b" " + value for value in plain]
-    assert values(decode(spark, plain), *columns) == values(decode(spark, with_leading_space), *columns)
+    padded = [b" " + value for value in plain]
+    assert values(decode(spark, plain), *columns) == values(decode(spark, padded), *columns)
 
 
 def test_a_filtered_payload_is_parsed_once(spark, awkward_dir):
@@ -74,7 +74,8 @@ def test_a_filtered_payload_is_parsed_once(spark, awkward_dir):
 def test_one_tick_at_every_stage(spark):
     tick = frame(spark, schemas.TICK, [("AAPL", 101.25, 300, 1704067200.75)])
     routed = route_partitions(tick, routes_for(spark, ["AAPL", "GOOGL"]))
-    record = wire.encode_ticks(routed).selectExpr("partition_id", "7L msg_offset", "msg_key", "msg_value")
+    encoded = wire.encode_ticks(routed)
+    record = encoded.selectExpr("partition_id", "7L AS msg_offset", "msg_key", "msg_value")
     assert values(record, "partition_id", "msg_key") == [(0, b'"AAPL"')]
 
     decoded = wire.decode_ticks(record)
@@ -92,7 +93,8 @@ def test_one_tick_at_every_stage(spark):
     assert values(serving.live_messages(entry, times.moment(sent_at)), "message") == [
         f'{{"id":"1704067201000-7","data":{fields},"timestamp":"2024-01-01T00:00:02.000000"}}'
     ]
-    assert values(serving.history_snapshot(entry, routes_for(spark, ["AAPL", "AMZN"]), sent_at)) == [
+    symbols = routes_for(spark, ["AAPL", "AMZN"])
+    assert values(serving.history_snapshot(entry, symbols, sent_at)) == [
         ("AAPL", 1, f'{{"type":"historical","data":[{fields}]}}'),
         ("AMZN", 0, '{"type":"historical","data":[]}'),
     ]

@@ -2,10 +2,12 @@
 
 Three measures describe a tick, all on a logarithmic scale:
 
-``move``  its distance from the nearer of the two preceding prices, so that the return to normal
-          after a bad print is not a fault as well
+``move``  its distance from the preceding price
 ``size``  its volume
-``pace``  the time since the preceding tick; a stall and a wrong clock both make it large
+``pace``  its distance from the preceding event time; a stall and a wrong clock both make it large
+
+Distances are to the nearer of two predecessors, so that the return to normal after a fault is not
+taken for another.
 
 A score is the distance from the symbol's median in units of the way from that median to its 95th
 percentile. Quantiles keep the faults in the archive itself from widening what counts as normal.
@@ -16,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import from_epoch, seconds_between
+from tapeline.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch
 from tapeline.operators.bars import TIME_ORDER
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.series import Series
@@ -82,16 +84,17 @@ def score_records(records: DataFrame, normal_ranges: DataFrame) -> DataFrame:
 
 
 def _measured(ticks: DataFrame, order: Sequence[str]) -> DataFrame:
-    def predecessors(in_order: WindowSpec) -> dict[str, Column]:
-        distances = (F.abs(F.ln("price") - F.ln(F.lag("price", n).over(in_order))) for n in (1, 2))
-        return {"move": F.least(*distances), "previous_at": F.lag("created_at").over(in_order)}
+    def distances(in_order: WindowSpec) -> dict[str, Column]:
+        def to_nearer(name: str) -> Column:
+            return F.least(*(F.abs(F.col(name) - F.lag(name, n).over(in_order)) for n in (1, 2)))
 
-    return (
-        Series.by_sample(ticks, ["ticker"], order)
-        .sliding(2, predecessors)
-        .withColumn("size", F.ln("volume"))
-        .withColumn("pace", F.log1p(F.abs(seconds_between("previous_at", "created_at"))))
+        return {"move": to_nearer("log_price"), "pace": F.log1p(to_nearer("seconds"))}
+
+    scaled = ticks.withColumns(
+        {"log_price": F.ln("price"), "seconds": epoch_micros("created_at") / MICROS_PER_SECOND}
     )
+    series = Series.by_sample(scaled, ["ticker"], order)
+    return series.sliding(2, distances).withColumn("size", F.ln("volume"))
 
 
 def _score(measure: str) -> Column:

@@ -190,7 +190,7 @@ def test_planted_faults_and_nothing_else_are_suspected(spark, ticker):
     ticks[50]["price"] *= 10
     ticks[100]["volume"] = 2**31 - 1
     ticks[150]["price"] = -1
-    ticks[299]["created_at"] = 0
+    ticks[200]["created_at"] = ticks[299]["created_at"] = 0
     arrived = records(spark, [(0, n, json.dumps(tick).encode()) for n, tick in enumerate(ticks)])
 
     scored = anomalies.score_records(arrived, anomalies.learn_normal_ranges(history))
@@ -198,7 +198,7 @@ def test_planted_faults_and_nothing_else_are_suspected(spark, ticker):
     assert len(verdicts) == len(ticks)
     assert all((score >= 1) == bool(fault) for _, fault, score in verdicts)
     suspects = {offset: fault for offset, fault, _ in verdicts if fault}
-    assert suspects == {50: "move", 100: "size", 150: "impossible", 299: "pace"}
+    assert suspects == {50: "move", 100: "size", 150: "impossible", 200: "pace", 299: "pace"}
 
 
 def test_planted_regimes_are_found_in_quiet_and_lively_symbols(spark):

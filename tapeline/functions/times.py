@@ -82,11 +82,6 @@ def in_zone(time: Column, zone: str) -> Column:
     return time if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
 
 
-def as_instant(time: str) -> Column:
-    """The same moment as a TIMESTAMP, the type that watermarks need."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: str) -> Column:
     """A TIMESTAMP as the UTC time of the same moment."""
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")

@@ -159,7 +159,7 @@ def stream_store_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = site.table("sightings", monitors.STORE_SIGHTINGS)
     routes = read(spark, data_dir, "symbol_routes")
     records = read(spark, data_dir, "topic_records").select(*RECORD_POSITION, "logged_at")
-    with Replay(records, epoch_micros("logged_at")) as topic, _appends(spark, data_dir) as store:
+    with Replay(records, "msg_offset") as topic, _appends(spark, data_dir) as store:
         query = monitors.start_delay_watch(topic, store, routes, sightings, site.job("delays"))
         play(query, topic, store)
     return monitors.store_delays(sightings.read())

@@ -1,9 +1,11 @@
 """Folders on whichever file system Spark is configured to reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.session import shared_folder
 
@@ -113,3 +115,18 @@ class OwnFolder(Folder):
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder inside the one that the cluster shares."""
     return OwnFolder(Folder(spark, shared_folder(spark)), purpose)
+
+
+@contextmanager
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """Write ``rows`` to the shared folder for the length of a block that reads them repeatedly.
+
+    Unlike a cache, this lets Spark merge small shuffle partitions; unlike a checkpoint, it leaves
+    nothing behind after each of a stream's batches.
+    """
+    folder = scratch_folder(rows.sparkSession, "batch")
+    try:
+        rows.write.parquet(folder.path, mode="append")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()

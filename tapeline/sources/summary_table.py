@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.session import cached
+from tapeline.sources.folders import set_aside
 from tapeline.sources.tables import Batch, Layout, Table, Version
 
 # Readers get this many merges to finish before the writer removes what it has replaced.
@@ -42,7 +42,8 @@ class SummaryTable(Table, ABC):
         if self.has(batch):
             return
         column = self.layout.partition_by
-        with self.new_part(batch) as part, cached(self._combine(self.contributions(rows))) as news:
+        combined = self._combine(self.contributions(rows))
+        with self.new_part(batch) as part, set_aside(combined) as news:
             touched = {f"{column}={value}" for value in self._partitions_of(news)}
             part.write(self._combine(news.unionByName(self._read_partitions(part.base, touched))))
             part.becomes_home_of |= touched

@@ -34,7 +34,6 @@ class StreamJob:
         stream: DataFrame,
         write: BatchWriter,
         on_failure: Callable[[Batch], None] | None = None,
-        output_mode: str = "append",
     ) -> StreamingQuery:
         """Hand every micro-batch to ``write``, which must be safe to repeat.
 
@@ -60,7 +59,6 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(handle)
-            .outputMode(output_mode)
             .option("checkpointLocation", self.progress)
             .trigger(**trigger)
             .start()

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeline.functions.times import as_instant, from_epoch
+from tapeline.functions.times import from_epoch, micros_between
 from tapeline.functions.values import is_usable_price
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.wire import sound_ticks
 from tapeline.schemas import RECORD_POSITION, TICK_FIELDS
-from tapeline.session import cached
+from tapeline.sources.folders import set_aside
 from tapeline.sources.tables import Batch, Layout, Source, Table
 from tapeline.streaming.job import StreamJob
 from tapeline.streaming.subscriptions import beyond_cursors
@@ -26,9 +26,12 @@ PRICE_ALERTS = Layout(
     "ticker STRING, seq BIGINT, price DOUBLE, previous_price DOUBLE, price_ratio DOUBLE",
     bookmark_schema="ticker STRING, last_seq BIGINT, last_price DOUBLE",
 )
+# A record has only a log time, an entry only a store time, and a match of the two has both.
 STORE_SIGHTINGS = Layout(
-    "partition_id BIGINT, msg_offset BIGINT, ticker STRING, delay_micros BIGINT"
+    "ticker STRING, msg_offset BIGINT, partition_id BIGINT, logged_at TIMESTAMP_NTZ,"
+    " processed_at TIMESTAMP_NTZ"
 )
+_SIGHTING_TIMES = ("logged_at", "processed_at")
 
 
 def start_deduplication(topic: Source, passed: Table, job: StreamJob) -> StreamingQuery:
@@ -40,7 +43,7 @@ def start_deduplication(topic: Source, passed: Table, job: StreamJob) -> Streami
 
     def write(records: DataFrame, batch: Batch) -> None:
         ticks = sound_ticks(records).withColumn("created_at", from_epoch("created_at"))
-        with cached(ticks.select(*TICK_FIELDS).distinct()) as arrived:
+        with set_aside(ticks.select(*TICK_FIELDS).distinct()) as arrived:
             same_days = passed.read_partitions_of(arrived).select(*TICK_FIELDS)
             known = join_lookup(same_days, arrived, TICK_FIELDS, "left_semi")
             passed.append(arrived.join(known, list(TICK_FIELDS), "left_anti"), batch)
@@ -90,40 +93,47 @@ def start_delay_watch(
     sightings: Table,
     job: StreamJob,
     deadline: timedelta = timedelta(minutes=10),
-    max_disorder: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
-    """Join the two streams to see which records reach the hot store by the deadline.
+    """Follow both streams and match each record with its hot entry, if that came by the deadline.
 
-    A record is sighted once when it is logged and once more, with its delay, if its entry comes
-    in time; ``store_delays`` folds the two. So no record waits in the join's state to be reported.
-    One stream may lag the other by any amount, but within each, times may go back by at most
-    ``max_disorder``. That is what lets the join forget old rows.
+    Either side may arrive first, and however late: a stream-stream join would need a watermark,
+    which drops late rows, or else hold a stalled consumer's whole backlog as state. Here both
+    sides go to ``sightings``, and a batch looks only at the stored times that could match its own.
     """
-    patience = f"{int(max_disorder.total_seconds())} seconds"
-    logged = (
-        topic.stream()
-        .join(routes, "partition_id")
-        .select(*RECORD_POSITION, "ticker", as_instant("logged_at").alias("logged"))
-    )
-    stored = store.stream().select(
-        F.col("ticker").alias("series"), "seq", as_instant("processed_at").alias("stored")
-    )
-    in_time = F.expr(
-        "series = ticker AND seq = msg_offset AND stored >= logged"
-        f" AND stored <= logged + INTERVAL {int(deadline.total_seconds())} SECONDS"
-    )
-    matched = (
-        logged.withWatermark("logged", patience)
-        .join(stored.withWatermark("stored", patience), in_time)
-        .withColumn("delay_micros", F.expr("unix_micros(stored) - unix_micros(logged)"))
-        .select(*RECORD_POSITION, "ticker", "delay_micros")
-    )
-    both = matched.unionByName(logged.drop("logged"), allowMissingColumns=True)
-    return job.start(both, sightings.append)
+    reach = F.lit(deadline)
+
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        logged_at, processed_at = F.col("logged_at"), F.col("processed_at")
+        ends = (end(time) for time in (logged_at, processed_at) for end in (F.min, F.max))
+        first_logged, last_logged, first_stored, last_stored = (
+            F.lit(time).cast("timestamp_ntz")
+            for time in arrived.select(*(end.cast("string") for end in ends)).first()
+        )
+        waiting = sightings.read().where(
+            (logged_at.isNull() & processed_at.between(first_logged, last_logged + reach))
+            | (processed_at.isNull() & logged_at.between(first_stored - reach, last_stored))
+        )
+        matches = (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(waiting, allowMissingColumns=True)
+            .groupBy("ticker", "msg_offset")
+            .agg(*(F.max(c).alias(c) for c in ("is_new", "partition_id", *_SIGHTING_TIMES)))
+            .where(F.col("is_new") & processed_at.between(logged_at, logged_at + reach))
+        )
+        sightings.append(arrived.unionByName(matches.drop("is_new")), batch)
+
+    records = topic.stream().select(*RECORD_POSITION, "logged_at").join(routes, "partition_id")
+    entries = store.stream().selectExpr("ticker", "seq AS msg_offset", "processed_at")
+    return job.start(records.unionByName(entries, allowMissingColumns=True), write)
 
 
 def store_delays(sightings: DataFrame) -> DataFrame:
     """One row per sighted record: whether it was stored in time, and after how long."""
-    return sightings.groupBy(*RECORD_POSITION, "ticker").agg(
-        F.expr("count(delay_micros) > 0 AS on_time"), F.expr("min(delay_micros) AS delay_micros")
+    return (
+        sightings.where("logged_at IS NOT NULL")
+        .groupBy(*RECORD_POSITION, "ticker")
+        .agg(
+            F.expr("count(processed_at) > 0 AS on_time"),
+            F.min(micros_between(*_SIGHTING_TIMES)).alias("delay_micros"),
+        )
     )

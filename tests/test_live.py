@@ -7,6 +7,7 @@ import pytest
 
 from tapeline import schemas
 from tapeline.operators.routing import routes_for
+from tapeline.operators.serving import latest_quote
 from tapeline.sources.compaction import compact
 from tapeline.sources.tables import Batch
 from tapeline.streaming import drills, monitors, subscriptions, summaries
@@ -97,3 +98,27 @@ def test_last_price_is_remembered_across_restarts(spark, site):
         site.hot_store.append(entries(spark, [("A", n, NOON, p) for n, p in prices.items()]))
         drain(monitors.start_price_alerts(site.hot_store, alerts, site.job("alerts")))
     assert values(alerts.read(), "seq", "previous_price") == [(3, 105.0)]
+
+
+def test_delay_watch_matches_whichever_side_comes_first_and_however_late(spark, site):
+    sightings = site.table("sightings", monitors.STORE_SIGHTINGS)
+    routes, job = routes_for(spark, ["A"]), site.job("delays")
+    deadline, next_year = NOON + timedelta(minutes=10), NOON + timedelta(days=365)
+    arrivals = [
+        ([(0, 0), (0, 2)], [("A", 1, NOON), ("A", 2, next_year)]),
+        ([(0, 1), (0, 3)], []),
+        ([], [("A", 0, deadline)]),
+    ]
+    for logged, stored in arrivals:
+        site.topic.append(records(spark, logged))
+        site.hot_store.append(entries(spark, stored))
+        drain(monitors.start_delay_watch(site.topic, site.hot_store, routes, sightings, job))
+    delays = values(monitors.store_delays(sightings.read()), "msg_offset", "delay_micros")
+    assert delays == [(0, 600_000_000), (1, 0), (2, None), (3, None)]
+
+
+def test_latest_quote_also_follows_a_stream(spark, site):
+    site.hot_store.append(entries(spark, [("A", 4), ("A", 1), ("B", 0)]))
+    writer = latest_quote(site.hot_store.stream()).writeStream.format("memory").queryName("quotes")
+    drain(writer.start(outputMode="complete", checkpointLocation=site.job("quotes").progress))
+    assert values(spark.table("quotes"), "ticker", "seq") == [("A", 4), ("B", 0)]

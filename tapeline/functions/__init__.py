@@ -1 +1 @@
-"""Column expressions. Each takes column names or SQL expressions and uses only built-ins."""
+"""Column expressions made of built-ins. A text argument is a column name or SQL expression."""

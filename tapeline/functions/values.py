@@ -24,14 +24,11 @@ def json_string(text: str) -> Column:
     return F.expr(f"to_json(CAST({text} AS VARIANT))")
 
 
-def json_type(variant: str) -> Column:
-    """The JSON name of a parsed value's type; null where there is no value."""
-    return F.expr(
-        f"""CASE regexp_extract(schema_of_variant({variant}), '^[A-Z]+', 0)
-            WHEN 'DECIMAL' THEN 'number' WHEN 'BIGINT' THEN 'number' WHEN 'STRING' THEN 'string'
-            WHEN 'DOUBLE' THEN 'number' WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' END"""
-    )
+def json_type(variant: Column) -> Column:
+    """The JSON name of a parsed value's type."""
+    kind = F.lower(F.regexp_extract(F.schema_of_variant(variant), "^[A-Z]+", 0))
+    is_number = kind.isin("decimal", "bigint", "double")
+    return F.when(is_number, "number").when(kind == "void", "null").otherwise(kind)
 
 
 def hash_bucket(buckets: int | Column, *columns: Column | str) -> Column:

@@ -12,12 +12,14 @@ from tapeline.operators.joins import join_lookup, join_salted
 from tapeline.operators.series import Series
 from tapeline.operators.wire import PLAIN_LAYOUT, decode_ticks, sound_ticks
 from tapeline.schemas import RECORD_POSITION, TICK_FIELDS
+from tapeline.session import spread_small_input
 
 _UNESCAPED_JSON_STRING = r'^"[^"\\\x00-\x1f]*+"\z'
 _ANY_JSON_STRING = r'^[ \t\r\n]*+"(?:[^"\\]++|\\.)*+"[ \t\r\n]*+\z'
 
-# Has the same keys and JSON types as every payload in the producers' plain layout.
-_PLAIN_PAYLOAD = '{"ticker":"","price":0,"volume":0,"created_at":0}'
+_PLAIN_TYPES = (
+    "map('ticker', 'string', 'price', 'number', 'volume', 'number', 'created_at', 'number')"
+)
 
 
 def routing_audit(records: DataFrame, routes: DataFrame) -> DataFrame:
@@ -45,22 +47,18 @@ def routing_audit(records: DataFrame, routes: DataFrame) -> DataFrame:
 def payload_field_census(records: DataFrame) -> DataFrame:
     """Per day, how many JSON objects carry each top-level key with each JSON type.
 
-    Payloads in the plain layout all have one shape, so they are counted instead of parsed.
+    Payloads in the producers' plain layout all have one shape and need not be parsed.
     """
-    text = utf8_text("msg_value")
-    shapes = records.groupBy(
-        F.expr("date(logged_at) AS log_date"),
-        F.when(text.rlike(PLAIN_LAYOUT), _PLAIN_PAYLOAD).otherwise(text).alias("payload"),
-    ).agg(F.expr("count(*) AS records"))
+    members = "try_cast(try_parse_json(text) AS MAP<STRING, VARIANT>)"
+    types = F.when(F.col("text").rlike(PLAIN_LAYOUT), F.expr(_PLAIN_TYPES)).otherwise(
+        F.transform_values(F.expr(members), lambda _, value: json_type(value))
+    )
     return (
-        shapes.selectExpr(
-            "log_date",
-            "records",
-            "explode(try_cast(try_parse_json(payload) AS MAP<STRING, VARIANT>))"
-            " AS (field_name, value)",
-        )
-        .groupBy("log_date", "field_name", json_type("value").alias("json_type"))
-        .agg(F.expr("sum(records) AS record_count"))
+        spread_small_input(records)
+        .select(F.expr("date(logged_at) AS log_date"), utf8_text("msg_value").alias("text"))
+        .select("log_date", F.explode(types).alias("field_name", "json_type"))
+        .groupBy("log_date", "field_name", "json_type")
+        .agg(F.expr("count(*) AS record_count"))
         .withColumn("in_schema", F.col("field_name").isin(*TICK_FIELDS))
     )
 

@@ -32,9 +32,9 @@ def join_lookup(
 
 
 def join_salted(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", fan_out: int = 1
 ) -> DataFrame:
-    """Join a table of any size that has few rows per key.
+    """Join a table of any size that has about ``fan_out`` rows per key.
 
     A busy key's facts are dealt out over as many salts as its row count calls for, and only the
     rows of ``other`` with such a key are repeated. The salt is a hash of the fact row, so a task
@@ -46,7 +46,7 @@ def join_salted(
     rows_per_salt = HOT_KEY_ROWS.get(facts.sparkSession)
     busy_keys = F.broadcast(
         facts.groupBy(F.struct(*keys).alias("_busy_key"))
-        .agg(F.expr(f"CAST(ceil(count(*) / {rows_per_salt}) AS INT) AS _salts"))
+        .agg(F.expr(f"CAST(ceil(count(*) * {fan_out} / {rows_per_salt}) AS INT) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_busy_key")
         .limit(_SALTED_KEYS)

@@ -91,7 +91,7 @@ def page_after(
         .withColumn("block", F.expr(f"earlier div {page_size}"))
     )
     return (
-        join_salted(requests, blocks, ["ticker", "block"])
+        join_salted(requests, blocks, ["ticker", "block"], fan_out=page_size)
         .withColumn("pos", F.expr("CAST(earlier - passed + 1 AS INT)"))
         .where(f"pos BETWEEN 1 AND {page_size}")
         .select("subscription_id", "pos", "seq", "entry_id", "price", "volume", "created_at")

@@ -24,8 +24,9 @@ HISTORY_EXPORT = Layout(
     " message STRING"
 )
 
-_ENTRY_JSON = """json_object(
-    'price', CAST(price AS VARCHAR), 'volume', CAST(volume AS VARCHAR), 'created_at', created_at,
+_PRICE_TEXT = "replace(replace(CAST(price AS VARCHAR), 'nan', 'NaN'), 'inf', 'Infinity')"
+_ENTRY_JSON = f"""json_object(
+    'price', {_PRICE_TEXT}, 'volume', CAST(volume AS VARCHAR), 'created_at', created_at,
     'processed_at', strftime(processed_at, '%Y-%m-%dT%H:%M:%S.%f')
 )"""
 _HISTORICAL_MESSAGE = f"""'{{"type":"historical","data":['
@@ -99,9 +100,9 @@ def newest_first_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.newest_first_feed(read(spark, data_dir, "hot_entries"))
 
 
-NEWEST_FIRST_FEED_SQL = """
+NEWEST_FIRST_FEED_SQL = f"""
 SELECT ticker, row_number() OVER (PARTITION BY ticker ORDER BY seq DESC) AS pos, seq,
-    'Price: $' || price || ' | Volume: ' || volume || ' | Time: ' || created_at AS feed_line
+    'Price: $' || {_PRICE_TEXT} || ' | Volume: ' || volume || ' | Time: ' || created_at AS feed_line
 FROM hot_entries
 """
 

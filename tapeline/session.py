@@ -1,10 +1,13 @@
 """The Spark session, its tuning settings and the shared folder for intermediate results."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,7 +29,8 @@ BROADCAST_BYTES = Setting("spark.tapeline.broadcastBytes", 64 * 1024 * 1024)
 # How many rows of one key a task takes in a salted join or an ordered send.
 HOT_KEY_ROWS = Setting("spark.tapeline.hotKeyRows", 100_000)
 
-_LEAST_TASK_BYTES = 256 * 1024
+# Less data than this is not worth a task, let alone a shuffle, of its own.
+LEAST_TASK_BYTES = 256 * 1024
 _SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 _SESSION_DEFAULTS = {
@@ -85,7 +89,7 @@ def spread_small_input(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     size = estimated_bytes(rows)
-    tasks = min(size // _LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(size // LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_INPUT_BYTES else rows
 
 
@@ -96,3 +100,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -47,6 +47,10 @@ class DatabaseArchive:
                     f' "ticker" {self.text_type}, "price" DOUBLE PRECISION, "volume" INTEGER,'
                     ' "created_at" TIMESTAMP)'
                 )
+                # Large objects cannot be indexed.
+                if self.text_type != "CLOB":
+                    index = f"ix_{self.table.rpartition('.')[2]}_ticker"
+                    statement.execute(f'CREATE INDEX {index} ON {self.table} ("ticker")')
 
     def load(self, rows: DataFrame) -> None:
         """Insert the archive rows whose ids the table lacks. A non-finite price becomes null.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tapeline.session import LEAST_TASK_BYTES, estimated_bytes
 from tapeline.sources.folders import Folder, OwnFolder
 
 _PART = "part"
@@ -273,7 +274,7 @@ class Part:
         values = {name: name for name in rows.columns} | dict(layout.derived)
         rows = rows.selectExpr(*_typed(self.table.schema, values))
         partitioning = [layout.partition_by] if layout.partition_by else []
-        if partitioning:
+        if partitioning and estimated_bytes(rows) > LEAST_TASK_BYTES:
             # Ranges split a busy partition over many tasks and keep each file's keys narrow.
             rows = rows.repartitionByRange(*partitioning, *layout.sort_by)
         if layout.sort_by:

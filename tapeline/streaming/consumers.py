@@ -17,7 +17,7 @@ from tapeline.operators.archiving import to_archive_rows
 from tapeline.operators.entries import format_ticks, to_hot_entries
 from tapeline.operators.offsets import advance_positions, end_positions, from_positions
 from tapeline.operators.wire import ARCHIVE_ACCEPTS, HOT_ACCEPTS, decode_ticks, keep_rejected_bytes
-from tapeline.session import cached
+from tapeline.session import cached, side_by_side
 from tapeline.sources.archive import Archive
 from tapeline.sources.hot_store import HotStore
 from tapeline.sources.tables import Batch, Source, Table
@@ -55,6 +55,7 @@ def start_archive_consumer(
             records = from_positions(records, saved)
             reached = advance_positions(saved, records)
         with cached(keep_rejected_bytes(decode_ticks(records))) as decoded:
+            # The insert saves the positions, so the rejects have to be safe before it.
             quarantine.append(decoded.where(f"NOT ({ARCHIVE_ACCEPTS})"), batch)
             archive.insert(to_archive_rows(decoded), batch, reached)
         if forward is not None:
@@ -82,14 +83,17 @@ def start_hot_consumer(
         with cached(keep_rejected_bytes(decode_ticks(records))) as decoded:
             formatted = format_ticks(decoded.where(HOT_ACCEPTS))
             entries = to_hot_entries(formatted, F.col("processed_at"))
-            store.append(entries, batch)
-            quarantine.append(decoded.where(f"NOT ({HOT_ACCEPTS})"), batch)
+            tally = decoded.selectExpr(f"count_if({HOT_ACCEPTS})", "count(reject_reason)")
+            counts, *_ = side_by_side(
+                records.sparkSession,
+                tally.first,
+                lambda: store.append(entries, batch),
+                lambda: quarantine.append(decoded.where(f"NOT ({HOT_ACCEPTS})"), batch),
+            )
             if forward is not None:
                 forward(entries)
-            if metrics is not None:
-                seconds = time.monotonic() - started
-                counts = decoded.selectExpr(f"count_if({HOT_ACCEPTS})", "count(reject_reason)")
-                metrics.record(batch, *counts.first(), seconds)
+        if metrics is not None:
+            metrics.record(batch, *counts, time.monotonic() - started)
 
     stamped = topic.stream().withColumn("processed_at", utc_now())
     return job.start(stamped, write, on_failure=metrics.record_failure if metrics else None)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.functions.times import from_epoch, micros_between
 from tapeline.functions.values import is_usable_price
-from tapeline.operators.joins import join_lookup
 from tapeline.operators.wire import sound_ticks
 from tapeline.schemas import RECORD_POSITION, TICK_FIELDS
 from tapeline.sources.folders import set_aside
@@ -45,7 +44,8 @@ def start_deduplication(topic: Source, passed: Table, job: StreamJob) -> Streami
         ticks = sound_ticks(records).withColumn("created_at", from_epoch("created_at"))
         with set_aside(ticks.select(*TICK_FIELDS).distinct()) as arrived:
             same_days = passed.read_partitions_of(arrived).select(*TICK_FIELDS)
-            known = join_lookup(same_days, arrived, TICK_FIELDS, "left_semi")
+            # Neither side repeats a tick. A small batch is broadcast, and the days are only read.
+            known = same_days.join(arrived, list(TICK_FIELDS), "left_semi")
             passed.append(arrived.join(known, list(TICK_FIELDS), "left_anti"), batch)
 
     return job.start(topic.stream(), write)

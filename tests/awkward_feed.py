@@ -206,7 +206,7 @@ class AwkwardFeed(random.Random):
             text = self.mostly(at.isoformat(" ", "seconds"), *ODD_TIME_TEXTS)
             entry = (ticker, f"stock:{ticker}", seq, f"1-{seq}", price, volume, text, stored_at)
             entries[ticker, seq] = entry
-        return [entry for entry in entries.values() if math.isfinite(entry[4])]
+        return list(entries.values())
 
     def subscription(self, number: int, entries: list[tuple]) -> tuple:
         entry = self.choice(entries)

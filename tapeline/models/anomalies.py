@@ -52,7 +52,7 @@ def score_records(records: DataFrame, normal_ranges: DataFrame) -> DataFrame:
 
     ``anomaly_score`` is the greatest score relative to its fault level, so 1 is the threshold.
     ``suspected_fault`` names that measure, or is ``impossible`` for a price or volume of zero or
-    less. A symbol without history is judged by the market's ranges.
+    less. A symbol without history is measured by the market's ranges.
     """
     normal_ranges = materialize(normal_ranges)
     market = normal_ranges.where("ticker IS NULL").selectExpr("struct(*)").scalar()

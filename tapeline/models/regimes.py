@@ -19,7 +19,7 @@ from tapeline.operators.comovement import MAX_RETURN
 
 RETURN_PERIOD = timedelta(minutes=5)
 
-# Regimes last. An hour is judged together with those this near, which also steadies sparse ones.
+# Regimes last. An hour is pooled with those this near, which also steadies sparse ones.
 _NEIGHBOURHOOD = timedelta(hours=3)
 # Evidence is drawn towards the symbol's usual level as if by this many usual returns.
 _PRIOR_RETURNS = 2

@@ -60,7 +60,7 @@ WHERE next_offset IS NULL OR msg_offset >= next_offset
 
 
 def topic_to_hot(
-    spark: SparkSession, data_dir: str, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, max_files_per_batch: int | None = 1_000
 ) -> DataFrame:
     """Consume the topic into an empty hot store. Gives the store's entries."""
     site = Site.scratch(spark, "hot")

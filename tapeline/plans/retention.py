@@ -100,14 +100,14 @@ def sweep_retention(
 
 
 SWEEP_RETENTION_SQL = f"""
-WITH judged AS (
+WITH decided AS (
     SELECT *, row_number() {_NEWEST_FIRST} <= {MAX_SERIES_LENGTH} AND processed_at >= {_CUTOFF}
         AS kept
     FROM hot_entries
 )
 SELECT ticker, count(*) AS size_before, count(*) FILTER (kept) AS size_after,
     min(seq) FILTER (kept) AS first_seq, max(seq) FILTER (kept) AS last_seq
-FROM judged GROUP BY ticker
+FROM decided GROUP BY ticker
 """
 
 

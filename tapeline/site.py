@@ -114,7 +114,7 @@ class FanOut:
         }
         archive, hot = (
             stored.select("partition_id", "msg_offset", "volume")
-            .unionByName(self.site.quarantine(name).read().select("partition_id"), True)
+            .union(self.site.quarantine(name).read().selectExpr("partition_id", "NULL", "NULL"))
             .withColumn("store_name", F.lit(name))
             for name, stored in stores.items()
         )

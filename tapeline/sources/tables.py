@@ -17,7 +17,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ from tapeline.session import LEAST_TASK_BYTES, estimated_bytes
 from tapeline.sources.folders import Folder, OwnFolder
 
 _PART = "part"
+# A hidden column in rewritten parts: the last part that the rewrite was based on.
+_REWRITE_OF = "rewrite_of"
 _VERSION_FILE = "_version.json"
 _BOOKMARKS = "_bookmarks/rows"
 
@@ -81,6 +83,13 @@ class Version:
     notes: dict[str, int] = field(default_factory=dict)
     homes: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        return cls(**json.loads(folder.read_text(_VERSION_FILE)))
+
+    def save(self, folder: Folder) -> None:
+        folder.write_text(_VERSION_FILE, json.dumps(asdict(self)))
+
     @property
     def appended(self) -> list[int]:
         """The parts that no rewrite has covered yet."""
@@ -126,9 +135,7 @@ class Table:
 
     def version(self) -> Version:
         parts = self._part_numbers()
-        if not parts:
-            return Version()
-        return Version(**json.loads(self._part_folder(parts[-1]).read_text(_VERSION_FILE)))
+        return Version.load(self._part_folder(parts[-1])) if parts else Version()
 
     def require_existing(self) -> None:
         if not self._part_numbers():
@@ -149,18 +156,24 @@ class Table:
         partition = F.col(self.layout.partition_by).cast("string")
         return self.read().where(partition.isin(self._partitions_of(rows)))
 
-    def stream(self) -> DataFrame:
-        """The current rows, then every new part. The rows of a later rewrite arrive again."""
-        version = self.version()
-        is_live = (F.col(_PART) >= version.first_live) | F.col(_PART).isin(version.settled)
+    def stream(self, start: Version | None = None, rewrites: bool = True) -> DataFrame:
+        """The rows as of ``start``, by default the current ones, and then every later part.
+
+        With ``rewrites``, rows come again when they are rewritten. That suits readers with a
+        cursor, who then miss nothing even if superseded parts are removed before they get there.
+        """
+        start = start or self.version()
+        wanted = (F.col(_PART) >= start.first_live) | F.col(_PART).isin(start.settled)
+        if not rewrites:
+            wanted &= F.col(_REWRITE_OF).isNull() | (F.col(_REWRITE_OF) < start.first_live)
         # The file source expects the columns that folders stand for last, outermost first.
-        fields = [*self.schema, StructField(_PART, LongType())]
+        fields = [*self.schema, *(StructField(name, LongType()) for name in (_REWRITE_OF, _PART))]
         fields.sort(key=lambda column: column.name == self.layout.partition_by)
         return (
             self.spark.readStream.schema(StructType(fields))
             .options(**_batch_cap(self.max_files_per_batch))
             .parquet(self.folder.create().path)
-            .where(is_live)
+            .where(wanted)
             .select(*self.schema.names)
         )
 
@@ -225,7 +238,7 @@ class Table:
         current = self.version()
         while True:
             version = part.version_after(current)
-            part.folder.write_text(_VERSION_FILE, json.dumps(asdict(version)))
+            version.save(part.folder)
             try:
                 part.folder.move_to(self._part_folder(version.last_part))
             except FileExistsError:
@@ -279,6 +292,8 @@ class Part:
             rows = rows.repartitionByRange(*partitioning, *layout.sort_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *layout.sort_by)
+        if self.rewrite:
+            rows = rows.withColumn(_REWRITE_OF, F.lit(self.base.last_part).cast("long"))
         rows.write.parquet(self.folder.path, mode="append", partitionBy=partitioning)
 
     def read(self) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.defaults import TRIGGER_INTERVAL
 from tapeline.retry import RetryPolicy
-from tapeline.sources.folders import Folder
-from tapeline.sources.tables import Batch
+from tapeline.sources.folders import Folder, OwnFolder
+from tapeline.sources.tables import Batch, Source, Table, Version
 
 BatchWriter = Callable[[DataFrame, Batch], None]
 
+_FIRST_SEEN = "first_seen"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -29,6 +31,21 @@ class StreamJob:
     interval: str | None = TRIGGER_INTERVAL
     retry: RetryPolicy = RetryPolicy()
 
+    def follow(self, source: Source, rewrites: bool = True) -> DataFrame:
+        """The stream of the job's source, for sources that may be swept or compacted.
+
+        A table's version at the first start is kept with the progress, so that a batch holds the
+        same rows when it is replayed after a rewrite. For ``rewrites`` see ``Table.stream``.
+        """
+        if not isinstance(source, Table):
+            return source.stream()
+        progress = Folder(source.spark, self.progress)
+        if _FIRST_SEEN not in progress.names():
+            draft = OwnFolder(progress, "draft")
+            source.version().save(draft)
+            draft.move_to(progress / _FIRST_SEEN)
+        return source.stream(Version.load(progress / _FIRST_SEEN), rewrites)
+
     def start(
         self,
         stream: DataFrame,

@@ -82,7 +82,7 @@ def start_price_alerts(
                 )
             )
 
-    prices = store.stream().where(is_usable_price()).select("ticker", "seq", "price")
+    prices = job.follow(store).where(is_usable_price()).select("ticker", "seq", "price")
     return job.start(prices, write)
 
 
@@ -123,7 +123,7 @@ def start_delay_watch(
         sightings.append(arrived.unionByName(matches.drop("is_new")), batch)
 
     records = topic.stream().select(*RECORD_POSITION, "logged_at").join(routes, "partition_id")
-    entries = store.stream().selectExpr("ticker", "seq AS msg_offset", "processed_at")
+    entries = job.follow(store).selectExpr("ticker", "seq AS msg_offset", "processed_at")
     return job.start(records.unionByName(entries, allowMissingColumns=True), write)
 
 

@@ -57,9 +57,9 @@ def start_republisher(
         routed = route_partitions(rows, routes).withColumn("reject_reason", reason)
         accepted = routed.where("reject_reason IS NULL")
         ticks = accepted.withColumn("created_at", epoch_seconds("created_at"))
-        topic.publish(Series.by_offset(ticks, ["partition_id"], "id"), batch)
+        topic.publish(Series.by_offset(ticks, ["partition_id"], "id").distinct(), batch)
         with quarantine.new_part(batch) as part:
-            part.write(routed.where("reject_reason IS NOT NULL"))
+            part.write(routed.where("reject_reason IS NOT NULL").distinct())
             part.notes["last_id"] = last_id
 
-    return job.start(archive.stream().select("id", *TICK_FIELDS), write)
+    return job.start(job.follow(archive).select("id", *TICK_FIELDS), write)

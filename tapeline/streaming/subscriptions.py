@@ -121,7 +121,7 @@ def start_tail(store: Source, cursors: DataFrame, outbox: Outbox, job: StreamJob
     """Follow each symbol from its cursor. After a restart the saved cursors apply instead."""
     if not outbox.has_bookmarks():
         outbox.open_at(cursors)
-    return job.start(store.stream(), outbox.deliver)
+    return job.start(job.follow(store), outbox.deliver)
 
 
 def start_history_then_live(
@@ -138,4 +138,4 @@ def start_history_then_live(
     """
     if not outbox.has_bookmarks():
         outbox.open_with_history(store.read(), symbols, connected_at, replay)
-    return job.start(store.stream(), outbox.deliver)
+    return job.start(job.follow(store), outbox.deliver)

@@ -37,8 +37,8 @@ _BAR_REPORT = (
 
 
 def start_summary(source: Source, table: SummaryTable, job: StreamJob) -> StreamingQuery:
-    """Merge every batch of ``source`` into ``table``."""
-    return job.start(source.stream(), table.merge)
+    """Merge every batch of ``source`` into ``table``. Rewritten rows are not counted again."""
+    return job.start(job.follow(source, rewrites=False), table.merge)
 
 
 def _bar_columns(place: str) -> str:

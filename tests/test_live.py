@@ -1,14 +1,18 @@
 """Subscriptions, running summaries and monitors across batches, restarts and rewrites."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tapeline import schemas
 from tapeline.operators.routing import routes_for
 from tapeline.operators.serving import latest_quote
+from tapeline.retry import RetryPolicy
 from tapeline.sources.compaction import compact
+from tapeline.sources.hot_store import HotStore
 from tapeline.sources.tables import Batch
 from tapeline.streaming import drills, monitors, subscriptions, summaries
 from tapeline.streaming.job import drain
@@ -122,3 +126,29 @@ def test_latest_quote_also_follows_a_stream(spark, site):
     writer = latest_quote(site.hot_store.stream()).writeStream.format("memory").queryName("quotes")
     drain(writer.start(outputMode="complete", checkpointLocation=site.job("quotes").progress))
     assert values(spark.table("quotes"), "ticker", "seq") == [("A", 4), ("B", 0)]
+
+
+def test_summary_does_not_count_compacted_entries_again(spark, site):
+    sessions = summaries.ActivitySessions(spark, site.path("sessions"))
+    upkeep = HotStore(spark, site.hot_store.folder.path)
+    for seq in range(3):
+        site.hot_store.append(entries(spark, [("A", seq)]))
+        compact(upkeep)
+        drain(summaries.start_summary(site.hot_store, sessions, site.job("sessions")))
+        upkeep.sweep(NOON)
+    assert values(sessions.report(), "entry_count") == [3]
+
+
+def test_replayed_batch_is_whole_although_the_store_was_rewritten_meanwhile(spark, site):
+    store, job = site.hot_store, replace(site.job("tail"), retry=RetryPolicy(attempts=1))
+    cursors = frame(spark, "ticker STRING, cursor_seq BIGINT", [("A", None)])
+    store.append(entries(spark, [("A", 0)]))
+    with store.new_part(rewrite=True) as rewritten:
+        store.append(entries(spark, [("A", 1)]))
+        broken = subscriptions.Outbox(spark, site.outbox.folder.path)
+        broken.deliver = lambda rows, batch: 1 / 0
+        with pytest.raises(StreamingQueryException):
+            drain(subscriptions.start_tail(store, cursors, broken, job))
+        rewritten.write(store.read(rewritten.base))
+    drain(subscriptions.start_tail(store, cursors, site.outbox, job))
+    assert values(site.outbox.read(), "seq") == [0, 1]

@@ -110,8 +110,7 @@ def price_as_of(trades: DataFrame, lookups: DataFrame) -> DataFrame:
     # Trades have no lookup id, so they come before the lookups of the same instant.
     return (
         Series.by_sample(timeline, ["ticker"], ["unlimited", "at", "lookup_id", "id"])
-        .running(maxima={"latest": "IF(id IS NULL, NULL, struct(at, id, price))"})
-        .where("lookup_id IS NOT NULL")
+        .running(maxima={"latest": "nvl2(id, struct(at, id, price), NULL)"}, only="id IS NULL")
         .selectExpr("lookup_id", "latest.id AS tick_id", "latest.price", "latest.at AS tick_at")
     )
 

@@ -64,13 +64,14 @@ class Series:
             .selectExpr(*keys, f"filter(_sample, (cut, i) -> (i + 1) % {stride} = 0) AS _cuts")
         )
 
-        # A row's span is the number of cuts up to it, found by an unrolled binary search.
+        # A row's span is the number of cuts up to it, found by an unrolled binary search. The last
+        # step is a one-row generator. The optimizer would otherwise expand the steps into one
+        # another when it traces the span as a join key, in time exponential in their number.
         spanned = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(SPAN, F.lit(0))
         for level in reversed(range((total // span_rows + 1).bit_length())):
             further = f"{SPAN} + {2**level}"
-            spanned = spanned.withColumn(
-                SPAN, F.expr(f"IF(get(_cuts, {further} - 1) <= {place}, {further}, {SPAN})")
-            )
+            step = f"IF(get(_cuts, {further} - 1) <= {place}, {further}, {SPAN})"
+            spanned = spanned.withColumn(SPAN, F.expr(step if level else f"explode(array({step}))"))
         return cls(spanned.drop("_cuts"), tuple(keys), tuple(order))
 
     def reversed(self) -> Self:
@@ -121,35 +122,42 @@ class Series:
         )
 
     def running(
-        self, sums: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None
+        self,
+        sums: Mapping[str, str] | None = None,
+        maxima: Mapping[str, str] | None = None,
+        only: str | None = None,
     ) -> DataFrame:
-        """Add sums and maxima of SQL expressions over the rows up to and including each row."""
+        """Add sums and maxima of SQL expressions over the rows up to and including each row.
+
+        With the condition ``only``, just the rows that meet it are returned. All rows still
+        count, but spans that hold no such row are merely summarized, not shuffled or sorted.
+        """
         sums, maxima = sums or {}, maxima or {}
         folds = [(name, "sum", value) for name, value in sums.items()]
         folds += [(name, "max", value) for name, value in maxima.items()]
 
         earlier_spans = self.across_spans.rowsBetween(Window.unboundedPreceding, -1)
-        totals = self.summarize(
-            *(F.expr(f"{fold}({value}) AS _total_{name}") for name, fold, value in folds)
-        )
-        carried = totals.select(
-            *self.span_keys,
-            *(
-                F.expr(f"{fold}(_total_{name})").over(earlier_spans).alias(f"_before_{name}")
+        carried = self.summarize(
+            F.expr(f"bool_or({only or 'true'}) AS _wanted"),
+            *(F.expr(f"{fold}({value}) AS _before_{name}") for name, fold, value in folds),
+        ).withColumns(
+            {
+                f"_before_{name}": F.expr(f"{fold}(_before_{name})").over(earlier_spans)
                 for name, fold, _ in folds
-            ),
+            }
         )
 
         so_far = self.within_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = {name: F.expr(f"{fold}({value})").over(so_far) for name, fold, value in folds}
+        if only is None:
+            rows = self.rows.withColumns(local).join(carried, self.span_keys, "left")
+        else:
+            wanted_spans = join_lookup(self.rows, carried.where("_wanted"), self.span_keys)
+            rows = wanted_spans.withColumns(local).where(only)
+
         whole = {name: F.expr(f"nvl({name}, 0) + nvl(_before_{name}, 0)") for name in sums}
         whole |= {name: F.greatest(name, f"_before_{name}") for name in maxima}
-        return (
-            self.rows.withColumns(local)
-            .join(carried, self.span_keys, "left")
-            .withColumns(whole)
-            .drop(SPAN, *(f"_before_{name}" for name in whole))
-        )
+        return rows.withColumns(whole).drop(SPAN, "_wanted", *(f"_before_{n}" for n in whole))
 
     def previous(self, **columns: str) -> DataFrame:
         """Add columns of the preceding row under new names; null for a series' first row."""
@@ -219,4 +227,4 @@ def count_below(
         .unionByName(rows.selectExpr(key, offset, "0 AS _side"))
     )
     series = Series.by_offset(merged, [key], offset, "_side")
-    return series.running(sums={name: "int(_side = 0)"}).where("_side != 0").drop("_side")
+    return series.running(sums={name: "int(_side = 0)"}, only="_side != 0").drop("_side")

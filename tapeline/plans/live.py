@@ -1,7 +1,6 @@
 """Tables and alerts that are kept current while the recorded rows arrive batch by batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapeline.functions.times import epoch_micros
 from tapeline.plans.shared_sql import DECODED, TRADES
@@ -106,7 +105,7 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str, loads: int = 3) -> Dat
     archive = read(spark, data_dir, "stocks")
     daily_bars = summaries.DailyBars(spark, Site.scratch(spark, "daily-bars").path("bars"))
     for last_id in archive.approxQuantile("id", [load / loads for load in range(1, loads)], 0.01):
-        daily_bars.catch_up(archive.where(F.col("id") <= int(last_id)))
+        daily_bars.catch_up(archive, int(last_id))
     daily_bars.catch_up(archive)
     return daily_bars.report()
 

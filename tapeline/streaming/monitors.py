@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.functions.times import from_epoch, micros_between
 from tapeline.functions.values import is_usable_price
+from tapeline.operators.joins import join_lookup
 from tapeline.operators.wire import sound_ticks
 from tapeline.schemas import RECORD_POSITION, TICK_FIELDS
 from tapeline.sources.folders import set_aside
@@ -100,33 +101,40 @@ def start_delay_watch(
     which drops late rows, or else hold a stalled consumer's whole backlog as state. Here both
     sides go to ``sightings``, and a batch looks only at the stored times that could match its own.
     """
-    reach = F.lit(deadline)
-
-    def write(arrived: DataFrame, batch: Batch) -> None:
-        logged_at, processed_at = F.col("logged_at"), F.col("processed_at")
-        ends = (end(time) for time in (logged_at, processed_at) for end in (F.min, F.max))
-        first_logged, last_logged, first_stored, last_stored = (
-            F.lit(time).cast("timestamp_ntz")
-            for time in arrived.select(*(end.cast("string") for end in ends)).first()
-        )
-        waiting = sightings.read().where(
-            (logged_at.isNull() & processed_at.between(first_logged, last_logged + reach))
-            | (processed_at.isNull() & logged_at.between(first_stored - reach, last_stored))
-        )
-        matches = (
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(waiting, allowMissingColumns=True)
-            .groupBy("ticker", "msg_offset")
-            .agg(*(F.max(c).alias(c) for c in ("is_new", "partition_id", *_SIGHTING_TIMES)))
-            .where(F.col("is_new") & processed_at.between(logged_at, logged_at + reach))
-        )
-        sightings.append(arrived.unionByName(matches.drop("is_new")), batch)
 
-    records = topic.stream().select(*RECORD_POSITION, "logged_at").join(routes, "partition_id")
+    def write(both: DataFrame, batch: Batch) -> None:
+        logged = both.where("logged_at IS NOT NULL").drop("ticker")
+        stored = both.where("logged_at IS NULL")
+        arrived = join_lookup(logged, routes, ["partition_id"]).unionByName(stored)
+        matches = _new_matches(arrived, sightings.read(), deadline)
+        sightings.append(arrived.unionByName(matches), batch)
+
+    records = topic.stream().select(*RECORD_POSITION, "logged_at")
     entries = job.follow(store).selectExpr("ticker", "seq AS msg_offset", "processed_at")
     return job.start(records.unionByName(entries, allowMissingColumns=True), write)
 
 
+def _new_matches(arrived: DataFrame, earlier: DataFrame, deadline: timedelta) -> DataFrame:
+    """The timely pairs of a record and its entry, of which at least one has just arrived."""
+    logged_at, processed_at, reach = F.col("logged_at"), F.col("processed_at"), F.lit(deadline)
+    ends = (end(time).cast("string") for time in _SIGHTING_TIMES for end in (F.min, F.max))
+    first_logged, last_logged, first_stored, last_stored = (
+        F.lit(time).cast("timestamp_ntz") for time in arrived.agg(*ends).first()
+    )
+    waiting = earlier.where(
+        (logged_at.isNull() & processed_at.between(first_logged, last_logged + reach))
+        | (processed_at.isNull() & logged_at.between(first_stored - reach, last_stored))
+    )
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(waiting, allowMissingColumns=True)
+        .groupBy("ticker", "msg_offset")
+        .agg(*(F.max(name).alias(name) for name in ("is_new", "partition_id", *_SIGHTING_TIMES)))
+        .where(F.col("is_new") & processed_at.between(logged_at, logged_at + reach))
+        .drop("is_new")
+    )
+
+
 def store_delays(sightings: DataFrame) -> DataFrame:
     """One row per sighted record: whether it was stored in time, and after how long."""
     return (

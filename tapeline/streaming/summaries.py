@@ -132,13 +132,17 @@ class DailyBars(SummaryTable):
     def last_id(self) -> int | None:
         return self.version().notes.get("last_id")
 
-    def catch_up(self, archive: DataFrame) -> None:
-        """Merge the rows above the last id merged. The scan skips earlier loads."""
+    def catch_up(self, archive: DataFrame, through_id: int | None = None) -> None:
+        """Merge the rows after the last id merged, up to ``through_id`` or else the greatest.
+
+        The id range is pushed down to the scan, which skips the files of earlier loads.
+        """
         last_id = self.last_id()
-        load = archive if last_id is None else archive.where(F.col("id") > last_id)
-        newest_id = load.agg(F.max("id")).first()[0]
-        if newest_id is not None:
-            self.merge(load, last_id=newest_id)
+        unmerged = archive if last_id is None else archive.where(F.col("id") > last_id)
+        if through_id is None:
+            through_id = unmerged.agg(F.max("id")).first()[0]
+        if through_id is not None and (last_id is None or through_id > last_id):
+            self.merge(unmerged.where(F.col("id") <= through_id), last_id=through_id)
 
     def contributions(self, rows: DataFrame) -> DataFrame:
         return clean_trades(rows).selectExpr(

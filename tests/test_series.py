@@ -54,6 +54,11 @@ def test_running_sum_and_maximum_skip_nulls(series, rows):
     assert values(series.running({"total": "amount"}, {"top": "amount"})) == values(expected)
 
 
+def test_running_sum_for_a_few_rows_still_counts_all(series, rows):
+    expected = rows.withColumn("total", F.sum("amount").over(whole())).where("amount > 45")
+    assert values(series.running({"total": "amount"}, only="amount > 45")) == values(expected)
+
+
 def test_previous_row_keeps_its_nulls(series, rows):
     expected = rows.withColumn("other", F.lag("amount").over(whole()))
     assert values(series.previous(other="amount")) == values(expected)
@@ -79,6 +84,13 @@ def test_burst_at_one_instant_is_split_whatever_the_partitioning(spark, configur
     assert max(size for _, size in sizes[0]) < 1_500
 
 
+def test_the_greatest_number_of_cuts_can_still_be_planned(spark, configure):
+    configure(SPAN_ROWS.key, 1)
+    rows = spark.range(140_000).selectExpr("string(id < 100) AS key", "id")
+    numbered = Series.by_sample(rows, ["key"], ["id"]).numbered("n", start=0)
+    assert numbered.where("n = IF(id < 100, id, id - 100)").count() == 140_000
+
+
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_count_below(spark, rows, as_if_huge, inclusive):
     asked = [("busy", at) for at in range(-50, 410, 7)] + [("absent", 3)]

@@ -5,10 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.models.training import in_fixed_layout
+from tapeline.session import materialize
 
 _MAX_STEPS = 1_000
 _MAX_STARTS = 20
+_PROFILES_PER_PARTITION = 20_000
 
 
 def activity_profiles(archive: DataFrame, min_ticks: int = 20) -> DataFrame:
@@ -36,7 +37,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3) -> DataFrame:
 
     Clusters are numbered by their first ticker; ``distance`` is to the cluster's mean profile.
     """
-    profiles = in_fixed_layout(profiles, "ticker")
+    profiles = _in_fixed_layout(materialize(profiles))
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     assigned = _k_means(profiles, clusters)
 
@@ -57,6 +58,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 3) -> DataFrame:
     )
 
 
+def _in_fixed_layout(profiles: DataFrame) -> DataFrame:
+    """K-means draws its start per partition, so a seed alone does not make it repeatable."""
+    partitions = profiles.count() // _PROFILES_PER_PARTITION + 2
+    return materialize(profiles.repartition(partitions, "ticker").sortWithinPartitions("ticker"))
+
+
 def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("label", F.lit(0))

@@ -5,72 +5,113 @@ not turbulent all the time. A mixture of two normal distributions is then fitted
 across the market; the component with the higher mean is the turbulent regime.
 """
 
+import math
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import epoch_micros, period_start
-from tapeline.models.training import in_fixed_layout
+from tapeline.functions.times import epoch_micros, period_start, seconds_between
 from tapeline.operators.bars import log_returns
 from tapeline.operators.comovement import MAX_RETURN
+from tapeline.session import materialize
 
 RETURN_PERIOD = timedelta(minutes=5)
 
 # Regimes last. An hour is pooled with those this near, which also steadies sparse ones.
 _NEIGHBOURHOOD = timedelta(hours=3)
-# Evidence is drawn towards the symbol's usual level as if by this many usual returns.
-_PRIOR_RETURNS = 2
+# Regimes are largely shared. The market's level counts like this many of a symbol's own returns.
+_MARKET_WEIGHT = 20
+
+_BIN_WIDTH = 0.01
+_MAX_BIN = 1_000
+_MAX_STEPS = 10_000
 
 
 def hourly_volatility(trades: DataFrame) -> DataFrame:
-    """Per ticker and hour: the mean size of its returns, and that of the hours around it relative
-    to the ticker's overall mean."""
+    """Per ticker and hour, the mean size of its returns, scaled to one return period.
+
+    A return grows with the root of the time it spans. Unscaled, hours with few ticks would pass
+    for turbulent. ``relative_volatility`` compares the hours around with the ticker's overall mean.
+    """
     history = Window.partitionBy("ticker")
-    reach = _NEIGHBOURHOOD // timedelta(microseconds=1)
-    nearby = history.orderBy(epoch_micros("hour_start")).rangeBetween(-reach, reach)
+    periods = seconds_between("previous_start", "bar_start") / RETURN_PERIOD.total_seconds()
     usual = F.sum("movement").over(history) / F.sum("return_count").over(history)
-    local = (F.sum("movement").over(nearby) + usual * _PRIOR_RETURNS) / (
-        F.sum("return_count").over(nearby) + _PRIOR_RETURNS
-    )
-    return (
+    hours = materialize(
         log_returns(trades, RETURN_PERIOD)
         .where(f"abs(log_return) <= {MAX_RETURN}D")
+        .withColumn("scaled", F.abs("log_return") / F.sqrt(periods))
         .withColumn("hour_start", period_start("bar_start", timedelta(hours=1)))
         .groupBy("ticker", "hour_start")
-        .agg(F.expr("count(*) AS return_count"), F.expr("sum(abs(log_return)) AS movement"))
-        .select(
-            "ticker",
-            "hour_start",
-            "return_count",
-            F.expr("movement / return_count AS volatility"),
-            F.coalesce(F.try_divide(local, usual), F.lit(1.0)).alias("relative_volatility"),
-        )
+        .agg(F.expr("count(*) AS return_count"), F.expr("sum(scaled) AS movement"))
+        .withColumn("usual_returns", F.coalesce(F.try_divide("movement", usual), "return_count"))
+    )
+    market = hours.groupBy("hour_start").agg(
+        F.expr("sum(usual_returns) / sum(return_count) AS market_level")
+    )
+
+    reach = _NEIGHBOURHOOD // timedelta(microseconds=1)
+    nearby = history.orderBy(epoch_micros("hour_start")).rangeBetween(-reach, reach)
+    own, shared = F.sum("usual_returns").over(nearby), F.avg("market_level").over(nearby)
+    pooled = (own + shared * _MARKET_WEIGHT) / (F.sum("return_count").over(nearby) + _MARKET_WEIGHT)
+    return hours.join(market, "hour_start").select(
+        "ticker",
+        "hour_start",
+        "return_count",
+        F.expr("movement / return_count AS volatility"),
+        pooled.alias("relative_volatility"),
     )
 
 
 def label_regimes(hours: DataFrame) -> DataFrame:
     """Add ``turbulent_probability`` and ``regime``. Hours that do not differ are all calm."""
-    scored = _with_probability(in_fixed_layout(hours, "ticker", "hour_start"))
-    regime = F.expr("IF(turbulent_probability > 0.5, 'turbulent', 'calm')")
-    return scored.withColumn("regime", regime)
-
-
-def _with_probability(hours: DataFrame) -> DataFrame:
+    hours = materialize(hours)
     level = F.ln("relative_volatility")
-    if not hours.select(F.max(level) - F.min(level) > 1e-6).first()[0]:
-        return hours.withColumn("turbulent_probability", F.lit(0.0))
-
-    def with_features(value: Column) -> DataFrame:
-        return hours.withColumn("features", array_to_vector(F.array(value)))
-
-    mixture = GaussianMixture(k=2, seed=0, maxIter=40).fit(with_features(level))
-    means = [gaussian.mean[0] for gaussian in mixture.gaussians]
-    turbulent = means.index(max(means))
-    # The wider component also wins far out on the calm side, so quieter hours count as its mean.
-    scored = mixture.transform(with_features(F.greatest(level, F.lit(float(min(means))))))
-    return scored.select(
-        *hours.columns, vector_to_array("probability")[turbulent].alias("turbulent_probability")
+    # A fine histogram is all that the fit needs, and its size is fixed.
+    bin_no = F.greatest(F.least(F.rint(level / _BIN_WIDTH), F.lit(_MAX_BIN)), F.lit(-_MAX_BIN))
+    histogram = sorted(hours.groupBy(bin_no * _BIN_WIDTH).count().collect())
+
+    probability = F.lit(0.0)
+    if len(histogram) > 1:
+        calm, turbulent = fit_regimes(*np.transpose(histogram))
+        # A wide regime would also win far out on the other's side, so levels stop at that mean.
+        if turbulent.variance > calm.variance:
+            level = F.greatest(level, F.lit(calm.mean))
+        else:
+            level = F.least(level, F.lit(turbulent.mean))
+        probability = 1 / (1 + F.exp(calm.log_weight(level) - turbulent.log_weight(level)))
+    return hours.withColumn("turbulent_probability", probability).withColumn(
+        "regime", F.expr("IF(turbulent_probability > 0.5, 'turbulent', 'calm')")
     )
+
+
+class Regime(NamedTuple):
+    """One component of the mixture, over the logarithm of relative volatility."""
+
+    mean: float
+    variance: float
+    share: float
+
+    def log_weight(self, level: Column | np.ndarray) -> Column | np.ndarray:
+        height = math.log(self.share / math.sqrt(self.variance))
+        return height - (level - self.mean) ** 2 / (2 * self.variance)
+
+
+def fit_regimes(levels: np.ndarray, counts: np.ndarray) -> list[Regime]:
+    """The calm and the turbulent regime, by expectation-maximization from a split at the mean."""
+
+    def regime(weights: np.ndarray) -> Regime:
+        mean = np.average(levels, weights=weights)
+        variance = np.average((levels - mean) ** 2, weights=weights) + _BIN_WIDTH**2
+        return Regime(float(mean), float(variance), float(weights.sum() / counts.sum()))
+
+    in_upper = (levels > np.average(levels, weights=counts)).astype(float)
+    for _ in range(_MAX_STEPS):
+        lower, upper = regime(counts * (1 - in_upper)), regime(counts * in_upper)
+        log_odds = upper.log_weight(levels) - lower.log_weight(levels)
+        before, in_upper = in_upper, (1 + np.tanh(log_odds / 2)) / 2
+        if np.abs(in_upper - before).max() < 1e-8:
+            break
+    return sorted([lower, upper])

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tapeline.functions.times import from_epoch, in_zone
 from tapeline.operators.joins import join_lookup
@@ -53,9 +54,11 @@ def unique_violations(archive: DataFrame, keys: Sequence[str] = ("id", "ticker")
     """For each key column, the values that several rows hold. Nulls never clash."""
 
     def clashes(key: str) -> DataFrame:
+        rows = archive.where(F.col(key).isNotNull())
+        if isinstance(rows.schema[key].dataType, IntegralType):
+            rows = _near_repeats(rows, key)
         return (
-            archive.where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("value"))
+            rows.groupBy(F.col(key).alias("value"))
             .agg(
                 F.expr("count(*) AS row_count"),
                 F.expr("min(id) AS first_id"),
@@ -68,6 +71,17 @@ def unique_violations(archive: DataFrame, keys: Sequence[str] = ("id", "ticker")
     return reduce(DataFrame.unionByName, map(clashes, keys))
 
 
+def _near_repeats(rows: DataFrame, number: str) -> DataFrame:
+    """The rows of those blocks of 64 consecutive numbers in which some number repeats.
+
+    A bit mask per block finds them, so unique ids are proven so without shuffling each one.
+    """
+    blocked = rows.withColumn("block", F.shiftright(number, 6))
+    distinct = f"bit_count(bit_or(shiftleft(1L, int({number} & 63))))"
+    blocks = blocked.groupBy("block").agg(F.expr(f"count(*) > {distinct} AS repeats"))
+    return join_lookup(blocked, blocks.where("repeats"), ["block"], "left_semi")
+
+
 def merge_copies(archive: DataFrame) -> DataFrame:
     """One row per distinct tick: the copy with the smallest id, and how many it stands for.
 

@@ -60,9 +60,13 @@ def log_returns(trades: DataFrame, length: timedelta, within: Sequence[str] = ()
     earlier = Window.partitionBy("ticker", *map(F.expr, within)).orderBy("bar_start")
     return (
         price_bars(trades, length)
-        .withColumn("previous_close", F.lag("close_price").over(earlier))
-        .where("previous_close IS NOT NULL")
-        .selectExpr("ticker", "bar_start", "ln(close_price / previous_close) AS log_return")
+        .select(
+            "ticker",
+            "bar_start",
+            F.lag("bar_start").over(earlier).alias("previous_start"),
+            F.ln(F.col("close_price") / F.lag("close_price").over(earlier)).alias("log_return"),
+        )
+        .where("previous_start IS NOT NULL")
     )
 
 

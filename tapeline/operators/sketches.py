@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import parse_second_text, period_start, seconds_between
-from tapeline.functions.values import hash_bucket
 from tapeline.operators.joins import join_lookup
 from tapeline.schemas import TICK_FIELDS
 
@@ -80,12 +79,13 @@ def distinct_ticks(sketches: DataFrame) -> DataFrame:
 def sample_ticks(archive: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` equally likely rows of every ticker, each with the number of rows it stands for.
 
-    A row's lot is a hash of the seed and its id, and the lowest lots are drawn. A first draw in
-    salted groups leaves the final one a bounded number of rows, even of the busiest ticker.
+    A row's lot is a hash of the seed and its id, and the lowest lots are drawn. Each task passes on
+    only its own lowest, and a draw among groups of tasks leaves the final one a bounded number of
+    rows, even of the busiest ticker. How the rows are grouped does not affect the outcome.
     """
     rows = archive.where("ticker IS NOT NULL").select("id", *TICK_FIELDS)
     drawn = rows.withColumns(
-        {"lot": F.xxhash64(F.lit(seed), "id"), "salt": hash_bucket(_SAMPLE_SALTS, "id")}
+        {"lot": F.xxhash64(F.lit(seed), "id"), "salt": F.spark_partition_id() % _SAMPLE_SALTS}
     )
     for group in (["ticker", "salt"], ["ticker"]):
         place = F.row_number().over(Window.partitionBy(*group).orderBy("lot", "id"))

@@ -49,6 +49,14 @@ class Archive(Table):
     def revision(self) -> int:
         return self.version().notes.get("revision", 0)
 
+    def find(self, row_id: int | None = None, ticker: str | None = None) -> DataFrame:
+        """The rows with this id, this ticker or both. Parquet's statistics serve as the index."""
+        rows = self.read()
+        for name, wanted in (("id", row_id), ("ticker", ticker)):
+            if wanted is not None:
+                rows = rows.where(rows[name] == wanted)
+        return rows.select("id", *schemas.TICK_FIELDS)
+
     def consumed(self) -> DataFrame:
         """The rows that came from the topic, each with the position of its record."""
         rows = self.read().where("msg_offset IS NOT NULL")

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.operators.archiving import to_archive_rows
+from tapeline.operators.archiving import to_archive_rows, unique_violations
 from tapeline.operators.wire import decode_ticks
 from tapeline.retry import RetryPolicy
 from tapeline.sources.archive import ConstraintError
 from tapeline.sources.database import configured_database
 from tests.awkward_feed import payload
+from tests.comparison import physical_plan
 from tests.rows import NOON, frame, records, values
 
 
@@ -64,6 +65,20 @@ def test_load_refuses_a_known_or_missing_id(spark, archive, bad_id):
     assert values(archive.read(), "id") == [1]
 
 
+def test_repeated_ids_are_found_at_the_edges_of_their_blocks(spark):
+    repeated = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1]
+    ids = [*repeated, *repeated, *range(1, 63), 65, 127, 128, 2**40]
+    rows = archive_rows(spark, *((row_id, None) for row_id in ids))
+    assert values(unique_violations(rows), "first_id", "row_count") == [(n, 2) for n in repeated]
+
+
+def test_find_by_id_and_ticker(spark, archive):
+    archive.load(archive_rows(spark, (0, "A"), (1, "A"), (2, "")))
+    assert values(archive.find(ticker=""), "id") == [2]
+    assert values(archive.find(0, "A"), "id") == [0]
+    assert "EqualTo(id,0), EqualTo(ticker,A)" in physical_plan(archive.find(0, "A"), "formatted")
+
+
 def test_second_backfill_inserts_nothing(spark, archive):
     archive.load(frame(spark, schemas.ARCHIVE_ROW, [(70, None, 1.5, 3, datetime(1970, 1, 1))]))
     stored, new = payload(ticker="null", created_at="0"), payload(price="null")

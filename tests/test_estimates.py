@@ -215,6 +215,25 @@ def test_planted_regimes_are_found_in_quiet_and_lively_symbols(spark):
     assert np.mean(hits) > 0.9
 
 
+def test_turbulent_label_foretells_later_hours_at_any_time_of_day(spark, data_root):
+    hours = estimates.volatility_regimes(spark, str(data_root / "sf0.1")).toPandas()
+    hours["later"] = hours.volatility / hours.groupby("ticker").volatility.transform("mean")
+    for lead in (8, 12, 24):
+        ahead = hours.assign(hour_start=hours.hour_start - timedelta(hours=lead))
+        paired = hours.merge(ahead, on=["ticker", "hour_start"], suffixes=("_now", ""))
+        means = paired.groupby("regime_now").later.mean()
+        assert means["turbulent"] > 1.1 * means["calm"]
+
+
+def test_recorded_slipped_decimal_points_are_caught(spark, data_root):
+    scored = estimates.tick_anomaly_scores(spark, str(data_root / "sf0.01"))
+    ticks = scored.select("ticker", "price", "volume", "suspected_fault").toPandas()
+    ticks = ticks[ticks.groupby("ticker").price.transform("size") >= 20]
+    plausible = (ticks.price / ticks.groupby("ticker").price.transform("median")).between(0.2, 5)
+    assert ticks.suspected_fault[~plausible].notna().mean() > 0.9
+    assert ticks.suspected_fault[plausible & ticks.volume.between(1, 1e7)].notna().mean() < 0.01
+
+
 def test_price_that_never_moves_is_calm(spark):
     hours = regimes.hourly_volatility(trades_every_minute(spark, {"flat": [(5.0, 1)] * 200}))
     assert set(values(regimes.label_regimes(hours), "regime")) == {"calm"}

@@ -101,22 +101,27 @@ class Version:
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """A Parquet file or folder that some other system writes."""
+    """A Parquet file or folder that some other system writes.
+
+    ``nested`` is for subfolders that merely group files and do not stand for a column.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     max_files_per_batch: int | None = None
+    nested: bool = False
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(self.path, recursiveFileLookup=self.nested)
 
     def stream(self) -> DataFrame:
         path = self.path
         if Folder(self.spark, path).is_file():
             # The file source takes folders and patterns only, so a lone file becomes a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        options = {"recursiveFileLookup": True} | _batch_cap(self.max_files_per_batch)
+        options = {"recursiveFileLookup": self.nested} | _batch_cap(self.max_files_per_batch)
         return self.spark.readStream.schema(self.schema).options(**options).parquet(path)
 
 

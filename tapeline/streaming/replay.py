@@ -31,7 +31,7 @@ class Replay:
         written = held.names()
         self._pending = [number for number in range(slices) if f"slice={number}" in written]
         arrived = (self._folder / "arrived").create()
-        self._arrived = ParquetSource(spark, arrived.path, rows.schema.toDDL())
+        self._arrived = ParquetSource(spark, arrived.path, rows.schema.toDDL(), nested=True)
 
     def read(self) -> DataFrame:
         """The rows that have arrived so far."""

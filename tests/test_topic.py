@@ -12,11 +12,11 @@ from tapeline.operators.routing import routes_for
 from tapeline.plans.wire import assign_ids
 from tapeline.sources import dataset
 from tapeline.sources.compaction import compact
-from tapeline.sources.tables import Layout
+from tapeline.sources.tables import Layout, ParquetSource
 from tapeline.sources.topic import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tapeline.streaming import drills, producers
 from tapeline.streaming.job import drain
-from tests.rows import NOON, frame, values
+from tests.rows import NOON, frame, records, values
 
 
 @pytest.fixture
@@ -87,6 +87,14 @@ def test_ids_follow_the_archive_and_rise_with_offsets(spark, awkward_dir, as_if_
     assert sorted(row[2] - last_id for row in rows) == list(range(1, len(rows) + 1))
 
 
+def test_a_topic_recorded_in_partition_folders_can_be_followed(spark, site):
+    logged = records(spark, [(0, 4), (7, 0)])
+    logged.write.parquet(site.path("recorded"), partitionBy="partition_id")
+    source = ParquetSource(spark, site.path("recorded"), schemas.RECORD)
+    drain(site.job("copy").start(source.stream(), site.topic.append))
+    assert values(site.topic.read()) == values(source.read(), *logged.columns) == values(logged)
+
+
 def test_kafka_options(spark):
     assert KafkaTopic(spark, "broker.invalid:9092", start="latest").stream_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",

@@ -59,15 +59,15 @@ WHERE next_offset IS NULL OR msg_offset >= next_offset
 """
 
 
-def topic_to_hot(
-    spark: SparkSession, data_dir: str, max_files_per_batch: int | None = 1_000
-) -> DataFrame:
-    """Consume the topic into an empty hot store. Gives the store's entries."""
+def topic_to_hot(spark: SparkSession, data_dir: str, max_records: int | None = None) -> DataFrame:
+    """Consume the topic into an empty hot store. Gives the store's entries.
+
+    A batch takes at most 1,000 of the recording's files, and ``max_records`` if that is set.
+    """
     site = Site.scratch(spark, "hot")
-    recorded = source(spark, data_dir, "topic_records")
-    topic = replace(recorded, max_files_per_batch=max_files_per_batch)
+    topic = replace(source(spark, data_dir, "topic_records"), max_files_per_batch=1_000)
     store, quarantine, job = site.hot_store, site.quarantine("hot"), site.job("hot")
-    drain(consumers.start_hot_consumer(topic, store, quarantine, job))
+    drain(consumers.start_hot_consumer(topic, store, quarantine, job, max_records=max_records))
     return store.read().select(
         "partition_id", "seq", "ticker", "series_key", "entry_id", *ENTRY_VALUES
     )

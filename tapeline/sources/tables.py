@@ -47,10 +47,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of one streaming query."""
+    """One micro-batch of one streaming query, or one ``piece`` of it."""
 
     query_id: str
     number: int
+    piece: int = 0
+
+    @property
+    def place(self) -> list[int]:
+        return [self.number, self.piece]
 
 
 @dataclass(frozen=True)
@@ -79,7 +84,7 @@ class Version:
     last_part: int = -1
     first_live: int = 0
     settled: list[int] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    batches: dict[str, list[int]] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
     homes: dict[str, int] = field(default_factory=dict)
 
@@ -96,7 +101,7 @@ class Version:
         return sorted(set(range(self.first_live, self.last_part + 1)) - set(self.settled))
 
     def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.query_id, -1) >= batch.number
+        return batch is not None and self.batches.get(batch.query_id, []) >= batch.place
 
 
 @dataclass(frozen=True)
@@ -322,7 +327,7 @@ class Part:
         ):
             raise ConcurrentWriteError(f"{self.table.folder.path} changed during the write")
         number = current.last_part + 1
-        written = {self.batch.query_id: self.batch.number} if self.batch else {}
+        written = {self.batch.query_id: self.batch.place} if self.batch else {}
         return Version(
             last_part=number,
             first_live=base.last_part + 1 if self.rewrite else current.first_live,

@@ -4,8 +4,10 @@ None of them has a watermark: a tick is stored however late it is. Every record
 the store or in the consumer's quarantine, exactly once, also across retries and restarts.
 """
 
+import math
 import time
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,13 +17,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline.functions.times import moment, utc_now
 from tapeline.operators.archiving import to_archive_rows
 from tapeline.operators.entries import format_ticks, to_hot_entries
-from tapeline.operators.offsets import advance_positions, end_positions, from_positions
+from tapeline.operators.offsets import (
+    advance_positions,
+    end_positions,
+    from_positions,
+    rate_limited_batches,
+)
 from tapeline.operators.wire import ARCHIVE_ACCEPTS, HOT_ACCEPTS, decode_ticks, keep_rejected_bytes
 from tapeline.session import cached, side_by_side
 from tapeline.sources.archive import Archive
+from tapeline.sources.folders import set_aside
 from tapeline.sources.hot_store import HotStore
 from tapeline.sources.tables import Batch, Source, Table
-from tapeline.streaming.job import StreamJob
+from tapeline.streaming.job import BatchWriter, StreamJob
 from tapeline.streaming.metrics import IngestMetrics
 
 # Takes a batch's rows, its number and an existing, empty folder to write Parquet into.
@@ -71,11 +79,13 @@ def start_hot_consumer(
     job: StreamJob,
     metrics: IngestMetrics | None = None,
     forward: Forward | None = None,
+    max_records: int | None = None,
 ) -> StreamingQuery:
     """Format the topic's ticks and append them to their series in the hot store.
 
     A batch's entries share one store time, which renews their series' expiry. ``forward`` gets
     each batch's entries as well, for example to push them to an external stream store.
+    ``max_records`` caps a batch, also for sources that can only count files.
     """
 
     def write(records: DataFrame, batch: Batch) -> None:
@@ -96,7 +106,24 @@ def start_hot_consumer(
             metrics.record(batch, *counts, time.monotonic() - started)
 
     stamped = topic.stream().withColumn("processed_at", utc_now())
-    return job.start(stamped, write, on_failure=metrics.record_failure if metrics else None)
+    capped = write if max_records is None else in_capped_batches(write, max_records)
+    return job.start(stamped, capped, on_failure=metrics.record_failure if metrics else None)
+
+
+def in_capped_batches(write: BatchWriter, max_records: int) -> BatchWriter:
+    """Pass topic records on in batches of at most ``max_records`` that keep each partition's order.
+
+    The cuts depend only on the records, so after a failure the batches written are recognized,
+    provided that the restart uses the same cap.
+    """
+
+    def write_capped(records: DataFrame, batch: Batch) -> None:
+        with set_aside(rate_limited_batches(records, max_records)) as numbered:
+            for piece in range(math.ceil(numbered.count() / max_records)):
+                rows = numbered.where(f"batch_no = {piece}").drop("batch_no")
+                write(rows, replace(batch, piece=piece))
+
+    return write_capped
 
 
 def start_live_reader(

@@ -7,7 +7,7 @@ from tapeline.functions.times import utc_now
 from tapeline.sources.tables import Batch, Layout, Table
 
 _LAYOUT = Layout(
-    "query_id STRING, batch_no BIGINT, recorded_at TIMESTAMP_NTZ, failed BOOLEAN,"
+    "query_id STRING, batch_no BIGINT, piece INT, recorded_at TIMESTAMP_NTZ, failed BOOLEAN,"
     " processed BIGINT, rejected BIGINT, write_seconds DOUBLE"
 )
 
@@ -37,6 +37,7 @@ class IngestMetrics(Table):
         )
 
     def _row(self, batch: Batch, **values: object) -> DataFrame:
-        values |= {"query_id": batch.query_id, "batch_no": batch.number, "recorded_at": utc_now()}
+        values |= {"query_id": batch.query_id, "batch_no": batch.number, "piece": batch.piece}
+        values["recorded_at"] = utc_now()
         one_row = self.spark.range(1, numPartitions=1)
         return one_row.select(*(F.lit(value).alias(name) for name, value in values.items()))

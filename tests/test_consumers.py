@@ -90,6 +90,23 @@ def test_hot_consumer_counts_a_failed_batch_and_then_its_records_once(site, topi
         assert timedelta(0) <= entry.processed_at - started < timedelta(minutes=10)
 
 
+def test_capped_batches_resume_where_a_failure_cut_them_off(spark, site):
+    site.topic.append(records(spark, [(0, offset) for offset in (9, 2, 5, 0, 7)]))
+    job = replace(site.job("hot"), retry=IMPATIENT)
+    forwarded = []
+
+    def fail_once(entries):
+        forwarded.append(values(entries, "seq"))
+        if len(forwarded) == 2:
+            raise ConnectionError
+
+    parts = (site.topic, site.hot_store, site.quarantine("hot"), job, site.metrics)
+    drain(consumers.start_hot_consumer(*parts, forward=fail_once, max_records=2))
+    assert forwarded == [[0, 2], [5, 7], [0, 2], [5, 7], [9]]
+    assert values(site.hot_store.read(), "seq") == [0, 2, 5, 7, 9]
+    assert values(site.metrics.read(), "piece", "processed") == [(0, 2), (1, 2), (2, 1)]
+
+
 def test_archive_goes_on_while_the_hot_consumer_is_down(spark, site, topic):
     site.interval = "0 seconds"
     doomed = drills.crashing(site.job("hot"), after_batch=0)

@@ -5,7 +5,9 @@ import sys
 from collections.abc import Iterator, Mapping
 from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -129,7 +131,7 @@ def price_ema(trades: DataFrame, periods: Mapping[str, int] = EMA_PERIODS) -> Da
         spans.join(_starting_averages(series, spans, weights), series.span_keys, "left")
         .withColumn("starts_span", F.row_number().over(series.within_span) == 1)
         .select("id", "ticker", "price", "starts_span", *weights)
-        .mapInPandas(partial(_smooth, weights=weights), f"id BIGINT, ticker STRING, {averages}")
+        .mapInArrow(partial(_smooth, weights=weights), f"id BIGINT, ticker STRING, {averages}")
     )
 
 
@@ -171,17 +173,20 @@ def _starting_averages(series: Series, spans: DataFrame, weights: Mapping[str, f
 
 
 def _smooth(
-    batches: Iterator[pd.DataFrame], weights: Mapping[str, float]
-) -> Iterator[pd.DataFrame]:
+    batches: Iterator[pa.RecordBatch], weights: Mapping[str, float]
+) -> Iterator[pa.RecordBatch]:
     """Run the recurrence over sorted spans. A span may continue from the previous batch."""
     latest = dict.fromkeys(weights, math.nan)
     for batch in batches:
-        runs = batch.starts_span.cumsum()
+        starts = batch["starts_span"].to_numpy(zero_copy_only=False)
+        firsts = np.union1d(0, np.flatnonzero(starts))
+        smoothed = batch.select(["id", "ticker"])
         for name, weight in weights.items():
-            before = batch[name].where(batch.starts_span)
-            if not batch.starts_span.iloc[0]:
-                before.iloc[0] = latest[name]
-            seeded = (before + weight * (batch.price - before)).fillna(batch.price)
-            batch[name] = seeded.groupby(runs).ewm(alpha=weight, adjust=False).mean().to_numpy()
-            latest[name] = batch[name].iloc[-1]
-        yield batch[["id", "ticker", *weights]]
+            before = np.where(starts[firsts], batch[name].to_numpy()[firsts], latest[name])
+            prices = batch["price"].to_numpy().copy()
+            prices[firsts] = before + weight * (prices[firsts] - before)
+            runs = (pd.Series(run) for run in np.split(prices, firsts[1:]))
+            averages = np.concatenate([run.ewm(alpha=weight, adjust=False).mean() for run in runs])
+            smoothed = smoothed.append_column(name, pa.array(averages))
+            latest[name] = averages[-1]
+        yield smoothed

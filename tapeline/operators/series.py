@@ -80,7 +80,9 @@ class Series:
 
     def distinct(self) -> Self:
         """Drop repeated rows. Copies share a span, so this takes no shuffle beyond the window's."""
-        return replace(self, rows=self.rows.repartition(*self.span_keys).distinct())
+        # Spark infers this filter for the summaries. Stated for both, they share the one shuffle.
+        keyed = self.rows.where(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
+        return replace(self, rows=keyed.repartition(*self.span_keys).distinct())
 
     @property
     def span_keys(self) -> list[str]:

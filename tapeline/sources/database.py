@@ -124,6 +124,8 @@ def configured_database(spark: SparkSession) -> DatabaseArchive:
         return DatabaseArchive(spark, url, text_type="CLOB" if ":derby:" in url else "TEXT")
     if not is_local(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-    folder = scratch_folder(spark, "database").path.removeprefix("file:")
+    scheme, _, folder = scratch_folder(spark, "database").uri().partition(":")
+    if scheme != "file":
+        raise RuntimeError(f"An embedded database cannot be kept on {scheme}; set {URL_SETTING}")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     return DatabaseArchive(spark, f"jdbc:derby:{folder}/archive;create=true", text_type="CLOB")

@@ -26,6 +26,14 @@ def test_only_a_local_session_falls_back_on_a_temporary_folder(monkeypatch, tmp_
         shared_folder(unconfigured("yarn"))
 
 
+def test_shared_folder_may_be_given_as_a_uri(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
+    configured_database(session).create_if_absent()
+    assert list(tmp_path.glob("database-*/archive"))
+
+
 def test_a_cluster_gets_no_embedded_database():
     with pytest.raises(RuntimeError, match="jdbcUrl"):
         configured_database(unconfigured("yarn"))

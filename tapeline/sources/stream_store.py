@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import count, groupby, islice
 from operator import attrgetter
 from typing import Any, NamedTuple, Protocol
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -172,7 +173,8 @@ class JournalClient:
     """A stand-in for dry runs: it writes what it receives, in order, to a shared folder."""
 
     def __init__(self, folder: str):
-        self._folder = folder
+        # Hadoop spells its URIs without escapes, and Arrow needs them.
+        self._folder = quote(folder, safe="/:@") if urlsplit(folder).scheme else folder
         self._connection = (TaskContext.get().stageId(), time.time_ns())
         self._receipt_numbers = count()
         self._receipts: list[tuple] = []

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tapeline.retry import RetryPolicy
+from tapeline.sources.folders import Folder
 from tapeline.sources.stream_store import Append, JournalClient, RedisClient, push_entries
 from tests.rows import NOON, entries, values
 
@@ -42,6 +43,12 @@ def test_third_connection_error_fails_the_push(spark, tmp_path):
         push(spark, tmp_path, failures=3)
 
 
+def test_journal_takes_a_uri_with_spaces(spark, tmp_path):
+    journal = Folder(spark, str(tmp_path / "dry run")).create().uri()
+    push_entries(entries(spark, [("A", 0)]), lambda: JournalClient(journal))
+    assert values(JournalClient.received(spark, journal), "series_key") == ["stock:A"]
+
+
 class FakeRedis:
     """The four commands that the client uses, on one in-memory stream."""
 

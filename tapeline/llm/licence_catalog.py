@@ -117,7 +117,7 @@ def _notices() -> Iterator[tuple[str, str]]:
         f"{subject}{verb} under {article}"
         for subject in _SUBJECTS
         for verb in _VERBS
-        for article in ("", "the ", "a ")
+        for article in ("", "the ")
     ]
     for licence_id, names in _names():
         yield licence_id, f"SPDX-License-Identifier: {licence_id}"
@@ -135,4 +135,4 @@ def _names() -> Iterator[tuple[str, list[str]]]:
         terms = "-".join(_COMMONS_TERMS[term] for term in code.split("-"))
         for version, reach in (("3.0", "Unported"), ("4.0", "International")):
             spelled_out = f"Creative Commons {terms} {version} {reach} License"
-            yield f"CC-{code}-{version}", [f"CC {code} {version}", spelled_out]
+            yield f"CC-{code}-{version}", [f"CC {code} {version}", spelled_out, f"a {spelled_out}"]

@@ -1,9 +1,9 @@
 """Recognising licences by the digest of their canonical form.
 
-The canonical form has only letters and digits, in lower case, in one spelling, and without copyright
-lines and list numbering. So it is the same however a licence is wrapped, commented out or signed,
-and different as soon as a word is changed. Texts and known licences go through the same expressions
-and meet in a hash join on SHA-256.
+The canonical form has only letters and digits, in lower case, in one spelling, and without
+copyright lines and list numbering. So it is the same however a licence is wrapped, commented out or
+signed, and different as soon as a word is changed. Texts and known licences go through the same
+expressions and meet in a hash join on SHA-256.
 """
 
 from pyspark.sql import Column, DataFrame

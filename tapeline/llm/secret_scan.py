@@ -1,7 +1,7 @@
 """Finding and removing credentials in texts.
 
 Three patterns find secrets by their look alone. Beyond those, every long stretch of base64 or hex
-and every dotted token is decoded, and reported only if it parses as a private key or a signed token.
+and every dotted token is decoded, and reported only if it parses as a private key or signed token.
 """
 
 import re
@@ -17,15 +17,17 @@ from tapeline.llm.batches import ids_and_texts, readable_text, text_function
 from tapeline.llm.key_structures import decode_base64, is_signed_token, private_key_kind
 
 _SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
-# What each kind of secret looks like. The secret itself is the pattern's only group.
+# What each kind of secret looks like, and its least length. The secret is the pattern's group.
 _PATTERNS = {
-    "assign": re.compile(_SECRET_NAME + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]{8,})""", re.ASCII),
-    "access": re.compile("(AKIA[A-Z0-9]{12,})"),
-    "hex": re.compile("([0-9a-f]{32,})"),
+    "assign": (re.compile(_SECRET_NAME + r"""["']? *[:=] *["']?([\w+/.=-]+)""", re.ASCII), 8),
+    "access": (re.compile("(AKIA[A-Z0-9]+)"), 16),
+    "hex": (re.compile("([0-9a-f]{32,})"), 32),
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 
+# A base64 digit of either alphabet. Five dashes begin or end the armour around a key instead.
 _BASE64 = "[A-Za-z0-9+/_-]"
+_ARMOUR = "-----"
 # A line break, also as escaped in a string of source code, with the next line's indentation.
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _LINE_BREAK = re.compile(_BREAK)
@@ -89,15 +91,16 @@ def redact_secrets(
 def find_secrets(text: str) -> list[Finding]:
     findings = [
         Finding(kind, *match.span(1))
-        for kind, pattern in _PATTERNS.items()
+        for kind, (pattern, least_length) in _PATTERNS.items()
         for match in pattern.finditer(text)
+        if len(match[1]) >= least_length
     ]
     findings += _confirmed_secrets(text)
     return sorted(findings, key=lambda finding: finding.start)
 
 
 def _confirmed_secrets(text: str) -> Iterator[Finding]:
-    for match in _BASE64_LINES.finditer(text):
+    for match in _BASE64_LINES.finditer(text.replace(_ARMOUR, "#" * len(_ARMOUR))):
         # A short last line is either the key's end or the first word after it.
         for part in ("all", "long"):
             if kind := private_key_kind(decode_base64(_LINE_BREAK.sub("", match[part]))):

@@ -10,8 +10,9 @@ AWKWARD_TEXTS = [
     "a",
     "  two  spaces   and more    \n\n next.\r\nLine, with\ttab\x0bvertical\x0cfeed ",
     "It's 2024's 3.14, isn't it?! We'll,see..., I'M HERE",
-    "no  break   em　 wide\u0085 next  line\x1c separator  x",
-    "É é ́ ΟΔΟΣ. İstanbul ſ K ß 漢字かな 한글 😀👩‍👩‍👧 \U0001fae9 \U00010d4a x",
+    "no   break   em　 wide\u0085  next  line\x1c separator   x",
+    "É é ́ ΟΔΟΣ. İstanbul ſ K ß 漢字かな 한글",
+    "\U0001f600\U0001f469‍\U0001f467 \U0001fae9 \U00010d4a x",
     "mark▁ ▁▁ inside ▁",
     "nul\x00byte � ﻿",
     "before<|endoftext|> after <|startoftext|> <|ENDOFTEXT|> <s> </s> <unk> <0x41>",

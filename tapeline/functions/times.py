@@ -20,9 +20,16 @@ _SECOND_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 def moment(time: datetime) -> Column:
     """A literal time. A naive ``datetime`` is taken as UTC."""
-    if time.tzinfo is not None:
-        time = time.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(' ')}'")
+    return F.expr(f"TIMESTAMP_NTZ '{_as_utc(time).isoformat(' ')}'")
+
+
+def to_epoch_millis(time: datetime) -> int:
+    """Whole milliseconds since 1970. A naive ``datetime`` is taken as UTC."""
+    return (_as_utc(time) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
+def _as_utc(time: datetime) -> datetime:
+    return time if time.tzinfo is None else time.astimezone(UTC).replace(tzinfo=None)
 
 
 def utc_now() -> Column:
@@ -77,6 +84,14 @@ def whole_second(seconds: str) -> Column:
     )
 
 
+def filing_day(time: str) -> str:
+    """SQL for the day under which a time is stored: its own, if that lies in this century.
+
+    All other times, and null, share the first day of 1970. Wrong clocks thus add no partitions.
+    """
+    return f"IF(year({time}) BETWEEN 2000 AND 2099, date({time}), DATE '1970-01-01')"
+
+
 def in_zone(time: Column, zone: str) -> Column:
     """What the clocks of ``zone`` show at a UTC time."""
     return time if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), time)

@@ -11,7 +11,6 @@ from tapeline.plans import RECORDING_END
 from tapeline.site import Site
 from tapeline.sources.compaction import compact
 from tapeline.sources.dataset import read
-from tapeline.sources.hot_store import HotStore
 from tapeline.streaming import drills
 
 _ENTRY = ("ticker", "seq", *serving.ENTRY_VALUES)
@@ -116,7 +115,7 @@ def compact_hot_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives the compacted store's totals per ticker and day.
     """
-    store = HotStore(spark, Site.scratch(spark, "compact").path("hot"), buckets=1)
+    store = Site.scratch(spark, "compact").hot_store
     drills.append_in_hourly_files(store, read(spark, data_dir, "hot_entries"))
     compact(store)
     return (

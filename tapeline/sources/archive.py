@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline import schemas
+from tapeline.functions.times import filing_day
 from tapeline.operators import archiving
 from tapeline.operators.wire import decode_ticks
 from tapeline.session import materialize
@@ -27,7 +28,7 @@ _LAYOUT = Layout(
     " tick_date DATE",
     partition_by="tick_date",
     sort_by=("ticker", "created_at", "id"),
-    derived={"tick_date": "date(created_at)"},
+    derived={"tick_date": filing_day("created_at")},
     bookmark_schema=schemas.PARTITION_POSITION,
 )
 

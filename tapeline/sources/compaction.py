@@ -18,12 +18,18 @@ def compact(table: Table) -> None:
     with table.new_part(rewrite=True) as part:
         part.spares = part.base.settled
         rows = table.read_parts(part.base.appended)
-        part.write(rows if table.layout.partition_by else rows.hint("rebalance"))
+        part.write(rows if table.layout.sort_by else rows.hint("rebalance"))
         if _fingerprint(part.read()) != _fingerprint(rows):
             raise RuntimeError(f"Compacting {table.folder.path} would change its rows")
     table.discard_own_superseded()
 
 
+def compact_when_fragmented(table: Table, max_parts: int = 64) -> None:
+    """For a stream that reads its own table in every batch, and so should keep it in few parts."""
+    if len(table.version().appended) >= max_parts:
+        compact(table)
+
+
 def _fingerprint(rows: DataFrame) -> Row:
     """The row count and a checksum of all values, whatever the order of the rows."""
     return rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(20, 0)))").first()

@@ -36,6 +36,10 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toString()
 
+    def exists(self) -> bool:
+        file_system, path = self._locate()
+        return file_system.exists(path)
+
     def is_file(self) -> bool:
         file_system, path = self._locate()
         return file_system.isFile(path)
@@ -118,7 +122,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 @contextmanager
-def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+def set_aside(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Write ``rows`` to the shared folder for the length of a block that reads them repeatedly.
 
     Unlike a cache, this lets Spark merge small shuffle partitions; unlike a checkpoint, it leaves
@@ -126,7 +130,7 @@ def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
     """
     folder = scratch_folder(rows.sparkSession, "batch")
     try:
-        rows.write.parquet(folder.path, mode="append")
+        rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()

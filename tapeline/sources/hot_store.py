@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapeline import schemas
 from tapeline.defaults import MAX_ENTRY_AGE, MAX_SERIES_LENGTH
 from tapeline.functions.values import hash_bucket
+from tapeline.operators.arrival import arrival
 from tapeline.operators.entries import entries_from_archive
 from tapeline.operators.retention import expire_idle, trim_age, trim_length
 from tapeline.operators.serving import series_lengths
@@ -41,8 +42,10 @@ class HotStore(Table):
 
     def series(self, symbol: str) -> DataFrame:
         """One symbol's entries, oldest first. Only its own bucket is read."""
-        in_bucket = F.col("bucket") == hash_bucket(self.buckets, F.lit(symbol))
-        return self.read().where(in_bucket & (F.col("ticker") == symbol)).orderBy("seq")
+        bucket = hash_bucket(self.buckets, F.lit(symbol))
+        [number] = self.spark.sql("VALUES (0)").select(bucket).first()
+        entries = self.read_partitions([number]).where(F.col("ticker") == symbol)
+        return entries.orderBy(F.expr(arrival(entries)))
 
     def sweep(
         self,
@@ -53,16 +56,36 @@ class HotStore(Table):
     ) -> DataFrame:
         """Trim every series by length, then by age, and report its size before and after.
 
-        With a ``ttl``, idle series are expired first.
+        With a ``ttl``, idle series are expired first. Only parts that lose some of their entries
+        are rewritten, along with older small appends. With nothing to trim, nothing is written.
         """
         self.require_existing()
         with self.new_part(rewrite=True) as part:
-            entries = self.read(part.base)
-            before = materialize(entries.groupBy("ticker").agg(F.expr("count(*) AS size_before")))
+            base = part.base
+            entries = self.read_parts(base.live, tagged=True)
             alive = entries if ttl is None else expire_idle(entries, now, ttl)
-            part.write(trim_age(trim_length(alive, max_length), now, max_age))
+            kept = trim_age(trim_length(alive, max_length), now, max_age)
+            sizes = materialize(
+                entries.selectExpr("part", "ticker", "1 AS before", "0 AS after")
+                .union(kept.selectExpr("part", "ticker", "0", "1"))
+                .groupBy("part", "ticker")
+                .agg(F.expr("sum(before) AS before"), F.expr("sum(after) AS after"))
+            )
+            by_part = sizes.groupBy("part").sum("before", "after").collect()
+            trimmed = {number for number, before, after in by_part if after < before}
+            surviving = {number for number, _, after in by_part if after}
+
+            part.is_needed = bool(trimmed)
+            part.spares = [number for number in base.settled if number in surviving - trimmed]
+            part.spares_from = max(trimmed & set(base.appended), default=base.first_live - 1) + 1
+            spared = part.spares + [n for n in base.appended if n >= part.spares_from]
+            if rewritten := surviving.difference(spared):
+                part.write(kept.where(F.col("part").isin(rewritten)))
         self.discard_own_superseded()
-        return before.join(series_lengths(part.read()), "ticker", "left").selectExpr(
+
+        before = sizes.groupBy("ticker").agg(F.expr("sum(before) AS size_before"))
+        swept = self.read_parts(spared).union(part.read()) if trimmed else self.read(base)
+        return before.join(series_lengths(swept), "ticker", "left").selectExpr(
             "ticker", "size_before", "nvl(entry_count, 0) AS size_after", "first_seq", "last_seq"
         )
 

@@ -6,6 +6,7 @@
     table/part=1/...
     table/part=1/_version.json
     table/_staging/...        writes in progress, which Spark's readers skip
+    table/_claims/1-...       each writer's latest part numbers, which spare listing the table
 
 Rows are written to a staging folder that is then renamed to the next part, so a failed write
 leaves nothing for readers and nothing is ever overwritten. The small version file moves with the
@@ -14,7 +15,7 @@ a streaming checkpoint, this needs a file system that renames a folder in one st
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Protocol, Self
@@ -31,6 +32,7 @@ _PART = "part"
 _REWRITE_OF = "rewrite_of"
 _VERSION_FILE = "_version.json"
 _BOOKMARKS = "_bookmarks/rows"
+_CLAIMS = "_claims"
 
 
 class Source(Protocol):
@@ -77,13 +79,15 @@ class Version:
     """The state of a table after one of its parts.
 
     Parts before ``first_live`` have been rewritten, except the ``settled`` ones, which are the
-    outcome of a rewrite. ``homes`` tells which part holds the current copy of something that is
-    replaced instead of appended to, such as the bookmarks.
+    outcome of a rewrite. Of the later parts, the ``retired`` ones have been rewritten as well.
+    ``homes`` tells which part holds the current copy of something that is replaced instead of
+    appended to, such as the bookmarks.
     """
 
     last_part: int = -1
     first_live: int = 0
     settled: list[int] = field(default_factory=list)
+    retired: list[int] = field(default_factory=list)
     batches: dict[str, list[int]] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
     homes: dict[str, int] = field(default_factory=dict)
@@ -98,7 +102,12 @@ class Version:
     @property
     def appended(self) -> list[int]:
         """The parts that no rewrite has covered yet."""
-        return sorted(set(range(self.first_live, self.last_part + 1)) - set(self.settled))
+        later = set(range(self.first_live, self.last_part + 1))
+        return sorted(later.difference(self.settled, self.retired))
+
+    @property
+    def live(self) -> list[int]:
+        return self.settled + self.appended
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.query_id, []) >= batch.place
@@ -142,29 +151,43 @@ class Table:
         self.max_files_per_batch = max_files_per_batch
         self.schema = StructType.fromDDL(layout.schema)
         self._own_parts: dict[int, OwnFolder] = {}
+        self._own_claims: list[OwnFolder] = []
 
     def version(self) -> Version:
-        parts = self._part_numbers()
-        return Version.load(self._part_folder(parts[-1])) if parts else Version()
+        # A number is claimed just before it is taken, so the last part is at most one below.
+        claimed = max(self._claims().values(), default=-1)
+        recent = (n for n in (claimed, claimed - 1) if n >= 0 and self._part_folder(n).exists())
+        last = next(recent, None)
+        if last is None:
+            last = max(self._part_numbers(), default=None)
+        return Version() if last is None else Version.load(self._part_folder(last))
 
     def require_existing(self) -> None:
-        if not self._part_numbers():
+        if self.version().last_part < 0:
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.version().has(batch)
 
     def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.version()
-        return self.read_parts(version.settled + version.appended)
-
-    def read_parts(self, numbers: Sequence[int]) -> DataFrame:
-        return self._read_folders([self._part_folder(number) for number in numbers])
+        return self.read_parts((version or self.version()).live)
+
+    def read_parts(self, numbers: Sequence[int], tagged: bool = False) -> DataFrame:
+        """The rows of some parts, if ``tagged`` each with the number of its ``part``."""
+        schema = StructType([*self.schema, StructField(_PART, LongType())]) if tagged else None
+        return self._read_folders([self._part_folder(number) for number in numbers], schema=schema)
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        wanted = {f"{self.layout.partition_by}={value}" for value in values}
+        parts = map(self._part_folder, self.version().live)
+        return self._read_folders(
+            [part / name for part in parts for name in part.names() if name in wanted]
+        )
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of only those partitions that ``rows`` would be written to."""
-        partition = F.col(self.layout.partition_by).cast("string")
-        return self.read().where(partition.isin(self._partitions_of(rows)))
+        return self.read_partitions(self._partitions_of(rows))
 
     def stream(self, start: Version | None = None, rewrites: bool = True) -> DataFrame:
         """The rows as of ``start``, by default the current ones, and then every later part.
@@ -173,9 +196,10 @@ class Table:
         cursor, who then miss nothing even if superseded parts are removed before they get there.
         """
         start = start or self.version()
-        wanted = (F.col(_PART) >= start.first_live) | F.col(_PART).isin(start.settled)
+        wanted = (F.col(_PART) >= start.first_live) & ~F.col(_PART).isin(start.retired)
         if not rewrites:
-            wanted &= F.col(_REWRITE_OF).isNull() | (F.col(_REWRITE_OF) < start.first_live)
+            wanted &= F.col(_REWRITE_OF).isNull()
+        wanted |= F.col(_PART).isin(start.settled)
         # The file source expects the columns that folders stand for last, outermost first.
         fields = [*self.schema, *(StructField(name, LongType()) for name in (_REWRITE_OF, _PART))]
         fields.sort(key=lambda column: column.name == self.layout.partition_by)
@@ -213,22 +237,27 @@ class Table:
     def new_part(self, batch: Batch | None = None, rewrite: bool = False) -> Iterator["Part"]:
         """A part to fill. It is published if the block ends normally and removed otherwise.
 
-        A ``rewrite`` takes the place of all rows of ``part.base``. What other jobs append in the
-        meantime stays.
+        A ``rewrite`` takes the place of the rows of ``part.base`` that it does not spare. What
+        other jobs append in the meantime stays.
         """
         part = Part(self, batch, rewrite)
         staging_path = part.folder.path
         try:
             yield part
-            self._publish(part)
+            if part.is_needed:
+                self._publish(part)
         finally:
             if part.folder.path == staging_path:
                 part.folder.remove()
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. They can go once running readers are done."""
-        found = self._superseded(self.version(), self._part_numbers())
-        return [(self._part_folder(number) / name).path for number, name in found]
+        version = self.version()
+        parts = self._superseded(version, self._part_numbers())
+        claims = [name for name, number in self._claims().items() if number < version.first_live]
+        return [(self._part_folder(number) / name).path for number, name in parts] + [
+            (self.folder / _CLAIMS / name).path for name in claims
+        ]
 
     def discard_own_superseded(self, spare_last: int = 0) -> None:
         """Remove superseded folders that this object wrote, except in the last few parts."""
@@ -241,14 +270,15 @@ class Table:
 
     def _superseded(self, version: Version, numbers: Sequence[int]) -> list[tuple[int, str]]:
         """``(part, subfolder)`` pairs; an empty subfolder stands for the whole part."""
-        in_use = {*version.settled, *version.homes.values()}
-        return [(n, "") for n in numbers if n < version.first_live and n not in in_use]
+        in_use = {*version.live, *version.homes.values()}
+        return [(n, "") for n in numbers if n < version.last_part and n not in in_use]
 
     def _publish(self, part: "Part") -> None:
         current = self.version()
         while True:
             version = part.version_after(current)
             version.save(part.folder)
+            self._claim(version.last_part)
             try:
                 part.folder.move_to(self._part_folder(version.last_part))
             except FileExistsError:
@@ -257,8 +287,17 @@ class Table:
                 self._own_parts[version.last_part] = part.folder
                 return
 
+    def _claim(self, number: int) -> None:
+        """The previous claim stays too, so that a listing in progress cannot miss both."""
+        self._own_claims.append(OwnFolder(self.folder / _CLAIMS, str(number)))
+        if len(self._own_claims) > 2:
+            self._own_claims.pop(0).remove()
+
+    def _claims(self) -> dict[str, int]:
+        return {name: int(name.partition("-")[0]) for name in (self.folder / _CLAIMS).names()}
+
     def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """Partitions are dates or hash buckets, so this list does not grow with the rows."""
+        """Partitions are hash buckets or the days of one century, so this list is bounded."""
         column = self.layout.partition_by
         values = rows.selectExpr(self.layout.derived.get(column, column)).distinct()
         return [value for (value,) in values.toDF("value").selectExpr("string(value)").collect()]
@@ -270,11 +309,17 @@ class Table:
     def _part_folder(self, number: int) -> Folder:
         return self.folder / f"{_PART}={number}"
 
-    def _read_folders(self, folders: Sequence[Folder], base: Folder | None = None) -> DataFrame:
+    def _read_folders(
+        self,
+        folders: Sequence[Folder],
+        base: Folder | None = None,
+        schema: StructType | None = None,
+    ) -> DataFrame:
+        schema = schema or self.schema
         if not folders:
-            return _empty(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", (base or self.folder).path)
-        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*self.schema.names)
+            return _empty(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", (base or self.folder).path)
+        return reader.parquet(*(folder.path for folder in folders)).selectExpr(*schema.names)
 
 
 class Part:
@@ -286,10 +331,12 @@ class Part:
         self.rewrite = rewrite
         self.base = table.version()
         self.folder = OwnFolder(table.folder / "_staging", _PART)
-        # The settled parts that a rewrite leaves in place.
+        # A rewrite leaves these settled parts in place, and the appended ones from this number on.
         self.spares: list[int] = []
+        self.spares_from = self.base.last_part + 1
         self.notes: dict[str, int] = {}
         self.becomes_home_of: set[str] = set()
+        self.is_needed = True
 
     def write(self, rows: DataFrame) -> None:
         """Write ``rows`` in the table's layout. Columns that they lack are null."""
@@ -297,7 +344,8 @@ class Part:
         values = {name: name for name in rows.columns} | dict(layout.derived)
         rows = rows.selectExpr(*_typed(self.table.schema, values))
         partitioning = [layout.partition_by] if layout.partition_by else []
-        if partitioning and estimated_bytes(rows) > LEAST_TASK_BYTES:
+        is_scattered = partitioning and estimated_bytes(rows) > LEAST_TASK_BYTES
+        if layout.sort_by and (self.rewrite or is_scattered):
             # Ranges split a busy partition over many tasks and keep each file's keys narrow.
             rows = rows.repartitionByRange(*partitioning, *layout.sort_by)
         if layout.sort_by:
@@ -328,10 +376,14 @@ class Part:
             raise ConcurrentWriteError(f"{self.table.folder.path} changed during the write")
         number = current.last_part + 1
         written = {self.batch.query_id: self.batch.place} if self.batch else {}
+        first_live = self.spares_from if self.rewrite else current.first_live
+        settled = [*self.spares, number] if self.rewrite else current.settled
+        retired = {*current.retired, *current.settled}.difference(settled)
         return Version(
             last_part=number,
-            first_live=base.last_part + 1 if self.rewrite else current.first_live,
-            settled=[*self.spares, number] if self.rewrite else current.settled,
+            first_live=first_live,
+            settled=settled,
+            retired=sorted(n for n in retired if n >= first_live),
             batches=current.batches | written,
             notes=current.notes | self.notes,
             homes=current.homes | dict.fromkeys(self.becomes_home_of, number),

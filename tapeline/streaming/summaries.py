@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeline.functions.times import period_start, whole_second
+from tapeline.functions.times import filing_day, period_start, whole_second
 from tapeline.functions.values import hash_bucket, is_usable_price
 from tapeline.operators.bars import TIME_ORDER, clean_trades
 from tapeline.operators.entries import format_ticks
@@ -109,7 +109,7 @@ class LiveBars(SummaryTable):
             .selectExpr(
                 "ticker",
                 "bar_start",
-                "date(bar_start) AS bar_date",
+                f"{filing_day('bar_start')} AS bar_date",
                 *_one_tick_bar(["created_at", *RECORD_POSITION]),
             )
         )
@@ -148,7 +148,7 @@ class DailyBars(SummaryTable):
         return clean_trades(rows).selectExpr(
             "ticker",
             "date(created_at) AS tick_date",
-            "trunc(date(created_at), 'month') AS tick_month",
+            f"trunc({filing_day('created_at')}, 'month') AS tick_month",
             *_one_tick_bar(TIME_ORDER),
         )
 
@@ -178,7 +178,7 @@ class SlidingVwap(SummaryTable):
             .selectExpr(
                 "ticker",
                 "step_start",
-                "date(step_start) AS store_date",
+                f"{filing_day('step_start')} AS store_date",
                 "1 AS tick_count",
                 "volume AS total_volume",
                 "price * volume AS turnover",
@@ -219,7 +219,7 @@ class ActivitySessions(SummaryTable):
         return stepped.selectExpr(
             "ticker",
             "step_start",
-            "date(step_start) AS store_date",
+            f"{filing_day('step_start')} AS store_date",
             "processed_at AS first_at",
             "processed_at AS last_at",
             "1 AS entry_count",

@@ -10,6 +10,8 @@ from tapeline.operators import retention, serving
 from tapeline.sources.compaction import compact
 from tapeline.sources.hot_store import HotStore
 from tapeline.sources.tables import Part
+from tapeline.streaming import drills
+from tapeline.streaming.job import drain
 from tests.comparison import physical_plan
 from tests.rows import NOON, entries, frame, values
 
@@ -77,9 +79,8 @@ def test_idle_series_vanishes_and_starts_afresh(stored):
 def test_one_symbol_is_read_from_its_own_bucket(spark, store):
     reopened = HotStore(spark, store.folder.path, buckets=3)
     assert [row.seq for row in reopened.series("AAPL").collect()] == [0, 1, 9, 10, 11]
-    plan = physical_plan(reopened.series("AAPL"), "formatted")
-    assert "PartitionFilters: [isnotnull(bucket" in plan
-    assert "EqualTo(ticker,AAPL)" in plan
+    assert len({Path(file).parent.name for file in reopened.series("AAPL").inputFiles()}) == 1
+    assert "EqualTo(ticker,AAPL)" in physical_plan(reopened.series("AAPL"), "formatted")
 
 
 def test_sweep_removes_entries_and_reports_emptied_series(spark, store):
@@ -100,6 +101,39 @@ def test_sweep_can_expire_idle_series_and_empty_the_store(store):
     assert not data_files(store)
 
 
+def test_sweep_with_nothing_to_trim_writes_nothing(store):
+    before = data_files(store), store.version()
+    assert store.sweep(NOW, max_age=timedelta(days=9)).where("size_before != size_after").isEmpty()
+    assert (data_files(store), store.version()) == before
+
+
+def test_sweep_rewrites_only_the_parts_on_its_boundary(spark, site):
+    store, hour = site.hot_store, timedelta(hours=1)
+    for seqs in ([0], [1, 2, 3], [4], [5]):
+        store.append(entries(spark, [("A", seq, NOON + seq * hour) for seq in seqs]))
+    for first_kept, live in [(2, [4, 2, 3]), (3, [5, 2, 3]), (5, [6, 3])]:
+        upkeep = HotStore(spark, store.folder.path)
+        upkeep.sweep(NOON + first_kept * hour, max_age=timedelta(0))
+        assert store.version().live == live
+
+        streamed = []
+        job = site.job(f"copy-{first_kept}")
+        drain(job.start(store.stream(), lambda rows, _: streamed.extend(values(rows, "seq"))))
+        assert streamed == values(store.read(), "seq") == list(range(first_kept, 6))
+    needed = {file.parents[1] for file in data_files(store)} - set(map(Path, store.superseded()))
+    assert [folder.name for folder in needed] == ["part=3"]
+
+
+@pytest.mark.parametrize("hours", [2, 3, 120])
+def test_hourly_files_are_compacted_however_small_they_are(spark, site, hours):
+    store = site.hot_store
+    rows = [("A", hour, NOON + timedelta(hours=hour)) for hour in range(hours)]
+    drills.append_in_hourly_files(store, entries(spark, rows))
+    assert len(data_files(store)) == hours
+    compact(store)
+    assert len(data_files(store)) == 1
+
+
 def test_compaction_keeps_every_entry_in_fewer_files(store):
     before, files_before = values(store.read()), len(data_files(store))
     compact(store)

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from tapeline.sources.compaction import compact
-from tapeline.sources.tables import Batch, ConcurrentWriteError, Layout
+from tapeline.sources.folders import OwnFolder
+from tapeline.sources.tables import Batch, ConcurrentWriteError, Layout, Table
 from tapeline.streaming.job import drain
 from tests.rows import NOON, values
 
@@ -23,6 +24,10 @@ def other_job(site):
     return site.table("numbers, spelled oddly", NUMBERS)
 
 
+def superseded_parts(table):
+    return [name for path in table.superseded() if (name := Path(path).name).startswith("part=")]
+
+
 def test_new_table_is_empty(table):
     assert table.read().dtypes == [("id", "bigint")]
     assert values(table.read()) == values(table.bookmarks()) == []
@@ -71,9 +76,9 @@ def test_only_own_superseded_parts_are_removed(spark, table, other_job):
     other_job.append(spark.range(1))
     table.append(spark.range(1))
     table.replace(spark.range(7, 8))
-    assert len(table.superseded()) == 2
+    assert superseded_parts(table) == ["part=0", "part=1"]
     table.discard_own_superseded()
-    assert [Path(path).name for path in table.superseded()] == ["part=0"]
+    assert superseded_parts(table) == ["part=0"]
     assert values(table.read()) == [7]
 
 
@@ -104,3 +109,21 @@ def test_bookmarks_outlive_a_rewrite(spark, table):
     table.replace(spark.range(1))
     table.discard_own_superseded()
     assert (values(table.bookmarks()), values(table.read())) == ([3], [0])
+
+
+def test_appends_and_reads_do_not_list_the_table(spark, table, other_job, monkeypatch):
+    table.append(spark.range(1))
+    monkeypatch.delattr(Table, "_part_numbers")
+    for number in range(1, 6):
+        (table if number % 2 else other_job).append(spark.range(number, number + 1))
+    assert values(other_job.read()) == list(range(6))
+    assert len((table.folder / "_claims").names()) == 4
+
+
+def test_number_that_a_crashed_writer_claimed_is_used_by_the_next(spark, table, monkeypatch):
+    table.append(spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(OwnFolder, "move_to", lambda *_: 1 / 0)
+        table.append(spark.range(5, 6))
+    table.append(spark.range(1, 2))
+    assert (values(table.read()), table.version().last_part) == ([0, 1], 1)

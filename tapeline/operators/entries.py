@@ -41,7 +41,7 @@ def entries_from_archive(
         .where("ticker IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL")
         .where(F.col("created_at") >= moment(now - max_age))
     )
-    kept = trim_length(recent, max_length, order="id")
+    kept = trim_length(recent.withColumn("seq", F.col("id")), max_length).drop("seq")
     numbered = Series.by_offset(kept, ["ticker"], "id").numbered("seq", start=0).drop("id")
     formatted = numbered.withColumn("created_at", second_text("created_at"))
     return to_hot_entries(formatted, moment(now), seq="seq")

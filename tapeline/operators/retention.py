@@ -1,20 +1,20 @@
 """Which hot entries are kept: limits on length, on age and on idle time."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.defaults import MAX_ENTRY_AGE, MAX_SERIES_LENGTH, SERIES_TTL
 from tapeline.functions.times import moment
+from tapeline.operators.arrival import arrival, arrival_columns, in_arrival_order
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.series import Series
+from tapeline.operators.series import SPAN
 from tapeline.session import materialize
 
 
-def trim_length(
-    entries: DataFrame, max_length: int = MAX_SERIES_LENGTH, order: str = "seq"
-) -> DataFrame:
+def trim_length(entries: DataFrame, max_length: int = MAX_SERIES_LENGTH) -> DataFrame:
     """Keep exactly the ``max_length`` newest entries of each series.
 
     The entries are not shuffled: counting finds the newest entry that has to go in each series
@@ -22,11 +22,12 @@ def trim_length(
     """
     if max_length < 0:
         raise ValueError("The maximum length cannot be negative")
-    newest_first = Series.by_offset(entries.select("ticker", order), ["ticker"], order).reversed()
-    cuts = materialize(newest_first.nth(max_length + 1).withColumnRenamed(order, "_cut"))
+    place = arrival(entries)
+    newest_first = in_arrival_order(entries.select("ticker", *arrival_columns(entries))).reversed()
+    cuts = materialize(newest_first.nth(max_length + 1).selectExpr("ticker", f"{place} AS _cut"))
     return (
         join_lookup(entries, cuts, ["ticker"], "left")
-        .where(f"_cut IS NULL OR {order} > _cut")
+        .where(f"_cut IS NULL OR {place} > _cut")
         .select(*entries.columns)
     )
 
@@ -41,25 +42,51 @@ def trim_age(entries: DataFrame, now: datetime, max_age: timedelta = MAX_ENTRY_A
     return entries.where(F.col("processed_at") >= moment(cutoff))
 
 
-def mark_expired(entries: DataFrame, now: datetime, ttl: timedelta = SERIES_TTL) -> DataFrame:
+def mark_expired(
+    entries: DataFrame, now: datetime | Column, ttl: timedelta = SERIES_TTL
+) -> DataFrame:
     """Add ``expired``: whether the series has since gone longer than ``ttl`` without an append.
 
     Every append renews the whole series. A busy one keeps entries of any age, an idle one loses
-    them all, and a later append starts it afresh.
+    them all, and a later append starts it afresh. ``now`` may be a column with a time per series.
+
+    A span whose store times all lie within ``ttl`` has no expiry inside, and its two ends stand
+    for it. So only the entries of quiet series are sorted.
     """
-    appends = Series.by_offset(entries.select("ticker", "seq", "processed_at"), ["ticker"], "seq")
+    place, lifetime = f"struct({SPAN}, seq)", F.lit(ttl)
+    now = moment(now) if isinstance(now, datetime) else now
+    series = in_arrival_order(entries.withColumn("_now", now))
+    first, last = (
+        f"struct({end}(seq) AS seq, {end}_by(processed_at, seq) AS at, max(_now) AS now)"
+        for end in ("min", "max")
+    )
+    spans = materialize(
+        series.summarize(
+            (F.max("processed_at") - F.min("processed_at") > lifetime).alias("_is_long"),
+            F.expr(f"array_distinct(array({first}, {last})) AS _ends"),
+        )
+    )
+    long_spans = spans.where("_is_long").select(*series.span_keys)
+    appends = (
+        join_lookup(series.rows, long_spans, series.span_keys, "left_semi")
+        .select(*series.span_keys, "seq", "processed_at", "_now")
+        .union(spans.where("NOT _is_long").selectExpr(*series.span_keys, "inline(_ends)"))
+    )
     expiries = (
-        appends.reversed()
+        replace(series, rows=appends.withColumn("_place", F.expr(place)))
+        .reversed()
         .previous(next_at="processed_at")
-        .where(F.coalesce("next_at", moment(now)) - F.col("processed_at") > F.lit(ttl))
+        .where(F.coalesce("next_at", "_now") - F.col("processed_at") > lifetime)
         .groupBy("ticker")
-        .agg(F.expr("max(seq) AS _expired_through"))
+        .agg(F.expr("max(_place) AS _expired_through"))
     )
-    return join_lookup(entries, expiries, ["ticker"], "left").selectExpr(
-        *entries.columns, "nvl(seq <= _expired_through, false) AS expired"
+    return join_lookup(series.rows, expiries, ["ticker"], "left").selectExpr(
+        *entries.columns, f"nvl({place} <= _expired_through, false) AS expired"
     )
 
 
-def expire_idle(entries: DataFrame, now: datetime, ttl: timedelta = SERIES_TTL) -> DataFrame:
+def expire_idle(
+    entries: DataFrame, now: datetime | Column, ttl: timedelta = SERIES_TTL
+) -> DataFrame:
     """Keep the entries that came after their series' last expiry."""
     return mark_expired(entries, now, ttl).where("NOT expired").drop("expired")

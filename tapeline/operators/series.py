@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.operators.joins import join_lookup
-from tapeline.session import SPAN_ROWS
+from tapeline.session import LEAST_TASK_BYTES, SPAN_ROWS, estimated_bytes
 
 SPAN = "_span"
 
@@ -22,6 +22,8 @@ SPAN = "_span"
 # broadcast table of cuts and the sample that it is picked from, whatever the input's size.
 _MAX_CUTS = 65_536
 _SAMPLES_PER_SPAN = 16
+# Offsets are sparse if they lie further apart than this on average.
+_SPARSENESS = 16
 
 
 @dataclass(frozen=True)
@@ -37,9 +39,13 @@ class Series:
     def by_offset(cls, rows: DataFrame, keys: Sequence[str], offset: str, *ties: str) -> Self:
         """Cut at fixed distances of a whole number, such as an offset, a seq or an id.
 
-        Such a number does not repeat within a series, so the distance bounds a span's size.
+        Such a number does not repeat within a series, so the distance bounds a span's size. If the
+        numbers of a long series lie so far apart that its spans would be nearly empty, all series
+        are cut at sampled rows instead.
         """
         width = SPAN_ROWS.get(rows.sparkSession)
+        if estimated_bytes(rows) > LEAST_TASK_BYTES and _has_sparse_series(rows, keys, offset):
+            return cls.by_sample(rows, keys, (offset, *ties))
         spanned = rows.withColumn(SPAN, F.expr(f"{offset} div {width}"))
         return cls(spanned, tuple(keys), (offset, *ties))
 
@@ -123,6 +129,28 @@ class Series:
             .drop(SPAN, "_place", "_rows", "_rows_before")
         )
 
+    def near(self, is_probe: str, reach: int) -> DataFrame:
+        """The probes and the ``reach`` other rows after each, with the rest of their spans.
+
+        ``earlier`` counts the rows before each that are not probes. The remaining spans are merely
+        summarized, not shuffled or sorted.
+        """
+        sizes = self.summarize(
+            F.expr(f"count_if(NOT {is_probe}) AS _rows"), F.expr(f"any({is_probe}) AS _probed")
+        )
+        so_far = self.across_spans.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        last_probed_end = F.max(F.when(F.col("_probed"), F.col("_end"))).over(so_far)
+        spans = (
+            sizes.withColumn("_end", F.sum("_rows").over(so_far))
+            .withColumns({"_start": F.expr("_end - _rows"), "_reached": last_probed_end + reach})
+            .where("_start < _reached")
+            .select(*self.span_keys, "_start")
+        )
+        before = self.within_span.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = F.col("_start") + F.count_if(~F.col(is_probe)).over(before)
+        wanted = join_lookup(self.rows, spans, self.span_keys)
+        return wanted.withColumn("earlier", earlier).drop(SPAN, "_start")
+
     def running(
         self,
         sums: Mapping[str, str] | None = None,
@@ -213,6 +241,14 @@ class Series:
         return sizes.withColumn("_rows_before", through - F.col("_rows"))
 
 
+def _has_sparse_series(rows: DataFrame, keys: Sequence[str], offset: str) -> bool:
+    """Whether fixed distances would give a series more summaries than a span has rows, in vain."""
+    width = SPAN_ROWS.get(rows.sparkSession)
+    spans = f"approx_count_distinct({offset} div {width}, 0.2D)"
+    too_many = F.expr(f"{spans} > greatest({width}, {_SPARSENESS} * count(*) / {width}) AS sparse")
+    return not rows.groupBy(*keys).agg(too_many).where("sparse").isEmpty()
+
+
 def count_below(
     rows: DataFrame, probes: DataFrame, key: str, offset: str, name: str, inclusive: bool = False
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What subscribers get from the hot store: history, pages, quotes and messages.
 
-All order is arrival order, ``seq``. ``symbols`` is any DataFrame with a ``ticker`` column.
+All order is arrival order. ``symbols`` is any DataFrame with a ``ticker`` column.
 """
 
 from datetime import datetime, timedelta
@@ -17,12 +17,16 @@ from tapeline.functions.messages import (
     series_key,
 )
 from tapeline.functions.times import moment
+from tapeline.operators.arrival import arrival, arrival_columns, in_arrival_order
 from tapeline.operators.joins import join_lookup, join_salted
 from tapeline.operators.retention import mark_expired, trim_age, trim_length
-from tapeline.operators.series import Series, count_below
+from tapeline.operators.series import SPAN, Series
+from tapeline.session import materialize
 
 ENTRY_VALUES = ("price", "volume", "created_at", "processed_at")
 
+_BEFORE_ALL = -(2**63)
+
 
 def for_symbols(entries: DataFrame, symbols: DataFrame) -> DataFrame:
     """The entries whose ticker is exactly one of ``symbols``."""
@@ -49,19 +53,19 @@ def latest_quote(entries: DataFrame) -> DataFrame:
     """Each ticker's last entry to arrive, even if its event time is older. Also for streams."""
     return (
         entries.groupBy("ticker")
-        .agg(F.max_by(F.struct("seq", *ENTRY_VALUES), "seq").alias("latest"))
+        .agg(F.max_by(F.struct("seq", *ENTRY_VALUES), F.expr(arrival(entries))).alias("latest"))
         .select("ticker", "latest.*")
     )
 
 
 def scan_history(entries: DataFrame, symbols: DataFrame) -> DataFrame:
     """All entries of ``symbols``, with ``pos`` counting from the oldest."""
-    return Series.by_offset(for_symbols(entries, symbols), ["ticker"], "seq").numbered("pos")
+    return in_arrival_order(for_symbols(entries, symbols)).numbered("pos")
 
 
 def newest_first_feed(entries: DataFrame) -> DataFrame:
     """One display line per entry, with ``pos`` counting from the newest."""
-    numbered = Series.by_offset(entries, ["ticker"], "seq").reversed().numbered("pos")
+    numbered = in_arrival_order(entries).reversed().numbered("pos")
     return numbered.select("ticker", "pos", "seq", feed_line().alias("feed_line"))
 
 
@@ -70,26 +74,27 @@ def page_after(
 ) -> DataFrame:
     """For each subscription, the next ``page_size`` entries strictly after its ``cursor_seq``.
 
-    A null cursor means from the start, since 0 is a real position. Entries are numbered and laid
-    out in blocks of one page, and each cursor is turned into the number of entries it has passed.
-    A page then lies in two known blocks, so no subscription meets more entries than that.
+    A null cursor means from the start, since 0 is a real position. The cursors are sorted in among
+    the entries, but only in the spans that some page reaches into. Those entries are laid out in
+    blocks of one page. A page lies in two known blocks, so no subscription meets more than that.
     """
     if page_size < 1:
         raise ValueError("A page must hold at least one entry")
-    readers = subscriptions.selectExpr("subscription_id", "symbol AS ticker", "cursor_seq AS seq")
-    wanted = for_symbols(entries, readers)
-    passed = count_below(wanted, readers, "ticker", "seq", "passed", inclusive=True)
-    requests = (
-        join_lookup(readers, passed, ["ticker", "seq"], "left")
-        .selectExpr("subscription_id", "ticker", "nvl(passed, 0) AS passed")
-        .withColumn("block", F.expr(f"passed div {page_size}"))
-        .withColumn("block", F.expr("explode(array(block, block + 1))"))
+    readers = subscriptions.selectExpr(
+        "subscription_id", "symbol AS ticker", f"nvl(cursor_seq, {_BEFORE_ALL}) AS seq"
     )
-    blocks = (
-        Series.by_offset(wanted, ["ticker"], "seq")
-        .numbered("earlier", start=0)
-        .withColumn("block", F.expr(f"earlier div {page_size}"))
+    cursors = readers.selectExpr("ticker", "seq", "true AS is_cursor").distinct()
+    shown = entries.select("ticker", "seq", "entry_id", "price", "volume", "created_at")
+    shown = shown.withColumn("is_cursor", F.lit(False))
+    merged = shown.unionByName(cursors, allowMissingColumns=True)
+    in_reach = Series.by_offset(merged, ["ticker"], "seq", "is_cursor").near("is_cursor", page_size)
+    counted = materialize(in_reach.withColumn("block", F.expr(f"earlier div {page_size}")))
+
+    passed = counted.where("is_cursor").selectExpr("ticker", "seq", "earlier AS passed", "block")
+    requests = join_lookup(readers, passed, ["ticker", "seq"]).selectExpr(
+        "subscription_id", "ticker", "passed", "explode(array(block, block + 1)) AS block"
     )
+    blocks = counted.where("NOT is_cursor")
     return (
         join_salted(requests, blocks, ["ticker", "block"], fan_out=page_size)
         .withColumn("pos", F.expr("CAST(earlier - passed + 1 AS INT)"))
@@ -116,12 +121,11 @@ def history_snapshot(
     meet in one task. For whole histories of any length use ``history_chunks``.
     """
     retained = trim_age(trim_length(for_symbols(entries, symbols), max_length), now, max_age)
-    rendered = retained.select("ticker", "seq", F.to_json(entry_fields()).alias("items"))
-    pieces = Series.by_offset(rendered, ["ticker"], "seq").summarize(
-        F.expr("count(*) AS entry_count"), F.expr("min(seq) AS seq"), _items_in_order()
-    )
+    items = F.to_json(entry_fields()).alias("items")
+    rendered = in_arrival_order(retained.select("ticker", *arrival_columns(entries), items))
+    pieces = rendered.summarize(F.expr("count(*) AS entry_count"), _items_in_order("seq"))
     histories = pieces.groupBy("ticker").agg(
-        F.expr("sum(entry_count) AS entry_count"), _items_in_order()
+        F.expr("sum(entry_count) AS entry_count"), _items_in_order(SPAN)
     )
     # Spark's size estimates take every string for short, and might broadcast the messages.
     return (
@@ -138,7 +142,7 @@ def history_chunks(entries: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFram
     if chunk_size < 1:
         raise ValueError("A chunk must hold at least one entry")
     return (
-        Series.by_offset(entries, ["ticker"], "seq")
+        in_arrival_order(entries)
         .numbered("earlier", start=0)
         .withColumn("items", F.to_json(entry_fields()))
         .groupBy("ticker", F.expr(f"earlier div {chunk_size} + 1 AS chunk_no"))
@@ -146,15 +150,16 @@ def history_chunks(entries: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFram
             F.expr("count(*) AS entry_count"),
             F.expr("min(seq) AS first_seq"),
             F.expr("max(seq) AS last_seq"),
-            _items_in_order(),
+            _items_in_order("earlier"),
         )
         .withColumn("message", historical_message("items"))
         .drop("items")
     )
 
 
-def _items_in_order() -> Column:
-    return F.expr("array_join(sort_array(collect_list(struct(seq, items))).items, ',') AS items")
+def _items_in_order(place: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(place, "items")))["items"]
+    return F.array_join(in_order, ",").alias("items")
 
 
 def status_board(
@@ -162,13 +167,14 @@ def status_board(
 ) -> DataFrame:
     """Per symbol, whether its series is absent, expired or live at ``now``, and its quote."""
     stored = for_symbols(entries.where(F.col("processed_at") <= moment(now)), symbols)
+    place_if_kept = F.expr(f"IF(expired, NULL, {arrival(entries)})")
     series = (
         mark_expired(stored, now, ttl)
         .groupBy("ticker")
         .agg(
             F.expr("count_if(NOT expired) AS kept"),
             F.expr("count_if(expired) AS lost"),
-            F.max_by(F.struct(*ENTRY_VALUES), F.expr("IF(expired, NULL, seq)")).alias("quote"),
+            F.max_by(F.struct(*ENTRY_VALUES), place_if_kept).alias("quote"),
         )
     )
     return (
@@ -191,7 +197,7 @@ def quote_board(routes: DataFrame, archive: DataFrame, entries: DataFrame) -> Da
     archived = archive.groupBy("ticker").agg(F.expr("count(*) AS archived_count"))
     hot = entries.groupBy("ticker").agg(
         F.expr("count(*) AS hot_count"),
-        F.expr("max_by(struct(price, volume, created_at), seq) AS quote"),
+        F.expr(f"max_by(struct(price, volume, created_at), {arrival(entries)}) AS quote"),
     )
     return (
         routes.join(archived, "ticker", "left")

@@ -15,7 +15,7 @@ RECORD = (
 
 ARCHIVE_ROW = "id BIGINT, ticker STRING, price DOUBLE, volume INT, created_at TIMESTAMP_NTZ"
 
-# `seq` is the source record's offset. "Latest", "newest" and "after" always refer to it.
+# `seq` is the source record's offset. "Latest", "newest" and "after" always refer to arrival.
 HOT_ENTRY = (
     "ticker STRING, series_key STRING, seq BIGINT, entry_id STRING, price DOUBLE, volume INT, "
     "created_at STRING, processed_at TIMESTAMP_NTZ"

@@ -100,3 +100,17 @@ def test_count_below(spark, rows, as_if_huge, inclusive):
         (key, at, sum(k == key and n < at + inclusive for k, n in stored)) for key, at in asked
     ]
     assert values(count_below(rows, probes, "key", "at", "n", inclusive)) == sorted(expected)
+
+
+def test_offsets_far_apart_still_fill_their_spans(spark):
+    sparse = spark.range(100_000).selectExpr("'only' AS key", "id * 20000 AS at")
+    sizes = values(Series.by_offset(sparse, ["key"], "at").summarize(F.count("*").alias("n")), "n")
+    assert len(sizes) <= 2 * 100_000 / SPAN_ROWS.default
+    assert max(sizes) <= 2 * SPAN_ROWS.default
+
+
+def test_only_spans_within_reach_of_a_probe_are_kept(spark, configure):
+    configure(SPAN_ROWS.key, 10)
+    rows = spark.range(1_000).selectExpr("'only' AS key", "id AS at", "id = 508 AS is_probe")
+    near = Series.by_offset(rows, ["key"], "at").near("is_probe", reach=15)
+    assert values(near, "at", "earlier") == [(at, at - (at > 508)) for at in range(500, 530)]

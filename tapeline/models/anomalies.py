@@ -7,12 +7,14 @@ Three measures describe a tick, all on a logarithmic scale:
 ``pace``  its distance from the preceding event time; a stall and a wrong clock both make it large
 
 Distances are to the nearer of two predecessors, so that the return to normal after a fault is not
-taken for another.
+taken for another. A symbol's first prices in the topic follow its last two in the archive. As time
+may have passed between those, a move counts there only beyond the range that the price drifts in.
 
 A score is the distance from the symbol's median in units of the way from that median to its 95th
 percentile. Quantiles keep the faults in the archive itself from widening what counts as normal.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -30,18 +32,27 @@ from tapeline.session import materialize
 _LEAST_UNITS = {"move": 0.001, "size": 0.5, "pace": 0.5}
 # A symbol's own quantiles and the market's weigh the same when it has this many ticks.
 _TICKS_TO_TRUST = 20
+# However wide a price has ranged, more than doubling or halving counts as a move.
+_MAX_DRIFT = math.log(2)
 
 # Scores from which a measure is taken for a fault. Price moves have by far the heaviest tail.
 FAULT_SCORES = {"move": 10.0, "size": 4.0, "pace": 3.0}
 
 
 def learn_normal_ranges(trades: DataFrame) -> DataFrame:
-    """Median and 95th percentile of each measure per ticker, and under a null ticker for all."""
+    """Median and 95th percentile of each measure per ticker, and under a null ticker for all.
+
+    ``last_prices`` and the ``drift`` that is allowed from them are logarithms.
+    """
+    band = F.percentile_approx("log_price", [0.05, 0.95], 1_000)
+    last_two = F.expr("struct(log_price AS last, previous_log_price AS second_last)")
     return (
         _measured(trades, TIME_ORDER)
         .rollup("ticker")
         .agg(
             F.expr("count(*) AS known_ticks"),
+            F.max_by(last_two, F.struct(*TIME_ORDER)).alias("last_prices"),
+            F.least(2 * (band[1] - band[0]), F.lit(_MAX_DRIFT)).alias("drift"),
             *(F.percentile_approx(m, [0.5, 0.95], 1_000).alias(f"{m}_range") for m in _LEAST_UNITS),
         )
     )
@@ -69,7 +80,7 @@ def score_records(records: DataFrame, normal_ranges: DataFrame) -> DataFrame:
     impossible = "price <= 0 OR volume <= 0"
     return (
         join_lookup(measured, normal_ranges, ["ticker"], "left")
-        .withColumn("market", market)
+        .withColumns({"market": market, "move": F.least("move", _move_from_archive())})
         .withColumns({f"{name}_score": _score(name) for name in _LEAST_UNITS})
         .withColumn("worst", F.expr(f"greatest({worst})"))
         .selectExpr(
@@ -88,7 +99,12 @@ def _measured(ticks: DataFrame, order: Sequence[str]) -> DataFrame:
         def to_nearer(name: str) -> Column:
             return F.least(*(F.abs(F.col(name) - F.lag(name, n).over(in_order)) for n in (1, 2)))
 
-        return {"move": to_nearer("log_price"), "pace": F.log1p(to_nearer("seconds"))}
+        return {
+            "move": to_nearer("log_price"),
+            "pace": F.log1p(to_nearer("seconds")),
+            "previous_log_price": F.lag("log_price").over(in_order),
+            "predecessors": F.count("*").over(in_order.rowsBetween(-2, -1)),
+        }
 
     scaled = ticks.withColumns(
         {"log_price": F.ln("price"), "seconds": epoch_micros("created_at") / MICROS_PER_SECOND}
@@ -97,6 +113,14 @@ def _measured(ticks: DataFrame, order: Sequence[str]) -> DataFrame:
     return series.sliding(2, distances).withColumn("size", F.ln("volume"))
 
 
+def _move_from_archive() -> Column:
+    """The move from the archived prices that stand in for a tick's missing predecessors."""
+    distance = """least(
+        IF(predecessors < 2, abs(log_price - last_prices.last), NULL),
+        IF(predecessors < 1, abs(log_price - last_prices.second_last), NULL))"""
+    return F.expr(f"{distance} - least(drift, {distance})")
+
+
 def _score(measure: str) -> Column:
     """0 where the measure or all history is missing. Only a size can be oddly small."""
     trust = f"nvl(known_ticks / (known_ticks + {_TICKS_TO_TRUST}), 0)"

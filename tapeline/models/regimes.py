@@ -26,7 +26,6 @@ _NEIGHBOURHOOD = timedelta(hours=3)
 _MARKET_WEIGHT = 20
 
 _BIN_WIDTH = 0.01
-_MAX_BIN = 1_000
 _MAX_STEPS = 10_000
 
 
@@ -35,43 +34,56 @@ def hourly_volatility(trades: DataFrame) -> DataFrame:
 
     A return grows with the root of the time it spans. Unscaled, hours with few ticks would pass
     for turbulent. ``relative_volatility`` compares the hours around with the ticker's overall mean.
+    It is 0 for an hour whose price did not move, and such hours take no part in any mean.
+
+    Every hour with a trade has a row. Returns too large to be true, such as those of a slipped
+    decimal point, are counted in ``outlier_count`` instead of being measured.
     """
     history = Window.partitionBy("ticker")
     periods = seconds_between("previous_start", "bar_start") / RETURN_PERIOD.total_seconds()
-    usual = F.sum("movement").over(history) / F.sum("return_count").over(history)
+    is_outlier = F.abs("log_return") > MAX_RETURN
+    usual = F.try_divide(F.sum("movement").over(history), F.sum("weight").over(history))
     hours = materialize(
-        log_returns(trades, RETURN_PERIOD)
-        .where(f"abs(log_return) <= {MAX_RETURN}D")
-        .withColumn("scaled", F.abs("log_return") / F.sqrt(periods))
+        log_returns(trades, RETURN_PERIOD, with_first=True)
+        .withColumn("scaled", F.when(~is_outlier, F.abs("log_return") / F.sqrt(periods)))
         .withColumn("hour_start", period_start("bar_start", timedelta(hours=1)))
         .groupBy("ticker", "hour_start")
-        .agg(F.expr("count(*) AS return_count"), F.expr("sum(scaled) AS movement"))
-        .withColumn("usual_returns", F.coalesce(F.try_divide("movement", usual), "return_count"))
+        .agg(
+            F.expr("count(scaled) AS return_count"),
+            F.count_if(is_outlier).alias("outlier_count"),
+            F.expr("sum(scaled) AS movement"),
+        )
+        .withColumn("weight", F.expr("IF(movement > 0, return_count, 0)"))
+        .withColumn("usual_returns", F.coalesce(F.col("movement") / usual, F.lit(0.0)))
     )
     market = hours.groupBy("hour_start").agg(
-        F.expr("sum(usual_returns) / sum(return_count) AS market_level")
+        F.expr("try_divide(sum(usual_returns), sum(weight)) AS market_level")
     )
 
     reach = _NEIGHBOURHOOD // timedelta(microseconds=1)
     nearby = history.orderBy(epoch_micros("hour_start")).rangeBetween(-reach, reach)
     own, shared = F.sum("usual_returns").over(nearby), F.avg("market_level").over(nearby)
-    pooled = (own + shared * _MARKET_WEIGHT) / (F.sum("return_count").over(nearby) + _MARKET_WEIGHT)
+    pooled = (own + shared * _MARKET_WEIGHT) / (F.sum("weight").over(nearby) + _MARKET_WEIGHT)
     return hours.join(market, "hour_start").select(
         "ticker",
         "hour_start",
         "return_count",
-        F.expr("movement / return_count AS volatility"),
-        pooled.alias("relative_volatility"),
+        "outlier_count",
+        F.expr("movement / nullif(return_count, 0) AS volatility"),
+        F.when(F.col("movement") == 0, 0.0).otherwise(pooled).alias("relative_volatility"),
     )
 
 
 def label_regimes(hours: DataFrame) -> DataFrame:
-    """Add ``turbulent_probability`` and ``regime``. Hours that do not differ are all calm."""
+    """Add ``turbulent_probability`` and ``regime``.
+
+    Hours without movement are calm, and so are all hours if they do not differ.
+    """
     hours = materialize(hours)
-    level = F.ln("relative_volatility")
-    # A fine histogram is all that the fit needs, and its size is fixed.
-    bin_no = F.greatest(F.least(F.rint(level / _BIN_WIDTH), F.lit(_MAX_BIN)), F.lit(-_MAX_BIN))
-    histogram = sorted(hours.groupBy(bin_no * _BIN_WIDTH).count().collect())
+    moved, level = F.col("relative_volatility") > 0, F.ln("relative_volatility")
+    # A fine histogram is all that the fit needs. The range of a double bounds its size.
+    bins = hours.where(moved).groupBy(F.rint(level / _BIN_WIDTH) * _BIN_WIDTH)
+    histogram = sorted(bins.count().collect())
 
     probability = F.lit(0.0)
     if len(histogram) > 1:
@@ -81,7 +93,8 @@ def label_regimes(hours: DataFrame) -> DataFrame:
             level = F.greatest(level, F.lit(calm.mean))
         else:
             level = F.least(level, F.lit(turbulent.mean))
-        probability = 1 / (1 + F.exp(calm.log_weight(level) - turbulent.log_weight(level)))
+        odds_of_calm = F.exp(calm.log_weight(level) - turbulent.log_weight(level))
+        probability = F.when(moved, 1 / (1 + odds_of_calm)).otherwise(0.0)
     return hours.withColumn("turbulent_probability", probability).withColumn(
         "regime", F.expr("IF(turbulent_probability > 0.5, 'turbulent', 'calm')")
     )

@@ -52,10 +52,13 @@ def price_bars(trades: DataFrame, length: timedelta = timedelta(minutes=1)) -> D
     )
 
 
-def log_returns(trades: DataFrame, length: timedelta, within: Sequence[str] = ()) -> DataFrame:
+def log_returns(
+    trades: DataFrame, length: timedelta, within: Sequence[str] = (), with_first: bool = False
+) -> DataFrame:
     """Per ticker and period, the logarithm of its close over the preceding close, however old.
 
     ``within`` holds SQL expressions on ``bar_start`` whose values no return may cross.
+    ``with_first`` keeps the periods that have no preceding close, with a null return.
     """
     earlier = Window.partitionBy("ticker", *map(F.expr, within)).orderBy("bar_start")
     return (
@@ -66,7 +69,7 @@ def log_returns(trades: DataFrame, length: timedelta, within: Sequence[str] = ()
             F.lag("bar_start").over(earlier).alias("previous_start"),
             F.ln(F.col("close_price") / F.lag("close_price").over(earlier)).alias("log_return"),
         )
-        .where("previous_start IS NOT NULL")
+        .where(F.col("previous_start").isNotNull() | with_first)
     )
 
 

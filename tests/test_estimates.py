@@ -201,6 +201,29 @@ def test_planted_faults_and_nothing_else_are_suspected(spark, ticker):
     assert suspects == {50: "move", 100: "size", 150: "impossible", 200: "pace", 299: "pace"}
 
 
+def test_bad_first_tick_is_suspected_and_its_successor_is_not(spark):
+    history = trades_every_minute(spark, {"known": random_walk(1, [0.001] * 2_000)})
+    ticks = [
+        {"ticker": "known", "price": price, "volume": 500, "created_at": 1.7e9 + 60 * n}
+        for n, price in enumerate([10_000, 100, 100.1])
+    ]
+    arrived = records(spark, [(0, n, json.dumps(tick).encode()) for n, tick in enumerate(ticks)])
+    scored = anomalies.score_records(arrived, anomalies.learn_normal_ranges(history))
+    assert values(scored, "msg_offset", "suspected_fault") == [(0, "move"), (1, None), (2, None)]
+
+
+def test_storms_are_found_after_a_flat_weekend_and_every_hour_has_a_row(spark):
+    daily_steps = [1e-3, 4e-3, 1e-3, 0, 0, 4e-3, 1e-3]
+    walks = {"A": random_walk(3, np.repeat(daily_steps, 24 * 60)), "once": [(5.0, 1)]}
+    walks["A"][64] = (10 * walks["A"][64][0], 1)
+    labelled = regimes.label_regimes(regimes.hourly_volatility(trades_every_minute(spark, walks)))
+    hours = labelled.toPandas()
+    assert len(hours) == 7 * 24 + 1 and hours.outlier_count.sum() == 2
+    steps = (hours.hour_start - NOON).dt.days.map(daily_steps.__getitem__)
+    turbulent = (hours.regime == "turbulent").groupby(steps).mean()
+    assert turbulent[0] == 0 and turbulent[1e-3] < 0.1 and turbulent[4e-3] > 0.9
+
+
 def test_planted_regimes_are_found_in_quiet_and_lively_symbols(spark):
     stormy = np.repeat([False, False, True, False, False, True], 24 * 60)
     walks = {

@@ -50,18 +50,24 @@ def market_beta(returns: DataFrame, min_periods: int = MIN_PERIODS) -> DataFrame
 
 
 def return_correlations(
-    returns: DataFrame, symbol_count: int, min_periods: int = MIN_PERIODS, block_size: int = 128
+    returns: DataFrame,
+    symbol_count: int,
+    min_periods: int = MIN_PERIODS,
+    block_size: int = 128,
+    at_least: float | None = None,
 ) -> DataFrame:
     """The Pearson correlation of every two symbols over the periods in which both have a return.
 
     Joining returns on their period would make a row for each pair *and* period. Instead the
     symbols are hashed into blocks, and one task fills a block-by-block tile of the correlation
     matrix with matrix products. A tile's size depends on the calendar, not on the tick volume.
+    With ``at_least``, weaker pairs never leave their tile.
     """
     blocks = max(1, math.ceil(symbol_count / block_size))
 
     def correlate(tile: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
-        return _correlate_tile(tile, rows, min_periods)
+        pairs = _correlate_tile(tile, rows, min_periods)
+        return pairs if at_least is None else pairs[pairs.correlation >= at_least]
 
     return (
         returns.select("ticker", epoch_micros("bar_start").alias("period"), "log_return")

@@ -55,8 +55,14 @@ def drop_empty(records: DataFrame) -> DataFrame:
 
 
 def drop_malformed(records: DataFrame) -> DataFrame:
-    """Leave out values that are not strict UTF-8 JSON."""
-    return records.where(F.try_parse_json(utf8_text("msg_value")).isNotNull())
+    """Leave out values that are not one whole JSON text in UTF-8. A key may come twice."""
+    # The parser stops after the first value. Put in an array before its own digest, which it cannot
+    # hold, a text comes out as the one other element only if nothing follows that value.
+    seal = F.sha1("msg_value")
+    sealed = F.concat(F.lit("["), utf8_text("msg_value"), F.lit(',"'), seal, F.lit('"]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    after_first = F.slice(F.from_json(sealed, "ARRAY<STRING>", strict), 2, 2)
+    return records.where(after_first == F.array(seal))
 
 
 def decode_ticks(records: DataFrame) -> DataFrame:

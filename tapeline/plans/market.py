@@ -63,7 +63,7 @@ def comovement_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8
     """Groups of listed symbols that chains of strongly correlated daily returns connect."""
     routes = read(spark, data_dir, "symbol_routes")
     returns = comovement.listed_returns(read_trades(spark, data_dir), routes, timedelta(days=1))
-    correlations = comovement.return_correlations(returns, routes.count())
+    correlations = comovement.return_correlations(returns, routes.count(), at_least=threshold)
     return comovement.comovement_groups(correlations, routes, threshold)
 
 

@@ -58,6 +58,7 @@ class DatabaseArchive:
         Each task sends its rows in groups, inside one transaction that is rolled back if the task
         fails. Other tasks may have committed by then, so every attempt leaves out stored ids.
         """
+        _require_utc(self.spark)
         price = F.when(is_finite("price"), F.col("price")).alias("price")
         rows = rows.select("id", "ticker", price, "volume", "created_at")
         lowest, highest = rows.selectExpr("nvl(min(id), 0)", "nvl(max(id), 0)").first()
@@ -74,6 +75,7 @@ class DatabaseArchive:
         self.retry.run(insert_missing)
 
     def read(self) -> DataFrame:
+        _require_utc(self.spark)
         return self._read_ids("1 = 1")
 
     def _read_ids(self, condition: str) -> DataFrame:
@@ -113,6 +115,14 @@ class DatabaseArchive:
                 yield statement
 
 
+def _require_utc(spark: SparkSession) -> None:
+    """JDBC passes times through the default zone of a task's JVM, which may shift some of them."""
+    tasks = spark.range(spark.sparkContext.defaultParallelism)
+    for (zone,) in tasks.selectExpr("java_method('java.time.ZoneId', 'systemDefault')").collect():
+        if spark._jvm.java.time.ZoneId.of(zone).normalized().getId() != "Z":
+            raise RuntimeError(f"A JVM runs in the zone {zone}; start it with -Duser.timezone=UTC")
+
+
 def configured_database(spark: SparkSession) -> DatabaseArchive:
     """The database that ``spark.tapeline.jdbcUrl`` names.
 

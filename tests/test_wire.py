@@ -120,3 +120,13 @@ def test_epoch_seconds_convert_as_in_python(spark):
 def test_symbol_cannot_be_listed_twice(spark):
     with pytest.raises(ValueError):
         routes_for(spark, ["AAPL", "AAPL"])
+
+
+def test_only_one_whole_json_text_is_well_formed(spark):
+    sound = [b'{"a": 1, "a": 2}', b" [1, {}] \n", b"null", b'"text"', b"-1.5e3", payload()]
+    broken = [
+        *(b"503 Service Unavailable", b"null pointer", b"{} junk", b"{}{}", b"1,2", b"1] junk"),
+        *(None, b"", b" ", b"NaN", b"{'a': 1}", b"[1,]", b"01", b'["\\x"]', b'["\t"]', b'"\xff"'),
+    ]
+    logged = records(spark, [(0, n, value) for n, value in enumerate(sound + broken)])
+    assert values(wire.drop_malformed(logged), "msg_value") == sorted(sound)

@@ -16,7 +16,8 @@ from tapeline.session import build_session
 from tapeline.site import CONSUMERS, FanOut, Site
 from tapeline.sources import compaction
 from tapeline.sources.database import URL_SETTING, configured_database
-from tapeline.sources.stream_store import RedisClient, push_entries
+from tapeline.sources.stream_clients import RedisClient
+from tapeline.sources.stream_store import bound_series, push_entries
 from tapeline.sources.tables import ParquetSource, Table
 from tapeline.sources.topic import FolderTopic, KafkaTopic, Topic
 from tapeline.streaming.job import run_until_signalled
@@ -50,11 +51,12 @@ def consume(site: Site, args: Arguments) -> None:
 
 
 def serve(site: Site, args: Arguments) -> None:
-    """Deliver the symbols' history, then their new entries, to the outbox."""
+    """Add symbols to the outbox: their unexpired history, then their new entries."""
     symbols, job = _routes(site.spark, args), site.job("serve")
-    run_until_signalled(
-        start_history_then_live(site.hot_store, symbols, args.now, site.outbox, job, args.replay)
+    query = start_history_then_live(
+        site.hot_store, symbols, args.now, site.outbox, job, args.replay, defaults.SERIES_TTL
     )
+    run_until_signalled(query)
 
 
 def quotes(site: Site, args: Arguments) -> DataFrame:
@@ -77,14 +79,25 @@ def sweep(site: Site, args: Arguments) -> DataFrame:
     """Expire idle series of the hot store and trim the others."""
     sizes = site.hot_store.sweep(args.now, args.max_length, args.max_age, defaults.SERIES_TTL)
     _print_superseded(site.hot_store)
+    if args.redis:
+        connect = partial(RedisClient.from_url, args.redis)
+        bound_series(site.spark, connect, args.now, args.max_length, args.max_age)
     return sizes.orderBy("ticker")
 
 
 def compact(site: Site, args: Arguments) -> None:
     """Merge the small files that appends have left in a table."""
-    table = {"hot": site.hot_store, "archive": site.archive, "metrics": site.metrics}[args.table]
-    compaction.compact(table)
-    _print_superseded(table)
+    tables = site.tables()
+    if args.table not in tables:
+        raise SystemExit(f"TABLE must be one of: {', '.join(tables)}")
+    compaction.compact(tables[args.table])
+    _print_superseded(tables[args.table])
+
+
+def superseded(site: Site, args: Arguments) -> None:
+    """List the folders that no new reader needs. They can go once running readers are done."""
+    for table in site.tables().values():
+        _print_superseded(table)
 
 
 def rebuild(site: Site, args: Arguments) -> None:
@@ -157,11 +170,13 @@ def _parser() -> argparse.ArgumentParser:
     command = on_site(sweep, _time_option, _output_options)
     command.add_argument("--max-length", type=int, default=defaults.MAX_SERIES_LENGTH)
     command.add_argument("--max-age", metavar="HOURS", type=_hours, default=defaults.MAX_ENTRY_AGE)
+    command.add_argument("--redis", metavar="URL", help="also trim the series in Redis")
 
     on_site(quotes, _time_option, _output_options)
     on_site(feed, _time_option, _output_options).add_argument("symbol")
     on_site(metrics, _output_options)
-    on_site(compact).add_argument("table", choices=("hot", "archive", "metrics"))
+    on_site(compact).add_argument("table", metavar="TABLE", help="its folder, such as hot")
+    on_site(superseded)
     on_site(rebuild, _time_option)
     on_site(migrate).add_argument("direction", choices=("upgrade", "downgrade"))
     on_site(backfill, _topic_options)
@@ -214,8 +229,7 @@ def _routes(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _topic(site: Site, args: Arguments) -> Topic:
     if args.kafka:
-        cap = args.batch_cap or defaults.MAX_BATCH_RECORDS
-        return KafkaTopic(site.spark, args.kafka, args.topic, args.start, cap)
+        return KafkaTopic(site.spark, args.kafka, args.topic, args.start, args.batch_cap)
     if args.start == "latest":
         raise SystemExit("--start latest needs --kafka")
     return FolderTopic(site.spark, site.topic.folder.path, args.topic, args.batch_cap)

@@ -10,12 +10,12 @@ from tapeline.operators.offsets import committed_positions
 from tapeline.operators.serving import ENTRY_VALUES
 from tapeline.plans.shared_sql import DECODED, POSITIONS
 from tapeline.retry import RetryPolicy
-from tapeline.site import FanOut, Site
+from tapeline.site import FanOut, Site, start_live_path
 from tapeline.sources.dataset import read, source
 from tapeline.sources.topic import RECORD_LAYOUT
 from tapeline.streaming import consumers, drills
 from tapeline.streaming.job import drain
-from tapeline.streaming.replay import Replay, play
+from tapeline.streaming.replay import Replay, play, replay_by_log_time
 
 JOIN_TIME = datetime(2025, 4, 1)
 
@@ -82,6 +82,27 @@ FROM sound
 """
 
 
+def topic_to_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic through the hot store to a subscriber per ticker. Gives the deliveries.
+
+    Misrouted records are delivered like any other, and hold up nothing.
+    """
+    site = Site.scratch(spark, "live-path")
+    with replay_by_log_time(read(spark, data_dir, "topic_records")) as topic:
+        play(start_live_path(topic, site), topic)
+    return site.outbox.read().selectExpr(
+        "partition_id", "seq AS msg_offset", "ticker", "pos", "price", "volume", "created_at"
+    )
+
+
+# How a ticker's deliveries from different partitions interleave depends on the batches.
+TOPIC_TO_SUBSCRIBERS_SQL = f"""
+WITH {DECODED}
+SELECT partition_id, msg_offset, ticker, price, volume, CAST(whole_second AS VARCHAR) AS created_at
+FROM sound
+"""
+
+
 def resume_hot_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill: crash the hot consumer between a write and its progress record, then restart it.
 
@@ -90,9 +111,10 @@ def resume_hot_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site.scratch(spark, "resume-hot")
     store, quarantine, job = site.hot_store, site.quarantine("hot"), site.job("hot")
     with Replay(read(spark, data_dir, "topic_records"), "msg_offset") as topic:
-        with drills.planned_crash():
-            doomed = drills.crashing(job, after_batch=1)
-            play(consumers.start_hot_consumer(topic, store, quarantine, doomed), topic)
+        if topic.slice_count:
+            doomed = drills.crashing(job, after_batch=topic.slice_count // 2)
+            with drills.planned_crash():
+                play(consumers.start_hot_consumer(topic, store, quarantine, doomed), topic)
         topic.release_next()
         play(consumers.start_hot_consumer(topic, store, quarantine, job), topic)
     return store.read().groupBy("ticker").agg(
@@ -121,8 +143,9 @@ def fan_out_stores(spark: SparkSession, data_dir: str) -> DataFrame:
         topic.release_next()
         doomed = drills.crashing(site.job("hot"), after_batch=0)
         with FanOut(topic, site).start(jobs={"hot": doomed}) as both:
-            with drills.planned_crash():
-                both.queries["hot"].processAllAvailable()
+            if topic.slice_count:
+                with drills.planned_crash():
+                    both.queries["hot"].processAllAvailable()
             play(both.queries["archive"], topic)
             both.restart_failed()
             drain(both.queries["hot"])
@@ -203,9 +226,11 @@ def retrying_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site.scratch(spark, "retry")
     copy = site.table("copy", RECORD_LAYOUT)
     job = replace(site.job("copy"), retry=RetryPolicy(first_wait_s=0.01))
-    writer = drills.with_outage(consumers.write_parquet, batch_number=1, failures=2)
     with Replay(read(spark, data_dir, "topic_records"), "msg_offset") as topic:
+        writer = drills.Outage(consumers.write_parquet, topic.slice_count // 2, failures=2)
         play(consumers.start_batch_sink(topic, copy, job, writer), topic)
+    if topic.slice_count:
+        writer.require_over()
     return copy.read().groupBy("partition_id").agg(
         F.expr("count(*) AS record_count"),
         F.expr("min(msg_offset) AS first_offset"),

@@ -1,22 +1,25 @@
 """What subscribers are served from the hot store."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.defaults import CHUNK_SIZE, MAX_ENTRY_AGE, MAX_SERIES_LENGTH, PAGE_SIZE
-from tapeline.functions.times import moment
+from tapeline.defaults import CHUNK_SIZE, MAX_ENTRY_AGE, MAX_SERIES_LENGTH, PAGE_SIZE, SERIES_TTL
+from tapeline.functions.times import epoch_micros, moment
 from tapeline.operators import conflation, serving
 from tapeline.plans import RECORDING_END
 from tapeline.site import Site
 from tapeline.sources.dataset import read, source
 from tapeline.sources.folders import scratch_folder
-from tapeline.sources.stream_store import JournalClient, push_entries
+from tapeline.sources.stream_clients import JournalClient
+from tapeline.sources.stream_store import bound_series, push_entries
 from tapeline.sources.tables import Layout
 from tapeline.streaming import subscriptions
 from tapeline.streaming.job import drain
-from tapeline.streaming.replay import Replay, play
+from tapeline.streaming.replay import Replay, play, quantile_cuts, replay_by_store_time
 
+OPENING_TIME = datetime(2025, 3, 27)
 CONNECTION_TIME = datetime(2025, 3, 28)
 
 HISTORY_EXPORT = Layout(
@@ -195,7 +198,7 @@ def history_then_live(
     replay: bool = False,
 ) -> DataFrame:
     """Serve one subscriber per series: a snapshot, then the rest live. Gives the outbox."""
-    return _serve_all(spark, data_dir, connected_at, replay).read()
+    return _serve_all(spark, data_dir, connected_at, replay).read().drop("partition_id")
 
 
 def _serve_all(
@@ -247,6 +250,59 @@ FROM delivered JOIN ({LIVE_MESSAGES_SQL}) USING (ticker, seq) WHERE phase = 'liv
 """
 
 
+def join_running_feed(
+    spark: SparkSession,
+    data_dir: str,
+    opened_at: datetime = OPENING_TIME,
+    ttl: timedelta = SERIES_TTL,
+) -> DataFrame:
+    """Serve a feed that symbols join while it runs. Gives the totals of each message sent.
+
+    A symbol joins with its first subscription from ``opened_at`` on. Its first message has the
+    history that had not expired by then, and each later entry is a message of its own.
+    """
+    site = Site.scratch(spark, "open-feed")
+    requests = read(spark, data_dir, "subscriptions").select("symbol", "connected_at")
+    joiners = subscriptions.joining_times(requests, opened_at)
+    cuts = quantile_cuts(joiners, epoch_micros("joined_at"), slices=3)
+    with (
+        replay_by_store_time(read(spark, data_dir, "hot_entries"), cuts) as store,
+        Replay(requests, epoch_micros("connected_at"), cuts=cuts) as asked,
+    ):
+        job = site.job("feed")
+        feed = subscriptions.start_open_feed(store, site.outbox, asked, opened_at, job, ttl)
+        play(feed, store, asked)
+    return site.outbox.message_totals().withColumnRenamed("ticker", "symbol")
+
+
+JOIN_RUNNING_FEED_SQL = f"""
+WITH joiners AS (
+    SELECT symbol, min(connected_at) AS joined_at FROM subscriptions
+    WHERE connected_at >= TIMESTAMP '{OPENING_TIME}' GROUP BY symbol
+),
+phased AS (
+    SELECT *, bool_or(processed_at <= joined_at)
+        OVER (PARTITION BY symbol ORDER BY seq DESC) AS past
+    FROM joiners JOIN hot_entries ON ticker = symbol
+),
+idle AS (
+    SELECT *, coalesce(lead(processed_at) OVER (PARTITION BY symbol ORDER BY seq), joined_at)
+        > processed_at + INTERVAL {int(SERIES_TTL.total_seconds())} SECONDS AS expires_here
+    FROM phased WHERE past
+),
+history AS (
+    FROM idle QUALIFY NOT bool_or(expires_here) OVER (PARTITION BY symbol ORDER BY seq DESC)
+)
+SELECT symbol, CAST(1 AS BIGINT) AS message_no, 'history' AS phase, count(seq) AS entry_count,
+    CAST(coalesce(sum(volume), 0) AS BIGINT) AS total_volume,
+    min(seq) AS first_seq, max(seq) AS last_seq
+FROM joiners LEFT JOIN history USING (symbol) GROUP BY symbol
+UNION ALL
+SELECT symbol, 1 + row_number() OVER (PARTITION BY symbol ORDER BY seq), 'live', 1, volume, seq, seq
+FROM phased WHERE NOT past
+"""
+
+
 def hot_to_stream_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of pushing every series to an external store. Gives what its client received."""
     journal = scratch_folder(spark, "journal").uri()
@@ -263,6 +319,36 @@ FROM hot_entries
 """
 
 
+def bound_stream_store(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = RECORDING_END,
+    max_length: int = MAX_SERIES_LENGTH,
+    max_age: timedelta = MAX_ENTRY_AGE,
+) -> DataFrame:
+    """A dry run of filling an external store and trimming it. Gives what each series kept."""
+    connect = partial(JournalClient, scratch_folder(spark, "journal").uri())
+    push_entries(read(spark, data_dir, "hot_entries"), connect)
+    return bound_series(spark, connect, now, max_length, max_age)
+
+
+BOUND_STREAM_STORE_SQL = f"""
+WITH decided AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY seq DESC) <= {MAX_SERIES_LENGTH}
+            AS fits,
+        processed_at >= TIMESTAMP '{RECORDING_END - MAX_ENTRY_AGE}' AS recent
+    FROM hot_entries
+)
+SELECT 'stock:' || ticker AS series_key, count(*) AS size_before,
+    count(*) FILTER (NOT fits) AS dropped_by_length,
+    count(*) FILTER (fits AND NOT recent) AS dropped_by_age,
+    count(*) FILTER (fits AND recent) AS size_after,
+    CAST(coalesce(sum(volume) FILTER (fits AND recent), 0) AS BIGINT) AS total_volume,
+    min(processed_at) FILTER (fits AND recent) AS oldest_stored_at
+FROM decided GROUP BY ticker
+"""
+
+
 def conflate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed for slow subscribers: only entries half a percent from the last one sent."""
     return conflation.conflate_feed(read(spark, data_dir, "hot_entries"))

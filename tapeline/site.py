@@ -15,12 +15,12 @@ from tapeline.sources.archive import Archive
 from tapeline.sources.folders import scratch_folder
 from tapeline.sources.hot_store import HotStore
 from tapeline.sources.tables import Layout, Source, Table
-from tapeline.sources.topic import FolderTopic
+from tapeline.sources.topic import FolderTopic, KafkaTopic
 from tapeline.streaming.consumers import Forward, start_archive_consumer, start_hot_consumer
 from tapeline.streaming.job import StreamJob, drain
 from tapeline.streaming.metrics import IngestMetrics
 from tapeline.streaming.producers import publish_ticks
-from tapeline.streaming.subscriptions import Outbox
+from tapeline.streaming.subscriptions import Outbox, start_delivery_to_all
 
 CONSUMERS = ("archive", "hot")
 
@@ -67,6 +67,18 @@ class Site:
     def quarantine(self, job_name: str, schema: str = schemas.REJECTED_RECORD) -> Table:
         return self.table(f"quarantine/{job_name}", Layout(schema))
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that the site's jobs append to, by the names of their folders."""
+        return {
+            "topic": self.topic,
+            "archive": self.archive,
+            "hot": self.hot_store,
+            "outbox": self.outbox,
+            "metrics": self.metrics,
+            "quarantine/publisher": self.quarantine("publisher", schemas.REJECTED_TICK),
+            **{f"quarantine/{name}": self.quarantine(name) for name in CONSUMERS},
+        }
+
     def job(self, name: str) -> StreamJob:
         return StreamJob(self.path(f"progress/{name}"), self.interval)
 
@@ -74,6 +86,7 @@ class Site:
 class FanOut:
     """The consumers of one topic. Each has its own query, progress and quarantine.
 
+    On Kafka, only the hot consumer caps its batches by default and goes on past lost offsets.
     ``forward`` names, per consumer, where its rows go besides the site's own store.
     """
 
@@ -139,10 +152,25 @@ class FanOut:
         if name == "archive":
             query = start_archive_consumer(self.topic, site.archive, **common)
         else:
-            query = start_hot_consumer(self.topic, site.hot_store, metrics=site.metrics, **common)
+            topic = self.topic.for_live_use() if isinstance(self.topic, KafkaTopic) else self.topic
+            query = start_hot_consumer(topic, site.hot_store, metrics=site.metrics, **common)
         self.queries[name] = query
 
 
+def start_live_path(topic: Source, site: Site) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start two queries: the topic into the hot store, and the store into the outbox.
+
+    Every ticker has a subscriber from the start. Each query keeps its own progress in the site.
+    """
+    store = site.hot_store
+    ingest = start_hot_consumer(topic, store, site.quarantine("hot"), site.job("hot"))
+    try:
+        return ingest, start_delivery_to_all(store, site.outbox, site.job("deliver"))
+    except Exception:
+        ingest.stop()
+        raise
+
+
 def run_feed(ticks: DataFrame, routes: DataFrame, site: Site) -> DataFrame:
     """Publish ``ticks``, let both consumers catch up, and return the board of latest quotes."""
     publish_ticks(ticks, routes, site.topic, site.quarantine("publisher", schemas.REJECTED_TICK))

@@ -1,35 +1,42 @@
-"""Pushing hot entries to an external low-latency store, as one stream per symbol."""
+"""Keeping hot entries in an external low-latency store, as one bounded stream per symbol."""
 
-import time
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from datetime import timedelta
-from itertools import count, groupby, islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
+from datetime import datetime, timedelta
+from itertools import batched, groupby
 from operator import attrgetter
 from typing import Any, NamedTuple, Protocol
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from tapeline.defaults import MAX_BATCH_RECORDS, SERIES_TTL
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from tapeline.defaults import (
+    MAX_BATCH_RECORDS,
+    MAX_ENTRY_AGE,
+    MAX_SERIES_LENGTH,
+    SERIES_PREFIX,
+    SERIES_TTL,
+)
 from tapeline.functions.messages import series_key
-from tapeline.functions.times import epoch_millis, iso_text
-from tapeline.operators.series import SPAN, Series
+from tapeline.functions.times import epoch_millis, iso_text, to_epoch_millis
+from tapeline.operators.arrival import in_arrival_order, lane
 from tapeline.operators.serving import ENTRY_VALUES
 from tapeline.retry import RetryPolicy
+from tapeline.session import materialize
 from tapeline.sources.waves import ordered_waves
 
 
 class Append(NamedTuple):
-    """One entry as it is sent, with its store time both as ISO text and in milliseconds."""
+    """One entry as it is sent, with its store time both as ISO text and in milliseconds.
+
+    ``seq`` rises only among entries of the same ``lane``, the topic partition that they came from.
+    """
 
     series_key: str
+    lane: int
     seq: int
     stored_millis: int
     price: float
@@ -43,46 +50,130 @@ class Append(NamedTuple):
 
 
 class StreamClient(Protocol):
-    """One task's connection to the store."""
+    """One task's connection to the store. A passing outage is signalled by ``ConnectionError``."""
 
     def append(self, series_key: str, entries: Sequence[Append], ttl_seconds: int) -> None:
         """Append the entries in order and renew the series' expiry.
 
-        Retries repeat entries, so a seq that the series has already reached must be skipped.
-        A passing outage is signalled by ``ConnectionError``.
+        Retries repeat entries, so a seq that the series has reached in its lane must be skipped.
         """
 
+    def keys(self) -> Iterable[str]:
+        """The keys of all streams in the store, in any order and possibly more than once."""
+
+    def length(self, series_key: str) -> int: ...
+
+    def entries(self, series_key: str) -> Iterable[dict[str, Any]]:
+        """The fields of the series' entries, oldest first."""
+
+    def trim_length(self, series_key: str, max_length: int) -> None:
+        """Keep exactly the last ``max_length`` entries."""
+
+    def trim_age(self, series_key: str, cutoff_millis: int) -> None:
+        """Drop exactly the entries stored before the cutoff."""
+
     def close(self) -> None: ...
 
 
+Connect = Callable[[], StreamClient]
+
+
 def push_entries(
     entries: DataFrame,
-    connect: Callable[[], StreamClient],
+    connect: Connect,
     ttl: timedelta = SERIES_TTL,
     group_size: int = MAX_BATCH_RECORDS,
     retry: RetryPolicy = RetryPolicy(),
 ) -> None:
-    """Send every series in seq order, in groups, from the executors. ``connect`` runs there."""
-    appends = entries.withColumns(
-        {
-            "series_key": series_key(),
-            "stored_millis": epoch_millis("processed_at"),
-            "processed_at": iso_text("processed_at"),
-        }
-    ).select(*Append._fields)
+    """Send every series in arrival order, in groups, from the executors. ``connect`` runs there."""
+    ttl_seconds = int(ttl.total_seconds())
+    as_sent = {
+        "series_key": series_key(),
+        "lane": lane(entries),
+        "stored_millis": epoch_millis("processed_at"),
+        "processed_at": iso_text("processed_at"),
+    }
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = _Sender(connect, int(ttl.total_seconds()), retry)
-        try:
+        with closing(_Connection(connect, retry)) as connection:
             for key, series in groupby(_appends_in(batches), attrgetter("series_key")):
-                while group := list(islice(series, group_size)):
-                    sender.send(key, group)
-        finally:
-            sender.disconnect()
+                for group in batched(series, group_size):
+                    connection.run(lambda client: client.append(key, group, ttl_seconds))
         yield from ()
 
-    for wave in ordered_waves(Series.by_offset(appends, ["series_key"], "seq")):
-        wave.mapInArrow(send, "nothing INT").write.format("noop").save(mode="append")
+    for wave in ordered_waves(in_arrival_order(entries.drop("series_key", "entry_id"))):
+        appends = wave.withColumns(as_sent).select(*Append._fields)
+        appends.mapInArrow(send, "nothing INT").write.format("noop").save(mode="append")
+
+
+def bound_series(
+    spark: SparkSession,
+    connect: Connect,
+    now: datetime,
+    max_length: int = MAX_SERIES_LENGTH,
+    max_age: timedelta = MAX_ENTRY_AGE,
+    retry: RetryPolicy = RetryPolicy(),
+) -> DataFrame:
+    """Trim each series that the store has by length, then by age, and report what it still holds.
+
+    Keys without the series prefix are left alone. Each step's figures are written down before the
+    next begins, so a task that runs again does not distort them.
+    """
+    if max_length < 0:
+        raise ValueError("The maximum length cannot be negative")
+    cutoff_millis = to_epoch_millis(now - max_age)
+
+    def list_series(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(connect()) as client:
+            for keys in batched(client.keys(), MAX_BATCH_RECORDS):
+                yield pa.record_batch({"series_key": pa.array(keys, pa.string())})
+
+    def ask_each(series: DataFrame, ask: Callable[[StreamClient, str], dict], fields: str):
+        answer_type = to_arrow_type(StructType.fromDDL(fields))
+
+        def ask_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            with closing(_Connection(connect, retry)) as connection:
+                for keys in batches:
+                    answers = [connection.run(ask, key) for key in keys.to_pylist()]
+                    yield pa.array(answers, answer_type)
+
+        answered = series.withColumn("answer", F.arrow_udf(ask_all, fields)("series_key"))
+        return materialize(answered.select(*series.columns, "answer.*"))
+
+    def measure(client: StreamClient, key: str) -> dict:
+        return {"size_before": client.length(key)}
+
+    def trim_length(client: StreamClient, key: str) -> dict:
+        client.trim_length(key, max_length)
+        return {"size_between": client.length(key)}
+
+    def trim_age(client: StreamClient, key: str) -> dict:
+        client.trim_age(key, cutoff_millis)
+        return _summarize(client.entries(key))
+
+    keys = spark.range(1, numPartitions=1).mapInArrow(list_series, "series_key STRING")
+    series = keys.where(F.col("series_key").startswith(SERIES_PREFIX))
+    series = series.repartition(spark.sparkContext.defaultParallelism, "series_key").distinct()
+    series = ask_each(series, measure, "size_before BIGINT")
+    series = ask_each(series, trim_length, "size_between BIGINT")
+    series = ask_each(series, trim_age, "size_after BIGINT, total_volume BIGINT, oldest STRING")
+    return series.selectExpr(
+        "series_key",
+        "size_before",
+        "size_before - size_between AS dropped_by_length",
+        "size_between - size_after AS dropped_by_age",
+        "size_after",
+        "total_volume",
+        "CAST(oldest AS TIMESTAMP_NTZ) AS oldest_stored_at",
+    )
+
+
+def _summarize(entries: Iterable[dict[str, Any]]) -> dict:
+    size, volume, oldest = 0, 0, None
+    for entry in entries:
+        size, volume = size + 1, volume + int(entry["volume"])
+        oldest = min(oldest or entry["processed_at"], entry["processed_at"])
+    return {"size_after": size, "total_volume": volume, "oldest": oldest}
 
 
 def _appends_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Append]:
@@ -91,123 +182,26 @@ def _appends_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Append]:
         yield from map(Append, *columns)
 
 
-class _Sender:
+class _Connection:
     """Connects when first needed, and anew after a connection error."""
 
-    def __init__(self, connect: Callable[[], StreamClient], ttl_seconds: int, retry: RetryPolicy):
+    def __init__(self, connect: Connect, retry: RetryPolicy):
         self._connect = connect
-        self._ttl_seconds = ttl_seconds
         self._retry = retry
         self._client: StreamClient | None = None
 
-    def send(self, key: str, entries: Sequence[Append]) -> None:
-        def attempt() -> None:
+    def run(self, command: Callable[..., Any], *arguments: Any) -> Any:
+        def attempt() -> Any:
             try:
                 self._client = self._client or self._connect()
-                self._client.append(key, entries, self._ttl_seconds)
+                return command(self._client, *arguments)
             except ConnectionError:
-                self.disconnect()
+                self.close()
                 raise
 
-        self._retry.run(attempt, retry_on=ConnectionError)
+        return self._retry.run(attempt, retry_on=ConnectionError)
 
-    def disconnect(self) -> None:
+    def close(self) -> None:
         client, self._client = self._client, None
         if client is not None:
             client.close()
-
-
-class RedisClient:
-    """Appends to Redis streams under the ids ``<store time in milliseconds>-<seq>``."""
-
-    def __init__(self, connection: Any, outages: tuple[type[Exception], ...] = ()):
-        self._connection = connection
-        self._outages = outages
-
-    @classmethod
-    def from_url(cls, url: str) -> "RedisClient":
-        """Needs the optional ``redis`` package on the executors."""
-        import redis
-
-        connection = redis.Redis.from_url(url, decode_responses=True)
-        return cls(connection, (redis.ConnectionError, redis.TimeoutError))
-
-    def append(self, series_key: str, entries: Sequence[Append], ttl_seconds: int) -> None:
-        try:
-            newest = self._connection.xrevrange(series_key, count=1)
-            millis, reached = map(int, newest[0][0].split("-")) if newest else (1, -1)
-            transaction = self._connection.pipeline(transaction=True)
-            for entry in entries:
-                if entry.seq > reached:
-                    # Ids have to rise even where the consumer's clock was set back.
-                    millis = max(millis, entry.stored_millis)
-                    transaction.xadd(series_key, entry.fields(), id=f"{millis}-{entry.seq}")
-            transaction.expire(series_key, ttl_seconds)
-            transaction.execute()
-        except self._outages as error:
-            raise ConnectionError(str(error)) from error
-
-    def close(self) -> None:
-        self._connection.close()
-
-
-_RECEIPT = pa.schema(
-    {
-        "series_key": pa.string(),
-        "seq": pa.int64(),
-        "stored_millis": pa.int64(),
-        "price": pa.float64(),
-        "volume": pa.int32(),
-        "created_at": pa.string(),
-        "processed_at": pa.string(),
-        "ttl_seconds": pa.int32(),
-        "stage": pa.int64(),
-        "opened_ns": pa.int64(),
-        "receipt_no": pa.int64(),
-    }
-)
-_RECEIPTS_PER_FILE = 100_000
-
-
-class JournalClient:
-    """A stand-in for dry runs: it writes what it receives, in order, to a shared folder."""
-
-    def __init__(self, folder: str):
-        # Hadoop spells its URIs without escapes, and Arrow needs them.
-        self._folder = quote(folder, safe="/:@") if urlsplit(folder).scheme else folder
-        self._connection = (TaskContext.get().stageId(), time.time_ns())
-        self._receipt_numbers = count()
-        self._receipts: list[tuple] = []
-
-    def append(self, series_key: str, entries: Sequence[Append], ttl_seconds: int) -> None:
-        for entry, number in zip(entries, self._receipt_numbers):
-            self._receipts.append((*entry, ttl_seconds, *self._connection, number))
-        if len(self._receipts) >= _RECEIPTS_PER_FILE:
-            self._flush()
-
-    def close(self) -> None:
-        if self._receipts:
-            self._flush()
-
-    def _flush(self) -> None:
-        # Under its hidden name, the half-written file of a lost executor is never read.
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(self._folder)
-        name = f"{uuid.uuid4().hex}.parquet"
-        receipts = pa.table(list(zip(*self._receipts)), schema=_RECEIPT)
-        pq.write_table(receipts, f"{folder}/_{name}", filesystem=file_system)
-        file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
-        self._receipts = []
-
-    @staticmethod
-    def received(spark: SparkSession, folder: str) -> DataFrame:
-        """The appends that took effect, with ``pos`` counting each series' in order of receipt."""
-        first_receipts = (
-            spark.read.schema(from_arrow_schema(_RECEIPT))
-            .parquet(folder)
-            .withColumn(SPAN, F.struct("stage", "opened_ns"))
-            .groupBy("series_key", "seq", *ENTRY_VALUES, "ttl_seconds")
-            .agg(F.min(F.struct(SPAN, "receipt_no")).alias("first"))
-            .select("*", "first.*")
-        )
-        numbered = Series(first_receipts, ("series_key",), ("receipt_no",)).numbered("pos")
-        return numbered.select("series_key", "pos", *ENTRY_VALUES, "ttl_seconds")

@@ -2,9 +2,10 @@
 
 import json
 import time
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from typing import Literal, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,32 +57,49 @@ class FolderTopic(Table):
             stamps = {"topic": F.lit(self.name), "logged_at": utc_now()}
             part.write(encode_ticks(placed).withColumns(stamps))
             part.write_bookmarks(advance_positions(ends, part.read()))
+
+    @contextmanager
+    def new_part(self, batch: Batch | None = None, rewrite: bool = False) -> Iterator[Part]:
+        with super().new_part(batch, rewrite) as part:
+            yield part
             _date_files_in_order(part)
 
 
 def _date_files_in_order(part: Part) -> None:
     """A reader with a cap on files takes the oldest first, so age has to follow offset order."""
     files = [name for name in part.folder.names() if name.endswith(".parquet")]
-    stamp = max(time.time_ns() // 1_000_000, part.base.notes.get("last_file_time", 0))
+    newest = part.base.notes.get("last_file_time", 0)
+    # Rewritten records go before all that are published meanwhile.
+    stamp = max(newest - len(files), 0) if part.rewrite else max(time.time_ns() // 10**6, newest)
     for name in sorted(files, key=lambda name: int(name.split("-")[1])):
         stamp += 1
         part.folder.set_modified(name, stamp)
-    part.notes["last_file_time"] = stamp
+    if not part.rewrite:
+        part.notes["last_file_time"] = stamp
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on Kafka brokers. Spark's Kafka connector has to be on the class path."""
+    """A topic on Kafka brokers. Spark's Kafka connector has to be on the class path.
+
+    By default a batch takes all that is there, and a read fails if offsets have been lost.
+    """
 
     spark: SparkSession
     servers: str
     name: str = TOPIC_NAME
     start: Literal["earliest", "latest"] = "earliest"
-    max_records_per_batch: int | None = MAX_BATCH_RECORDS
+    max_records_per_batch: int | None = None
+    skips_lost_offsets: bool = False
     partition: int | None = None
     # Passed on to the connector as they are, for example `kafka.security.protocol`.
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def for_live_use(self) -> Self:
+        """For readers that put freshness first: small batches, and no stop at lost offsets."""
+        cap = self.max_records_per_batch or MAX_BATCH_RECORDS
+        return replace(self, max_records_per_batch=cap, skips_lost_offsets=True)
+
     def read(self) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options()).load())
 
@@ -96,7 +114,7 @@ class KafkaTopic:
             to_kafka(wave).write.format("kafka").options(**options).save()
 
     def read_options(self) -> dict[str, str]:
-        """Lost offsets are skipped, and a long partition is read by several tasks."""
+        """A long partition is read by several tasks."""
         selection = (
             {"subscribe": self.name}
             if self.partition is None
@@ -104,7 +122,7 @@ class KafkaTopic:
         )
         return {
             "kafka.bootstrap.servers": self.servers,
-            "failOnDataLoss": "false",
+            "failOnDataLoss": str(not self.skips_lost_offsets).lower(),
             "maxRecordsPerPartition": "1000000",
             **selection,
             **self.options,

@@ -8,7 +8,7 @@ import math
 import time
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from tapeline.sources.archive import Archive
 from tapeline.sources.folders import set_aside
 from tapeline.sources.hot_store import HotStore
 from tapeline.sources.tables import Batch, Source, Table
-from tapeline.streaming.job import BatchWriter, StreamJob
+from tapeline.streaming.job import StreamJob
 from tapeline.streaming.metrics import IngestMetrics
 
 # Takes a batch's rows, its number and an existing, empty folder to write Parquet into.
@@ -69,7 +69,7 @@ def start_archive_consumer(
         if forward is not None:
             forward(archive.last_inserted())
 
-    return job.start(topic.stream(), write)
+    return job.start(job.follow(topic, rewrites=False), write)
 
 
 def start_hot_consumer(
@@ -85,45 +85,63 @@ def start_hot_consumer(
 
     A batch's entries share one store time, which renews their series' expiry. ``forward`` gets
     each batch's entries as well, for example to push them to an external stream store.
-    ``max_records`` caps a batch, also for sources that can only count files.
+    Cap batches at the source where it can count records. ``max_records`` is for sources that can
+    only count files, and may differ from one start to the next.
     """
 
     def write(records: DataFrame, batch: Batch) -> None:
         started = time.monotonic()
         with cached(keep_rejected_bytes(decode_ticks(records))) as decoded:
-            formatted = format_ticks(decoded.where(HOT_ACCEPTS))
-            entries = to_hot_entries(formatted, F.col("processed_at"))
-            tally = decoded.selectExpr(f"count_if({HOT_ACCEPTS})", "count(reject_reason)")
-            counts, *_ = side_by_side(
-                records.sparkSession,
-                tally.first,
-                lambda: store.append(entries, batch),
-                lambda: quarantine.append(decoded.where(f"NOT ({HOT_ACCEPTS})"), batch),
+            # Store times tell the order of arrival, so those of a batch's pieces have to rise.
+            stored_at = F.col("processed_at") + F.lit(timedelta(microseconds=batch.piece))
+            entries = to_hot_entries(format_ticks(decoded.where(HOT_ACCEPTS)), stored_at)
+
+            def count_and_quarantine() -> tuple[int, int]:
+                tally = decoded.selectExpr(f"count_if({HOT_ACCEPTS})", "count(reject_reason)")
+                accepted, rejected = tally.first()
+                if rejected:
+                    quarantine.append(decoded.where(f"NOT ({HOT_ACCEPTS})"), batch)
+                return accepted, rejected
+
+            counts, _ = side_by_side(
+                records.sparkSession, count_and_quarantine, lambda: store.append(entries, batch)
             )
             if forward is not None:
                 forward(entries)
         if metrics is not None:
             metrics.record(batch, *counts, time.monotonic() - started)
 
-    stamped = topic.stream().withColumn("processed_at", utc_now())
-    capped = write if max_records is None else in_capped_batches(write, max_records)
-    return job.start(stamped, capped, on_failure=metrics.record_failure if metrics else None)
+    def write_in_pieces(records: DataFrame, batch: Batch) -> None:
+        cap = _settle_cap(batch, max_records, store, quarantine)
+        if cap is None:
+            write(records, batch)
+            return
+        with set_aside(rate_limited_batches(records, cap), partition_by="batch_no") as numbered:
+            for piece in range(math.ceil(numbered.count() / cap)):
+                rows = numbered.where(f"batch_no = {piece}").drop("batch_no")
+                write(rows, replace(batch, piece=piece))
 
+    if max_records is not None and max_records < 1:
+        raise ValueError("A batch must be allowed at least one record")
+    stamped = job.follow(topic, rewrites=False).withColumn("processed_at", utc_now())
+    on_failure = metrics.record_failure if metrics else None
+    return job.start(stamped, write_in_pieces, on_failure)
 
-def in_capped_batches(write: BatchWriter, max_records: int) -> BatchWriter:
-    """Pass topic records on in batches of at most ``max_records`` that keep each partition's order.
 
-    The cuts depend only on the records, so after a failure the batches written are recognized,
-    provided that the restart uses the same cap.
-    """
+def _settle_cap(batch: Batch, wanted: int | None, store: Table, quarantine: Table) -> int | None:
+    """The cap by which a batch is cut: the wanted one, unless the batch was begun with another.
 
-    def write_capped(records: DataFrame, batch: Batch) -> None:
-        with set_aside(rate_limited_batches(records, max_records)) as numbered:
-            for piece in range(math.ceil(numbered.count() / max_records)):
-                rows = numbered.where(f"batch_no = {piece}").drop("batch_no")
-                write(rows, replace(batch, piece=piece))
-
-    return write_capped
+    A piece is recognized by its number, which means the same records only under the same cap. So a
+    new cap is saved in the store before anything is written by it.
+    """
+    note = f"cap of {batch.query_id}"
+    version = store.version()
+    saved = version.notes.get(note) or None
+    if saved == wanted or version.has(batch) or quarantine.has(batch):
+        return saved
+    with store.new_part() as part:
+        part.notes[note] = wanted or 0
+    return wanted
 
 
 def start_live_reader(
@@ -139,7 +157,7 @@ def start_live_reader(
             part.write_bookmarks(end_positions(topic.read(), before=joined_at))
     ends = inbox.bookmarks()
 
-    stream = topic.stream()
+    stream = job.follow(topic, rewrites=False)
     if joined_at is not None:
         stream = stream.where(F.col("logged_at") >= moment(joined_at))
     return job.start(stream, lambda rows, batch: inbox.append(from_positions(rows, ends), batch))
@@ -163,4 +181,4 @@ def start_batch_sink(
             with table.new_part(batch) as part:
                 writer(rows, batch.number, part.folder.path)
 
-    return job.start(source.stream(), write)
+    return job.start(job.follow(source, rewrites=False), write)

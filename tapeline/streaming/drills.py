@@ -20,6 +20,10 @@ class PlannedFailure(ConnectionError):
     """Raised by a drill, never by a real fault."""
 
 
+class DrillError(RuntimeError):
+    """A drill ended without the failure that it was to rehearse, and so proves nothing."""
+
+
 @dataclass(frozen=True)
 class CrashingJob(StreamJob):
     """Stops at the worst moment: after a batch is written and before its progress is saved."""
@@ -38,26 +42,33 @@ def crashing(job: StreamJob, after_batch: int) -> CrashingJob:
 
 @contextmanager
 def planned_crash() -> Iterator[None]:
-    """Swallow the end of a query that a drill has stopped, but no other error."""
+    """Swallow the end of a query that a drill has stopped. No crash is an error, like any other."""
     try:
         yield
     except StreamingQueryException as error:
         if PlannedFailure.__name__ not in str(error):
             raise
+    else:
+        raise DrillError("The planned crash never happened")
+
 
+@dataclass
+class Outage:
+    """A ``FolderWriter`` whose first attempts at one batch fail after they have stored rows."""
 
-def with_outage(writer: FolderWriter, batch_number: int, failures: int) -> FolderWriter:
-    """A writer whose first attempts at one batch fail after they have stored rows."""
-    remaining = failures
+    writer: FolderWriter
+    batch_number: int
+    failures: int
 
-    def write(rows: DataFrame, number: int, folder: str) -> None:
-        nonlocal remaining
-        writer(rows, number, folder)
-        if number == batch_number and remaining > 0:
-            remaining -= 1
+    def __call__(self, rows: DataFrame, number: int, folder: str) -> None:
+        self.writer(rows, number, folder)
+        if number == self.batch_number and self.failures > 0:
+            self.failures -= 1
             raise PlannedFailure(f"Outage while writing batch {number}")
 
-    return write
+    def require_over(self) -> None:
+        if self.failures:
+            raise DrillError(f"{self.failures} planned failures never happened")
 
 
 def append_in_hourly_files(store: HotStore, entries: DataFrame) -> None:

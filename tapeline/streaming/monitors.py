@@ -1,35 +1,48 @@
 """Streams that watch the feed: for repeats, for price jumps and for slow storing."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeline.functions.times import from_epoch, micros_between
+from tapeline.functions.times import filing_day, from_epoch, micros_between, moment
 from tapeline.functions.values import is_usable_price
+from tapeline.operators.arrival import (
+    arrival_columns,
+    beyond_marks,
+    in_arrival_order,
+    lane,
+    lane_time,
+)
 from tapeline.operators.joins import join_lookup
 from tapeline.operators.wire import sound_ticks
 from tapeline.schemas import RECORD_POSITION, TICK_FIELDS
+from tapeline.sources.compaction import compact_when_fragmented
 from tapeline.sources.folders import set_aside
 from tapeline.sources.tables import Batch, Layout, Source, Table
 from tapeline.streaming.job import StreamJob
-from tapeline.streaming.subscriptions import beyond_cursors
 
 DISTINCT_TICKS = Layout(
     "ticker STRING, created_at TIMESTAMP_NTZ, price DOUBLE, volume INT, tick_date DATE",
     partition_by="tick_date",
     sort_by=("ticker", "created_at", "price", "volume"),
-    derived={"tick_date": "date(created_at)"},
+    derived={"tick_date": filing_day("created_at")},
 )
 PRICE_ALERTS = Layout(
     "ticker STRING, seq BIGINT, price DOUBLE, previous_price DOUBLE, price_ratio DOUBLE",
-    bookmark_schema="ticker STRING, last_seq BIGINT, last_price DOUBLE",
+    bookmark_schema=(
+        "ticker STRING, lane BIGINT, last_seq BIGINT, last_price DOUBLE, last_at TIMESTAMP_NTZ"
+    ),
 )
 # A record has only a log time, an entry only a store time, and a match of the two has both.
 STORE_SIGHTINGS = Layout(
     "ticker STRING, msg_offset BIGINT, partition_id BIGINT, logged_at TIMESTAMP_NTZ,"
-    " processed_at TIMESTAMP_NTZ"
+    " processed_at TIMESTAMP_NTZ, seen_on DATE",
+    partition_by="seen_on",
+    sort_by=("logged_at", "processed_at", "ticker", "msg_offset"),
+    derived={"seen_on": filing_day("nvl(logged_at, processed_at)")},
 )
 _SIGHTING_TIMES = ("logged_at", "processed_at")
 
@@ -38,18 +51,34 @@ def start_deduplication(topic: Source, passed: Table, job: StreamJob) -> Streami
     """Append each distinct tick to ``passed`` once, however far apart its copies arrive.
 
     The table itself is the memory, so no state grows in the executors. A batch is checked only
-    against the days that its ticks belong to.
+    against the times that its own ticks span on each day.
     """
 
     def write(records: DataFrame, batch: Batch) -> None:
         ticks = sound_ticks(records).withColumn("created_at", from_epoch("created_at"))
         with set_aside(ticks.select(*TICK_FIELDS).distinct()) as arrived:
-            same_days = passed.read_partitions_of(arrived).select(*TICK_FIELDS)
-            # Neither side repeats a tick. A small batch is broadcast, and the days are only read.
-            known = same_days.join(arrived, list(TICK_FIELDS), "left_semi")
+            # Neither side repeats a tick. A small batch is broadcast, and the table is only read.
+            known = passed_around(arrived, passed).join(arrived, list(TICK_FIELDS), "left_semi")
             passed.append(arrived.join(known, list(TICK_FIELDS), "left_anti"), batch)
+        compact_when_fragmented(passed)
+
+    return job.start(job.follow(topic, rewrites=False), write)
+
 
-    return job.start(topic.stream(), write)
+def passed_around(ticks: DataFrame, passed: Table) -> DataFrame:
+    """The passed ticks that lie, on each day, between the earliest and the latest of ``ticks``."""
+    ends = F.min("created_at"), F.max("created_at")
+    days = sorted(ticks.groupBy(F.expr(filing_day("created_at"))).agg(*ends).collect())
+    stored = passed.read_partitions(day for day, _, _ in days).select(*TICK_FIELDS)
+    return stored.where(_in_any("created_at", [(first, last) for _, first, last in days]))
+
+
+def _in_any(time: str, ranges: Sequence[tuple[datetime, datetime]]) -> Column:
+    """A condition that Parquet checks against its statistics, nested no deeper than need be."""
+    if len(ranges) > 1:
+        middle = len(ranges) // 2
+        return _in_any(time, ranges[:middle]) | _in_any(time, ranges[middle:])
+    return F.col(time).between(*map(moment, ranges[0])) if ranges else F.lit(False)
 
 
 def start_price_alerts(
@@ -65,26 +94,32 @@ def start_price_alerts(
         if alerts.has(batch):
             return
         with alerts.new_part(batch) as part:
-            last_prices = alerts.bookmarks(part.base)
+            marks = alerts.bookmarks(part.base)
+            fresh = beyond_marks(entries, marks)
+            last_prices = marks.groupBy("ticker").agg(
+                F.expr("max_by(last_price, struct(last_at, lane, last_seq)) AS last_price")
+            )
             part.write(
-                beyond_cursors(entries, last_prices, "left")
+                in_arrival_order(join_lookup(fresh, last_prices, ["ticker"], "left"))
+                .distinct()
                 .previous(earlier_in_batch="price")
                 .withColumn("previous_price", F.coalesce("earlier_in_batch", "last_price"))
                 .withColumn("price_ratio", F.expr("price / previous_price"))
                 .where(~F.col("price_ratio").between(lower, upper))
             )
+            reached = entries.select("ticker", lane(entries), "seq", "price", lane_time(entries))
             part.write_bookmarks(
-                entries.selectExpr("ticker", "seq AS last_seq", "price AS last_price")
-                .unionByName(last_prices)
-                .groupBy("ticker")
+                marks.union(reached)
+                .groupBy("ticker", "lane")
                 .agg(
                     F.expr("max(last_seq) AS last_seq"),
                     F.expr("max_by(last_price, last_seq) AS last_price"),
+                    F.expr("max(last_at) AS last_at"),
                 )
             )
 
-    prices = job.follow(store).where(is_usable_price()).select("ticker", "seq", "price")
-    return job.start(prices, write)
+    priced = job.follow(store).where(is_usable_price())
+    return job.start(priced.select("ticker", "price", *arrival_columns(priced)), write)
 
 
 def start_delay_watch(
@@ -106,25 +141,36 @@ def start_delay_watch(
         logged = both.where("logged_at IS NOT NULL").drop("ticker")
         stored = both.where("logged_at IS NULL")
         arrived = join_lookup(logged, routes, ["partition_id"]).unionByName(stored)
-        matches = _new_matches(arrived, sightings.read(), deadline)
-        sightings.append(arrived.unionByName(matches), batch)
+        matches = _new_matches(arrived, waiting_for(arrived, sightings, deadline), deadline)
+        with set_aside(arrived.unionByName(matches)) as seen:
+            sightings.append(seen, batch)
+        compact_when_fragmented(sightings)
 
-    records = topic.stream().select(*RECORD_POSITION, "logged_at")
+    records = job.follow(topic, rewrites=False).select(*RECORD_POSITION, "logged_at")
     entries = job.follow(store).selectExpr("ticker", "seq AS msg_offset", "processed_at")
     return job.start(records.unionByName(entries, allowMissingColumns=True), write)
 
 
-def _new_matches(arrived: DataFrame, earlier: DataFrame, deadline: timedelta) -> DataFrame:
-    """The timely pairs of a record and its entry, of which at least one has just arrived."""
+def waiting_for(arrived: DataFrame, sightings: Table, deadline: timedelta) -> DataFrame:
+    """The earlier records and entries that are near enough in time to match an arrival."""
     logged_at, processed_at, reach = F.col("logged_at"), F.col("processed_at"), F.lit(deadline)
     ends = (end(time).cast("string") for time in _SIGHTING_TIMES for end in (F.min, F.max))
+    partners = arrived.withColumn("earliest", F.coalesce(logged_at, processed_at - reach))
+    partners = partners.withColumn("latest", F.col("earliest") + reach)
+    partners = partners.selectExpr("*", "explode(sequence(date(earliest), date(latest))) AS day")
+    *times, days = partners.agg(*ends, F.collect_set(F.expr(filing_day("day")))).first()
     first_logged, last_logged, first_stored, last_stored = (
-        F.lit(time).cast("timestamp_ntz") for time in arrived.agg(*ends).first()
+        F.lit(time).cast("timestamp_ntz") for time in times
     )
-    waiting = earlier.where(
+    return sightings.read_partitions(days).where(
         (logged_at.isNull() & processed_at.between(first_logged, last_logged + reach))
         | (processed_at.isNull() & logged_at.between(first_stored - reach, last_stored))
     )
+
+
+def _new_matches(arrived: DataFrame, waiting: DataFrame, deadline: timedelta) -> DataFrame:
+    """The timely pairs of a record and its entry, of which at least one has just arrived."""
+    logged_at, processed_at, reach = F.col("logged_at"), F.col("processed_at"), F.lit(deadline)
     return (
         arrived.withColumn("is_new", F.lit(True))
         .unionByName(waiting, allowMissingColumns=True)

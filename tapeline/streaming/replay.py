@@ -1,11 +1,14 @@
 """Playing a stored table back as a stream, to run a streaming job on recorded data."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapeline.functions.times import epoch_micros
+from tapeline.operators.series import Series
 from tapeline.sources.folders import scratch_folder
 from tapeline.sources.tables import ParquetSource
 
@@ -13,23 +16,29 @@ from tapeline.sources.tables import ParquetSource
 class Replay:
     """A source in which all of ``rows`` arrive unchanged, slice by slice.
 
-    Slices are cut at quantiles of the number ``order``. A row with a lower value never arrives
-    after one with a higher value, so ordering by offset keeps every partition's order.
-    The rows are copied to the shared folder until the ``with`` block ends.
+    Slices end at the given ``cuts`` of the number ``order``, or else at its quantiles. A row with a
+    lower value never arrives after one with a higher value, so ordering by offset keeps every
+    partition's order. The rows are copied to the shared folder until the ``with`` block ends.
     """
 
-    def __init__(self, rows: DataFrame, order: Column | str, slices: int = 3):
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Column | str,
+        slices: int = 3,
+        cuts: Sequence[float] | None = None,
+    ):
         spark = rows.sparkSession
         order = F.col(order) if isinstance(order, str) else order
-        shares = [cut / slices for cut in range(1, slices)]
-        cuts = rows.select(order.alias("order")).approxQuantile("order", shares, 0.01)
+        cuts = quantile_cuts(rows, order, slices) if cuts is None else cuts
         slice_no = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
 
         self._folder = scratch_folder(spark, "replay")
         held = self._folder / "held"
         rows.withColumn("slice", slice_no).write.parquet(held.path, partitionBy="slice")
         written = held.names()
-        self._pending = [number for number in range(slices) if f"slice={number}" in written]
+        self._pending = [number for number in range(len(cuts) + 1) if f"slice={number}" in written]
+        self.slice_count = len(self._pending)
         arrived = (self._folder / "arrived").create()
         self._arrived = ParquetSource(spark, arrived.path, rows.schema.toDDL(), nested=True)
 
@@ -55,11 +64,38 @@ class Replay:
         self._folder.remove()
 
 
-def play(query: StreamingQuery, *replays: Replay) -> None:
-    """Release all remaining slices, letting the query catch up after each; then stop it."""
+def quantile_cuts(rows: DataFrame, order: Column, slices: int) -> list[float]:
+    shares = [cut / slices for cut in range(1, slices)]
+    return rows.select(order.alias("order")).approxQuantile("order", shares, 0.01)
+
+
+def replay_by_log_time(records: DataFrame) -> Replay:
+    """Topic records as they were logged, except that none overtakes an earlier offset."""
+    timed = records.withColumn("logged", epoch_micros("logged_at"))
+    partitions = Series.by_offset(timed, ["partition_id"], "msg_offset")
+    return Replay(partitions.running(maxima={"due": "logged"}).drop("logged"), "due")
+
+
+def replay_by_store_time(entries: DataFrame, cuts: Sequence[float]) -> Replay:
+    """Hot entries as they were stored, except that none falls behind a later one of its series.
+
+    ``cuts`` are in epoch microseconds.
+    """
+    timed = entries.withColumn("lead", -epoch_micros("processed_at"))
+    newest_first = Series.by_offset(timed, ["ticker"], "seq").reversed()
+    hurried = newest_first.running(maxima={"best_lead": "lead"})
+    return Replay(hurried.selectExpr(*entries.columns, "-best_lead AS due"), "due", cuts=cuts)
+
+
+def play(query: StreamingQuery | Sequence[StreamingQuery], *replays: Replay) -> None:
+    """Release all remaining slices, letting the queries catch up in turn after each; then stop."""
+    queries = [query] if isinstance(query, StreamingQuery) else query
     try:
-        query.processAllAvailable()
-        while any([replay.release_next() for replay in replays]):
-            query.processAllAvailable()
+        while True:
+            for each in queries:
+                each.processAllAvailable()
+            if not any([replay.release_next() for replay in replays]):
+                return
     finally:
-        query.stop()
+        for each in queries:
+            each.stop()

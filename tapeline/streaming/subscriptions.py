@@ -1,112 +1,194 @@
 """Delivering series to subscribers: first a snapshot of the history, then every new entry.
 
 Deliveries go to an outbox table, from which a gateway would push them. The followed store must
-hand over each ticker's entries in seq order, as a ``HotStore`` does.
+hand over the entries of each ticker and partition in seq order, as a ``HotStore`` does.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapeline.defaults import SERIES_TTL
 from tapeline.functions.messages import historical_message, live_message
 from tapeline.functions.times import moment
+from tapeline.operators.arrival import arrival, beyond_marks, in_arrival_order, lane
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.series import Series
-from tapeline.operators.serving import for_symbols, history_chunks
-from tapeline.sources.tables import Batch, Layout, Source, Table
+from tapeline.operators.retention import expire_idle
+from tapeline.operators.serving import history_chunks
+from tapeline.sources.folders import set_aside
+from tapeline.sources.tables import Batch, Layout, Part, Source, Table
 from tapeline.streaming.job import StreamJob
 
 _LAYOUT = Layout(
     "ticker STRING, seq BIGINT, phase STRING, pos BIGINT, message_no BIGINT, entry_id STRING,"
-    " price DOUBLE, volume INT, created_at STRING, processed_at TIMESTAMP_NTZ",
+    " price DOUBLE, volume INT, created_at STRING, processed_at TIMESTAMP_NTZ, partition_id BIGINT",
     sort_by=("ticker", "pos"),
-    bookmark_schema="ticker STRING, last_seq BIGINT, last_pos BIGINT, last_message_no BIGINT",
+    bookmark_schema=(
+        "ticker STRING, lane BIGINT, last_seq BIGINT, last_pos BIGINT, last_message_no BIGINT"
+    ),
 )
+_COUNTERS = ("seq", "pos", "message_no")
 
 
 class Outbox(Table):
-    """Delivered entries. Each symbol's cursor is a bookmark, saved in one step with them."""
+    """Delivered entries, and as bookmarks how far each symbol has come in each of its lanes.
+
+    Both are saved in one step. Every symbol that is served has a bookmark without a lane as well.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _LAYOUT)
 
-    def open_at(self, cursors: DataFrame) -> None:
-        """Begin each ``ticker`` after its ``cursor_seq``; a null cursor means from the start."""
-        with self.new_part() as part:
-            part.write_bookmarks(_cursors(cursors, last_seq="cursor_seq", last_message_no="0"))
+    def admit_at(self, cursors: DataFrame, stored: DataFrame) -> None:
+        """Serve each new ``ticker`` after its ``cursor_seq``; a null one means from the start."""
+        with self.new_part() as part, set_aside(self._newcomers(cursors, part)) as newcomers:
+            part.is_needed = not newcomers.isEmpty()
+            if part.is_needed:
+                self._finish_admission(part, _openings(newcomers, "cursor_seq", 0), stored)
 
-    def open_with_history(
-        self, entries: DataFrame, symbols: DataFrame, connected_at: datetime, replay: bool
+    def admit_with_history(
+        self,
+        joiners: DataFrame,
+        stored: DataFrame,
+        replay: bool = False,
+        ttl: timedelta | None = None,
     ) -> None:
-        """Deliver, as message 1, each series up to its newest entry stored by ``connected_at``."""
-        snapshot_points = (
-            for_symbols(entries.where(F.col("processed_at") <= moment(connected_at)), symbols)
-            .groupBy("ticker")
-            .agg(F.expr("max(seq) AS snapshot_seq"))
-        )
-        history = join_lookup(entries, snapshot_points, ["ticker"]).where("seq <= snapshot_seq")
-        with self.new_part() as part:
-            numbered = Series.by_offset(history.drop("entry_id"), ["ticker"], "seq").numbered("pos")
+        """Serve each new ``ticker``, beginning with its series as of ``joined_at`` as message 1.
+
+        That history runs up to the newest entry stored by then. With a ``ttl``, it leaves out what
+        had expired. Symbols that are served already are not affected.
+        """
+        with self.new_part() as part, set_aside(self._newcomers(joiners, part)) as newcomers:
+            part.is_needed = not newcomers.isEmpty()
+            if not part.is_needed:
+                return
+            past = _past(stored, newcomers)
+            history = past if ttl is None else expire_idle(past, F.col("joined_at"), ttl)
+            numbered = in_arrival_order(history.drop("entry_id")).numbered("pos")
             part.write(numbered.selectExpr("*", "'history' AS phase", "1 AS message_no"))
-            cursors = _advance(_cursors(symbols, last_seq="NULL", last_message_no="1"), part.read())
-            part.write_bookmarks(cursors.withColumn("last_seq", F.lit(None)) if replay else cursors)
 
-    def deliver(self, entries: DataFrame, batch: Batch | None = None) -> None:
-        """Deliver the entries beyond their symbol's cursor as live messages, and advance it.
+            openings = _openings(newcomers, "NULL", 1)
+            if replay:
+                marks = _advance(openings, part.read().drop("seq"))
+            else:
+                marks = _advance(openings, part.read(), *([] if ttl is None else [past]))
+            self._finish_admission(part, marks, stored)
 
-        Entries that come again, because the store was swept or compacted, lie behind the cursor.
+    def deliver(self, entries: DataFrame, batch: Batch | None = None, to_all: bool = False) -> None:
+        """Deliver the served symbols' new entries, or with ``to_all`` everyone's, as live messages.
+
+        Entries that come again, because the store was swept or compacted, lie behind the bookmarks.
         """
         if self.has(batch):
             return
         with self.new_part(batch) as part:
-            cursors = self.bookmarks(part.base)
-            fresh = beyond_cursors(entries, cursors).numbered("nth")
-            counters = ("last_pos + nth AS pos", "last_message_no + nth AS message_no")
-            part.write(fresh.selectExpr("*", "'live' AS phase", *counters))
-            part.write_bookmarks(_advance(cursors, part.read()))
+            marks = self.bookmarks(part.base)
+            part.write(_live_deliveries(entries, marks, to_all))
+            part.write_bookmarks(_advance(marks, part.read()))
 
     def messages(self, sent_at: Column) -> DataFrame:
         """The JSON that goes over the wire, per ticker in order of ``message_no``, ``chunk_no``.
 
         A long history is sent in chunks, and an empty one as one message without entries.
         """
-        version = self.version()
-        delivered = self.read(version)
+        delivered, without_history = self._deliveries_and_empty_histories()
         chunks = history_chunks(delivered.where("phase = 'history'"))
         live = delivered.where("phase = 'live'")
-        # Only subscribers that were due a snapshot have more messages than live entries.
-        without_history = self.bookmarks(version).where("last_message_no > last_pos")
         return (
             chunks.selectExpr("ticker", "1L AS message_no", "chunk_no", "message")
             .union(without_history.select("ticker", F.lit(1), F.lit(1), historical_message("NULL")))
             .union(live.select("ticker", "message_no", F.lit(1), live_message(sent_at)))
         )
 
+    def message_totals(self) -> DataFrame:
+        """For each message, its number of entries, their volume and their range of ``seq``."""
+        delivered, without_history = self._deliveries_and_empty_histories()
+        empty = without_history.selectExpr("ticker", "1L AS message_no", "'history' AS phase")
+        return (
+            delivered.unionByName(empty, allowMissingColumns=True)
+            .groupBy("ticker", "message_no", "phase")
+            .agg(
+                F.expr("count(seq) AS entry_count"),
+                F.expr("nvl(sum(volume), 0) AS total_volume"),
+                F.expr("min(seq) AS first_seq"),
+                F.expr("max(seq) AS last_seq"),
+            )
+        )
+
+    def _deliveries_and_empty_histories(self) -> tuple[DataFrame, DataFrame]:
+        version = self.version()
+        # Only a symbol whose first message was empty has had more messages than entries.
+        counters = _counters(self.bookmarks(version))
+        return self.read(version), counters.where("last_message_no > last_pos")
+
+    def _newcomers(self, symbols: DataFrame, part: Part) -> DataFrame:
+        return symbols.join(self.bookmarks(part.base), "ticker", "left_anti")
 
-def beyond_cursors(entries: DataFrame, cursors: DataFrame, how: str = "inner") -> Series:
-    """Once each, the entries after their ticker's ``last_seq``, with the cursor's columns."""
-    fresh = join_lookup(entries, cursors, ["ticker"], how).where("nvl(seq > last_seq, true)")
-    return Series.by_offset(fresh, ["ticker"], "seq").distinct()
+    def _finish_admission(self, part: Part, marks: DataFrame, stored: DataFrame) -> None:
+        """Save the new symbols' marks, and send them what a running stream has passed by."""
+        others = self.bookmarks(part.base)
+        if not part.base.batches:
+            part.write_bookmarks(others.unionByName(marks))
+            return
+        with set_aside(marks) as opened:
+            part.write(_live_deliveries(stored, opened, to_all=False))
+            part.write_bookmarks(others.unionByName(_advance(opened, part.read())))
 
 
-def _cursors(symbols: DataFrame, last_seq: str, last_message_no: str) -> DataFrame:
+def _openings(symbols: DataFrame, last_seq: str, last_message_no: int) -> DataFrame:
     return symbols.selectExpr(
         "ticker",
-        f"{last_seq} AS last_seq",
-        "0 AS last_pos",
-        f"{last_message_no} AS last_message_no",
+        "bigint(NULL) AS lane",
+        f"bigint({last_seq}) AS last_seq",
+        "0L AS last_pos",
+        f"{last_message_no}L AS last_message_no",
+    )
+
+
+def _past(entries: DataFrame, joiners: DataFrame) -> DataFrame:
+    """Each joiner's entries up to the newest that was stored by its ``joined_at``."""
+    place = arrival(entries)
+    ends = (
+        join_lookup(entries, joiners, ["ticker"])
+        .where("processed_at <= joined_at")
+        .groupBy("ticker", "joined_at")
+        .agg(F.expr(f"max({place}) AS _end"))
     )
+    return join_lookup(entries, ends, ["ticker"]).where(f"{place} <= _end").drop("_end")
 
 
-def _advance(cursors: DataFrame, delivered: DataFrame) -> DataFrame:
-    counters = ("seq", "pos", "message_no")
-    reached = delivered.selectExpr("ticker", *(f"{name} AS last_{name}" for name in counters))
+def _live_deliveries(entries: DataFrame, marks: DataFrame, to_all: bool) -> DataFrame:
+    due = join_lookup(entries, _counters(marks), ["ticker"], "left" if to_all else "inner")
     return (
-        cursors.unionByName(reached)
-        .groupBy("ticker")
-        .agg(*(F.expr(f"max(last_{name}) AS last_{name}") for name in counters))
+        in_arrival_order(beyond_marks(due, marks))
+        .distinct()
+        .numbered("nth")
+        .selectExpr(
+            "*",
+            "'live' AS phase",
+            "nvl(last_pos, 0) + nth AS pos",
+            "nvl(last_message_no, 0) + nth AS message_no",
+        )
+    )
+
+
+def _counters(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("ticker").agg(
+        F.expr("max(last_pos) AS last_pos"), F.expr("max(last_message_no) AS last_message_no")
+    )
+
+
+def _advance(marks: DataFrame, *passed: DataFrame) -> DataFrame:
+    """The marks, raised to whichever of ``seq, pos, message_no`` the passed entries have."""
+    for entries in passed:
+        known = [F.col(name).alias(f"last_{name}") for name in _COUNTERS if name in entries.columns]
+        reached = entries.select("ticker", lane(entries), *known)
+        marks = marks.unionByName(reached, allowMissingColumns=True)
+    return marks.groupBy("ticker", "lane").agg(
+        *(F.expr(f"max(last_{name}) AS last_{name}") for name in _COUNTERS)
     )
 
 
@@ -117,10 +199,18 @@ def newest_cursors(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def joining_times(subscriptions: DataFrame, opened_at: datetime) -> DataFrame:
+    """Each symbol, as ``ticker``, with its first connection from ``opened_at`` on."""
+    return (
+        subscriptions.where(F.col("connected_at") >= moment(opened_at))
+        .groupBy(F.col("symbol").alias("ticker"))
+        .agg(F.expr("min(connected_at) AS joined_at"))
+    )
+
+
 def start_tail(store: Source, cursors: DataFrame, outbox: Outbox, job: StreamJob) -> StreamingQuery:
-    """Follow each symbol from its cursor. After a restart the saved cursors apply instead."""
-    if not outbox.has_bookmarks():
-        outbox.open_at(cursors)
+    """Follow each symbol from its cursor. One that the outbox serves already goes on as it was."""
+    outbox.admit_at(cursors, store.read())
     return job.start(job.follow(store), outbox.deliver)
 
 
@@ -131,11 +221,40 @@ def start_history_then_live(
     outbox: Outbox,
     job: StreamJob,
     replay: bool = False,
+    ttl: timedelta | None = None,
 ) -> StreamingQuery:
-    """Deliver each symbol's history, then follow it from exactly where the history ended.
+    """Deliver each new symbol's history, then follow it from exactly where the history ended.
 
     With ``replay`` the live phase begins at the first entry, so the history comes twice.
     """
-    if not outbox.has_bookmarks():
-        outbox.open_with_history(store.read(), symbols, connected_at, replay)
+    joiners = symbols.select("ticker", moment(connected_at).alias("joined_at")).distinct()
+    outbox.admit_with_history(joiners, store.read(), replay, ttl)
     return job.start(job.follow(store), outbox.deliver)
+
+
+def start_delivery_to_all(store: Source, outbox: Outbox, job: StreamJob) -> StreamingQuery:
+    """Deliver every entry of every series as a live message."""
+    return job.start(job.follow(store), partial(outbox.deliver, to_all=True))
+
+
+def start_open_feed(
+    store: Source,
+    outbox: Outbox,
+    subscriptions: Source,
+    opened_at: datetime,
+    job: StreamJob,
+    ttl: timedelta = SERIES_TTL,
+) -> StreamingQuery:
+    """Follow the store and the subscriptions together, admitting symbols as they are asked for.
+
+    A symbol joins for good with its first subscription from ``opened_at`` on. It gets its
+    unexpired history, even if that is empty, and then its live entries. A subscription must not
+    arrive before the entries that had been stored when it was made.
+    """
+
+    def write(arrivals: DataFrame, batch: Batch) -> None:
+        outbox.admit_with_history(joining_times(arrivals, opened_at), store.read(), ttl=ttl)
+        outbox.deliver(arrivals.where("symbol IS NULL").drop("symbol", "connected_at"), batch)
+
+    requests = job.follow(subscriptions).select("symbol", "connected_at")
+    return job.start(job.follow(store).unionByName(requests, allowMissingColumns=True), write)

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tapeline import retry, schemas
 from tapeline.retry import RetryPolicy
 from tapeline.site import FanOut
-from tapeline.sources.topic import RECORD_LAYOUT
+from tapeline.sources.compaction import compact
+from tapeline.sources.topic import RECORD_LAYOUT, FolderTopic
 from tapeline.streaming import consumers, drills
 from tapeline.streaming.job import drain
 from tests.awkward_feed import payload
@@ -107,6 +108,33 @@ def test_capped_batches_resume_where_a_failure_cut_them_off(spark, site):
     assert values(site.metrics.read(), "piece", "processed") == [(0, 2), (1, 2), (2, 1)]
 
 
+@pytest.mark.parametrize(("first_cap", "second_cap"), [(2, 1_000), (4, 1), (2, None), (None, 3)])
+def test_restart_with_another_cap_stores_every_record_once(spark, site, first_cap, second_cap):
+    site.topic.append(records(spark, [(0, offset) for offset in range(5)] + [(0, 5, b"")]))
+    job = replace(site.job("hot"), retry=RetryPolicy(attempts=1))
+    parts = (site.topic, site.hot_store, site.quarantine("hot"), job, site.metrics)
+    with pytest.raises(StreamingQueryException):
+        drain(consumers.start_hot_consumer(*parts, lambda _: 1 / 0, first_cap))
+    site.topic.append(records(spark, [(0, 6), (0, 7)]))
+    drain(consumers.start_hot_consumer(*parts, max_records=second_cap))
+
+    assert values(site.hot_store.read(), "seq") == [0, 1, 2, 3, 4, 6, 7]
+    assert values(site.quarantine("hot").read(), "msg_offset") == [5]
+    assert site.metrics.totals().first()[:3] == (8, 7, 1)
+    later_pieces = values(site.metrics.read().where("batch_no = 1"), "processed")
+    assert later_pieces == ([1, 1] if second_cap == 1 else [2])
+
+
+def test_compacted_topic_is_not_consumed_again(spark, site, topic):
+    for later in ([], LATER):
+        topic.append(records(spark, later))
+        compact(FolderTopic(spark, topic.folder.path))
+        with FanOut(topic, site).start() as both:
+            drain(*both.queries.values())
+    assert values(site.hot_store.read(), "seq") == [0, 3, 4, 9]
+    assert values(site.archive.read(), "msg_offset") == [0, 3, 4, 7, 9]
+
+
 def test_archive_goes_on_while_the_hot_consumer_is_down(spark, site, topic):
     site.interval = "0 seconds"
     doomed = drills.crashing(site.job("hot"), after_batch=0)
@@ -126,7 +154,7 @@ def test_archive_goes_on_while_the_hot_consumer_is_down(spark, site, topic):
 
 def test_third_failure_stops_the_sink_without_rows_or_progress(site, topic):
     copy, job = site.table("copy", RECORD_LAYOUT), replace(site.job("copy"), retry=IMPATIENT)
-    writer = drills.with_outage(consumers.write_parquet, batch_number=0, failures=3)
+    writer = drills.Outage(consumers.write_parquet, batch_number=0, failures=3)
     with pytest.raises(StreamingQueryException):
         drain(consumers.start_batch_sink(topic, copy, job, writer))
     assert copy.read().isEmpty()
@@ -146,3 +174,12 @@ def test_drill_does_not_swallow_a_real_error(site, topic):
     job = replace(site.job("broken"), retry=RetryPolicy(attempts=1))
     with pytest.raises(StreamingQueryException), drills.planned_crash():
         drain(job.start(topic.stream(), lambda rows, batch: 1 / 0))
+
+
+def test_drill_fails_if_its_failure_never_fired(site, topic):
+    copy, doomed = site.table("copy", RECORD_LAYOUT), drills.crashing(site.job("copy"), 1)
+    outage = drills.Outage(consumers.write_parquet, batch_number=1, failures=2)
+    with pytest.raises(drills.DrillError), drills.planned_crash():
+        drain(consumers.start_batch_sink(topic, copy, doomed, outage))
+    with pytest.raises(drills.DrillError):
+        outage.require_over()

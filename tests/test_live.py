@@ -152,3 +152,46 @@ def test_replayed_batch_is_whole_although_the_store_was_rewritten_meanwhile(spar
         rewritten.write(store.read(rewritten.base))
     drain(subscriptions.start_tail(store, cursors, site.outbox, job))
     assert values(site.outbox.read(), "seq") == [0, 1]
+
+
+def test_second_symbol_joins_an_outbox_that_serves_the_first(spark, site):
+    def serve(*symbols):
+        store, symbols, job = site.hot_store, routes_for(spark, symbols), site.job("serve")
+        drain(subscriptions.start_history_then_live(store, symbols, NOON, site.outbox, job))
+
+    site.hot_store.append(entries(spark, [("A", 0), ("A", 1, LATER), ("B", 0), ("B", 1, LATER)]))
+    serve("A")
+    site.hot_store.append(entries(spark, [("A", 2, LATER), ("B", 2, LATER)]))
+    serve("B", "A")
+    assert values(site.outbox.read(), "ticker", "seq", "phase", "message_no") == [
+        (ticker, seq, "live" if seq else "history", seq + 1) for ticker in "AB" for seq in range(3)
+    ]
+
+
+def test_expired_series_gives_an_empty_snapshot_and_then_only_what_is_new(spark, site):
+    now, ttl = NOON + timedelta(days=9), timedelta(days=1)
+    store, symbols, job = site.hot_store, routes_for(spark, ["A"]), site.job("serve")
+    store.append(entries(spark, [("A", 0), ("A", 1, now + ttl)]))
+    drain(subscriptions.start_history_then_live(store, symbols, now, site.outbox, job, ttl=ttl))
+    assert values(site.outbox.message_totals()) == [
+        ("A", 1, "history", 0, 0, None, None),
+        ("A", 2, "live", 1, 3, 1, 1),
+    ]
+
+
+def test_monitors_read_only_the_history_that_a_batch_can_match(spark, site):
+    times = [NOON, LATER, NOON + timedelta(days=5), NOON.replace(year=9999)]
+    ticks = frame(spark, schemas.ARCHIVE_ROW, [(0, "A", 1.0, 1, time) for time in times])
+    passed = site.table("passed", monitors.DISTINCT_TICKS)
+    passed.append(ticks)
+    around = monitors.passed_around(ticks.where("hour(created_at) = 13"), passed)
+    assert values(around, "created_at") == [LATER]
+    assert {Path(file).parent.name for file in around.inputFiles()} == {"tick_date=2024-01-02"}
+    assert values(monitors.passed_around(ticks, passed), "created_at") == times
+
+    sightings = site.table("sightings", monitors.STORE_SIGHTINGS)
+    sightings.append(ticks.withColumnRenamed("created_at", "logged_at"))
+    arrived = frame(spark, "logged_at TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ", [(None, LATER)])
+    waiting = monitors.waiting_for(arrived, sightings, timedelta(minutes=10))
+    assert values(waiting, "logged_at") == [LATER]
+    assert {Path(file).parent.name for file in waiting.inputFiles()} == {"seen_on=2024-01-02"}

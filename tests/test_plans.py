@@ -24,6 +24,7 @@ GENERATED = {
     "resume_archive_from_commits": ["id"],
     "backfill_archive": ["id"],
     "topic_to_hot": ["entry_id", "processed_at"],
+    "topic_to_subscribers": ["pos"],
     "ingest_metrics": ["batch_count", "last_write_seconds"],
 }
 

@@ -1,5 +1,7 @@
 """Pushing series to an external store, against stand-ins that open no connection."""
 
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,8 @@ from pyspark.errors import PythonException
 
 from tapeline.retry import RetryPolicy
 from tapeline.sources.folders import Folder
-from tapeline.sources.stream_store import Append, JournalClient, RedisClient, push_entries
+from tapeline.sources.stream_clients import JournalClient, RedisClient
+from tapeline.sources.stream_store import Append, bound_series, push_entries
 from tests.rows import NOON, entries, values
 
 
@@ -49,35 +52,104 @@ def test_journal_takes_a_uri_with_spaces(spark, tmp_path):
     assert values(JournalClient.received(spark, journal), "series_key") == ["stock:A"]
 
 
+def test_series_are_trimmed_by_length_and_then_by_age_at_the_boundaries(spark, tmp_path):
+    connect, too_old = partial(JournalClient, str(tmp_path)), NOON - timedelta(milliseconds=1)
+    stored = [("A", 0), ("A", 1, too_old), ("A", 2), ("A", 3), ("B", 0, too_old)]
+    push_entries(entries(spark, stored), connect)
+    trim = partial(bound_series, spark, connect, NOON + timedelta(days=1), max_length=3)
+    assert values(trim()) == [("stock:A", 4, 1, 1, 2, 6, NOON), ("stock:B", 1, 0, 1, 0, 0, None)]
+    assert values(trim()) == [("stock:A", 2, 0, 0, 2, 6, NOON), ("stock:B", 0, 0, 0, 0, 0, None)]
+
+
+def test_other_keys_are_left_alone_and_a_failed_trim_is_an_error(spark, tmp_path):
+    def store_with(*keys):
+        class ReadOnlyClient(JournalClient):
+            def keys(self):
+                return keys
+
+            def trim_length(self, *arguments):
+                raise PermissionError("read only")
+
+        return partial(ReadOnlyClient, str(tmp_path))
+
+    assert bound_series(spark, store_with("session:1", "stocks"), NOON).isEmpty()
+    with pytest.raises(PythonException, match="read only"):
+        bound_series(spark, store_with("stock:A"), NOON)
+
+
 class FakeRedis:
-    """The four commands that the client uses, on one in-memory stream."""
+    """The commands that the client uses, on one in-memory stream and one hash."""
 
     def __init__(self):
-        self.stream, self.expiries = [], []
+        self.stream, self.hash, self.expiries = [], {}, []
 
     def xrevrange(self, key, count):
         return self.stream[::-1][:count]
 
-    def pipeline(self, transaction):
-        return self
+    def xrange(self, key, min, count):
+        after = (-1, -1) if min == "-" else parse_id(min.removeprefix("("))
+        return [entry for entry in self.stream if parse_id(entry[0]) > after][:count]
+
+    def xlen(self, key):
+        return len(self.stream)
+
+    def xtrim(self, key, approximate, maxlen=None, minid=0):
+        assert not approximate
+        newest = self.stream[::-1][:maxlen][::-1]
+        self.stream = [entry for entry in newest if parse_id(entry[0]) >= (minid, 0)]
 
     def xadd(self, key, fields, id):
+        assert all(parse_id(id) > parse_id(known) for known, _ in self.stream)
         self.stream.append((id, fields))
 
+    def hgetall(self, key):
+        return self.hash
+
+    def hset(self, key, mapping):
+        self.hash = {str(name): str(value) for name, value in mapping.items()}
+
     def expire(self, key, seconds):
         self.expiries.append((key, seconds))
 
+    def pipeline(self, transaction):
+        return self
+
     def execute(self):
         pass
 
 
+def parse_id(entry_id):
+    return tuple(map(int, entry_id.split("-")))
+
+
+def send(redis, *group):
+    """Append ``(lane, seq, stored_millis)`` entries whose volume is their seq."""
+    appends = [Append("stock:A", *entry, 1.5, entry[1], "", "") for entry in group]
+    RedisClient(redis).append("stock:A", appends, 86_400)
+
+
 def test_redis_ids_rise_and_known_entries_are_skipped():
     redis = FakeRedis()
-    for group in ([(0, 500), (3, 400)], [(3, 400), (4, 600)]):
-        appends = [Append("stock:A", seq, millis, 1.5, 3, "", "") for seq, millis in group]
-        RedisClient(redis).append("stock:A", appends, 86_400)
+    send(redis, (0, 0, 500), (0, 3, 400))
+    send(redis, (0, 3, 400), (0, 4, 600))
     assert [entry_id for entry_id, _ in redis.stream] == ["500-0", "500-3", "600-4"]
-    assert redis.expiries == [("stock:A", 86_400)] * 2
+    assert redis.expiries == [("stock:A", 86_400), ("offsets:stock:A", 86_400)] * 2
+
+
+def test_misrouted_entry_does_not_silence_a_redis_series():
+    redis = FakeRedis()
+    for entry in [(0, 1, 500), (7, 5_000, 500), (7, 5_000, 500), (0, 2, 500), (0, 3, 600)]:
+        send(redis, entry)
+    assert [fields["volume"] for _, fields in redis.stream] == [1, 5_000, 2, 3]
+
+
+def test_redis_trims_are_exact():
+    client = RedisClient(redis := FakeRedis())
+    send(redis, *((0, seq, 500 + seq) for seq in range(5)))
+    client.trim_length("stock:A", 4)
+    assert client.length("stock:A") == 4
+    client.trim_age("stock:A", 502)
+    assert [fields["volume"] for fields in client.entries("stock:A")] == [2, 3, 4]
 
 
 def test_redis_outage_is_reported_as_a_connection_error():

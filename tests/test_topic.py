@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 import pytest
@@ -45,15 +46,17 @@ def test_capped_reader_gets_offsets_in_order_across_publishes(spark, site, route
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     incoming = site.table("incoming", Layout(schemas.TICK))
     quarantine = site.quarantine("publisher", schemas.REJECTED_TICK)
-    for _ in range(2):
+    for is_compacted in (False, True, False):
         incoming.append(ticks(spark, range(40)))
         drain(producers.start_publisher(incoming, routes, site.topic, quarantine, site.job("out")))
+        if is_compacted:
+            compact(site.topic)
 
     batches = []
     capped = FolderTopic(spark, site.topic.folder.path, max_files_per_batch=5).stream()
     drain(site.job("in").start(capped, lambda rows, _: batches.append(values(rows, "msg_offset"))))
     assert len(batches) > 2
-    assert sum(batches, []) == list(range(80))
+    assert sum(batches, []) == list(range(120))
 
 
 def test_republisher_resumes_without_publishing_twice(spark, site, routes):
@@ -62,7 +65,7 @@ def test_republisher_resumes_without_publishing_twice(spark, site, routes):
     job = site.job("republisher")
     for ids, run in ([(2, 1), drills.crashing(job, after_batch=0)], [(3,), job]):
         site.archive.load(frame(spark, schemas.ARCHIVE_ROW, [(n, "B", 1.0, n, NOON) for n in ids]))
-        with drills.planned_crash():
+        with nullcontext() if run is job else drills.planned_crash():
             drain(producers.start_republisher(site.archive, routes, site.topic, quarantine, run))
         compact(site.archive)
     published = site.topic.read().selectExpr(
@@ -96,7 +99,10 @@ def test_a_topic_recorded_in_partition_folders_can_be_followed(spark, site):
 
 
 def test_kafka_options(spark):
-    assert KafkaTopic(spark, "broker.invalid:9092", start="latest").stream_options() == {
+    topic = KafkaTopic(spark, "broker.invalid:9092", start="latest")
+    assert topic.stream_options()["failOnDataLoss"] == "true"
+    assert "maxOffsetsPerTrigger" not in topic.stream_options()
+    assert topic.for_live_use().stream_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "stock_data",
         "startingOffsets": "latest",

@@ -1,5 +1,7 @@
 import os
+import threading
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -66,3 +68,25 @@ def site(spark: SparkSession, tmp_path: Path) -> Iterator[Site]:
     """An empty site whose streams end when they have caught up."""
     yield Site(spark, str(tmp_path / "site"), interval=None)
     assert not spark.streams.active
+
+
+@pytest.fixture
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """For ten seconds, shuffle files and cached blocks keep vanishing."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    done = threading.Event()
+
+    def lose_executors():
+        for _ in range(15):
+            if done.wait(0.7):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in context.getPersistentRDDs().keySet():
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_executors)
+        yield
+        done.set()
+        losses.result()

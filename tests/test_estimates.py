@@ -219,9 +219,9 @@ def test_storms_are_found_after_a_flat_weekend_and_every_hour_has_a_row(spark):
     labelled = regimes.label_regimes(regimes.hourly_volatility(trades_every_minute(spark, walks)))
     hours = labelled.toPandas()
     assert len(hours) == 7 * 24 + 1 and hours.outlier_count.sum() == 2
-    steps = (hours.hour_start - NOON).dt.days.map(daily_steps.__getitem__)
-    turbulent = (hours.regime == "turbulent").groupby(steps).mean()
-    assert turbulent[0] == 0 and turbulent[1e-3] < 0.1 and turbulent[4e-3] > 0.9
+    turbulent = set((hours.hour_start[hours.regime == "turbulent"] - NOON) // timedelta(hours=1))
+    # Moving hours are pooled with the three on either side, so a storm may spill over that far.
+    assert {*range(24, 48), *range(120, 144)} <= turbulent <= {*range(21, 51), *range(120, 147)}
 
 
 def test_planted_regimes_are_found_in_quiet_and_lively_symbols(spark):

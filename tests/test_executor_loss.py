@@ -1,8 +1,5 @@
 """Jobs stay exact when shuffle files and cached blocks keep vanishing, as with lost executors."""
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.comparison import assert_same_rows, open_dataset
@@ -10,27 +7,6 @@ from tests.rows import AS_IF_HUGE
 from tests.test_plans import QUERIES, run_plan
 
 
-@pytest.fixture
-def losing_executors(spark):
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    done = threading.Event()
-
-    def lose_executors():
-        for _ in range(15):
-            if done.wait(0.7):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in context.getPersistentRDDs().keySet():
-                environment.blockManager().master().removeRdd(rdd_id, False)
-
-    with ThreadPoolExecutor(1) as pool:
-        losses = pool.submit(lose_executors)
-        yield
-        done.set()
-        losses.result()
-
-
 @pytest.mark.parametrize("name", ["publish_ticks", "topic_to_archive", "running_vwap"])
 def test_result_is_unchanged(spark, awkward_dir, losing_executors, name):
     expected = open_dataset(awkward_dir).sql(QUERIES[name]).to_arrow_table()

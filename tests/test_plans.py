@@ -2,6 +2,7 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +28,8 @@ GENERATED = {
     "topic_to_subscribers": ["pos"],
     "ingest_metrics": ["batch_count", "last_write_seconds"],
 }
+# The plans that every run also checks on the recordings.
+MAIN_PATH = ("topic_to_archive", "topic_to_hot", "history_then_live", "page_after", "expire_idle")
 
 
 def run_plan(spark, name, data_dir, settings):
@@ -44,6 +47,7 @@ def feeds(awkward_dir, data_root, tmp_path_factory):
     return {
         "awkward": (awkward_dir, AS_IF_HUGE),
         "recorded": (str(data_root / "sf0.01"), {}),
+        "odd": (str(data_root / "odd"), {}),
         "empty": (write_feed(tmp_path_factory.mktemp("empty"), {}), {}),
     }
 
@@ -58,18 +62,22 @@ def results(request, spark, feeds):
     pool.shutdown(cancel_futures=True)
 
 
-def exhaustive(feed):
-    return pytest.param(feed, marks=pytest.mark.exhaustive)
+def cases():
+    for feed in ("awkward", "recorded", "odd", "empty"):
+        for name in QUERIES:
+            is_routine = feed == "awkward" or (feed != "empty" and name in MAIN_PATH)
+            yield pytest.param(name, feed, marks=[] if is_routine else [pytest.mark.exhaustive])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("feed", ["awkward", exhaustive("recorded"), exhaustive("empty")])
+@pytest.mark.parametrize(("name", "feed"), list(cases()))
 def test_plan_equals_its_query(results, feeds, name, feed):
+    if feed == "odd" and not Path(feeds[feed][0]).is_dir():
+        pytest.skip("The recording with nulls and repeated rows is optional")
     expected = open_dataset(feeds[feed][0]).sql(QUERIES[name]).to_arrow_table()
     assert_same_rows(results[name, feed].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(PLANS.keys() - QUERIES.keys()))
-@pytest.mark.parametrize("feed", [exhaustive("empty")])
+@pytest.mark.parametrize("feed", [pytest.param("empty", marks=pytest.mark.exhaustive)])
 def test_other_plans_give_nothing_for_empty_tables(results, name, feed):
     assert results[name, feed].result().num_rows == 0

@@ -55,8 +55,9 @@ def join_salted(
     def with_salts(rows: DataFrame) -> DataFrame:
         return rows.join(busy_keys, F.struct(*keys) == F.col("_busy_key"), "left")
 
+    hashable = [name for name, kind in facts.dtypes if "map<" not in kind]
     salted = with_salts(facts).select(
-        *facts.columns, hash_bucket(F.expr("coalesce(_salts, 1)"), *facts.columns).alias("_salt")
+        *facts.columns, hash_bucket(F.expr("coalesce(_salts, 1)"), *hashable).alias("_salt")
     )
     repeated = with_salts(other).select(
         *other.columns, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt")

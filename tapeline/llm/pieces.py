@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tapeline.llm.batches import flat_values, ids_and_texts, share, text_function
+from tapeline.llm.batches import flat_values, ids_and_texts, share, slices
 from tapeline.llm.segments import SegmentMemo, any_is_cut
 
 _SPACE_MARK = "▁"
@@ -33,18 +33,30 @@ _MergeStep = tuple[str, str, float]
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str, add_begin: bool = False, add_end: bool = False
+    docs: DataFrame,
+    model_file: str,
+    add_begin: bool = False,
+    add_end: bool = False,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """``doc_id, ids`` for every row, repeated or without an id as well.
 
-    A null or empty text has only the begin and end ids that are asked for. Models other than plain
-    BPE, such as unigram ones or those with user-defined symbols, raise ``ValueError``.
+    ``with_decoded`` adds the ``text`` that the ids decode to, without a second Python worker. A
+    null or empty text has only the begin and end ids that are asked for. Models other than plain
+    BPE, such as unigram ones, raise ``ValueError``.
     """
-    encoder = share(docs.sparkSession, PieceEncoder(model_file))
-    encode = text_function(
-        lambda texts: encoder.value.encode(texts, add_begin, add_end), "array<int>"
-    )
-    return ids_and_texts(docs).select("doc_id", encode("text").alias("ids"))
+    models = share(docs.sparkSession, (PieceEncoder(model_file), PieceDecoder(model_file)))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = models.value
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                ids = encoder.encode(batch["text"][rows], add_begin, add_end)
+                decoded = {"text": decoder.decode(ids)} if with_decoded else {}
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
+
+    schema = "doc_id long, ids array<int>" + (", text string" if with_decoded else "")
+    return ids_and_texts(docs).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

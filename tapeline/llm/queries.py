@@ -15,7 +15,7 @@ from tapeline.llm.jaccard_join import JaccardJoin
 from tapeline.llm.licence_catalog import builtin_licences
 from tapeline.llm.licence_scan import scan_licences
 from tapeline.llm.packing import pack_documents
-from tapeline.llm.pieces import decode_pieces, encode_pieces
+from tapeline.llm.pieces import encode_pieces
 from tapeline.llm.quality import assess_quality, fit_references
 from tapeline.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tapeline.llm.token_counts import count_tokens
@@ -176,11 +176,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece and an end id, decode it, and digest both."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    encoded = encode_pieces(read_documents(spark, data_dir), model, add_end=True)
-    return decode_pieces(encoded, model).select(
+    docs, model = read_documents(spark, data_dir), tokenizer_path("piece_bpe_32k.model")
+    # Unlike a cast of the array, this spells the ids without making a string of each.
+    spelled = F.expr("replace(substring_index(substring(to_json(ids), 2), ']', 1), ',', ' ')")
+    return encode_pieces(docs, model, add_end=True, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # A worker's arrays are many times the size of the text at hand, so it takes this much at a time.
 _SLICE_BYTES = 2 * 1024 * 1024
@@ -35,7 +36,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable:
+def text_function(compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType) -> Callable:
     """A column function that gives ``compute`` one slice of texts at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -43,7 +44,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
             for rows in slices(texts):
                 yield compute(texts[rows])
 
-    return F.arrow_udf(apply, result_type)
+    return F.arrow_udf(apply, from_arrow_type(result_type))
 
 
 def flat_values(column: pa.Array | pa.ChunkedArray, dtype: Any) -> tuple[np.ndarray, np.ndarray]:

@@ -14,10 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tapeline.llm.batches import readable_text, slices, text_function
-from tapeline.llm.text_statistics import CHARACTER_CLASSES, TextStatistics
+from tapeline.llm.text_statistics import TextStatistics
 from tapeline.session import materialize
 
 # Shares are added up as whole numbers, which gives the same totals in any order.
@@ -42,7 +41,7 @@ _VERDICT = pa.struct(
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """Shares of each of ``CHARACTER_CLASSES`` among characters, and of common words among words."""
+    """The share of each character class among characters, and of common words among words."""
 
     lang: str
     class_shares: tuple[float, ...]
@@ -184,7 +183,7 @@ def _votes(langs: pa.Array, texts: pa.Array, min_words: int) -> Iterator[pa.Reco
 
 
 def _verdict(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    judge = text_function(lambda texts: _judge(texts, references, rules), from_arrow_type(_VERDICT))
+    judge = text_function(lambda texts: _judge(texts, references, rules), _VERDICT)
     return judge(readable_text())
 
 

@@ -17,7 +17,7 @@ from tapeline.llm.batches import ids_and_texts, readable_text, text_function
 from tapeline.llm.key_structures import decode_base64, is_signed_token, private_key_kind
 
 _SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
-# What each kind of secret looks like, and its least length. The secret is the pattern's group.
+# What each kind of secret looks like, and the least length of its value, the pattern's group.
 _PATTERNS = {
     "assign": (re.compile(_SECRET_NAME + r"""["']? *[:=] *["']?([\w+/.=-]+)""", re.ASCII), 8),
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 16),
@@ -40,48 +40,52 @@ _DOTTED_TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{14,}+\.[\w-]++\.[\w-]{43,}
 # Every text with a finding matches this, which a finite automaton checks far sooner.
 _ANY_CANDIDATE = f"{_SECRET_NAME}[\"']? *[:=]|AKIA|{_BASE64}{{32}}"
 
-_FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_FINDING = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}
+)
 
 
 class Finding(NamedTuple):
-    """A secret's kind and place, counted in code points, with the end excluded."""
+    """A secret's kind and place, counted in code points, with the end excluded.
+
+    An assignment starts at its name, and its value later. Other findings are all value.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``findings`` of ``kind, start, end``, for every row whatever its id.
+    """``doc_id`` and an array of ``findings`` for every row, repeated or without an id as well.
 
-    The kinds are ``assign`` (the value given to a name such as password), ``access``, ``hex``, and
+    The kinds are ``assign`` (a value given to a name such as password), ``access``, ``hex``, and
     the confirmed ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``openssh_key``,
     ``encrypted_key`` and ``signed_token``. Findings of different kinds may overlap. They are
     ordered by start, and ties go to the patterns in the order named. A null text has none.
     """
-    scan = _on_candidates(find_secrets, [], _FINDINGS)
-    findings = text_function(scan, "array<struct<kind: string, start: long, end: long>>")
+    findings = _on_candidates(find_secrets, [], pa.list_(_FINDING))
     return ids_and_texts(docs).select("doc_id", findings("text").alias("findings"))
 
 
 def redact_secrets(
     docs: DataFrame, placeholder: str = "[REDACTED]", length_column: str | None = None
 ) -> DataFrame:
-    """Replace every finding in ``text``, overlapping ones together.
+    """Replace the value of every finding in ``text``, overlapping ones together.
 
     Where a text changes, ``length_column`` is set to its new length. All else stays as it is.
     """
 
     def redact(text: str) -> str | None:
         parts, position = [], 0
-        for finding in find_secrets(text):
-            if finding.start >= position:
-                parts += [text[position : finding.start], placeholder]
-            position = max(position, finding.end)
+        for start, end in sorted((found.value_start, found.end) for found in find_secrets(text)):
+            if start >= position:
+                parts += [text[position:start], placeholder]
+            position = max(position, end)
         return "".join([*parts, text[position:]]) if parts else None
 
-    redact_all = _on_candidates(redact, None, pa.string())
-    redacted = text_function(redact_all, "string")(readable_text())
+    redacted = _on_candidates(redact, None, pa.string())(readable_text())
     changes = {"text": F.coalesce(redacted, "text")}
     if length_column:
         changes[length_column] = F.coalesce(F.length(redacted), length_column)
@@ -90,37 +94,37 @@ def redact_secrets(
 
 def find_secrets(text: str) -> list[Finding]:
     findings = [
-        Finding(kind, *match.span(1))
+        Finding(kind, *match.span(), match.start(1))
         for kind, (pattern, least_length) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least_length
     ]
-    findings += _confirmed_secrets(text)
+    findings += [Finding(kind, start, end, start) for kind, start, end in _confirmed_secrets(text)]
     return sorted(findings, key=lambda finding: finding.start)
 
 
-def _confirmed_secrets(text: str) -> Iterator[Finding]:
+def _confirmed_secrets(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _BASE64_LINES.finditer(text.replace(_ARMOUR, "#" * len(_ARMOUR))):
         # A short last line is either the key's end or the first word after it.
         for part in ("all", "long"):
             if kind := private_key_kind(decode_base64(_LINE_BREAK.sub("", match[part]))):
-                yield Finding(kind, *match.span(part))
+                yield kind, *match.span(part)
                 break
     for match in _HEX_BYTES.finditer(text):
         for candidate in (match[0], _LINE_BREAK.split(match[0], maxsplit=1)[0]):
             digits = _LINE_BREAK.sub("", candidate)
             if len(digits) % 2 == 0 and (kind := private_key_kind(bytes.fromhex(digits))):
-                yield Finding(kind, match.start(), match.start() + len(candidate))
+                yield kind, match.start(), match.start() + len(candidate)
                 break
     for match in _DOTTED_TOKEN.finditer(text):
         if is_signed_token(match[1]):
-            yield Finding("signed_token", *match.span(1))
+            yield "signed_token", *match.span(1)
 
 
 def _on_candidates(
     examine: Callable[[str], object], default: object, result_type: pa.DataType
-) -> Callable[[pa.Array], pa.Array]:
-    """Examine the texts that can hold a secret at all, and give the others the default."""
+) -> Callable:
+    """A column function that examines the texts with a candidate; the others get the default."""
 
     def examine_all(texts: pa.Array) -> pa.Array:
         results = [default] * len(texts)
@@ -128,4 +132,4 @@ def _on_candidates(
             results[row] = examine(texts[row].as_py())
         return pa.array(results, result_type)
 
-    return examine_all
+    return text_function(examine_all, result_type)

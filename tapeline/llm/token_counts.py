@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
     inside a text counts as that one token. A text of exactly ``limit`` tokens is not over it.
     """
     counter = share(docs.sparkSession, TokenCounter(tokenizer_file))
-    n_tokens = text_function(lambda texts: counter.value.count(texts), "long")
+    n_tokens = text_function(lambda texts: counter.value.count(texts), pa.int64())
     return (
         ids_and_texts(docs)
         .select(

@@ -40,7 +40,7 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int, bool]:
     )
 
 
-def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
     rules = [
         ("assign", assign + "([A-Za-z0-9+/_.=-]+)", 2, 8),
@@ -48,7 +48,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

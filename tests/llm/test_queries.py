@@ -62,7 +62,7 @@ def test_exact_copies(spark, data_dir):
     assert_agrees_with_sql(rows, queries.EXACT_COPIES_SQL, data_dir)
 
 
-def test_packed_pieces_hold_every_id_once_with_little_padding(spark, data_dir, texts):
+def test_packing_is_whole_and_tight(spark, data_dir, texts):
     encoded = brute_force.library_ids("byte_bpe_50k.json", list(texts.values()))
     ids = {doc_id: [*own, 0] for doc_id, own in zip(texts, encoded)}
     pieces = queries.packed_pieces(spark, data_dir).collect()
@@ -85,7 +85,7 @@ def test_secret_findings(spark, data_dir, texts):
     assert_agrees_with_sql(rows, queries.SECRET_COUNTS_SQL, data_dir)
     for row in rows:
         found = brute_force.pattern_secrets(texts[row.doc_id])
-        spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
+        spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in found)
         assert (row.spans, row.base_sha256) == (spans, sha256(spans))
     assert any(row.spans for row in rows)
 
@@ -103,7 +103,7 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir,
     assert sum(kept[0]) <= 0.1 * len(kept[0])
 
 
-def test_token_files_hold_the_documents_in_order(spark, data_dir, texts):
+def test_token_files_hold_the_documents(spark, data_dir, texts):
     expected, start = {}, 0
     encoded = brute_force.library_ids("word_bpe_49k.json", list(texts.values()))
     for doc_id, ids in zip(texts, encoded):
@@ -152,3 +152,10 @@ def test_piece_round_trip(spark, data_dir, texts):
         doc_id: (len(ids), sha256(" ".join(map(str, ids))), sha256(model.decode(ids)))
         for doc_id, ids in encoded.items()
     }
+
+
+@pytest.mark.parametrize(
+    "check", [test_packing_is_whole_and_tight, test_token_files_hold_the_documents]
+)
+def test_written_results_survive_lost_executors(spark, data_dir, texts, losing_executors, check):
+    check(spark, data_dir, texts)

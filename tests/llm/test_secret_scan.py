@@ -47,7 +47,7 @@ def dotted(header, signature_bytes):
 
 def confirmed(text):
     found = [finding for finding in find_secrets(text) if finding.kind not in PATTERN_KINDS]
-    return [(kind, text[start:end]) for kind, start, end in found]
+    return [(kind, text[start:end]) for kind, start, end, _ in found]
 
 
 ED25519 = der(0x30, der(6, bytes.fromhex("2b6570")))

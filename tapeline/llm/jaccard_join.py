@@ -28,6 +28,8 @@ from tapeline.session import materialize
 
 # A set counts as one more document towards its tile's size for every so many shingles.
 _SHINGLES_PER_PLACE = 2048
+# What a document costs a task beside its text.
+_BYTES_PER_ROW = 100
 
 
 class JaccardJoin:
@@ -53,7 +55,8 @@ class JaccardJoin:
 
         docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
         copies = materialize(find_copies(docs).drop("sha256"))
-        total_bytes = copies.where("kept").agg(F.expr("nvl(sum(n_bytes), 0)")).first()[0]
+        size = F.expr(f"nvl(sum(n_bytes + {_BYTES_PER_ROW}), 0)")
+        [total_bytes] = copies.where("kept").agg(size).first()
         texts = drop_copies(docs, copies).withColumn("key", text_key())
         sets = materialize(ordered_sets(texts, total_bytes, words_per_shingle, self._similarity))
 
@@ -116,26 +119,27 @@ class JaccardJoin:
         """``block, doc_id, places`` such that every two similar sets have a block in common."""
         part, whole = self._similarity.as_integer_ratio()
 
-        def prefix(numerator: int, denominator: int) -> str:
-            """How many shared shingles come too early to leave that share of the set after them."""
-            return f"size(shared) + 1 - (size * {numerator} + {denominator - 1}) div {denominator}"
+        def suffices(partner_size: str) -> str:
+            """Whether enough shingles are left if this is the first that a partner has too."""
+            return f"remaining * {whole + part} >= (size + {partner_size}) * {part}"
 
-        # The first common shingle lies in the long prefix of the larger set and in the short
-        # prefix of the smaller, which needs a greater share of its shingles to overlap.
+        prefix_length = f"int(size(shared) + 1 - (size * {part} + {whole - 1}) div {whole})"
         postings = self._sets.selectExpr(
             "doc_id",
-            f"1 + size div {_SHINGLES_PER_PLACE} AS places",
-            f"{prefix(2 * part, whole + part)} AS short_prefix",
-            f"posexplode(slice(shared, 1, int({prefix(part, whole)}))) AS (place, shingle)",
-        ).selectExpr("doc_id", "places", "shingle", "place < short_prefix AS is_early")
+            "size",
+            "size(shared) AS n_shared",
+            f"posexplode(slice(shared, 1, {prefix_length})) AS (place, shingle)",
+        ).selectExpr("doc_id", "size", "shingle", "bigint(n_shared - place) AS remaining")
+        # The smaller set of a similar pair would also have enough left for one of its own size.
+        can_link = F.expr(f"count(*) > 1 AND any({suffices('size')}) AS can_link")
         blocks = (
             postings.groupBy("shingle")
-            .agg(F.expr("min(doc_id) AS block"), F.expr("count(*) > 1 AND any(is_early) AS joins"))
-            .where("joins")
-            .drop("joins")
+            .agg(F.expr("min(doc_id) AS block"), F.expr("min(size) AS least_size"), can_link)
+            .where("can_link")
         )
-        placed = join_salted(postings.drop("is_early"), blocks, ["shingle"])
-        return placed.groupBy("block", "doc_id").agg(F.max("places").alias("places"))
+        placed = join_salted(postings, blocks, ["shingle"]).where(suffices("least_size"))
+        places = F.expr(f"1 + max(size) div {_SHINGLES_PER_PLACE} AS places")
+        return placed.groupBy("block", "doc_id").agg(places)
 
     def _tile_counts(self, members: DataFrame, *keys: str) -> DataFrame:
         return members.groupBy(*keys).agg(F.expr(f"ceil(sum(places) / {self._tile_size}) AS tiles"))

@@ -30,6 +30,7 @@ from tapeline.sources.folders import Folder, set_aside
 
 _MAGIC = b"TOKENDAC"
 _MANIFEST = "file string, start long, n_tokens long"
+_SHARDS_PER_TASK = 8
 _TOKENS_PER_READ = 1 << 16
 _POSITIONS_PER_BUCKET = 1 << 22
 
@@ -80,7 +81,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield from TokenShard(f"{folder}/{entry['file']}").documents(entry["start"])
 
     manifest = _read_manifest(spark, folder)
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(
+    tasks = max(manifest.count() // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return manifest.repartition(tasks).mapInArrow(
         read_shards, "doc_id long, start long, n_tokens long, ids binary"
     )
 

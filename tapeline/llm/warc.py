@@ -135,8 +135,9 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to"))
         .agg(F.any_value(F.struct(*columns)).alias("original"))
     )
-    referring = records.where("refers_to IS NOT NULL").join(originals, "refers_to", "left")
-    return records.where("refers_to IS NULL").unionByName(referring, allowMissingColumns=True)
+    referring = records.where("refers_to IS NOT NULL")
+    resolved = join_salted(referring, originals, ["refers_to"], "left")
+    return records.where("refers_to IS NULL").unionByName(resolved, allowMissingColumns=True)
 
 
 def _captures(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ backwards. No merge is ever applied to the text itself.
 import functools
 import math
 import re
-import struct
 from collections.abc import Iterator
 
 import ahocorasick
@@ -174,10 +173,10 @@ class PieceEncoder:
             offsets = offsets + np.arange(len(offsets))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.view(np.int32))
 
-    def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        return [self._pack(self._table.split(segment)) for segment in segments]
+    def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
+        return map(self._to_ids, map(self._table.split, segments))
 
-    def _pack(self, tokens: list[str]) -> bytes:
+    def _to_ids(self, tokens: list[str]) -> list[int]:
         ids = []
         for token in tokens:
             if token in self._ids:
@@ -186,7 +185,7 @@ class PieceEncoder:
                 ids.extend(self._byte_ids[byte] for byte in token.encode())
             elif ids[-1:] != [self._model.unk_id()]:
                 ids.append(self._model.unk_id())
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return ids
 
 
 class PieceDecoder:

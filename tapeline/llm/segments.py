@@ -5,7 +5,8 @@ or line feed that follows a visible character, and before a full stop or comma t
 ASCII letter. Callers check that their tokenizer keeps to this, and otherwise turn cutting off.
 """
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -52,18 +53,18 @@ class SegmentMemo:
         self._known: dict[str, bytes] = {}
 
     def apply(
-        self, texts: pa.Array, compute: Callable[[list[str]], list[bytes]]
+        self, texts: pa.Array, compute: Callable[[list[str]], Iterable[list[int]]]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """``(offsets, numbers)`` of all texts. ``compute`` packs a new segment's as ``ID``."""
+        """``(offsets, numbers)`` of all texts. ``compute`` gives those of new segments."""
         offsets, segments = cut_segments(texts) if self._cut else (np.arange(len(texts) + 1), texts)
         encoded = segments.dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         results = list(map(self._known.get, distinct))
         new = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(new, compute([distinct[place] for place in new]), strict=True):
-            results[place] = result
+        for place, numbers in zip(new, compute([distinct[place] for place in new]), strict=True):
+            results[place] = array("I", numbers).tobytes()
             if len(distinct[place]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[place]] = result
+                self._known[distinct[place]] = results[place]
         self._make_room()
         ends, numbers = flat_values(pa.array(results, pa.large_binary()).take(encoded.indices), ID)
         return ends[offsets], numbers

@@ -6,7 +6,7 @@ as themselves are trusted.
 """
 
 import re
-import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tapeline.llm.batches import ids_and_texts, share, text_function
 from tapeline.llm.segments import SegmentMemo
-from tapeline.llm.token_ids import keeps_to_segments, load_tokenizer
+from tapeline.llm.token_ids import PlainWords, keeps_to_segments, load_tokenizer, pre_tokens
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
@@ -54,6 +54,7 @@ class TokenCounter:
     def __init__(self, tokenizer_file: str):
         self._tokenizer = load_tokenizer(tokenizer_file)
         self._whole_tokens = prove_whole_tokens(self._tokenizer)
+        self._plain_words = PlainWords(self._tokenizer)
         self._memo = SegmentMemo(cut=keeps_to_segments(self._tokenizer))
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.lstrip or token.rstrip or token.single_word for token in added):
@@ -68,18 +69,17 @@ class TokenCounter:
         totals = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
         return pa.array(np.diff(totals[offsets]))
 
-    def _count_segments(self, segments: list[str]) -> list[bytes]:
-        normalizer = self._tokenizer.normalizer
-        normalize = normalizer.normalize_str if normalizer else str
-        pre_tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str
+    def _count_segments(self, segments: list[str]) -> Iterator[list[int]]:
         merge = self._tokenizer.model.tokenize
-
-        def count(segment: str) -> int:
-            stretches = self._added_tokens.split(segment)
-            total = len(stretches) - 1
-            for stretch in stretches:
-                for pre_token, _ in pre_tokenize(normalize(stretch)):
-                    total += 1 if pre_token in self._whole_tokens else len(merge(pre_token))
-            return total
-
-        return [struct.pack("<I", count(segment)) for segment in segments]
+        for segment in segments:
+            total, words = self._split(segment)
+            for word in words:
+                total += 1 if word in self._whole_tokens else len(merge(word))
+            yield [total]
+
+    def _split(self, segment: str) -> tuple[int, list[str]]:
+        """The number of added tokens in a segment, and the pre-tokens between them."""
+        if word := self._plain_words.pre_token(segment):
+            return 0, [word]
+        parts = self._added_tokens.split(segment)
+        return len(parts) - 1, [w for part in parts for w in pre_tokens(self._tokenizer, part)]

@@ -2,7 +2,8 @@
 
 import itertools
 import os
-import struct
+import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from tapeline.llm.segments import SegmentMemo, any_is_cut, split_text
 
 # One character of each sort that pre-tokenizers treat differently.
 _PROBE_CHARACTERS = "sZ7.,' \né"
+_END_OF_CYRILLIC = 0x500
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,20 +33,52 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The normalised stretches of a text within which tokens are merged."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
 def keeps_to_segments(tokenizer: Tokenizer) -> bool:
     """Whether encoding a text segment by segment gives the same ids as encoding it whole."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer is None or any_is_cut([token.content for token in added]):
-        return False
     if any(token.lstrip or token.rstrip or token.single_word for token in added):
         return False
+    probe = "".join(itertools.chain(*itertools.product(_PROBE_CHARACTERS, repeat=4)))
+    in_parts = [word for part in split_text(probe) for word in pre_tokens(tokenizer, part)]
+    return in_parts == pre_tokens(tokenizer, probe) and not any_is_cut([t.content for t in added])
 
-    def pre_tokens(text: str) -> list[str]:
-        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    probe = "".join(itertools.chain(*itertools.product(_PROBE_CHARACTERS, repeat=4)))
-    return pre_tokens(probe) == [word for part in split_text(probe) for word in pre_tokens(part)]
+class PlainWords:
+    """Spells a space and some letters as their one pre-token, ten times sooner than the library.
+
+    How a letter is spelled, and whether it keeps a word together, is learned from the tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def spelled(word: str) -> str:
+            parts = pre_tokens(tokenizer, word)
+            return parts[0] if len(parts) == 1 else ""
+
+        space = spelled(" x").removesuffix("x")
+        letters = {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+            spelling = spelled(f" {letter}").removeprefix(space)
+            if spelling and spelled(f" x{letter}x") == f"{space}x{spelling}x":
+                letters[letter] = spelling
+        self._spellings = str.maketrans({" ": space, **letters})
+
+        longest = " " + "".join(letters)
+        added = tokenizer.get_added_tokens_decoder().values()
+        is_safe = letters and spelled(longest) == longest.translate(self._spellings)
+        is_safe = is_safe and not any(set(token.content) <= set(longest) for token in added)
+        self._word = re.compile(f" [{longest[1:]}]{{1,{len(letters)}}}" if is_safe else "(?!)")
+
+    def pre_token(self, segment: str) -> str | None:
+        """None unless the segment is such a word."""
+        return segment.translate(self._spellings) if self._word.fullmatch(segment) else None
 
 
 class IdEncoder:
@@ -52,6 +86,7 @@ class IdEncoder:
 
     def __init__(self, tokenizer_file: str, end_id: int):
         self._tokenizer = load_tokenizer(tokenizer_file)
+        self._plain_words = PlainWords(self._tokenizer)
         self._memo = SegmentMemo(cut=keeps_to_segments(self._tokenizer))
         self._end_id = end_id
 
@@ -60,11 +95,10 @@ class IdEncoder:
         offsets, ids = self._memo.apply(texts, self._encode_segments)
         return offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], self._end_id)
 
-    def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        # A task has one core; the library would start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return [
-            struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            for some in itertools.batched(segments, 128)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
+    def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
+        merge = self._tokenizer.model.tokenize
+        for segment in segments:
+            if word := self._plain_words.pre_token(segment):
+                yield [token.id for token in merge(word)]
+            else:
+                yield self._tokenizer.encode(segment, add_special_tokens=False).ids

@@ -18,7 +18,14 @@ from tapeline.llm.pieces import (
     encode_pieces,
 )
 from tapeline.llm.token_counts import TokenCounter, count_tokens, prove_whole_tokens
-from tapeline.llm.token_ids import IdEncoder, keeps_to_segments, load_tokenizer, tokenizer_path
+from tapeline.llm.token_ids import (
+    IdEncoder,
+    PlainWords,
+    keeps_to_segments,
+    load_tokenizer,
+    pre_tokens,
+    tokenizer_path,
+)
 from tests.llm.brute_force import library_ids
 from tests.llm.texts import awkward_rows
 from tests.rows import values
@@ -54,6 +61,21 @@ def test_ids_and_counts_by_segment_equal_the_librarys(vocabulary):
     check()
 
 
+@pytest.mark.parametrize("vocabulary", VOCABULARIES)
+def test_plain_words_are_spelled_as_the_library_does(vocabulary):
+    library = load_tokenizer(tokenizer_path(vocabulary))
+    plain_words = PlainWords(library)
+    assert plain_words.pre_token(" Straße") and not plain_words.pre_token(" it's")
+
+    @settings(max_examples=2_000, deadline=None)
+    @given(st.text(st.characters(categories=["L"], max_codepoint=0x4FF), max_size=6))
+    def check(letters):
+        if word := plain_words.pre_token(f" {letters}"):
+            assert [word] == pre_tokens(library, f" {letters}")
+
+    check()
+
+
 def test_tokenizer_that_looks_across_segments_gets_whole_texts(tmp_path):
     library = load_tokenizer(tokenizer_path(VOCABULARIES[0]))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

@@ -14,6 +14,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 # A worker's arrays are many times the size of the text at hand, so it takes this much at a time.
 _SLICE_BYTES = 2 * 1024 * 1024
 _SLICE_ROWS = 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_size(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, send Python a few megabytes at a time.
+
+    Spark's default suits short rows. Ten thousand documents fill tens of megabytes, outside the
+    heap, both in the executor and in each of its workers.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * _SLICE_BYTES)
 
 
 def readable_text(column: str = "text") -> Column:

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.llm.batches import limit_batch_size
 from tapeline.llm.exact_dedup import find_copies
 from tapeline.llm.jaccard_join import JaccardJoin
 from tapeline.llm.licence_catalog import builtin_licences
@@ -27,6 +28,7 @@ from tapeline.sources.folders import scratch_folder
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batch_size(spark)
     return spread_small_input(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 

@@ -23,11 +23,15 @@ def arrival(entries: DataFrame) -> str:
 
 def arrival_columns(entries: DataFrame) -> list[str]:
     """The columns that tell an entry's place in its series."""
-    return ["processed_at", "partition_id", "seq"] if _names_partitions(entries) else ["seq"]
+    origin = ["processed_at", "partition_id"] if _names_partitions(entries) else []
+    return [name for name in (*origin, "seq", SPAN) if name in entries.columns]
 
 
-def in_arrival_order(entries: DataFrame, key: str = "ticker") -> Series:
-    series = Series.by_offset(entries, [key], "seq")
+def in_arrival_order(entries: DataFrame) -> Series:
+    """The entries as series. Rows taken from such a series keep their spans."""
+    if SPAN in entries.columns:
+        return Series(entries, ("ticker",), ("seq",))
+    series = Series.by_offset(entries, ["ticker"], "seq")
     if not _names_partitions(entries):
         return series
     spanned = series.rows.withColumn(SPAN, F.expr(f"struct({_ORIGIN}, {SPAN})"))

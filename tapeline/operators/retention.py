@@ -1,6 +1,5 @@
 """Which hot entries are kept: limits on length, on age and on idle time."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -50,35 +49,32 @@ def mark_expired(
     Every append renews the whole series. A busy one keeps entries of any age, an idle one loses
     them all, and a later append starts it afresh. ``now`` may be a column with a time per series.
 
-    A span whose store times all lie within ``ttl`` has no expiry inside, and its two ends stand
-    for it. So only the entries of quiet series are sorted.
+    A span whose store times all lie within ``ttl`` can only expire at its end, which its summary
+    tells. So only the entries of quiet series are sorted.
     """
     place, lifetime = f"struct({SPAN}, seq)", F.lit(ttl)
-    now = moment(now) if isinstance(now, datetime) else now
-    series = in_arrival_order(entries.withColumn("_now", now))
-    first, last = (
-        f"struct({end}(seq) AS seq, {end}_by(processed_at, seq) AS at, max(_now) AS now)"
-        for end in ("min", "max")
-    )
+    series = in_arrival_order(entries)
     spans = materialize(
         series.summarize(
-            (F.max("processed_at") - F.min("processed_at") > lifetime).alias("_is_long"),
-            F.expr(f"array_distinct(array({first}, {last})) AS _ends"),
+            (F.max("processed_at") - F.min("processed_at") > lifetime).alias("is_long"),
+            F.expr("min_by(processed_at, seq) AS first_at"),
+            F.expr("max_by(processed_at, seq) AS processed_at"),
+            F.expr("max(seq) AS seq"),
+            F.max(moment(now) if isinstance(now, datetime) else now).alias("now"),
         )
     )
-    long_spans = spans.where("_is_long").select(*series.span_keys)
-    appends = (
-        join_lookup(series.rows, long_spans, series.span_keys, "left_semi")
-        .select(*series.span_keys, "seq", "processed_at", "_now")
-        .union(spans.where("NOT _is_long").selectExpr(*series.span_keys, "inline(_ends)"))
-    )
+
+    def idle_after(appends: DataFrame, next_at: Column) -> DataFrame:
+        pauses = appends.withColumn("pause", next_at - F.col("processed_at"))
+        return pauses.where(F.col("pause") > lifetime).select(*series.span_keys, "seq")
+
+    long_spans = spans.where("is_long").select(*series.span_keys)
+    quiet = join_lookup(series.rows, long_spans, series.span_keys, "left_semi")
     expiries = (
-        replace(series, rows=appends.withColumn("_place", F.expr(place)))
-        .reversed()
-        .previous(next_at="processed_at")
-        .where(F.coalesce("next_at", "_now") - F.col("processed_at") > lifetime)
+        idle_after(spans, F.coalesce(F.lead("first_at").over(series.across_spans), "now"))
+        .union(idle_after(quiet, F.lead("processed_at").over(series.within_span)))
         .groupBy("ticker")
-        .agg(F.expr("max(_place) AS _expired_through"))
+        .agg(F.expr(f"max({place}) AS _expired_through"))
     )
     return join_lookup(series.rows, expiries, ["ticker"], "left").selectExpr(
         *entries.columns, f"nvl({place} <= _expired_through, false) AS expired"

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.operators.joins import join_lookup
-from tapeline.session import LEAST_TASK_BYTES, SPAN_ROWS, estimated_bytes
+from tapeline.session import (
+    LEAST_TASK_BYTES,
+    SMALL_INPUT_BYTES,
+    SPAN_ROWS,
+    materialize,
+    scanned_bytes,
+)
 
 SPAN = "_span"
 
@@ -44,7 +50,7 @@ class Series:
         are cut at sampled rows instead.
         """
         width = SPAN_ROWS.get(rows.sparkSession)
-        if estimated_bytes(rows) > LEAST_TASK_BYTES and _has_sparse_series(rows, keys, offset):
+        if _has_sparse_series(rows, keys, offset):
             return cls.by_sample(rows, keys, (offset, *ties))
         spanned = rows.withColumn(SPAN, F.expr(f"{offset} div {width}"))
         return cls(spanned, tuple(keys), (offset, *ties))
@@ -62,7 +68,7 @@ class Series:
         stride = min(_SAMPLES_PER_SPAN, span_rows)
         place = f"struct({', '.join(order)})"
         lot = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
-        cuts = (
+        cuts = materialize(
             rows.where(lot <= stride / span_rows)
             .groupBy(*keys)
             .agg(F.expr(f"sort_array(collect_list({place})) AS _sample"))
@@ -243,7 +249,11 @@ class Series:
 
 def _has_sparse_series(rows: DataFrame, keys: Sequence[str], offset: str) -> bool:
     """Whether fixed distances would give a series more summaries than a span has rows, in vain."""
-    width = SPAN_ROWS.get(rows.sparkSession)
+    size, width = scanned_bytes(rows), SPAN_ROWS.get(rows.sparkSession)
+    if size <= LEAST_TASK_BYTES:
+        return False
+    if size <= SMALL_INPUT_BYTES:
+        rows = rows.coalesce(1)
     spans = f"approx_count_distinct({offset} div {width}, 0.2D)"
     too_many = F.expr(f"{spans} > greatest({width}, {_SPARSENESS} * count(*) / {width}) AS sparse")
     return not rows.groupBy(*keys).agg(too_many).where("sparse").isEmpty()

@@ -120,9 +120,10 @@ def history_snapshot(
     ``max_length`` bounds a message. It is rendered span by span, and only the finished pieces
     meet in one task. For whole histories of any length use ``history_chunks``.
     """
-    retained = trim_age(trim_length(for_symbols(entries, symbols), max_length), now, max_age)
+    wanted = for_symbols(in_arrival_order(entries).rows, symbols)
+    retained = trim_age(trim_length(wanted, max_length), now, max_age)
     items = F.to_json(entry_fields()).alias("items")
-    rendered = in_arrival_order(retained.select("ticker", *arrival_columns(entries), items))
+    rendered = in_arrival_order(retained.select("ticker", *arrival_columns(wanted), items))
     pieces = rendered.summarize(F.expr("count(*) AS entry_count"), _items_in_order("seq"))
     histories = pieces.groupBy("ticker").agg(
         F.expr("sum(entry_count) AS entry_count"), _items_in_order(SPAN)

@@ -31,7 +31,7 @@ HOT_KEY_ROWS = Setting("spark.tapeline.hotKeyRows", 100_000)
 
 # Less data than this is not worth a task, let alone a shuffle, of its own.
 LEAST_TASK_BYTES = 256 * 1024
-_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -80,6 +80,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are made from. Unlike the estimate, joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
 def spread_small_input(rows: DataFrame) -> DataFrame:
     """Share out a few megabytes among idle cores ahead of costly work on every row.
 
@@ -90,7 +96,7 @@ def spread_small_input(rows: DataFrame) -> DataFrame:
         return rows
     size = estimated_bytes(rows)
     tasks = min(size // LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_INPUT_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size <= SMALL_INPUT_BYTES else rows
 
 
 @contextmanager

@@ -65,7 +65,7 @@ class Outbox(Table):
             part.is_needed = not newcomers.isEmpty()
             if not part.is_needed:
                 return
-            past = _past(stored, newcomers)
+            past = _past(in_arrival_order(stored).rows, newcomers)
             history = past if ttl is None else expire_idle(past, F.col("joined_at"), ttl)
             numbered = in_arrival_order(history.drop("entry_id")).numbered("pos")
             part.write(numbered.selectExpr("*", "'history' AS phase", "1 AS message_no"))
@@ -161,7 +161,8 @@ def _past(entries: DataFrame, joiners: DataFrame) -> DataFrame:
 
 
 def _live_deliveries(entries: DataFrame, marks: DataFrame, to_all: bool) -> DataFrame:
-    due = join_lookup(entries, _counters(marks), ["ticker"], "left" if to_all else "inner")
+    spanned = in_arrival_order(entries).rows
+    due = join_lookup(spanned, _counters(marks), ["ticker"], "left" if to_all else "inner")
     return (
         in_arrival_order(beyond_marks(due, marks))
         .distinct()

@@ -5,6 +5,7 @@ words. A document is held against the language that its words are closest to, so
 label does it no harm. The measure is the Jensen-Shannon distance in bits, from 0 to 1.
 """
 
+import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -12,17 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.batches import readable_text, slices, text_function
 from tapeline.llm.text_statistics import TextStatistics
-from tapeline.session import materialize
 
 # Shares are added up as whole numbers, which gives the same totals in any order.
 _WHOLE_DOCUMENT = 10**6
 _SHARE_STEPS = 1000
 _LONGEST_COMMON_WORD = 64
+_REFERENCES_AT_ONCE = 64
+_VOTES = "lang string, panel long, word string, class long, step long, votes long"
 _VERDICT = pa.struct(
     {
         "n_words": pa.int64(),
@@ -70,54 +72,63 @@ def fit_references(
     common_words: int = 24,
     min_words: int = 50,
     min_documents: int = 5,
-    max_languages: int = 256,
+    panels: int = 5,
+    max_languages: int = 4096,
 ) -> list[LanguageReference]:
     """Learn a reference per ``lang`` from all its documents of at least ``min_words`` words.
 
-    Each document has one vote, and classes get their median share, so that junk in the corpus does
-    not pass for normal. A null label and labels with fewer than ``min_documents`` get no reference.
-    Beyond ``max_languages`` labels, the commonest are taken.
+    A min-hash deals a language's documents into ``panels``, in which each has one vote, and every
+    share is the median over the panels. Copies, and nearly all near copies, land in one panel. So
+    even a flood of them that outnumbers the language does not pass for normal.
+
+    A null label and labels with fewer than ``min_documents`` get no reference. The references come
+    commonest first. Every task is sent them all, so more than ``max_languages`` raise an error.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                yield from _votes(batch["lang"][rows], batch["text"][rows], min_words)
+                yield from _votes(batch["lang"][rows], batch["text"][rows], min_words, panels)
 
     labelled = docs.where("lang IS NOT NULL").select(
         readable_text("lang").alias("lang"), readable_text().alias("text")
     )
     totals = (
-        labelled.mapInArrow(tally, "lang string, word string, class long, step long, votes long")
-        .groupBy("lang", "word", "class", "step")
+        labelled.mapInArrow(tally, _VOTES)
+        .groupBy("lang", "panel", "word", "class", "step")
         .agg(F.sum("votes").alias("votes"))
     )
-    # Spark applies the limit in every task first, so no language's words meet in one place.
-    commonest_first = Window.partitionBy("lang", "class", "step").orderBy(F.desc("votes"), "word")
-    totals = totals.withColumn("place", F.row_number().over(commonest_first))
-    totals = materialize(totals.where(F.col("place") <= common_words))
-
-    median = F.expr(f"percentile(step, 0.5, votes) / {_SHARE_STEPS} AS share")
-    languages = (
-        totals.where("class IS NOT NULL")
-        .groupBy("lang", "class")
-        .agg(median, F.sum("votes").alias("documents"))
-        .groupBy("lang", "documents")
-        .agg(F.expr("sort_array(collect_list(struct(class, share))).share AS class_shares"))
-        .where(F.col("documents") >= min_documents)
-    )
-    words = totals.where("word IS NOT NULL").groupBy("lang")
-    words = words.agg(F.expr("sort_array(collect_list(struct(place, word, votes))) AS words"))
-    fitted = languages.join(words, "lang").orderBy(F.desc("documents"), "lang").take(max_languages)
-    return [
-        LanguageReference(
-            row.lang,
-            tuple(row.class_shares),
-            {entry.word: entry.votes / _WHOLE_DOCUMENT / row.documents for entry in row.words},
+    # Spark applies the limit in every task first, so no language's words meet in one place. Panels
+    # rank words a little differently, and so each reports twice as many as a reference takes.
+    ranking = Window.partitionBy("lang", "panel", "class", "step").orderBy(F.desc("votes"), "word")
+    leading = totals.withColumn("place", F.row_number().over(ranking))
+    fitted = (
+        leading.where(F.col("place") <= 2 * common_words)
+        .groupBy("lang", "panel", "class")
+        .agg(
+            F.expr(f"percentile(step, 0.5, votes) / {_SHARE_STEPS} AS share"),
+            F.expr("sum(votes) FILTER (WHERE class IS NOT NULL) AS documents"),
+            F.expr("collect_list(struct(word, votes)) FILTER (WHERE word IS NOT NULL) AS words"),
         )
-        for row in fitted
-        if any(row.class_shares)
-    ]
+        .groupBy("lang", "panel")
+        .agg(
+            F.expr("max(documents) AS documents"),
+            F.expr("collect_list(struct(class, share)) FILTER (WHERE class >= 0) AS classes"),
+            F.expr("map_from_entries(flatten(collect_list(words))) AS words"),
+        )
+        .groupBy("lang")
+        .agg(
+            F.expr("sum(documents) AS voters"),
+            F.expr("collect_list(struct(documents, classes, words)) AS panels"),
+        )
+        .where(F.col("voters") >= min_documents)
+        .orderBy(F.desc("voters"), "lang")
+        .take(max_languages + 1)
+    )
+    if len(fitted) > max_languages:
+        raise ValueError(f"The labels name more than {max_languages} languages")
+    references = (_median_reference(row.lang, row.panels, common_words) for row in fitted)
+    return [each for each in references if each.word_shares and any(each.class_shares)]
 
 
 def assess_quality(
@@ -142,35 +153,38 @@ def keep_quality(
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The distance of each row of counts from a reference histogram."""
+    """The distance of each row of counts from one reference histogram, or from one per row."""
 
     def entropy(shares: np.ndarray) -> np.ndarray:
         return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
     own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    usual = reference / reference.sum()
+    usual = reference / reference.sum(axis=-1, keepdims=True)
     divergence = entropy((own + usual) / 2) - (entropy(own) + entropy(usual)) / 2
     return np.sqrt(divergence.clip(0, 1))
 
 
-def _votes(langs: pa.Array, texts: pa.Array, min_words: int) -> Iterator[pa.RecordBatch]:
+def _votes(
+    langs: pa.Array, texts: pa.Array, min_words: int, panels: int
+) -> Iterator[pa.RecordBatch]:
     """Each document's vote, shared among its words, and its vote for a share of each class."""
     statistics = TextStatistics(texts)
     n_words = statistics.word_counts()
     is_voter = n_words >= max(min_words, 1)
     langs = langs.dictionary_encode()
-    lang_ids = langs.indices.to_numpy()
+    seats = langs.indices.to_numpy() * panels + (statistics.min_hashes() % panels).astype(np.int64)
 
-    def batch(lang_ids: np.ndarray, votes: np.ndarray, **known: np.ndarray) -> pa.RecordBatch:
+    def batch(seats: np.ndarray, votes: np.ndarray, **known: np.ndarray) -> pa.RecordBatch:
         nothing = pa.nulls(len(votes), pa.int64())
-        columns = {"word": nothing.cast(pa.string()), "class": nothing, "step": nothing} | known
-        return pa.record_batch({"lang": langs.dictionary.take(lang_ids), **columns, "votes": votes})
+        voters = {"lang": langs.dictionary.take(seats // panels), "panel": seats % panels}
+        subjects = {"word": nothing.cast(pa.string()), "class": nothing, "step": nothing} | known
+        return pa.record_batch(voters | subjects | {"votes": votes})
 
     owners, word_ids, words = statistics.plain_words()
     lengths = pc.binary_length(words).to_numpy()
     counts = is_voter[owners] & ((lengths > 0) & (lengths <= _LONGEST_COMMON_WORD))[word_ids]
     owners, word_ids = owners[counts], word_ids[counts]
-    pairs = pa.array(lang_ids[owners].astype(np.int64) << 32 | word_ids).dictionary_encode()
+    pairs = pa.array(seats[owners] << 32 | word_ids).dictionary_encode()
     votes = np.bincount(pairs.indices, _WHOLE_DOCUMENT // n_words[owners]).astype(np.int64)
     keys = pairs.dictionary.to_numpy()
     yield batch(keys >> 32, votes, word=words.take(keys & 0xFFFFFFFF))
@@ -179,7 +193,18 @@ def _votes(langs: pa.Array, texts: pa.Array, min_words: int) -> Iterator[pa.Reco
     steps = np.rint(_SHARE_STEPS * histograms / histograms.sum(axis=1, keepdims=True))
     voters, classes = np.indices(steps.shape).reshape(2, -1)
     shares = {"class": classes, "step": steps.ravel().astype(np.int64)}
-    yield batch(lang_ids[is_voter][voters], np.ones(steps.size, np.int64), **shares)
+    yield batch(seats[is_voter][voters], np.ones(steps.size, np.int64), **shares)
+
+
+def _median_reference(lang: str, panels: Sequence[Row], common_words: int) -> LanguageReference:
+    """A word that a panel does not report has no share there."""
+    classes = np.median([[share for _, share in sorted(panel.classes)] for panel in panels], axis=0)
+    words = sorted({word for panel in panels for word in panel.words})
+    votes = [[panel.words.get(word, 0) / panel.documents for word in words] for panel in panels]
+    shares = np.median(votes, axis=0) / _WHOLE_DOCUMENT
+    commonest = np.argsort(-shares, kind="stable")[:common_words]
+    word_shares = {words[place]: float(shares[place]) for place in commonest if shares[place]}
+    return LanguageReference(lang, tuple(classes.tolist()), word_shares)
 
 
 def _verdict(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
@@ -215,15 +240,16 @@ def _compare(
 ) -> tuple[np.ndarray, pa.Array, pa.Array, pa.Array]:
     """Whether each text diverges from its closest language, that language, and both distances."""
     n_words = statistics.word_counts()
-    by_words = _word_distances(statistics, references)
+    groups = itertools.batched(references, _REFERENCES_AT_ONCE)
+    by_words = np.concatenate([_word_distances(statistics, group) for group in groups])
     closest, word_distance = by_words.argmin(axis=0), by_words.min(axis=0)
     word_bins = np.array([len(reference.word_shares) + 1 for reference in references])[closest]
     few_words = n_words < max(rules.min_words_for_words, 1)
     odd_words = word_distance > _widened(rules.max_word_distance, word_bins, n_words)
 
     classes = statistics.class_histograms()
-    by_classes = [jensen_shannon(classes, np.array(each.class_shares)) for each in references]
-    class_distance = np.array(by_classes)[closest, np.arange(len(closest))]
+    usual_classes = np.array([reference.class_shares for reference in references])[closest]
+    class_distance = jensen_shannon(classes, usual_classes)
     n_characters = classes.sum(axis=1)
     few_characters = n_characters < max(rules.min_characters_for_classes, 1)
     # A word's characters mostly share their class, so it is words that are drawn independently.

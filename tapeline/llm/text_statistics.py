@@ -5,6 +5,7 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from tapeline.llm.batches import flat_values
 
@@ -68,6 +69,16 @@ class TextStatistics:
         covered[starts] = covered[starts + 1] = covered[starts + 2] = True
         return self._per_text(owners[covered])
 
+    def min_hashes(self) -> np.ndarray:
+        """The least hash of two neighbouring words. Similar texts mostly have the same."""
+        spellings = self._spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self._word_ids]
+        pairs = 3 * hashes[:-1] + hashes[1:]
+        in_one_text = self._owners[:-1] == self._owners[1:]
+        least = np.full(len(self._texts), ~np.uint64(0))
+        np.minimum.at(least, self._owners[1:][in_one_text], pairs[in_one_text])
+        return least
+
     def class_histograms(self) -> np.ndarray:
         """How many characters fall into each of ``CHARACTER_CLASSES``."""
         text = flat_values(self._texts, np.uint8)[1].tobytes().decode()

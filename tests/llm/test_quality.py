@@ -56,6 +56,29 @@ def test_copies_of_one_junk_text_in_a_third_of_the_rows_do_not_become_the_norm(d
     assert values(keep_quality(docs, fit_references(docs)), "doc_id") == list(range(30))
 
 
+@pytest.mark.parametrize("ending", ["", " offer{}"], ids=["exact", "near"])
+def test_flood_of_copies_that_outnumbers_its_language_does_not_become_the_norm(documents, ending):
+    advert = " ".join(f"BUY {n} NOW {7919 * n}" for n in range(50))
+    docs = documents(CLEAN + [(100 + n, advert + ending.format(n)) for n in range(90)])
+    assert values(keep_quality(docs, fit_references(docs)), "doc_id") == list(range(30))
+
+
+def test_references_do_not_depend_on_the_partitioning(documents):
+    assert fit_references(documents(CLEAN + JUNK, 1)) == fit_references(documents(JUNK + CLEAN, 7))
+
+
+def test_each_of_hundreds_of_languages_gets_its_own_reference(documents):
+    def in_dialect(text, number):
+        return " ".join(f"d{number}{word}" for word in text.split())
+
+    rows = [(n, in_dialect(prose(n, 120), n % 300)) for n in range(1500)]
+    docs = documents(rows).withColumn("lang", F.expr("string(doc_id % 300)"))
+    verdicts = assess_quality(docs, fit_references(docs))
+    assert values(verdicts, "doc_id", "closest_lang") == [(n, str(n % 300)) for n in range(1500)]
+    with pytest.raises(ValueError, match="more than 299 languages"):
+        fit_references(docs, max_languages=299)
+
+
 def test_unlabelled_text_is_held_against_the_closest_language(documents):
     backwards = [(200 + n, text.lower()[::-1]) for n, text in CLEAN]
     label = F.expr("CASE WHEN doc_id % 10 = 9 THEN NULL WHEN doc_id < 200 THEN 'en' ELSE 'ne' END")

@@ -51,20 +51,20 @@ _COPYRIGHT_LINE = (
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 
 
-def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
+def scan_licences(
+    docs: DataFrame, licences: DataFrame, digests: DataFrame | None = None
+) -> DataFrame:
     """``doc_id, licences, is_licence_text`` for every distinct id, null being one of them.
 
     ``licences`` has ``licence_id, text``, with any number of wordings per licence. A wording is
     found if it is a document's entire text, which sets ``is_licence_text``, or one entire line.
     The result lists the ids found in order, all of them if several share a wording. Nothing is
     found in a text that is null, empty or only a copyright line.
+
+    ``digests`` adds wordings that are known only as ``licence_digests`` once gave them.
     """
-    known = materialize(
-        licences.select("licence_id", _join_lines(canonical_lines(readable_text())).alias("form"))
-        .where("form != '' AND licence_id IS NOT NULL")
-        .select("licence_id", _digest("form"), F.octet_length("form").alias("length"))
-        .distinct()
-    )
+    known = licence_digests(licences)
+    known = materialize((known if digests is None else known.unionByName(digests)).distinct())
     shortest, longest = known.agg(F.min("length"), F.max("length")).first()
 
     # A generator's output is computed once; an expression would be repeated wherever it is used.
@@ -89,6 +89,15 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
     )
 
 
+def licence_digests(licences: DataFrame) -> DataFrame:
+    """``licence_id, digest, length`` of each named wording whose canonical form is not empty."""
+    return (
+        licences.select("licence_id", _join_lines(canonical_lines(readable_text())).alias("form"))
+        .where("form != '' AND licence_id IS NOT NULL")
+        .select("licence_id", _digest("form"), F.octet_length("form").alias("length"))
+    )
+
+
 def canonical_lines(text: Column) -> Column:
     """The canonical form of every line, still divided by line feeds."""
     text = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapeline.llm.batches import limit_batch_size
 from tapeline.llm.exact_dedup import find_copies
 from tapeline.llm.jaccard_join import JaccardJoin
-from tapeline.llm.licence_catalog import builtin_licences
+from tapeline.llm.licence_catalog import builtin_digests, builtin_licences
 from tapeline.llm.licence_scan import scan_licences
 from tapeline.llm.packing import pack_documents
 from tapeline.llm.pieces import encode_pieces
@@ -162,7 +162,8 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in licences and notices that each document is, or has as a line."""
-    return scan_licences(read_documents(spark, data_dir), builtin_licences(spark)).selectExpr(
+    docs = read_documents(spark, data_dir)
+    return scan_licences(docs, builtin_licences(spark), builtin_digests(spark)).selectExpr(
         "doc_id",
         "bigint(size(licences)) AS n_licences",
         "array_join(licences, ',') AS licences",

@@ -1,10 +1,11 @@
 """Licence scans. The holders and the house licence are made up for the tests."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
-from tapeline.llm.licence_catalog import builtin_licences, read_licence_folder
+from tapeline.llm.licence_catalog import builtin_digests, builtin_licences, read_licence_folder
 from tapeline.llm.licence_scan import scan_licences
 from tests.llm.texts import awkward_rows, prose
 from tests.rows import values
@@ -52,6 +53,24 @@ def test_every_builtin_wording_names_only_its_own_licence(spark, documents):
     assert [licences for _, licences, _ in found] == expected
 
 
+def test_long_licences_are_known_by_their_digests(spark, documents):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    paths = {name: Path("/usr/share/common-licenses", file) for name, file in files.items()}
+    if not all(path.exists() for path in paths.values()):
+        pytest.skip("This system does not ship the licence texts")
+    cases = []
+    for name, path in paths.items():
+        text = path.read_text()
+        signed = text.replace("[yyyy] [name of copyright owner]", "2024 Ann Example")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(text.replace("icense", "icence"), "// ")
+        cases += [(same, [name]) for same in (text, signed, terms, commented)]
+        cases.append((text.replace(" must ", " may ", 1), []))
+    docs = documents([(n, text) for n, (text, _) in enumerate(cases)])
+    found = scan_licences(docs, builtin_licences(spark), builtin_digests(spark))
+    assert values(found) == [(n, names, bool(names)) for n, (_, names) in enumerate(cases)]
+
+
 def test_notice_is_found_as_a_whole_line_anywhere_in_odd_rows(spark, documents, as_if_huge):
     notice = "Released under the MIT Licence"
     rows = [

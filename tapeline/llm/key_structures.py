@@ -19,6 +19,19 @@ _DEEPEST_NESTING = 16
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+_OPENPGP_SECRET_KEY = 5
+# The fields of the public part of an OpenPGP key, by its algorithm: RSA, Elgamal, DSA, ECDH, ECDSA
+# and EdDSA. A number has its length in bits before it, and a string its length in bytes.
+_OPENPGP_FIELDS = {
+    **dict.fromkeys((1, 2, 3), ("number",) * 2),
+    16: ("number",) * 3,
+    17: ("number",) * 4,
+    18: ("string", "number", "string"),
+    **dict.fromkeys((19, 22), ("string", "number")),
+}
+# How the secret part is stored: in the clear, or under a password in one of three ways.
+_OPENPGP_PROTECTION = {0: "openpgp_key", **dict.fromkeys((253, 254, 255), "encrypted_key")}
+
 # The lengths in bytes that a signature can have under each JSON Web Signature algorithm.
 _SIGNATURE_BYTES = {
     **{f"HS{bits}": [bits // 8] for bits in (256, 384, 512)},
@@ -43,7 +56,9 @@ def decode_base64(text: str) -> bytes:
 def private_key_kind(data: bytes) -> str | None:
     """The kind of private key that all of ``data`` encodes; none for a public key."""
     try:
-        return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
+        if data.startswith(_OPENSSH_MAGIC):
+            return _openssh_kind(data)
+        return _openpgp_kind(data) if data[:1] >= b"\x80" else _der_kind(data)
     except ValueError:
         return None
 
@@ -107,6 +122,45 @@ def _der_fields(data: bytes, depth: int = 0) -> list[tuple[int, bytes]]:
     return fields
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    (tag, body), *_ = _openpgp_packets(data)
+    version, *_, algorithm = body[:6]
+    if tag != _OPENPGP_SECRET_KEY or version != 4 or algorithm not in _OPENPGP_FIELDS:
+        return None
+    position = 6
+    for field in _OPENPGP_FIELDS[algorithm]:
+        first, second = body[position : position + 2]
+        position += 1 + first if field == "string" else 2 + (256 * first + second + 7) // 8
+    if len(body) - position <= _SHORTEST_KEY_BYTES:
+        return None
+    return _OPENPGP_PROTECTION.get(body[position])
+
+
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """``(tag, body)`` of the packets, in the old or the new framing, that fill all of ``data``."""
+    packets, position = [], 0
+    while position < len(data):
+        head, first, second = data[position : position + 3]
+        if head < 0x80:
+            raise ValueError("A packet does not begin where the last one ends")
+        if head < 0xC0:
+            start = position + 1 + 2 ** (head & 3)
+            length = int.from_bytes(data[position + 1 : start])
+        elif first < 192:
+            start, length = position + 2, first
+        elif first < 224:
+            start, length = position + 3, 256 * (first - 192) + second + 192
+        elif first == 255:
+            start, length = position + 6, int.from_bytes(data[position + 2 : position + 6])
+        else:
+            raise ValueError("The packets of a key do not come in parts")
+        position = start + length
+        if position > len(data):
+            raise ValueError("A packet runs past the end")
+        packets.append((head >> 2 & 0x0F if head < 0xC0 else head & 0x3F, data[start:position]))
+    return packets
+
+
 def _openssh_kind(data: bytes) -> str | None:
     (cipher, _, _), rest = _ssh_strings(data.removeprefix(_OPENSSH_MAGIC), 3)
     (public, private), excess = _ssh_strings(rest[4:], 2)

@@ -2,6 +2,7 @@
 
 Three patterns find secrets by their look alone. Beyond those, every long stretch of base64 or hex
 and every dotted token is decoded, and reported only if it parses as a private key or signed token.
+A stretch that decodes to text, as a key file does inside a cluster's settings, is searched in turn.
 """
 
 import re
@@ -37,6 +38,8 @@ _BASE64_LINES = re.compile(
 )
 _HEX_BYTES = re.compile(rf"[0-9A-Fa-f]{{40,}}+(?:{_BREAK}[0-9A-Fa-f]{{2,}}+\b)*+")
 _DOTTED_TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{14,}+\.[\w-]++\.[\w-]{43,}))", re.ASCII)
+# A key file inside a settings file that is itself stored encoded lies two wrappings deep.
+_DEEPEST_WRAPPING = 2
 # Every text with a finding matches this, which a finite automaton checks far sooner.
 _ANY_CANDIDATE = f"{_SECRET_NAME}[\"']? *[:=]|AKIA|{_BASE64}{{32}}"
 
@@ -62,8 +65,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     The kinds are ``assign`` (a value given to a name such as password), ``access``, ``hex``, and
     the confirmed ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``openssh_key``,
-    ``encrypted_key`` and ``signed_token``. Findings of different kinds may overlap. They are
-    ordered by start, and ties go to the patterns in the order named. A null text has none.
+    ``openpgp_key``, ``encrypted_key`` and ``signed_token``. An encoded text that holds one of those
+    is reported whole, under the kind of the first. Findings of different kinds may overlap. They
+    are ordered by start, and ties go to the patterns in the order named. A null text has none.
     """
     findings = _on_candidates(find_secrets, [], pa.list_(_FINDING))
     return ids_and_texts(docs).select("doc_id", findings("text").alias("findings"))
@@ -103,17 +107,17 @@ def find_secrets(text: str) -> list[Finding]:
     return sorted(findings, key=lambda finding: finding.start)
 
 
-def _confirmed_secrets(text: str) -> Iterator[tuple[str, int, int]]:
+def _confirmed_secrets(text: str, depth: int = 0) -> Iterator[tuple[str, int, int]]:
     for match in _BASE64_LINES.finditer(text.replace(_ARMOUR, "#" * len(_ARMOUR))):
         # A short last line is either the key's end or the first word after it.
         for part in ("all", "long"):
-            if kind := private_key_kind(decode_base64(_LINE_BREAK.sub("", match[part]))):
+            if kind := _kind_of(decode_base64(_LINE_BREAK.sub("", match[part])), depth):
                 yield kind, *match.span(part)
                 break
     for match in _HEX_BYTES.finditer(text):
         for candidate in (match[0], _LINE_BREAK.split(match[0], maxsplit=1)[0]):
             digits = _LINE_BREAK.sub("", candidate)
-            if len(digits) % 2 == 0 and (kind := private_key_kind(bytes.fromhex(digits))):
+            if len(digits) % 2 == 0 and (kind := _kind_of(bytes.fromhex(digits), depth)):
                 yield kind, match.start(), match.start() + len(candidate)
                 break
     for match in _DOTTED_TOKEN.finditer(text):
@@ -121,6 +125,19 @@ def _confirmed_secrets(text: str) -> Iterator[tuple[str, int, int]]:
             yield "signed_token", *match.span(1)
 
 
+def _kind_of(decoded: bytes, depth: int) -> str | None:
+    """The kind of key that the bytes are, or else of the first secret in the text that they are."""
+    if kind := private_key_kind(decoded):
+        return kind
+    if depth == _DEEPEST_WRAPPING:
+        return None
+    try:
+        inside = _confirmed_secrets(decoded.decode(), depth + 1)
+    except UnicodeDecodeError:
+        return None
+    return min(inside, key=lambda secret: secret[1], default=[None])[0]
+
+
 def _on_candidates(
     examine: Callable[[str], object], default: object, result_type: pa.DataType
 ) -> Callable:

@@ -40,6 +40,17 @@ def openssh(cipher, private):
     return b"openssh-key-v1\0" + ssh(cipher, b"none", b"") + b"\0\0\0\1" + ssh(public, private)
 
 
+def openpgp(tag, body, old_framing=False):
+    if old_framing:
+        return bytes([0x81 | tag << 2]) + len(body).to_bytes(2) + body
+    length = bytes([len(body)]) if len(body) < 192 else (len(body) - 192 + 0xC000).to_bytes(2)
+    return bytes([0xC0 | tag]) + length + body
+
+
+def counted_bits(size):
+    return (8 * size).to_bytes(2) + b"\x80" + noise(size - 1)
+
+
 def dotted(header, signature_bytes):
     parts = json.dumps(header).encode(), b'{"sub":"nobody"}', noise(signature_bytes)
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
@@ -52,6 +63,9 @@ def confirmed(text):
 
 ED25519 = der(0x30, der(6, bytes.fromhex("2b6570")))
 PBES2 = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")), der(0x30))
+PGP_RSA = b"\4time\1" + counted_bits(256) + counted_bits(3)
+PGP_EDDSA = b"\4time\x16\x09" + bytes.fromhex("2b06010401da470f01") + counted_bits(33)
+PGP_USER = openpgp(13, b"Nobody <nobody@example.com>")
 KEYS = {
     "rsa_key": der(0x30, der(2, b"\0"), *numbers(8)),
     "dsa_key": der(0x30, der(2, b"\0"), *numbers(5)),
@@ -59,6 +73,7 @@ KEYS = {
     "pkcs8_key": der(0x30, der(2, b"\0"), ED25519, der(4, der(4, noise(32)))),
     "encrypted_key": der(0x30, PBES2, der(4, noise(64))),
     "openssh_key": openssh(b"none", b"abcdabcd" + ssh(b"ssh-ed25519", noise(64))),
+    "openpgp_key": openpgp(5, PGP_RSA + b"\0" + counted_bits(256)) + PGP_USER,
 }
 NOT_KEYS = {
     "public key": der(0x30, ED25519, der(3, noise(33))),
@@ -67,6 +82,10 @@ NOT_KEYS = {
     "trailing bytes": KEYS["pkcs8_key"][:10] + b"\0" + KEYS["pkcs8_key"][10:],
     "inner length": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, b"\x06\x09ab")),
     "check numbers": openssh(b"none", b"abcdefgh" + ssh(b"ssh-ed25519", noise(64))),
+    "public packet": openpgp(6, PGP_RSA, old_framing=True) + PGP_USER,
+    "no secret part": openpgp(5, PGP_RSA) + PGP_USER,
+    "packet length": openpgp(5, PGP_RSA + b"\0" + counted_bits(256))[:-1],
+    "encoded prose": prose(1, 200).encode(),
     "random": noise(300),
 }
 
@@ -95,6 +114,26 @@ def test_lookalikes_are_not_reported(name):
     assert not any(confirmed(spelled) for spelled in spellings(NOT_KEYS[name]))
 
 
+@pytest.mark.parametrize("old_framing", [False, True])
+@pytest.mark.parametrize("public_part", [PGP_RSA, PGP_EDDSA], ids=["rsa", "eddsa"])
+def test_openpgp_key_tells_whether_a_password_protects_it(public_part, old_framing):
+    def kind(protection):
+        packet = openpgp(5, public_part + protection + counted_bits(32), old_framing)
+        return private_key_kind(packet + PGP_USER)
+
+    assert [kind(b"\0"), kind(b"\xfe"), kind(b"\x70")] == ["openpgp_key", "encrypted_key", None]
+
+
+@pytest.mark.parametrize("name", ["ec_key", "certificate"])
+def test_key_file_is_found_inside_encoded_settings_but_a_certificate_is_not(name):
+    body = spellings((KEYS | NOT_KEYS)[name])[1]
+    text = f"-----BEGIN DATA-----\n{body}\n-----END DATA-----\n"
+    for _ in range(2):
+        encoded = base64.b64encode(text.encode()).decode()
+        text = f"user:\n  client-key-data: {encoded}\n  name: zoë\n"
+        assert confirmed(text) == ([(name, encoded)] if name in KEYS else [])
+
+
 def test_signed_token_needs_the_signature_that_its_header_announces():
     token = dotted({"alg": "HS256", "typ": "JWT"}, 32)
     assert confirmed(f"Bearer {token}.") == [("signed_token", token)]

@@ -115,6 +115,27 @@ class JaccardJoin:
         visits = self._meet_all_tiles(unsettled).withColumn("label", label)
         return self._search(visits, list_links, names).where("text_id < other_text_id").distinct()
 
+    def link_counts(self) -> DataFrame:
+        """``doc_id, n_links``: with how many other rows each row is linked, copies included.
+
+        Exact copies are counted without being paired. Near copies cost as much as in ``links``.
+        Different texts that share their smallest id count as one text.
+        """
+        members = materialize(self._members)
+        copies = members.where("n_shingles > 0").groupBy("text_id").count()
+        ends = self.links().selectExpr(
+            "stack(2, text_id, other_text_id, other_text_id, text_id) AS (own_id, text_id)"
+        )
+        partners = join_salted(materialize(ends.distinct()), copies, ["text_id"])
+        totals = (
+            partners.selectExpr("own_id AS text_id", "count")
+            .union(copies.selectExpr("text_id", "count - 1"))
+            .groupBy("text_id")
+            .agg(F.sum("count").alias("n_links"))
+        )
+        counted = join_salted(members, totals, ["text_id"], "left")
+        return counted.selectExpr("doc_id", "IF(n_shingles > 0, n_links, 0) AS n_links")
+
     def _assign_blocks(self) -> DataFrame:
         """``block, doc_id, places`` such that every two similar sets have a block in common."""
         part, whole = self._similarity.as_integer_ratio()

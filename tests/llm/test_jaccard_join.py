@@ -76,6 +76,14 @@ def test_threshold_is_inclusive_and_one_document_of_each_class_stays(documents):
     assert values(kept, "doc_id") == [None, 3, 4, 7, 8] and kept.dtypes == docs.dtypes
 
 
+def test_link_counts_take_in_the_copies_at_both_ends(documents):
+    distinct = list(drifting_texts(40).values())
+    texts = dict(enumerate([*distinct, *distinct[::3] * 2, None, None, "", " "]))
+    ends = Counter(end for link in jaccard_links(texts) for end in link[:2])
+    counts = JaccardJoin(documents(texts.items()), tile_size=4).link_counts()
+    assert values(counts) == [(doc_id, ends[doc_id]) for doc_id in texts]
+
+
 def test_empty_table(documents):
     join = JaccardJoin(documents([]))
-    assert join.classes().isEmpty() and join.links().isEmpty()
+    assert join.classes().isEmpty() and join.links().isEmpty() and join.link_counts().isEmpty()

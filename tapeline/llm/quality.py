@@ -1,7 +1,7 @@
 """Quality rules that compare a document's histograms with those of the corpus's languages.
 
 A language's reference has the usual shares of eight classes of characters and of its commonest
-words. A document is held against the language that its words are closest to, so a wrong or missing
+words. A document is held against the language that it is closest to in both, so a wrong or missing
 label does it no harm. The measure is the Jensen-Shannon distance in bits, from 0 to 1.
 """
 
@@ -128,7 +128,7 @@ def fit_references(
     if len(fitted) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages")
     references = (_median_reference(row.lang, row.panels, common_words) for row in fitted)
-    return [each for each in references if each.word_shares and any(each.class_shares)]
+    return [each for each in references if any(each.class_shares)]
 
 
 def assess_quality(
@@ -153,13 +153,13 @@ def keep_quality(
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """The distance of each row of counts from one reference histogram, or from one per row."""
+    """The distance of each row of counts from a reference histogram."""
 
     def entropy(shares: np.ndarray) -> np.ndarray:
         return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
     own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    usual = reference / reference.sum(axis=-1, keepdims=True)
+    usual = reference / reference.sum()
     divergence = entropy((own + usual) / 2) - (entropy(own) + entropy(usual)) / 2
     return np.sqrt(divergence.clip(0, 1))
 
@@ -240,18 +240,20 @@ def _compare(
 ) -> tuple[np.ndarray, pa.Array, pa.Array, pa.Array]:
     """Whether each text diverges from its closest language, that language, and both distances."""
     n_words = statistics.word_counts()
+    classes = statistics.class_histograms()
     groups = itertools.batched(references, _REFERENCES_AT_ONCE)
     by_words = np.concatenate([_word_distances(statistics, group) for group in groups])
-    closest, word_distance = by_words.argmin(axis=0), by_words.min(axis=0)
+    by_classes = np.array([jensen_shannon(classes, np.array(r.class_shares)) for r in references])
+    # By words alone, every text is close to a language that has hardly any common ones.
+    closest = np.hypot(by_words, by_classes).argmin(axis=0)
+    chosen = closest, np.arange(len(closest))
+    word_distance, class_distance = by_words[chosen], by_classes[chosen]
+
     word_bins = np.array([len(reference.word_shares) + 1 for reference in references])[closest]
     few_words = n_words < max(rules.min_words_for_words, 1)
     odd_words = word_distance > _widened(rules.max_word_distance, word_bins, n_words)
 
-    classes = statistics.class_histograms()
-    usual_classes = np.array([reference.class_shares for reference in references])[closest]
-    class_distance = jensen_shannon(classes, usual_classes)
-    n_characters = classes.sum(axis=1)
-    few_characters = n_characters < max(rules.min_characters_for_classes, 1)
+    few_characters = classes.sum(axis=1) < max(rules.min_characters_for_classes, 1)
     # A word's characters mostly share their class, so it is words that are drawn independently.
     odd_classes = class_distance > _widened(rules.max_class_distance, classes.shape[1], n_words)
 

@@ -1,5 +1,6 @@
 """Quality rules. The prose and the junk are made up for the tests."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -87,6 +88,15 @@ def test_unlabelled_text_is_held_against_the_closest_language(documents):
     assert values(verdicts, "closest_lang", "kept") == [("en", True)] * 3 + [("ne", True)] * 3
 
 
+def test_script_without_common_words_keeps_its_own_texts_and_attracts_no_others(documents):
+    chance, signs = random.Random(1), [chr(0x4E00 + n) for n in range(2000)]
+    clauses = [["".join(chance.choices(signs, k=12)) for _ in range(120)] for _ in range(10)]
+    unspaced = [(200 + n, "。\n".join(own)) for n, own in enumerate(clauses)]
+    docs = documents(CLEAN + unspaced).withColumn("lang", F.expr("IF(doc_id < 200, 'en', 'zh')"))
+    verdicts = assess_quality(docs, fit_references(docs))
+    assert values(verdicts, "closest_lang", "kept") == [("en", True)] * 30 + [("zh", True)] * 10
+
+
 def test_short_text_is_not_judged_by_its_histograms(documents):
     short = documents([(1, " ".join(map(str, range(50)))), (2, prose(2, 99)), (3, prose(3, 49))])
     verdicts = assess_quality(short, fit_references(documents(CLEAN)))

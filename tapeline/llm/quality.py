@@ -13,14 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapeline.llm.batches import readable_text, slices, text_function
 from tapeline.llm.text_statistics import TextStatistics
+from tapeline.operators.joins import join_lookup
+from tapeline.session import materialize
 
 # Shares are added up as whole numbers, which gives the same totals in any order.
 _WHOLE_DOCUMENT = 10**6
+# A word is common only from this many votes per document on: one word in a thousand.
+_COMMON_VOTES = 1000
 _SHARE_STEPS = 1000
 _LONGEST_COMMON_WORD = 64
 _REFERENCES_AT_ONCE = 64
@@ -81,53 +85,33 @@ def fit_references(
     share is the median over the panels. Copies, and nearly all near copies, land in one panel. So
     even a flood of them that outnumbers the language does not pass for normal.
 
+    The vocabulary is never shuffled. A first pass nominates words that are at least half common in
+    their own slice of rows. A word gains less than that in the other slices, so every common word
+    is still half common by its nominations alone. A second pass counts those candidates exactly.
+
     A null label and labels with fewer than ``min_documents`` get no reference. The references come
     commonest first. Every task is sent them all, so more than ``max_languages`` raise an error.
     """
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                yield from _votes(batch["lang"][rows], batch["text"][rows], min_words, panels)
-
     labelled = docs.where("lang IS NOT NULL").select(
         readable_text("lang").alias("lang"), readable_text().alias("text")
     )
-    totals = (
-        labelled.mapInArrow(tally, _VOTES)
-        .groupBy("lang", "panel", "word", "class", "step")
-        .agg(F.sum("votes").alias("votes"))
-    )
-    # Spark applies the limit in every task first, so no language's words meet in one place. Panels
-    # rank words a little differently, and so each reports twice as many as a reference takes.
-    ranking = Window.partitionBy("lang", "panel", "class", "step").orderBy(F.desc("votes"), "word")
-    leading = totals.withColumn("place", F.row_number().over(ranking))
-    fitted = (
-        leading.where(F.col("place") <= 2 * common_words)
-        .groupBy("lang", "panel", "class")
-        .agg(
-            F.expr(f"percentile(step, 0.5, votes) / {_SHARE_STEPS} AS share"),
-            F.expr("sum(votes) FILTER (WHERE class IS NOT NULL) AS documents"),
-            F.expr("collect_list(struct(word, votes)) FILTER (WHERE word IS NOT NULL) AS words"),
-        )
-        .groupBy("lang", "panel")
-        .agg(
-            F.expr("max(documents) AS documents"),
-            F.expr("collect_list(struct(class, share)) FILTER (WHERE class >= 0) AS classes"),
-            F.expr("map_from_entries(flatten(collect_list(words))) AS words"),
-        )
-        .groupBy("lang")
-        .agg(
-            F.expr("sum(documents) AS voters"),
-            F.expr("collect_list(struct(documents, classes, words)) AS panels"),
-        )
-        .where(F.col("voters") >= min_documents)
-        .orderBy(F.desc("voters"), "lang")
-        .take(max_languages + 1)
-    )
-    if len(fitted) > max_languages:
-        raise ValueError(f"The labels name more than {max_languages} languages")
-    references = (_median_reference(row.lang, row.panels, common_words) for row in fitted)
+
+    def poll(candidates: pa.Array | None, least_votes: int) -> list[Row]:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in slices(batch["text"]):
+                    yield from _votes(batch[rows], min_words, panels, candidates)
+
+        languages = _panels_by_language(labelled.mapInArrow(tally, _VOTES), least_votes)
+        found = languages.where(F.col("voters") >= min_documents).take(max_languages + 1)
+        if len(found) > max_languages:
+            raise ValueError(f"The labels name more than {max_languages} languages")
+        return sorted(found, key=lambda row: (-row.voters, row.lang))
+
+    nominations = poll(None, _COMMON_VOTES // 2)
+    words = {word for row in nominations for panel in row.panels for word in panel.words}
+    counted = poll(pa.array(sorted(words), pa.string()), _COMMON_VOTES) if nominations else []
+    references = (_median_reference(row.lang, row.panels, common_words) for row in counted)
     return [each for each in references if any(each.class_shares)]
 
 
@@ -165,13 +149,16 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def _votes(
-    langs: pa.Array, texts: pa.Array, min_words: int, panels: int
+    docs: pa.RecordBatch, min_words: int, panels: int, candidates: pa.Array | None
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's vote, shared among its words, and its vote for a share of each class."""
-    statistics = TextStatistics(texts)
+    """Each document's vote, shared among its words, and its vote for a share of each class.
+
+    Of the words, only the ``candidates`` are reported, or else those that are half common here.
+    """
+    statistics = TextStatistics(docs["text"])
     n_words = statistics.word_counts()
     is_voter = n_words >= max(min_words, 1)
-    langs = langs.dictionary_encode()
+    langs = docs["lang"].dictionary_encode()
     seats = langs.indices.to_numpy() * panels + (statistics.min_hashes() % panels).astype(np.int64)
 
     def batch(seats: np.ndarray, votes: np.ndarray, **known: np.ndarray) -> pa.RecordBatch:
@@ -187,7 +174,12 @@ def _votes(
     pairs = pa.array(seats[owners] << 32 | word_ids).dictionary_encode()
     votes = np.bincount(pairs.indices, _WHOLE_DOCUMENT // n_words[owners]).astype(np.int64)
     keys = pairs.dictionary.to_numpy()
-    yield batch(keys >> 32, votes, word=words.take(keys & 0xFFFFFFFF))
+    word_seats, word_ids = keys >> 32, keys & 0xFFFFFFFF
+    if candidates is None:
+        reported = 2 * votes >= _COMMON_VOTES * np.bincount(seats[is_voter])[word_seats]
+    else:
+        reported = pc.is_in(words, candidates).to_numpy(zero_copy_only=False)[word_ids]
+    yield batch(word_seats[reported], votes[reported], word=words.take(word_ids[reported]))
 
     histograms = statistics.class_histograms()[is_voter]
     steps = np.rint(_SHARE_STEPS * histograms / histograms.sum(axis=1, keepdims=True))
@@ -196,9 +188,34 @@ def _votes(
     yield batch(seats[is_voter][voters], np.ones(steps.size, np.int64), **shares)
 
 
+def _panels_by_language(votes: DataFrame, least_votes: int) -> DataFrame:
+    """``lang, voters, panels``. A panel lists the words with ``least_votes`` per document."""
+    seat = ["lang", "panel"]
+    totals = votes.groupBy(*seat, "word", "class", "step").agg(F.sum("votes").alias("votes"))
+    totals = materialize(totals)
+    median = F.expr(f"percentile(step, 0.5, votes) / {_SHARE_STEPS} AS share")
+    classes = (
+        totals.where("class IS NOT NULL")
+        .groupBy(*seat, "class")
+        .agg(median, F.sum("votes").alias("documents"))
+        .groupBy(*seat, "documents")
+        .agg(F.expr("sort_array(collect_list(struct(class, share))).share AS class_shares"))
+    )
+    sizes = totals.where("class = 0").groupBy(*seat).agg(F.sum("votes").alias("documents"))
+    words = (
+        join_lookup(totals.where("word IS NOT NULL"), sizes, seat)
+        .where(F.col("votes") >= least_votes * F.col("documents"))
+        .groupBy(*seat)
+        .agg(F.expr("map_from_entries(collect_list(struct(word, votes))) AS words"))
+    )
+    panel = F.expr("struct(documents, class_shares, nvl(words, map()) AS words)")
+    by_language = classes.join(words, seat, "left").groupBy("lang")
+    return by_language.agg(F.sum("documents").alias("voters"), F.array_agg(panel).alias("panels"))
+
+
 def _median_reference(lang: str, panels: Sequence[Row], common_words: int) -> LanguageReference:
-    """A word that a panel does not report has no share there."""
-    classes = np.median([[share for _, share in sorted(panel.classes)] for panel in panels], axis=0)
+    """A word that is not common in a panel has no share there."""
+    classes = np.median([panel.class_shares for panel in panels], axis=0)
     words = sorted({word for panel in panels for word in panel.words})
     votes = [[panel.words.get(word, 0) / panel.documents for word in words] for panel in panels]
     shares = np.median(votes, axis=0) / _WHOLE_DOCUMENT

@@ -68,6 +68,17 @@ def test_references_do_not_depend_on_the_partitioning(documents):
     assert fit_references(documents(CLEAN + JUNK, 1)) == fit_references(documents(JUNK + CLEAN, 7))
 
 
+def test_nominating_first_misses_no_common_word_and_no_vote(documents):
+    rows = [(n, f"{prose(n, 2500)} {'burst ' * (60 if n == 0 else 1)}") for n in range(16)]
+    votes = Counter()
+    for _, text in rows:
+        words = [word.strip(".,") for word in text.lower().split()]
+        votes.update({word: n * (10**6 // len(words)) for word, n in Counter(words).items()})
+    expected = {word: n / 16e6 for word, n in votes.items() if n >= 16_000}
+    [reference] = fit_references(documents(rows, 8), common_words=1000, panels=1)
+    assert "burst" in expected and reference.word_shares == pytest.approx(expected)
+
+
 def test_each_of_hundreds_of_languages_gets_its_own_reference(documents):
     def in_dialect(text, number):
         return " ".join(f"d{number}{word}" for word in text.split())

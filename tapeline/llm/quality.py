@@ -1,8 +1,8 @@
 """Quality rules that compare a document's histograms with those of the corpus's languages.
 
 A language's reference has the usual shares of eight classes of characters and of its commonest
-words. A document is held against the language that it is closest to in both, so a wrong or missing
-label does it no harm. The measure is the Jensen-Shannon distance in bits, from 0 to 1.
+words. A document is held against the language that it is closest to in both, so a wrong or
+missing label does it no harm. The measure is the Jensen-Shannon distance in bits, from 0 to 1.
 """
 
 import itertools

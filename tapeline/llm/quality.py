@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tapeline.llm.batches import readable_text, slices, text_function
-from tapeline.llm.text_statistics import TextStatistics
+from tapeline.llm.text_statistics import NON_WORD, TextStatistics
 from tapeline.operators.joins import join_lookup
 from tapeline.session import materialize
 
@@ -47,11 +47,15 @@ _VERDICT = pa.struct(
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """The share of each character class among characters, and of common words among words."""
+    """The share of each character class among characters, and of common words among words.
+
+    Words of symbols alone have a share of their own, or they would hide among the rare words.
+    """
 
     lang: str
     class_shares: tuple[float, ...]
     word_shares: dict[str, float]
+    non_word_share: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -169,7 +173,7 @@ def _votes(
 
     owners, word_ids, words = statistics.plain_words()
     lengths = pc.binary_length(words).to_numpy()
-    counts = is_voter[owners] & ((lengths > 0) & (lengths <= _LONGEST_COMMON_WORD))[word_ids]
+    counts = is_voter[owners] & (lengths <= _LONGEST_COMMON_WORD)[word_ids]
     owners, word_ids = owners[counts], word_ids[counts]
     pairs = pa.array(seats[owners] << 32 | word_ids).dictionary_encode()
     votes = np.bincount(pairs.indices, _WHOLE_DOCUMENT // n_words[owners]).astype(np.int64)
@@ -218,10 +222,11 @@ def _median_reference(lang: str, panels: Sequence[Row], common_words: int) -> La
     classes = np.median([panel.class_shares for panel in panels], axis=0)
     words = sorted({word for panel in panels for word in panel.words})
     votes = [[panel.words.get(word, 0) / panel.documents for word in words] for panel in panels]
-    shares = np.median(votes, axis=0) / _WHOLE_DOCUMENT
-    commonest = np.argsort(-shares, kind="stable")[:common_words]
-    word_shares = {words[place]: float(shares[place]) for place in commonest if shares[place]}
-    return LanguageReference(lang, tuple(classes.tolist()), word_shares)
+    shares = dict(zip(words, (np.median(votes, axis=0) / _WHOLE_DOCUMENT).tolist()))
+    non_word_share = shares.pop(NON_WORD, 0.0)
+    commonest = sorted(shares, key=shares.get, reverse=True)[:common_words]
+    word_shares = {word: shares[word] for word in commonest if shares[word]}
+    return LanguageReference(lang, tuple(classes.tolist()), word_shares, non_word_share)
 
 
 def _verdict(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
@@ -266,7 +271,7 @@ def _compare(
     chosen = closest, np.arange(len(closest))
     word_distance, class_distance = by_words[chosen], by_classes[chosen]
 
-    word_bins = np.array([len(reference.word_shares) + 1 for reference in references])[closest]
+    word_bins = np.array([len(reference.word_shares) + 2 for reference in references])[closest]
     few_words = n_words < max(rules.min_words_for_words, 1)
     odd_words = word_distance > _widened(rules.max_word_distance, word_bins, n_words)
 
@@ -286,14 +291,14 @@ def _compare(
 def _word_distances(
     statistics: TextStatistics, references: Sequence[LanguageReference]
 ) -> np.ndarray:
-    """A row per reference. Its histogram has a bin per common word and one for all other words."""
-    vocabulary = sorted({word for reference in references for word in reference.word_shares})
+    """A row per reference, with bins for each common word, non-words and the rest."""
+    vocabulary = sorted({NON_WORD}.union(*(reference.word_shares for reference in references)))
     column_of = {word: column for column, word in enumerate(vocabulary)}
     histograms = statistics.word_histograms(pa.array(vocabulary, pa.string()))
     n_words, distances = statistics.word_counts(), []
     for reference in references:
-        common = histograms[:, [column_of[word] for word in reference.word_shares]]
-        shares = list(reference.word_shares.values())
+        common = histograms[:, [column_of[word] for word in (*reference.word_shares, NON_WORD)]]
+        shares = [*reference.word_shares.values(), reference.non_word_share]
         counts = np.column_stack([common, n_words - common.sum(axis=1)])
         distances.append(jensen_shannon(counts, np.array([*shares, max(1 - sum(shares), 0)])))
     return np.array(distances)

@@ -10,6 +10,8 @@ import xxhash
 from tapeline.llm.batches import flat_values
 
 CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "stop", "punctuation", "other")
+# The plain form of every word that has neither a letter nor a digit.
+NON_WORD = ""
 _CLASS_OF_CATEGORY = {
     "Ll": "lower",
     "Lu": "upper",
@@ -88,7 +90,9 @@ class TextStatistics:
 
     def plain_words(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """``(text, id)`` of every word, and the ids' words in lower case, without punctuation."""
-        plain = pc.utf8_trim(pc.utf8_lower(self._spellings), _AROUND_WORDS).dictionary_encode()
+        trimmed = pc.utf8_trim(pc.utf8_lower(self._spellings), _AROUND_WORDS)
+        is_word = pc.match_substring_regex(trimmed, r"[\pL\pN]")
+        plain = pc.if_else(is_word, trimmed, NON_WORD).dictionary_encode()
         return self._owners, plain.indices.to_numpy()[self._word_ids], plain.dictionary
 
     def word_histograms(self, vocabulary: pa.Array) -> np.ndarray:

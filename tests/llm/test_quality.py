@@ -108,6 +108,13 @@ def test_script_without_common_words_keeps_its_own_texts_and_attracts_no_others(
     assert values(verdicts, "closest_lang", "kept") == [("en", True)] * 30 + [("zh", True)] * 10
 
 
+def test_words_of_symbols_count_against_a_text_although_the_reference_never_saw_them(documents):
+    words = prose(7, 100).split()
+    docs = documents([(1, " ".join(words)), (2, " | ".join(words))])
+    plain, barred = assess_quality(docs, fit_references(documents(CLEAN))).sort("doc_id").collect()
+    assert plain.kept and not barred.kept and barred.word_distance > 0.5
+
+
 def test_short_text_is_not_judged_by_its_histograms(documents):
     short = documents([(1, " ".join(map(str, range(50)))), (2, prose(2, 99)), (3, prose(3, 49))])
     verdicts = assess_quality(short, fit_references(documents(CLEAN)))

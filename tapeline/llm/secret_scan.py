@@ -3,6 +3,7 @@
 Three patterns find secrets by their look alone. Beyond those, every long stretch of base64 or hex
 and every dotted token is decoded, and reported only if it parses as a private key or signed token.
 A stretch that decodes to text, as a key file does inside a cluster's settings, is searched in turn.
+Between BEGIN and END lines, a key is also read if it was quoted, commented out or put on one line.
 """
 
 import re
@@ -36,6 +37,15 @@ _BASE64_LINES = re.compile(
     rf"(?:\\n)?(?P<all>(?P<long>{_BASE64}{{40,}}+(?:{_BREAK}{_BASE64}{{40,}}+)*+)"
     rf"(?:{_BREAK}{_BASE64}+)?={{0,2}})"
 )
+_ARMOURED = re.compile(
+    rf"({_ARMOUR}BEGIN [A-Z0-9 ]++{_ARMOUR})((?:(?!{_ARMOUR}).)*+)(?={_ARMOUR}END )", re.DOTALL
+)
+# What may stand between a key's lines: escapes, tags, a lone + or //, and all that is not base64.
+_DECORATION = re.compile(
+    rf"(?:\\[rn]|</?(?:br|p|div) ?/?>|(?<!{_BASE64})[+/]{{1,3}}(?![\w+/=-])|[^\w+/=-])++", re.ASCII
+)
+# An encrypted PEM key names its cipher and an initial vector, which is one block long.
+_CIPHER_HEADER = re.compile(r"DEK-Info\s+[\w-]{1,20}-CBC\s+((?:[0-9A-Fa-f]{16}){1,2})\s+")
 _HEX_BYTES = re.compile(rf"[0-9A-Fa-f]{{40,}}+(?:{_BREAK}[0-9A-Fa-f]{{2,}}+\b)*+")
 _DOTTED_TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{14,}+\.[\w-]++\.[\w-]{43,}))", re.ASCII)
 # A key file inside a settings file that is itself stored encoded lies two wrappings deep.
@@ -108,10 +118,15 @@ def find_secrets(text: str) -> list[Finding]:
 
 
 def _confirmed_secrets(text: str, depth: int = 0) -> Iterator[tuple[str, int, int]]:
-    for match in _BASE64_LINES.finditer(text.replace(_ARMOUR, "#" * len(_ARMOUR))):
+    bare = _bare_lines(text)
+    block_bytes = {header.end(): len(header[1]) // 2 for header in _CIPHER_HEADER.finditer(bare)}
+    for match in _BASE64_LINES.finditer(bare):
+        block = block_bytes.get(match.start())
         # A short last line is either the key's end or the first word after it.
         for part in ("all", "long"):
-            if kind := _kind_of(decode_base64(_LINE_BREAK.sub("", match[part])), depth):
+            decoded = decode_base64(_LINE_BREAK.sub("", match[part]))
+            fills_blocks = block and decoded and len(decoded) % block == 0
+            if kind := "encrypted_key" if fills_blocks else _kind_of(decoded, depth):
                 yield kind, *match.span(part)
                 break
     for match in _HEX_BYTES.finditer(text):
@@ -125,6 +140,16 @@ def _confirmed_secrets(text: str, depth: int = 0) -> Iterator[tuple[str, int, in
             yield "signed_token", *match.span(1)
 
 
+def _bare_lines(text: str) -> str:
+    """The text with its armour masked and plain line breaks inside. No character moves."""
+
+    def line_break(decoration: re.Match) -> str:
+        return "\n".ljust(len(decoration[0]))
+
+    text = _ARMOURED.sub(lambda match: match[1] + _DECORATION.sub(line_break, match[2]), text)
+    return text.replace(_ARMOUR, "#" * len(_ARMOUR))
+
+
 def _kind_of(decoded: bytes, depth: int) -> str | None:
     """The kind of key that the bytes are, or else of the first secret in the text that they are."""
     if kind := private_key_kind(decoded):

@@ -109,6 +109,32 @@ def test_keys_are_confirmed_in_every_spelling(kind):
             assert confirmed(before + spelled + after) == [(kind, spelled)]
 
 
+@pytest.mark.parametrize(
+    "between",
+    [" ", "\n> ", "\n// ", "\n * ", "<br />\n", '\\n" +\n    "', "',\n'", "\\\\n", "\n\n"],
+)
+def test_armoured_key_is_confirmed_whatever_stands_between_its_lines(between):
+    for name, data in (KEYS | NOT_KEYS).items():
+        body = between.join(textwrap.wrap(base64.b64encode(data).decode(), 64))
+        text = between.join(["é -----BEGIN KEY-----", body, "-----END KEY----- and more"])
+        assert confirmed(text * 2) == ([(name, body)] * 2 if name in KEYS else [])
+
+
+@pytest.mark.parametrize(
+    ("cipher", "block_bytes", "size", "is_key"),
+    [
+        ("AES-128-CBC", 16, 608, True),
+        ("AES-128-CBC", 16, 616, False),
+        ("DES-EDE3-CBC", 8, 616, True),
+    ],
+)
+def test_key_under_a_cipher_header_must_fill_whole_blocks(cipher, block_bytes, size, is_key):
+    body = spellings(noise(size))[1]
+    header = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{noise(block_bytes).hex().upper()}"
+    text = f"-----BEGIN RSA PRIVATE KEY-----\n{header}\n\n{body}\n-----END RSA PRIVATE KEY-----"
+    assert confirmed(text) == ([("encrypted_key", body)] if is_key else [])
+
+
 @pytest.mark.parametrize("name", NOT_KEYS)
 def test_lookalikes_are_not_reported(name):
     assert not any(confirmed(spelled) for spelled in spellings(NOT_KEYS[name]))

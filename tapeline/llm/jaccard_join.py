@@ -9,6 +9,9 @@
 A block that is too large for one task is cut into tiles. To find classes, each of its sets first
 visits just two tiles, which ties a family of any size together in linear time. Then the sets left
 outside the block's largest class meet every tile, so that no link between classes is missed.
+
+Where a block holds several large classes, each of their sets is first held against the union of
+every other such class. Those that overlap no union enough need not meet one another.
 """
 
 from collections.abc import Callable
@@ -86,7 +89,7 @@ class JaccardJoin:
 
         split = join_lookup(self._blocks, tile_counts.select("block"), ["block"], "left_semi")
         split = _relabel(split.withColumn("label", F.col("doc_id")), roots)
-        visits = materialize(self._meet_all_tiles(_mark_largest_class(materialize(split))))
+        visits = materialize(self._meet_all_tiles(self._mark_settled(materialize(split))))
         if not visits.isEmpty():
             labelled = _relabel(labelled, self._connect(visits))
         return labelled.selectExpr("doc_id", "n_shingles", "label AS component_id")
@@ -165,6 +168,49 @@ class JaccardJoin:
     def _tile_counts(self, members: DataFrame, *keys: str) -> DataFrame:
         return members.groupBy(*keys).agg(F.expr(f"ceil(sum(places) / {self._tile_size}) AS tiles"))
 
+    def _mark_settled(self, members: DataFrame) -> DataFrame:
+        """Add ``settled``, such that no link joins two settled members of different classes."""
+        places = F.sum("places").alias("places")
+        classes = materialize(members.groupBy("block", "label").agg(places))
+        is_large = F.col("places") > self._tile_size
+        blocks = classes.groupBy("block").agg(
+            F.expr("max_by(label, struct(places, label)) AS largest"),
+            F.count_if(is_large).alias("n_large"),
+        )
+        marked = join_lookup(members, blocks, ["block"])
+        settled = F.expr("label = largest")
+        if not blocks.where("n_large > 1").isEmpty():
+            large = classes.where(is_large).drop("places")
+            rivals = join_lookup(marked.where("n_large > 1"), large, ["block", "label"])
+            marked = join_lookup(marked, self._mark_apart(rivals), ["block", "doc_id"], "left")
+            settled |= F.expr("apart <=> true")
+        return marked.select(*members.columns, settled.alias("settled"))
+
+    def _mark_apart(self, members: DataFrame) -> DataFrame:
+        """``block, doc_id, apart`` for the members that can link with none of another class.
+
+        A set overlaps no member of a class by more than it overlaps the class's union.
+        """
+        part, whole = self._similarity.as_integer_ratio()
+        members = materialize(members.select("block", "doc_id", "label"))
+        postings = members.join(self._sets, "doc_id").selectExpr(
+            "block", "doc_id", "label", "size", "explode(shared) AS shingle"
+        )
+        unions = postings.groupBy("block", "shingle", F.col("label").alias("rival")).agg(
+            F.min("size").alias("rival_size")
+        )
+        enough = f"count(*) * {whole + part} >= (min(size) + min(rival_size)) * {part}"
+        within_reach = (
+            join_lookup(postings, unions, ["block", "shingle"])
+            .where("label != rival")
+            .groupBy("block", "doc_id", "rival")
+            .agg(F.expr(f"{enough} AND count(*) * {whole} >= min(size) * {part} AS may_link"))
+            .where("may_link")
+            .select("block", "doc_id")
+        )
+        apart = members.join(within_reach, ["block", "doc_id"], "left_anti")
+        return apart.selectExpr("block", "doc_id", "true AS apart")
+
     def _meet_all_tiles(self, members: DataFrame) -> DataFrame:
         """Visits to cells of two tiles, in which all members meet unless both are ``settled``."""
         counts = (
@@ -217,18 +263,6 @@ def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("root", "label")).drop("root")
 
 
-def _mark_largest_class(members: DataFrame) -> DataFrame:
-    """Add ``settled``: whether a member has the commonest label of its block."""
-    largest = (
-        members.groupBy("block", "label")
-        .count()
-        .groupBy("block")
-        .agg(F.expr("max_by(label, struct(count, label)) AS largest"))
-    )
-    marked = join_lookup(members, largest, ["block"])
-    return marked.withColumn("settled", F.expr("label = largest")).drop("largest")
-
-
 def _table(names: list[str], rows: list[tuple]) -> pa.Table:
     columns = list(zip(*rows)) or [[] for _ in names]
     return pa.table([pa.array(column, pa.int64()) for column in columns], names)

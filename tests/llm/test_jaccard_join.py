@@ -65,6 +65,36 @@ def test_odd_texts_and_large_families_are_classed_with_salted_joins(documents, a
     assert values(classes) == sorted(jaccard_classes(texts))
 
 
+def families_of_shared_passages(size):
+    """Three families of near copies, each made of two of the same three passages."""
+    passages = [" ".join(f"{letter}{n}" for n in range(30)) for letter in "xyz"]
+    return {n: f"{passages[n % 3]} {passages[n % 3 - 1]} v{n}" for n in range(3 * size)}
+
+
+def test_large_families_that_only_share_passages_are_not_compared_in_full(documents, monkeypatch):
+    connect, visit_counts = JaccardJoin._connect, []
+
+    def counting(join, visits):
+        visit_counts.append(visits.count())
+        return connect(join, visits)
+
+    monkeypatch.setattr(JaccardJoin, "_connect", counting)
+    texts = families_of_shared_passages(200)
+    classes = JaccardJoin(documents(texts.items()), tile_size=32).classes()
+    assert values(classes) == [(n, 57, n % 3) for n in texts]
+    assert sum(visit_counts) <= 4 * len(texts)
+
+
+def test_single_links_between_large_families_are_found(documents):
+    texts, similarity = families_of_shared_passages(100), Fraction(26, 86)
+    # Across the families, only the texts without a word of their own reach the threshold.
+    texts |= {300 + n: texts[n].removesuffix(f" v{n}") for n in range(3)}
+    crossing = {(a, b) for a, b, *_ in jaccard_links(texts, 5, similarity) if (a - b) % 3}
+    assert crossing == {(300, 301), (300, 302), (301, 302)}
+    classes = JaccardJoin(documents(texts.items()), 5, float(similarity), tile_size=8).classes()
+    assert values(classes) == sorted(jaccard_classes(texts, 5, similarity))
+
+
 def test_threshold_is_inclusive_and_one_document_of_each_class_stays(documents):
     words = [f"w{n}" for n in range(104)]
     rows = [(5, " ".join(words)), (3, " ".join(words[:79])), (4, " ".join(words[26:]))]

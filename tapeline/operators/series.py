republish_archive: scan each batch twice instead of four times

Symptom: Republishing read eight rows for every row of the archive.
Evidence: Each batch was scanned for its last id, for the spacing of its ids, to publish and to quarantine; on 3,408,712 archive rows that made 27,217,038 rows read, 57 stages and 28 exchanges.
Fix: One aggregate now gives the last id, the spacing and the distinct rejected rows; accepted rows collapse to one per partition before its shuffle, and Series.by_offset takes the measured spacing instead of scanning for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1288 -> 1191 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.59 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 5614 -> 4848 s, shuffle 11.79 -> 11.81 GB, spill 0.00 -> 0.00 GB, read 22.80 -> 15.91 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1118 -> 970 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.59 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -42,15 +42,23 @@ class Series:
     descending: bool = False
 
     @classmethod
-    def by_offset(cls, rows: DataFrame, keys: Sequence[str], offset: str, *ties: str) -> Self:
+    def by_offset(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        offset: str,
+        *ties: str,
+        sparse: bool | None = None,
+    ) -> Self:
         """Cut at fixed distances of a whole number, such as an offset, a seq or an id.
 
         Such a number does not repeat within a series, so the distance bounds a span's size. If the
         numbers of a long series lie so far apart that its spans would be nearly empty, all series
-        are cut at sampled rows instead.
+        are cut at sampled rows instead. Finding that out takes a scan. A caller that aggregates the
+        series anyway can spare it by saying in ``sparse`` whether any of them ``is_sparse``.
         """
         width = SPAN_ROWS.get(rows.sparkSession)
-        if _has_sparse_series(rows, keys, offset):
+        if _has_sparse_series(rows, keys, offset, sparse):
             return cls.by_sample(rows, keys, (offset, *ties))
         spanned = rows.withColumn(SPAN, F.expr(f"{offset} div {width}"))
         return cls(spanned, tuple(keys), (offset, *ties))
@@ -247,16 +255,27 @@ class Series:
         return sizes.withColumn("_rows_before", through - F.col("_rows"))
 
 
-def _has_sparse_series(rows: DataFrame, keys: Sequence[str], offset: str) -> bool:
-    """Whether fixed distances would give a series more summaries than a span has rows, in vain."""
-    size, width = scanned_bytes(rows), SPAN_ROWS.get(rows.sparkSession)
+def is_sparse(rows: DataFrame, offset: str) -> Column:
+    """Whether fixed distances would give a series more summaries than a span has rows, in vain.
+
+    This is an aggregate named ``sparse``, for ``rows`` that are grouped by series.
+    """
+    width = SPAN_ROWS.get(rows.sparkSession)
+    spans = f"approx_count_distinct({offset} div {width}, 0.2D)"
+    return F.expr(f"{spans} > greatest({width}, {_SPARSENESS} * count(*) / {width}) AS sparse")
+
+
+def _has_sparse_series(
+    rows: DataFrame, keys: Sequence[str], offset: str, measured: bool | None
+) -> bool:
+    size = scanned_bytes(rows)
     if size <= LEAST_TASK_BYTES:
         return False
+    if measured is not None:
+        return measured
     if size <= SMALL_INPUT_BYTES:
         rows = rows.coalesce(1)
-    spans = f"approx_count_distinct({offset} div {width}, 0.2D)"
-    too_many = F.expr(f"{spans} > greatest({width}, {_SPARSENESS} * count(*) / {width}) AS sparse")
-    return not rows.groupBy(*keys).agg(too_many).where("sparse").isEmpty()
+    return not rows.groupBy(*keys).agg(is_sparse(rows, offset)).where("sparse").isEmpty()
 
 
 def count_below(

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.functions.times import epoch_seconds
 from tapeline.operators.routing import in_publishing_order, route_partitions, to_cents
-from tapeline.operators.series import Series
+from tapeline.operators.series import Series, is_sparse
 from tapeline.schemas import TICK_FIELDS
 from tapeline.session import materialize
+from tapeline.sources.folders import set_aside
 from tapeline.sources.tables import Batch, Source, Table
 from tapeline.sources.topic import Topic
 from tapeline.streaming.job import StreamJob
@@ -49,17 +50,33 @@ def start_republisher(
         handled = quarantine.version().notes.get("last_id")
         if handled is not None:
             rows = rows.where(F.col("id") > handled)
-        last_id = rows.agg(F.max("id")).first()[0]
-        if last_id is None:
-            return
-
         reason = F.expr("nvl(reject_reason, IF(created_at IS NULL, 'bad_time', NULL))")
         routed = route_partitions(rows, routes).withColumn("reject_reason", reason)
-        accepted = routed.where("reject_reason IS NULL")
-        ticks = accepted.withColumn("created_at", epoch_seconds("created_at"))
-        topic.publish(Series.by_offset(ticks, ["partition_id"], "id").distinct(), batch)
-        with quarantine.new_part(batch) as part:
-            part.write(routed.where("reject_reason IS NOT NULL").distinct())
-            part.notes["last_id"] = last_id
+
+        with set_aside(_outcomes(routed)) as outcomes:
+            last_id, sparse = outcomes.selectExpr("max(last_id)", "any(sparse)").first()
+            if last_id is None:
+                return
+            accepted = routed.where("reject_reason IS NULL")
+            ticks = accepted.withColumn("created_at", epoch_seconds("created_at"))
+            series = Series.by_offset(ticks, ["partition_id"], "id", sparse=sparse)
+            topic.publish(series.distinct(), batch)
+            with quarantine.new_part(batch) as part:
+                part.write(outcomes.where("reject_reason IS NOT NULL"))
+                part.notes["last_id"] = last_id
 
     return job.start(job.follow(archive).select("id", *TICK_FIELDS), write)
+
+
+def _outcomes(routed: DataFrame) -> DataFrame:
+    """Each distinct rejected row, and one row per partition that stands for all accepted ones.
+
+    ``last_id`` and ``sparse`` describe the ids behind a row.
+    """
+    if_rejected = [
+        F.expr(f"IF(reject_reason IS NULL, NULL, {name}) AS {name}")
+        for name in ("id", *TICK_FIELDS)
+    ]
+    return routed.groupBy("partition_id", "reject_reason", *if_rejected).agg(
+        F.max(routed["id"]).alias("last_id"), is_sparse(routed, "id")
+    )

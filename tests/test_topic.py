@@ -10,7 +10,9 @@ import pytest
 from tapeline import schemas
 from tapeline.operators.offsets import rate_limited_batches
 from tapeline.operators.routing import routes_for
+from tapeline.operators.series import SPAN
 from tapeline.plans.wire import assign_ids
+from tapeline.session import SPAN_ROWS
 from tapeline.sources import dataset
 from tapeline.sources.compaction import compact
 from tapeline.sources.tables import Layout, ParquetSource
@@ -74,6 +76,59 @@ def test_republisher_resumes_without_publishing_twice(spark, site, routes):
     assert values(published) == [(0, 1), (1, 2), (2, 3)]
 
 
+def republish(site, routes, rows):
+    """Let the republisher catch up with further rows. Gives its query and its quarantine."""
+    source = site.table("recorded", Layout(schemas.ARCHIVE_ROW))
+    source.append(rows)
+    quarantine = site.quarantine("republisher", schemas.REJECTED_ARCHIVE_ROW)
+    query = producers.start_republisher(source, routes, site.topic, quarantine, site.job("again"))
+    drain(query)
+    return query, quarantine
+
+
+def spaced_rows(spark, count, step):
+    return spark.range(0, count * step, step).selectExpr(
+        "id", "'A' AS ticker", "sqrt(id) AS price", f"TIMESTAMP_NTZ '{NOON}' AS created_at"
+    )
+
+
+def test_republisher_reads_a_batch_only_twice(spark, site, routes):
+    query, _ = republish(site, routes, spaced_rows(spark, 50_000, step=1))
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 50_000
+    assert values(site.topic.bookmarks()) == [(0, 50_000)]
+
+
+def test_republisher_fills_its_spans_when_ids_lie_far_apart(spark, site, routes, monkeypatch):
+    spans = []
+
+    def count_spans(series, batch):
+        spans.append(series.rows.select(SPAN).distinct().count())
+
+    monkeypatch.setattr(site.topic, "publish", count_spans)
+    republish(site, routes, spaced_rows(spark, 50_000, step=20_000))
+    assert len(spans) == 1 and spans[0] <= 2 * 50_000 / SPAN_ROWS.default
+
+
+def test_republisher_handles_nulls_copies_and_repeated_ids(spark, site, routes):
+    sound = [(None, "A", 1.0, 0, NOON), (1, "A", None, None, NOON), (1, "B", 1.0, 1, NOON)]
+    refused = {
+        (None, None, None, None, None): "unknown_ticker",
+        (2, "A", 1.0, 2, None): "bad_time",
+        (2, "A", 1.0, 3, None): "bad_time",
+        (3, "B", math.inf, 4, NOON): "not_finite",
+        (4, "a", 1.0, 5, NOON): "unknown_ticker",
+    }
+    rows = frame(spark, schemas.ARCHIVE_ROW, [*sound, *refused] * 2)
+    for batch in (rows.where("id IS NULL"), rows, rows, rows.limit(0)):
+        _, quarantine = republish(site, routes, batch)
+
+    # A row without an id has no place in its partition's order, and so gets no offset.
+    assert values(site.topic.read(), *schemas.RECORD_POSITION) == [(0, None), (0, 1), (1, 0)]
+    assert values(quarantine.read()) == [(*row, reason) for row, reason in refused.items()]
+    assert quarantine.version().notes["last_id"] == 4
+    assert site.topic.version().last_part == quarantine.version().last_part == 0
+
+
 def test_batches_are_full_ordered_and_independent_of_row_order(spark, awkward_dir, as_if_huge):
     positions = dataset.read(spark, awkward_dir, "topic_records").select(*schemas.RECORD_POSITION)
     columns = (*schemas.RECORD_POSITION, "batch_no")

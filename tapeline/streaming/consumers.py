@@ -96,20 +96,22 @@ def start_hot_consumer(
             stored_at = F.col("processed_at") + F.lit(timedelta(microseconds=batch.piece))
             entries = to_hot_entries(format_ticks(decoded.where(HOT_ACCEPTS)), stored_at)
 
-            def count_and_quarantine() -> tuple[int, int]:
-                tally = decoded.selectExpr(f"count_if({HOT_ACCEPTS})", "count(reject_reason)")
-                accepted, rejected = tally.first()
+            # The count fills the cache. Jobs that start together on an empty one each try to fill
+            # it, and decode the same records on different executors.
+            tally = decoded.selectExpr(f"count_if({HOT_ACCEPTS})", "count(reject_reason)")
+            accepted, rejected = tally.first()
+
+            def quarantine_rejected() -> None:
                 if rejected:
                     quarantine.append(decoded.where(f"NOT ({HOT_ACCEPTS})"), batch)
-                return accepted, rejected
 
-            counts, _ = side_by_side(
-                records.sparkSession, count_and_quarantine, lambda: store.append(entries, batch)
+            side_by_side(
+                records.sparkSession, quarantine_rejected, lambda: store.append(entries, batch)
             )
             if forward is not None:
                 forward(entries)
         if metrics is not None:
-            metrics.record(batch, *counts, time.monotonic() - started)
+            metrics.record(batch, accepted, rejected, time.monotonic() - started)
 
     def write_in_pieces(records: DataFrame, batch: Batch) -> None:
         cap = _settle_cap(batch, max_records, store, quarantine)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tapeline import retry, schemas
 from tapeline.retry import RetryPolicy
-from tapeline.site import FanOut
+from tapeline.site import FanOut, start_live_path
 from tapeline.sources.compaction import compact
 from tapeline.sources.topic import RECORD_LAYOUT, FolderTopic
 from tapeline.streaming import consumers, drills
@@ -91,6 +91,31 @@ def test_hot_consumer_counts_a_failed_batch_and_then_its_records_once(site, topi
         assert timedelta(0) <= entry.processed_at - started < timedelta(minutes=10)
 
 
+def test_hot_store_is_written_from_a_batch_that_is_already_decoded(site, topic, monkeypatch):
+    was_decoded = []
+
+    def note_cache(entries, batch):
+        source = entries._jdf.queryExecution().withCachedData().collectLeaves().head()
+        was_decoded.append(source.cacheBuilder().isCachedColumnBuffersLoaded())
+
+    store = site.hot_store
+    monkeypatch.setattr(store, "append", note_cache)
+    drain(consumers.start_hot_consumer(topic, store, site.quarantine("hot"), site.job("hot")))
+    assert was_decoded == [True]
+
+
+def test_live_path_handles_nulls_copies_and_batches_without_ticks(spark, site):
+    site.interval = "0 seconds"
+    refused = [(0, 0, None), (0, 0, None), (0, 1, payload(ticker="null"))]
+    for batch in (refused, [], [(0, 2), (0, 2), (0, 3)]):
+        site.topic.append(records(spark, batch))
+        drain(*start_live_path(site.topic, site))
+
+    assert values(site.quarantine("hot").read(), "reject_reason") == ["empty"] * 2 + ["null_field"]
+    assert values(site.hot_store.read(), "seq") == [2, 2, 3]
+    assert values(site.outbox.read(), "pos", "seq") == [(1, 2), (2, 3)]
+
+
 def test_capped_batches_resume_where_a_failure_cut_them_off(spark, site):
     site.topic.append(records(spark, [(0, offset) for offset in (9, 2, 5, 0, 7)]))
     job = replace(site.job("hot"), retry=IMPATIENT)

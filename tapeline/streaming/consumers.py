@@ -90,6 +90,8 @@ def start_hot_consumer(
     """
 
     def write(records: DataFrame, batch: Batch) -> None:
+        if forward is None and _is_finished(batch, store, quarantine, metrics):
+            return
         started = time.monotonic()
         with cached(keep_rejected_bytes(decode_ticks(records))) as decoded:
             # Store times tell the order of arrival, so those of a batch's pieces have to rise.
@@ -130,6 +132,15 @@ def start_hot_consumer(
     return job.start(stamped, write_in_pieces, on_failure)
 
 
+def _is_finished(batch: Batch, store: Table, quarantine: Table, metrics: Table | None) -> bool:
+    """Whether a replayed batch is known to have nothing left to write.
+
+    Metrics are recorded last. Without them, a batch that the quarantine lacks has to be decoded
+    again to learn whether it had any rejects.
+    """
+    return store.has(batch) and (quarantine if metrics is None else metrics).has(batch)
+
+
 def _settle_cap(batch: Batch, wanted: int | None, store: Table, quarantine: Table) -> int | None:
     """The cap by which a batch is cut: the wanted one, unless the batch was begun with another.
 

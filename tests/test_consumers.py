@@ -116,6 +116,37 @@ def test_live_path_handles_nulls_copies_and_batches_without_ticks(spark, site):
     assert values(site.outbox.read(), "pos", "seq") == [(1, 2), (2, 3)]
 
 
+@pytest.mark.parametrize(("logged", "has_metrics"), [(FIRST, True), (LATER, True), (FIRST, False)])
+def test_finished_batch_is_not_read_again_after_a_crash(spark, site, logged, has_metrics):
+    site.topic.append(records(spark, logged))
+    store, quarantine, job = site.hot_store, site.quarantine("hot"), site.job("hot")
+    parts, metrics = (site.topic, store, quarantine), site.metrics if has_metrics else None
+    with drills.planned_crash():
+        drain(consumers.start_hot_consumer(*parts, drills.crashing(job, after_batch=0), metrics))
+    restarted = consumers.start_hot_consumer(*parts, job, metrics)
+    drain(restarted)
+
+    assert [(each.batchId, each.numInputRows) for each in restarted.recentProgress] == [(0, 0)]
+    assert store.read().count() + quarantine.read().count() == len(logged)
+
+
+@pytest.mark.parametrize("failing", ["store", "quarantine", "metrics"])
+def test_half_written_batch_is_completed_after_a_restart(site, topic, monkeypatch, failing):
+    tables = {"store": site.hot_store, "quarantine": site.quarantine("hot")}
+    if failing == "metrics":
+        tables["metrics"] = site.metrics
+    job = replace(site.job("hot"), retry=RetryPolicy(attempts=1))
+    parts = (topic, tables["store"], tables["quarantine"], job, tables.get("metrics"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(tables[failing], "append", lambda *_: 1 / 0)
+        drain(consumers.start_hot_consumer(*parts))
+    drain(consumers.start_hot_consumer(*parts))
+
+    assert values(tables["store"].read(), "seq") == [0, 3]
+    assert values(tables["quarantine"].read(), "msg_offset") == [2, 7]
+    assert values(site.metrics.read(), "processed") == ([2] if failing == "metrics" else [])
+
+
 def test_capped_batches_resume_where_a_failure_cut_them_off(spark, site):
     site.topic.append(records(spark, [(0, offset) for offset in (9, 2, 5, 0, 7)]))
     job = replace(site.job("hot"), retry=IMPATIENT)

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from tapeline.functions.times import from_epoch, in_zone
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.offsets import number_records
+from tapeline.operators.offsets import Lanes, number_records
 from tapeline.operators.series import Series
 from tapeline.operators.wire import ARCHIVE_ACCEPTS
 from tapeline.schemas import RECORD_POSITION, TICK_FIELDS
@@ -24,9 +24,9 @@ def to_archive_rows(decoded: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def assign_ids(rows: DataFrame, after: int = 0) -> DataFrame:
+def assign_ids(rows: DataFrame, after: int = 0, lanes: Lanes | None = None) -> DataFrame:
     """Add consecutive ids above ``after`` that rise with the offset within each partition."""
-    return number_records(rows, "id", start=after + 1)
+    return number_records(rows, "id", start=after + 1, lanes=lanes)
 
 
 def lookup_by_id(archive: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Positions in the topic: where consumers stand, what is left, and what is missing."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -9,25 +10,57 @@ from tapeline.defaults import MAX_BATCH_RECORDS
 from tapeline.functions.times import moment, period_start, seconds_between
 from tapeline.functions.values import hash_bucket, utf8_text
 from tapeline.operators.joins import join_lookup
-from tapeline.operators.series import SPAN, Series, count_below
+from tapeline.operators.series import SPAN, Series, count_below, is_sparse
 from tapeline.session import materialize
 
 _LANES = 256
 
 
-def number_records(records: DataFrame, name: str, start: int = 0) -> DataFrame:
+@dataclass(frozen=True)
+class Lanes:
+    """How many records each lane holds, and whether some partition's offsets are sparse."""
+
+    sizes: dict[int, int]
+    sparse: bool
+
+    @property
+    def record_count(self) -> int:
+        return sum(self.sizes.values())
+
+
+def measure_lanes(records: DataFrame) -> Lanes:
+    """All that has to be known before ``records`` are numbered, from one scan."""
+    lanes = (
+        _with_lanes(records)
+        .groupBy("_lane", "partition_id")
+        .agg(F.expr("count(*) AS size"), is_sparse(records, "msg_offset"))
+        .groupBy("_lane")
+        .agg(F.expr("sum(size) AS size"), F.expr("any(sparse) AS sparse"))
+        .collect()
+    )
+    return Lanes({lane: size for lane, size, _ in lanes}, any(lane.sparse for lane in lanes))
+
+
+def _with_lanes(records: DataFrame) -> DataFrame:
+    return records.withColumn("_lane", hash_bucket(_LANES, "partition_id"))
+
+
+def number_records(
+    records: DataFrame, name: str, start: int = 0, lanes: Lanes | None = None
+) -> DataFrame:
     """Number all records without holes, in such a way that each partition keeps its order.
 
     Partitions are hashed into a fixed number of lanes that are numbered in parallel. Only the
-    lanes' sizes are collected, to find the number at which each lane begins.
+    lanes' sizes are collected, to find the number at which each lane begins. Give ``lanes`` if
+    these records have been measured already.
     """
-    laned = records.withColumn("_lane", hash_bucket(_LANES, "partition_id"))
-    sizes = dict(laned.groupBy("_lane").count().collect())
+    lanes = lanes or measure_lanes(records)
     firsts = [start]
     for lane in range(_LANES - 1):
-        firsts.append(firsts[-1] + sizes.get(lane, 0))
+        firsts.append(firsts[-1] + lanes.sizes.get(lane, 0))
 
-    spans = Series.by_offset(laned, ["partition_id"], "msg_offset").rows
+    laned = _with_lanes(records)
+    spans = Series.by_offset(laned, ["partition_id"], "msg_offset", sparse=lanes.sparse).rows
     end_to_end = spans.withColumn(SPAN, F.struct("partition_id", SPAN))
     numbered = Series(end_to_end, ("_lane",), ("msg_offset",)).numbered(name, start=0)
     first_of_lane = f"array({', '.join(f'{first}L' for first in firsts)})[_lane]"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline import schemas
 from tapeline.functions.times import filing_day
 from tapeline.operators import archiving
+from tapeline.operators.offsets import measure_lanes
 from tapeline.operators.wire import decode_ticks
 from tapeline.session import materialize
 from tapeline.sources.tables import Batch, Layout, Part, Table
@@ -105,9 +106,11 @@ class Archive(Table):
             return
         with self._guarded_part(batch) as part:
             part.becomes_home_of.add(_LAST_INSERT)
-            part.write(archiving.assign_ids(ticks, after=part.notes["last_id"]))
-            # Generated ids are unique by construction.
-            self._admit(part, [key for key in UNIQUE_KEYS[part.notes["revision"]] if key != "id"])
+            after, lanes = part.notes["last_id"], measure_lanes(ticks)
+            part.write(archiving.assign_ids(ticks, after, lanes))
+            # Generated ids are consecutive, so they are unique and the count tells the last one.
+            other_keys = [key for key in UNIQUE_KEYS[part.notes["revision"]] if key != "id"]
+            self._admit(part, other_keys, last_id=after + lanes.record_count)
             if positions is not None:
                 part.write_bookmarks(positions)
 
@@ -130,14 +133,18 @@ class Archive(Table):
                 raise FileNotFoundError(f"There is no archive at {self.folder.path}; upgrade first")
             yield part
 
-    def _admit(self, part: Part, unique_keys: Sequence[str]) -> None:
-        """Check the staged rows against the stored ones, and note the greatest id."""
-        staged = part.read()
-        null_ids, last_id = staged.selectExpr("count_if(id IS NULL)", "nvl(max(id), 0)").first()
-        if null_ids:
-            raise ConstraintError("An id is null", null_ids)
-        if unique_keys:
-            _require_unique(staged.unionByName(self.read(part.base)), unique_keys)
+    def _admit(self, part: Part, unique_keys: Sequence[str], last_id: int | None = None) -> None:
+        """Check the staged rows against the stored ones, and note the greatest id.
+
+        Rows with generated ids up to ``last_id`` are read only if there are keys to check.
+        """
+        if last_id is None or unique_keys:
+            staged = part.read()
+            null_ids, last_id = staged.selectExpr("count_if(id IS NULL)", "nvl(max(id), 0)").first()
+            if null_ids:
+                raise ConstraintError("An id is null", null_ids)
+            if unique_keys:
+                _require_unique(staged.unionByName(self.read(part.base)), unique_keys)
         part.notes["last_id"] = max(part.notes["last_id"], last_id)
 
 

@@ -13,9 +13,11 @@ from tapeline.operators.wire import decode_ticks
 from tapeline.retry import RetryPolicy
 from tapeline.sources.archive import ConstraintError
 from tapeline.sources.database import configured_database
+from tapeline.sources.tables import Part
+from tapeline.streaming.job import drain
 from tests.awkward_feed import payload
 from tests.comparison import physical_plan
-from tests.rows import NOON, frame, records, values
+from tests.rows import AS_IF_HUGE, NOON, frame, records, values
 
 
 def archive_rows(spark, *ids_and_tickers):
@@ -35,6 +37,40 @@ def test_upgrade_already_applied_changes_nothing(archive):
     assert archive.version() == before
 
 
+def test_insert_measures_its_ticks_once_and_reads_nothing_back(spark, site, archive, monkeypatch):
+    ticks = spark.range(50_000).selectExpr(
+        "id % 3 AS partition_id",
+        "id AS msg_offset",
+        "sqrt(id) AS price",
+        f"TIMESTAMP_NTZ '{NOON}' AS created_at",
+    )
+    ticks.write.parquet(site.path("ticks"))
+    stream = spark.readStream.schema(ticks.schema).parquet(site.path("ticks"))
+    read_back, read = [], Part.read
+    monkeypatch.setattr(Part, "read", lambda part: read_back.append(part) or read(part))
+    query = site.job("insert").start(stream, archive.insert)
+    drain(query)
+
+    # One scan each for the lanes, the spans' sizes and the rows themselves.
+    scans = sum(progress.numInputRows for progress in query.recentProgress) / 50_000
+    assert (scans, len(read_back)) == (3, 0)
+    assert values(archive.read(), "id") == list(range(1, 50_001))
+    assert archive.version().notes["last_id"] == 50_000
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_ids_stay_consecutive_over_nulls_copies_and_empty_batches(
+    spark, archive, configure, settings
+):
+    for key, value in settings.items():
+        configure(key, value)
+    odd = [(0, 1), (0, 1), (0, None), (None, 4), (None, None), (1, 0, payload(ticker="null"))]
+    for batch, last_id in [([], 0), (odd, 6), ([(0, 2, None)], 6), ([(0, 3)], 7)]:
+        archive.insert(to_archive_rows(decode_ticks(records(spark, batch))))
+        assert archive.version().notes["last_id"] == last_id
+    assert values(archive.read(), "id") == list(range(1, 8))
+
+
 def test_repeated_ticker_blocks_the_downgrade(spark, archive):
     archive.load(archive_rows(spark, (1, "A"), (2, "A"), (3, "a")))
     before = archive.version()
